@@ -14,6 +14,8 @@ from fundloom.runtime import materialize, ship_with_tasks
 ship_with_tasks(__name__)
 
 MIN_MONTHS = 12
+# A tile is scored this many funds at a time, which keeps its matrices to a few megabytes each.
+_STRIP_ROWS = 256
 
 
 def category_ranks(trailing_returns: DataFrame, funds: DataFrame) -> DataFrame:
@@ -54,7 +56,7 @@ def category_beta(monthly_returns: DataFrame, funds: DataFrame, min_months: int
 
 
 def closest_peers(
-    monthly_returns: DataFrame, funds: DataFrame, min_months: int = MIN_MONTHS, block_size: int = 1024
+    monthly_returns: DataFrame, funds: DataFrame, min_months: int = MIN_MONTHS, block_size: int = 4096
 ) -> DataFrame:
     """For each fund, the other house's fund in its category whose returns correlate best with its own.
 
@@ -74,7 +76,8 @@ def closest_peers(
     sized = lookup(entrants, entrants.groupBy("scheme_category").count(), ["scheme_category"])
 
     def best_in_tile(tile: pd.DataFrame) -> pd.DataFrame:
-        return _best_in_tile(tile, min_months)
+        with np.errstate(all="ignore"):
+            return _best_in_tile(tile, min_months)
 
     scored = group_by_tile(sized, "scheme_category", "amfi_code", "count", block_size).applyInPandas(
         best_in_tile, "amfi_code bigint, candidates bigint, correlation double, peer_code bigint"
@@ -92,47 +95,49 @@ def _best_in_tile(tile: pd.DataFrame, min_months: int) -> pd.DataFrame:
     fund_index = np.repeat(np.arange(len(tile)), tile["months"].map(len))
     returns[fund_index, month_index] = np.concatenate(tile["returns"].tolist())
 
-    left, right = tile["in_left"].to_numpy(), tile["in_right"].to_numpy()
-    codes, houses = tile["amfi_code"].to_numpy(), np.unique(tile["fund_house"], return_inverse=True)[1]
-    scores = _correlations(returns[left], returns[right], min_months)
-    scores[houses[left][:, None] == houses[right]] = -np.inf
-
-    sides = [_best_per_row(scores, codes[left], codes[right])]
-    if not (left & right).any():
-        sides.append(_best_per_row(scores.T, codes[right], codes[left]))
-    return pd.concat(sides, ignore_index=True)
-
-
-def _best_per_row(scores: np.ndarray, codes: np.ndarray, peer_codes: np.ndarray) -> pd.DataFrame:
-    best = scores.max(axis=1, initial=-np.inf)
-    return pd.DataFrame(
-        {
-            "amfi_code": codes,
-            "candidates": np.isfinite(scores).sum(axis=1),
-            "correlation": np.where(np.isfinite(best), best, np.nan),
-            "peer_code": peer_codes[scores.argmax(axis=1)] if len(peer_codes) else codes,
-        }
-    )
+    left, right = np.flatnonzero(tile["in_left"]), np.flatnonzero(tile["in_right"])
+    houses = np.unique(tile["fund_house"], return_inverse=True)[1]
+    two_blocks = not (tile["in_left"] & tile["in_right"]).any()
+    candidates, best, peer = np.zeros(len(tile), int), np.full(len(tile), -np.inf), np.zeros(len(tile), int)
+
+    def record(funds: np.ndarray, rivals: np.ndarray, scores: np.ndarray) -> None:
+        candidates[funds] += np.isfinite(scores).sum(axis=1)
+        peer[funds] = np.where(scores.max(axis=1) > best[funds], rivals[scores.argmax(axis=1)], peer[funds])
+        best[funds] = np.maximum(best[funds], scores.max(axis=1))
+
+    centred = returns - np.nanmedian(returns, axis=1, keepdims=True)
+    for start in range(0, len(left) if len(right) else 0, _STRIP_ROWS):
+        strip = left[start : start + _STRIP_ROWS]
+        scores, doubtful = _correlations(centred[strip], centred[right], min_months)
+        for row in np.flatnonzero(doubtful.any(axis=1)):
+            scores[row, doubtful[row]] = _careful_correlations(returns[strip[row]], returns[right[doubtful[row]]])
+        scores = np.where(np.isfinite(scores) & (houses[strip, None] != houses[right]), scores.clip(-1, 1), -np.inf)
+        record(strip, right, scores)
+        if two_blocks:
+            record(right, strip, scores.T)
 
+    codes = tile["amfi_code"].to_numpy()
+    best[candidates == 0] = np.nan
+    return pd.DataFrame({"amfi_code": codes, "candidates": candidates, "correlation": best, "peer_code": codes[peer]})
 
-def _correlations(left: np.ndarray, right: np.ndarray, min_months: int) -> np.ndarray:
-    """Pearson correlations of rows over the months both have; minus infinity where there is none."""
+
+def _correlations(left: np.ndarray, right: np.ndarray, min_months: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pearson correlations of rows over the months both have, and which of them are doubtful.
+
+    The sums used here cancel out where a series is nearly constant over the shared months.
+    """
     has_x, has_y = (np.isfinite(side).astype(float) for side in (left, right))
-    x, y = (np.nan_to_num(side - np.nanmedian(side, axis=1, keepdims=True)) for side in (left, right))
+    x, y = np.nan_to_num(left), np.nan_to_num(right)
     shared = has_x @ has_y.T
-    with np.errstate(all="ignore"):
-        sum_x, sum_y, squares_x, squares_y = x @ has_y.T, has_x @ y.T, x**2 @ has_y.T, has_x @ (y**2).T
-        spread_x, spread_y = squares_x - sum_x**2 / shared, squares_y - sum_y**2 / shared
-        scores = (x @ y.T - sum_x * sum_y / shared) / np.sqrt(spread_x * spread_y)
-        # Where a series is nearly constant over the shared months, those sums cancel out.
-        cancelled = (spread_x < 1e-4 * squares_x) | (spread_y < 1e-4 * squares_y)
-        doubtful = cancelled & (shared >= min_months)
-        for row in np.flatnonzero(doubtful.any(axis=1)):
-            scores[row, doubtful[row]] = _centred_correlations(left[row], right[doubtful[row]])
-    return np.where((shared >= min_months) & np.isfinite(scores), np.clip(scores, -1, 1), -np.inf)
+    shared[shared < min_months] = np.nan
+    sum_x, sum_y, squares_x, squares_y = x @ has_y.T, has_x @ y.T, x**2 @ has_y.T, has_x @ (y**2).T
+    spread_x, spread_y = squares_x - sum_x**2 / shared, squares_y - sum_y**2 / shared
+    scores = (x @ y.T - sum_x * sum_y / shared) / np.sqrt(spread_x * spread_y)
+    return scores, (spread_x < 1e-4 * squares_x) | (spread_y < 1e-4 * squares_y)
 
 
-def _centred_correlations(one: np.ndarray, others: np.ndarray) -> np.ndarray:
+def _careful_correlations(one: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The same correlations with each pair centred on its own means; NaN if either side is constant."""
     shared = np.isfinite(one) & np.isfinite(others)
     x, y = (np.where(shared, side, np.nan) for side in (one, others))
     varies = (np.nanmin(x, axis=1) < np.nanmax(x, axis=1)) & (np.nanmin(y, axis=1) < np.nanmax(y, axis=1))

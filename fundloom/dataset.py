@@ -1,10 +1,12 @@
 """One handle on a folder of landed tables, offering them raw, cleaned or in star shape."""
 
-from functools import cached_property
+from collections.abc import Iterable
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fundloom import cleaning
+from fundloom.runtime import concurrently
 from fundloom.sources import documents, raw
 from fundloom.warehouse import star
 
@@ -23,6 +25,10 @@ class FundData:
             self._raw[table] = raw.read_raw(self.spark, self.folder, table)
         return self._raw[table]
 
+    def require(self, tables: Iterable[raw.RawTable]) -> None:
+        """Fail now, before any work is done, if a table or one of its required columns is missing."""
+        concurrently(self.spark, [partial(self.read, table) for table in tables])
+
     def clean(self, table: raw.RawTable) -> DataFrame:
         """The cleaned rows of one of the ten file tables."""
         return cleaning.CLEANERS[table](self.read(table))
@@ -52,13 +58,15 @@ class FundData:
         """The entries of the scheme list."""
         return documents.scheme_catalogue(documents.parse_list_responses(self.read(raw.API_RESPONSES)))
 
+    def star_source(self, table: raw.RawTable) -> DataFrame:
+        """A cleaned table as far as the star schema needs it, which spares prices their text."""
+        return cleaning.daily_prices(self.prices) if table is raw.NAV_HISTORY else self.clean(table)
+
     def star_candidates(self, table: star.StarTable) -> DataFrame:
         """The rows meant for a star table, before they are checked."""
-        sources = (
-            cleaning.daily_prices(self.prices) if source is raw.NAV_HISTORY else self.clean(source)
-            for source in table.sources
-        )
-        return table.shape(*sources)
+        if table is star.DIM_DATE:
+            return star.date_rows(self.prices, self.orders, self.clean(raw.HOUSE_AUM))
+        return table.shape(*map(self.star_source, table.sources))
 
     def star_rows(self, table: star.StarTable) -> DataFrame:
         """The rows that a load would store, without surrogate keys and without storing them."""

@@ -40,13 +40,13 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Add `name`, which numbers the rows from 1 to n in `order` without a global sort.
 
     Only the row counts of the leading column's values are ranked. Rows that share a leading value
-    are numbered by one task, so it should name a bounded group, such as the days of one fund.
+    are numbered by one task, so it must name a bounded group, such as a fund's days, and not be null.
     """
     lead = order[0]
     sizes = rows.groupBy(lead).agg(F.count("*").alias("_size"))
     offsets = total_before(sizes, [], [lead], F.col("_size"), "_offset").drop("_size")
     within = rows.withColumn(name, F.row_number().over(Window.partitionBy(lead).orderBy(*order)))
-    return lookup(within, offsets, [lead]).withColumn(name, F.col("_offset") + F.col(name)).drop("_offset")
+    return within.join(offsets, lead).withColumn(name, F.col("_offset") + F.col(name)).drop("_offset")
 
 
 def rank_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

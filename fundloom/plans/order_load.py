@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from fundloom import cleaning
 from fundloom.functions import exact
 from fundloom.operators.columns import small_table
-from fundloom.operators.joins import lacking_key
 from fundloom.quality.rejects import invalid_orders
 from fundloom.runtime import concurrently
 from fundloom.sources import raw
@@ -37,7 +36,7 @@ class OrderLedger:
         if batch in self.log.parts:
             return
         stored = self.orders.read(set(self.orders.parts) - {batch})
-        new = lacking_key(cleaning.ORDERS.clean(transactions), stored, ["transaction_id"])
+        new = cleaning.ORDERS.clean(transactions).join(stored.hint("merge"), "transaction_id", "left_anti")
         steps = partial(self._insert, new, batch), partial(self._reject, transactions, batch)
         (inserted, amount), rejected, rows_read, rows_before = concurrently(
             self._spark, [*steps, transactions.count, stored.count]

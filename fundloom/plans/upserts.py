@@ -1,17 +1,17 @@
 """Stored tables that are brought up to date in place. Repeating an update changes nothing."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundloom import cleaning
+from fundloom.dataset import FundData
 from fundloom.functions.dates import month_key
 from fundloom.functions.funds import risk_grade
 from fundloom.operators.columns import stack
 from fundloom.operators.joins import apply_changes, lookup
 from fundloom.runtime import materialize
-from fundloom.sources import feed, raw
+from fundloom.sources import documents, feed, raw
+from fundloom.sources.csv import write_csv
 from fundloom.sources.stored import StoredTable
 from fundloom.warehouse import star
 
@@ -19,83 +19,89 @@ _PRICE_KEY = ["amfi_code", "date"]
 _FUND_ATTRIBUTES = [name for name in raw.FUND_MASTER.columns if name != "scheme_code"]
 
 
-class PriceBook:
-    """Observed prices that start from history and are extended and corrected by the daily feed.
+def merge_feed(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """Merge the daily feed into a stored price table, which starts as the observed price history.
 
-    A row keeps history's price as `previous_nav`, so what the feed has changed stays visible.
+    The last valid record per fund and day wins, and this feed's invalid ones are set aside. A row
+    keeps history's price as `previous_nav`, so the returned table shows what feeds have changed.
     """
+    data = FundData(spark, source)
+    columns = "amfi_code bigint, date date, nav double, previous_nav double"
+    prices = StoredTable(spark, f"{output}/prices", columns, month_key("date"))
+    records = materialize(feed.judged_records(data.read(raw.NAV_FEED_LINES)))
+    if not prices.exists:
+        prices.replace(data.prices.withColumn("previous_nav", F.col("nav")))
+    write_csv(records.where(~F.col("is_valid")).drop("is_valid"), f"{output}/rejected_records.csv")
 
-    def __init__(self, spark: SparkSession, location: str):
-        columns = "amfi_code bigint, date date, nav double, previous_nav double"
-        self._prices = StoredTable(spark, f"{location}/prices", columns, month_key("date"))
-        self.rejected = StoredTable(spark, f"{location}/rejected_records")
-
-    def start_from(self, observed_prices: DataFrame) -> None:
-        """Replace the stored prices."""
-        self._prices.replace(observed_prices.withColumn("previous_nav", F.col("nav")))
-
-    def merge_feed(self, lines: DataFrame) -> None:
-        """Upsert the last valid record per fund and day; `rejected` gets this feed's invalid ones."""
-        records = materialize(feed.judged_records(lines))
-        self.rejected.replace(records.where(~F.col("is_valid")).drop("is_valid"))
-        latest = (
-            records.where("is_valid")
-            .groupBy(F.col("scheme_code").alias("amfi_code"), "date")
-            .agg(F.max_by("net_asset_value", "row_no").alias("fed_nav"))
-        )
-
-        def correct(stored: DataFrame, fed: DataFrame) -> DataFrame:
-            return stored.join(fed, _PRICE_KEY, "full").withColumn("nav", F.coalesce("fed_nav", "nav"))
-
-        self._prices.merge(latest, correct)
-
-    def read(self) -> DataFrame:
-        """The stored prices, each marked as `inserted`, `updated` or `unchanged` by the feed."""
-        change = F.when(F.isnull("previous_nav"), "inserted").when(F.col("nav") != F.col("previous_nav"), "updated")
-        return self._prices.read().withColumn("change_type", change.otherwise("unchanged"))
-
-
-class FundRegister:
-    """A type-1 fund dimension: new attribute values overwrite old ones, and funds are never deleted."""
+    def correct(stored: DataFrame, valid: DataFrame) -> DataFrame:
+        fed = valid.groupBy(*_PRICE_KEY).agg(F.max_by("net_asset_value", "row_no").alias("fed_nav"))
+        return stored.join(fed, _PRICE_KEY, "full").withColumn("nav", F.coalesce("fed_nav", "nav"))
 
-    def __init__(self, spark: SparkSession, location: str):
-        self._funds = StoredTable(spark, location, f"{star.DIM_FUND.columns}, change_type string")
+    prices.merge(records.where("is_valid").withColumnRenamed("scheme_code", "amfi_code"), correct)
+    change = F.when(F.isnull("previous_nav"), "inserted").when(F.col("nav") != F.col("previous_nav"), "updated")
+    return prices.read().withColumn("change_type", change.otherwise("unchanged"))
 
-    def start_from(self, cleaned_funds: DataFrame) -> None:
-        """Replace the stored funds."""
-        self._funds.replace(cleaned_funds.withColumn("change_type", F.lit("unchanged")))
 
-    def update(self, fetched_master: DataFrame) -> None:
-        """Apply raw master rows, one per fund. A missing value keeps the stored one."""
-        updates = cleaning.FUNDS.valid(fetched_master).select("amfi_code", F.struct(*_FUND_ATTRIBUTES).alias("update"))
-        final = {name: F.coalesce(f"update.{name}", name) for name in _FUND_ATTRIBUTES}
-        same = F.array(*final.values()).eqNullSafe(F.array(*_FUND_ATTRIBUTES))
-        change = F.when(F.isnull("change_type"), "inserted").when(same, "unchanged").otherwise("updated")
-        merged = self._funds.read().join(updates, "amfi_code", "full").withColumns({**final, "change_type": change})
-        self._funds.replace(merged.withColumn("risk_grade", risk_grade("scheme_category")))
+def update_funds(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """Update a stored fund dimension, which starts as the cleaned master, from the price documents.
 
-    def read(self) -> DataFrame:
-        """The stored funds, with the `change_type` that the latest update gave each."""
-        return self._funds.read()
+    A fetched value overwrites the stored one, a missing value keeps it, and no fund is deleted.
+    Returns the dimension, with the `change_type` that this update gave each fund.
+    """
+    data = FundData(spark, source)
+    funds = StoredTable(spark, f"{output}/funds", f"{star.DIM_FUND.columns}, change_type string")
+    fetched = cleaning.FUNDS.valid(documents.fund_master(data.price_documents))
+    if not funds.exists:
+        funds.replace(data.funds.withColumn("change_type", F.lit("inserted")))
+
+    updates = fetched.select("amfi_code", F.struct(*_FUND_ATTRIBUTES).alias("update"))
+    final = {name: F.coalesce(f"update.{name}", name) for name in _FUND_ATTRIBUTES}
+    same = F.array(*final.values()).eqNullSafe(F.array(*_FUND_ATTRIBUTES))
+    change = F.when(F.isnull("change_type"), "inserted").when(same, "unchanged").otherwise("updated")
+    merged = funds.read().join(updates, "amfi_code", "full").withColumns({**final, "change_type": change})
+    funds.replace(merged.withColumn("risk_grade", risk_grade("scheme_category")))
+    return funds.read()
+
+
+def refresh_series(spark: SparkSession, source: str, output: str, recent_days: int = 30) -> DataFrame:
+    """Apply the price rows that landed since the last refresh to a stored daily series.
+
+    The first run stores the series as it stood `recent_days` before the latest landing, and then
+    applies the rest. Returns the days that were `added` or `revised`.
+    """
+    history = raw.read_raw(spark, source, raw.NAV_HISTORY)
+    series = DailySeries(spark, f"{output}/daily_series")
+    today = history.agg(F.zeroifnull(F.unix_date(F.max("load_date")))).first()[0]
+    if series.landed_through is None:
+        cutoff = today - recent_days
+        series.start_from(history.where(F.col("load_date") <= F.date_from_unix_date(F.lit(cutoff))), cutoff)
+    # The last day is offered again, in case it was still landing; rows already applied change nothing.
+    later = history.where(F.col("load_date") >= F.date_from_unix_date(F.lit(series.landed_through)))
+    return series.apply(later, today)
 
 
 class DailySeries:
     """Gap-filled daily prices that take in new and late rows without being rebuilt.
 
     Each price keeps the `row_no` it came from, so that the outcome equals a full rebuild in
-    whatever order the raw rows arrive.
+    whatever order, and however often, the raw rows are offered.
     """
 
     def __init__(self, spark: SparkSession, location: str):
         columns = "amfi_code bigint, date date, nav double, nav_filled_flag boolean, row_no bigint"
         self._days = StoredTable(spark, location, columns, month_key("date"))
 
-    def start_from(self, history: DataFrame) -> None:
+    @property
+    def landed_through(self) -> int | None:
+        """The landing day, counted from 1970, that the latest change was recorded under."""
+        return self._days.last_batch
+
+    def start_from(self, history: DataFrame, landed_through: int | None = None) -> None:
         """Replace the stored series by that of some raw history."""
-        self._days.replace(cleaning.daily_prices(cleaning.observed_prices(history)))
+        self._days.replace(cleaning.daily_prices(cleaning.observed_prices(history)), batch=landed_through)
 
-    def refresh(self, later_history: DataFrame) -> DataFrame:
-        """Apply further raw rows, and return the days that were `added` or `revised`.
+    def apply(self, later_history: DataFrame, landed_through: int | None = None) -> DataFrame:
+        """Take in further raw rows, and return the days that were `added` or `revised`.
 
         Only a fund's days from its earliest new price on are filled again.
         """
@@ -114,7 +120,8 @@ class DailySeries:
             .withColumn("change_type", F.when(F.isnull("old"), "added").when(revised, "revised"))
             .drop("old")
         )
-        self._days.merge(changes, partial(apply_changes, keys=_PRICE_KEY))
+        months = self._days.parts_of(changes)
+        self._days.replace(apply_changes(self._days.read(months), changes, _PRICE_KEY), months, landed_through)
         return changes.where(F.isnotnull("change_type")).drop("row_no")
 
     def read(self) -> DataFrame:

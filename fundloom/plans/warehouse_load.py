@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from fundloom import cleaning
 from fundloom.dataset import FundData
 from fundloom.operators.columns import small_table
-from fundloom.runtime import concurrently, materialize
+from fundloom.runtime import concurrently, materialize_all
 from fundloom.sources import raw
 from fundloom.sources.csv import write_csv
 from fundloom.warehouse import star
-from fundloom.warehouse.store import Build, Warehouse
+from fundloom.warehouse.store import Build, Warehouse, violations
 
 _COUNT_COLUMNS = "table_name string, source_rows bigint, database_rows bigint, match_status string"
 
@@ -28,6 +28,20 @@ def write_cleaned(cleaned: DataFrame, table: raw.RawTable, output: str) -> None:
     write_csv(cleaning.without_landing_columns(cleaned), f"{output}/{table.file_stem}_clean.csv")
 
 
+def clean_tables(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """Clean the ten raw tables into CSV, without loading a warehouse. Returns the rows kept of each."""
+    data = FundData(spark, source)
+
+    def publish(table: raw.RawTable) -> tuple[str, int]:
+        flow = Observation()
+        write_cleaned(_counted(data.clean(table), flow), table, output)
+        return table.name, flow.get["rows"]
+
+    data.require(raw.FILE_TABLES)
+    counts = concurrently(spark, [partial(publish, table) for table in raw.FILE_TABLES])
+    return small_table(spark, counts, "table_name string, cleaned_rows bigint")
+
+
 def build_warehouse(
     spark: SparkSession,
     source: str,
@@ -39,23 +53,20 @@ def build_warehouse(
 
     Each raw table is cleaned once, into its staging table, and everything else reads that. All
     tables are published in one step, so a build that stops leaves the previous one in place. Rows
-    that break a rule are quarantined, or stop the build. Returns the row count report.
+    that break a rule are quarantined, or stop the build. `tables` may leave out any table but the
+    fund master. Returns the row count report.
     """
     data = FundData(spark, source)
-    concurrently(spark, [partial(data.read, table) for table in tables])
+    data.require(tables)
     warehouse = Warehouse(spark, output)
     build = Build(warehouse)
     flows = {table: Observation() for table in tables}
 
     def stage(table: raw.RawTable) -> DataFrame:
-        return build.write(staging_name(table), data.clean(table).observe(flows[table], F.count("*").alias("rows")))
+        return build.write(staging_name(table), _counted(data.clean(table), flows[table]))
 
     staged = dict(zip(tables, concurrently(spark, [partial(stage, table) for table in tables])))
-    candidates = {
-        table: table.shape(*(staged[source] for source in table.sources))
-        for table in star.TABLES
-        if staged.keys() >= set(table.sources)
-    }
+    candidates = _candidates(staged)
     exports = [partial(write_cleaned, rows, table, f"{output}/cleaned") for table, rows in staged.items()]
     concurrently(spark, [partial(build.load_star, candidates, list(candidates), stop_on_violation), *exports])
     build.publish()
@@ -79,13 +90,11 @@ def reconcile_counts(warehouse: Warehouse, expected: Mapping[str, int | None]) -
     return small_table(warehouse.spark, counts, _COUNT_COLUMNS)
 
 
-def checkpointed_candidates(data: FundData, tables: Sequence[star.StarTable]) -> dict[star.StarTable, DataFrame]:
-    """The rows meant for some star tables, computed once so that they can be checked and then loaded."""
-
-    def compute(table: star.StarTable) -> DataFrame:
-        return materialize(data.star_candidates(table))
-
-    return dict(zip(tables, concurrently(data.spark, [partial(compute, table) for table in tables])))
+def find_violations(spark: SparkSession, source: str) -> DataFrame:
+    """Check every rule on all six star tables without loading anything; one row per offence."""
+    data = FundData(spark, source)
+    sources = {table: data.star_source(table) for table in star.SOURCES}
+    return violations(_candidates(materialize_all(sources)))
 
 
 def reload_table(spark: SparkSession, source: str, output: str, table: star.StarTable) -> DataFrame:
@@ -94,9 +103,21 @@ def reload_table(spark: SparkSession, source: str, output: str, table: star.Star
     A fact's funds are checked against the cleaned master. Its dates are not checked, since
     `dim_date` is made from the same rows; reload that too if the fact has gained dates.
     """
+    data = FundData(spark, source)
     needed = [table, star.DIM_FUND] if table in star.FACTS else [table]
     warehouse = Warehouse(spark, output)
     build = Build(warehouse)
-    build.load_star(checkpointed_candidates(FundData(spark, source), needed), [table])
+    build.load_star(materialize_all({each: data.star_candidates(each) for each in needed}), [table])
     build.publish()
     return warehouse.table(table.name)
+
+
+def _counted(rows: DataFrame, flow: Observation) -> DataFrame:
+    return rows.observe(flow, F.count("*").alias("rows"))
+
+
+def _candidates(cleaned: Mapping[raw.RawTable, DataFrame]) -> dict[star.StarTable, DataFrame]:
+    """The rows of every star table that stored cleaned tables can fill. Dimensions are computed once."""
+    fillable = [table for table in star.TABLES if table.sources[0] in cleaned]
+    shaped = {table: table.shape(*map(cleaned.get, table.sources)) for table in fillable}
+    return shaped | materialize_all({table: shaped[table] for table in star.DIMENSIONS if table in shaped})

@@ -4,3 +4,21 @@ They only connect the folder's tables to the library's transforms and jobs. One
 something does so in a new location under `spark.checkpoint.dir`; to choose the location, call the
 job it wraps. The `sql` folder states the same results in DuckDB SQL, as an independent check.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query in this package."""
+    modules = [importlib.import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__)]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_") and not hasattr(module, "__path__")
+    }

@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from fundloom import cleaning
 from fundloom.dataset import FundData
 from fundloom.operators.columns import stack
-from fundloom.plans.warehouse_load import checkpointed_candidates
+from fundloom.plans.warehouse_load import find_violations
 from fundloom.quality import keys, prices, profiles, rejects
 from fundloom.runtime import scratch_folder, write_and_read
 from fundloom.sources import documents, raw
-from fundloom.warehouse import star, store
 
 
 def table_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,7 +41,7 @@ def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def warehouse_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Every cleaned row that the star schema would refuse, with the rule it breaks."""
-    return store.violations(checkpointed_candidates(FundData(spark, folder), star.TABLES))
+    return find_violations(spark, folder)
 
 
 def transaction_rejects(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,19 +1,16 @@
 """Whole jobs, and the loads that keep stored tables up to date."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from fundloom.dataset import FundData
 from fundloom.plans.extracts import publish_extracts
 from fundloom.plans.ingest import ingest_documents
 from fundloom.plans.order_load import load_orders_by_year
 from fundloom.plans.performance import derive_performance
 from fundloom.plans.quality_report import report_quality
 from fundloom.plans.refresh import refresh_from_documents
-from fundloom.plans.upserts import DailySeries, FundRegister, PriceBook
+from fundloom.plans.upserts import merge_feed, refresh_series, update_funds
 from fundloom.plans.warehouse_load import build_warehouse, reload_table
 from fundloom.runtime import scratch_folder
-from fundloom.sources import documents, raw
 from fundloom.warehouse import star
 
 
@@ -79,18 +76,12 @@ def load_fact_aum(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_nav_from_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Store the observed prices, merge the daily feed into them and return the result."""
-    data, book = FundData(spark, folder), PriceBook(spark, scratch_folder(spark, "price-book"))
-    book.start_from(data.prices)
-    book.merge_feed(data.read(raw.NAV_FEED_LINES))
-    return book.read()
+    return merge_feed(spark, folder, scratch_folder(spark, "prices"))
 
 
 def upsert_dim_fund(spark: SparkSession, folder: str) -> DataFrame:
     """Store the cleaned funds, update them from the price documents and return the result."""
-    data, register = FundData(spark, folder), FundRegister(spark, scratch_folder(spark, "fund-register"))
-    register.start_from(data.funds)
-    register.update(documents.fund_master(data.price_documents))
-    return register.read()
+    return update_funds(spark, folder, scratch_folder(spark, "funds"))
 
 
 def incremental_transaction_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,10 +89,6 @@ def incremental_transaction_load(spark: SparkSession, folder: str) -> DataFrame:
     return load_orders_by_year(spark, folder, scratch_folder(spark, "order-ledger"))
 
 
-def refresh_filled_nav(spark: SparkSession, folder: str, recent_days: int = 30) -> DataFrame:
-    """Store the daily series as it stood `recent_days` ago, apply what landed since and return the changes."""
-    history = FundData(spark, folder).read(raw.NAV_HISTORY)
-    cutoff = F.lit(history.agg(F.date_sub(F.max("load_date"), recent_days)).first()[0]).cast("date")
-    series = DailySeries(spark, scratch_folder(spark, "daily-series"))
-    series.start_from(history.where(F.col("load_date") <= cutoff))
-    return series.refresh(history.where(F.col("load_date") > cutoff))
+def refresh_filled_nav(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the daily series as it stood thirty days ago, apply what landed since and return the changes."""
+    return refresh_series(spark, folder, scratch_folder(spark, "daily-series"))

@@ -1,6 +1,10 @@
-"""The ten standard reports, straight from the raw tables and without a stored warehouse."""
+"""The ten standard reports, straight from the raw tables and without a stored warehouse.
+
+Price and assets rows need no check here: the report's own join drops those of unknown funds.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fundloom.dataset import FundData
 from fundloom.sources import raw
@@ -10,13 +14,13 @@ from fundloom.warehouse import reports, star
 def top_funds_by_aum(spark: SparkSession, folder: str) -> DataFrame:
     """The five largest assets rows."""
     data = FundData(spark, folder)
-    return reports.top_funds_by_aum(data.star_rows(star.FACT_AUM), data.funds)
+    return reports.top_funds_by_aum(data.star_candidates(star.FACT_AUM), data.funds)
 
 
 def monthly_avg_nav(spark: SparkSession, folder: str) -> DataFrame:
     """The mean daily price per fund name and month."""
     data = FundData(spark, folder)
-    return reports.monthly_avg_nav(data.star_rows(star.FACT_NAV), data.funds)
+    return reports.monthly_avg_nav(data.star_candidates(star.FACT_NAV), data.funds)
 
 
 def sip_yoy_growth(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,13 +53,14 @@ def monthly_transactions(spark: SparkSession, folder: str) -> DataFrame:
 def latest_nav(spark: SparkSession, folder: str) -> DataFrame:
     """Each fund's price on its own last priced day."""
     data = FundData(spark, folder)
-    return reports.latest_nav(data.star_rows(star.FACT_NAV), data.funds)
+    observed_days = star.price_rows(data.prices.withColumn("nav_filled_flag", F.lit(False)))
+    return reports.latest_nav(observed_days, data.funds)
 
 
 def aum_by_fund_house(spark: SparkSession, folder: str) -> DataFrame:
     """The assets fact summed per house."""
     data = FundData(spark, folder)
-    return reports.aum_by_fund_house(data.star_rows(star.FACT_AUM), data.funds)
+    return reports.aum_by_fund_house(data.star_candidates(star.FACT_AUM), data.funds)
 
 
 def return_anomalies(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,13 +3,14 @@
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+Key = TypeVar("Key")
 Result = TypeVar("Result")
 
 _CONCURRENT_ACTIONS = 10
@@ -40,6 +41,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_all(tables: Mapping[Key, DataFrame]) -> dict[Key, DataFrame]:
+    """Checkpoint independent tables side by side."""
+    if not tables:
+        return {}
+    spark = next(iter(tables.values())).sparkSession
+    shared_folder(spark)
+    return dict(zip(tables, concurrently(spark, [rows.checkpoint for rows in tables.values()])))
+
+
 def write_and_read(rows: DataFrame, location: str) -> DataFrame:
     """Write `rows` as Parquet to a new location and return the written table."""
     rows.write.parquet(location)

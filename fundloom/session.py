@@ -15,6 +15,10 @@ SETTINGS = {
     # Landed text compresses well and is costly to parse, so even small splits are worth a task.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Jobs and micro-batches repeat the same stages; let them share the code compiled for those.
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression slows planning noticeably.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

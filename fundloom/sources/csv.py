@@ -1,6 +1,7 @@
 """Headed UTF-8 CSV that keeps padding, quotes, separators and line breaks inside values."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fundloom.sources import files
 
@@ -12,8 +13,9 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# A file with quoted line breaks cannot be split, so no file may grow beyond one task's worth.
+# A file with quoted line breaks cannot be split, so none is written larger than one task's worth.
 _ROWS_PER_FILE = 2_000_000
+LARGE_FILE_BYTES = 512 * 2**20
 
 
 class MissingHeaderError(ValueError):
@@ -28,15 +30,26 @@ def write_csv(rows: DataFrame, location: str, folder_per: str | None = None) ->
     writer.csv(location, mode="overwrite")
 
 
-def read_csv(spark: SparkSession, location: str, line_breaks: bool = True) -> DataFrame:
+def read_csv(spark: SparkSession, location: str) -> DataFrame:
     """Read a CSV file or folder as text columns named by its header.
 
     A file whose header differs from the others fails the read; it is never matched by position.
-    Pass `line_breaks=False` if no value holds one, which lets Spark split large files.
+    Large files are split over many tasks, once a scan has shown that no value spans lines.
     """
     if not files.exists(spark, location):
         raise FileNotFoundError(f"No CSV at {location}")
-    rows = spark.read.options(**_DIALECT, multiLine=line_breaks, enforceSchema=False).csv(location)
+    whole_files = not has_large_files(spark, location) or _has_quoted_line_breaks(spark, location)
+    rows = spark.read.options(**_DIALECT, multiLine=whole_files, enforceSchema=False).csv(location)
     if not rows.columns:
         raise MissingHeaderError(f"No header in {location}")
     return rows
+
+
+def has_large_files(spark: SparkSession, location: str) -> bool:
+    """Whether the files are large enough to be worth splitting."""
+    return files.mean_file_size(spark, location) > LARGE_FILE_BYTES
+
+
+def _has_quoted_line_breaks(spark: SparkSession, location: str) -> bool:
+    leaves_quote_open = F.regexp_count("value", F.lit('"')) % 2 == 1
+    return not spark.read.text(location).where(leaves_quote_open).isEmpty()

@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 from fundloom.functions import cells
 from fundloom.operators.columns import null_missing_markers, stack
 from fundloom.sources import files
-from fundloom.sources.csv import read_csv
+from fundloom.sources.csv import has_large_files, read_csv
 
 # Added on landing: a row's place in its source, which alone decides "first", and its arrival day.
 LANDING_COLUMNS = {"row_no": "bigint", "load_date": "date"}
 
+# A derived `row_no` has 30 bits for the split and, like Spark's own row ids, 33 for the row.
+_MOST_SPLITS = 2**30
+_ROWS_PER_TASK = 2**33
+
 
 class MissingColumnsError(ValueError):
     """An input lacks a column that its table requires."""
@@ -130,54 +134,25 @@ def locate(spark: SparkSession, folder: str, table: RawTable) -> str | None:
 
 def read_landed(spark: SparkSession, folder: str, table: RawTable) -> DataFrame:
     """The table with whatever columns it came with."""
-    location = locate(spark, folder, table)
-    if location is None:
-        raise FileNotFoundError(f"No {table.name} table in {folder}")
-    if location.endswith(".txt"):
-        return spark.read.text(location).select("_metadata.file_name", F.col("value").alias("line_text"))
-    return spark.read.parquet(location) if location.endswith(".parquet") else read_csv(spark, location)
+    return _read_files(spark, _require(spark, folder, table))
 
 
 def read_raw(spark: SparkSession, folder: str, table: RawTable) -> DataFrame:
-    """The table in its declared shape."""
-    return conform(read_landed(spark, folder, table), table)
+    """The table with its declared columns first and in their declared types.
 
-
-def read_deliveries(spark: SparkSession, locations: Sequence[str], table: RawTable) -> DataFrame:
-    """Read CSV deliveries whose headers differ as one table, matching columns by name.
-
-    List the deliveries oldest first: rows that carry no `row_no` are numbered in that order.
+    An absent optional column is null, and unknown columns pass through. Where order matters and
+    the files carry no `row_no`, it is the `item_no` of ingested prices, or else the row's place.
     """
-    deliveries, files_before = [], 0
-    for location in locations:
-        landed = read_csv(spark, location)
-        deliveries.append(conform(landed, table, files_before))
-        files_before += len(landed.inputFiles())
-    return stack(deliveries)
+    return _read_declared(spark, _require(spark, folder, table), table)
 
 
-def conform(landed: DataFrame, table: RawTable, files_before: int = 0) -> DataFrame:
-    """Put declared columns first, in their declared types, and let unknown ones pass through.
+def read_deliveries(spark: SparkSession, locations: Sequence[str], table: RawTable) -> DataFrame:
+    """Read deliveries whose headers differ as one table, matching columns by name.
 
-    An absent optional column is null. Where order matters and the files carry no `row_no`, it is
-    the `item_no` of ingested prices, or else the row's place in the files.
+    List the deliveries oldest first: rows that carry no `row_no` are numbered in that order.
     """
-    absent = [name for name in table.columns if name not in landed.columns]
-    required = [name for name in absent if name not in table.optional]
-    if required:
-        raise MissingColumnsError(f"{table.name} lacks the columns {', '.join(required)}")
-    if table.ordered and "row_no" not in landed.columns:
-        if "item_no" in landed.columns:
-            landed = landed.withColumnRenamed("item_no", "row_no")
-        else:
-            landed = _with_file_order(landed, files_before)
-
-    declared = {name: F.lit(None).cast(table.type_of(name)) for name in absent}
-    for name, found in landed.dtypes:
-        if (name in table.columns or name in LANDING_COLUMNS) and found != table.type_of(name):
-            declared[name] = converted(name, found, table.type_of(name))
-    extras = [name for name in landed.columns if name not in table.columns]
-    return landed.withColumns(declared).selectExpr(*table.columns, *map(cells.quoted, extras))
+    room = _MOST_SPLITS // len(locations)
+    return stack([_read_declared(spark, place, table, index * room) for index, place in enumerate(locations)])
 
 
 def converted(name: str, found: str, wanted: str) -> Column:
@@ -192,16 +167,54 @@ def file_cells(landed: DataFrame) -> DataFrame:
     return null_missing_markers(landed.drop(*LANDING_COLUMNS))
 
 
-def _with_file_order(landed: DataFrame, files_before: int) -> DataFrame:
-    """Add a `row_no` that rises through the files by name, and through each file by line."""
-    split = ["_metadata.file_path", "_metadata.file_block_start"]
-    names = ["file_path", "file_block_start"]
-    splits = landed.select(*split).distinct()
-    numbered = splits.withColumn("_split_no", F.row_number().over(Window.orderBy(*names)) + files_before)
-    place_in_task = F.monotonically_increasing_id() % 2**33
+def _require(spark: SparkSession, folder: str, table: RawTable) -> str:
+    location = locate(spark, folder, table)
+    if location is None:
+        raise FileNotFoundError(f"No {table.name} table in {folder}")
+    return location
+
+
+def _read_files(spark: SparkSession, location: str) -> DataFrame:
+    if location.endswith(".txt"):
+        return spark.read.text(location).select("_metadata.file_name", F.col("value").alias("line_text"))
+    return spark.read.parquet(location) if location.endswith(".parquet") else read_csv(spark, location)
+
+
+def _read_declared(spark: SparkSession, location: str, table: RawTable, splits_before: int = 0) -> DataFrame:
+    rows = _read_files(spark, location)
+    found = dict(rows.dtypes)
+    absent = [name for name in table.columns if name not in found]
+    if required := [name for name in absent if name not in table.optional]:
+        raise MissingColumnsError(f"{location} lacks the columns {', '.join(required)}")
+    if table.ordered and "row_no" not in found:
+        if "item_no" in found:
+            rows = rows.withColumnRenamed("item_no", "row_no")
+        else:
+            rows = _with_file_order(rows, location, splits_before)
+
+    declared = {name: F.lit(None).cast(table.type_of(name)) for name in absent}
+    for name, kind in rows.dtypes:
+        if (name in table.columns or name in LANDING_COLUMNS) and kind != table.type_of(name):
+            declared[name] = converted(name, kind, table.type_of(name))
+    extras = [cells.quoted(name) for name in rows.columns if name not in table.columns]
+    return (rows.withColumns(declared) if declared else rows).selectExpr(*table.columns, *extras)
+
+
+def _with_file_order(rows: DataFrame, location: str, splits_before: int) -> DataFrame:
+    """Add a `row_no` that rises through the files by name, and through each file by line.
+
+    Spark does not hand out splits in file order, so they are numbered here. There are no more of
+    them than Spark already holds in memory to plan the scan, which bounds the broadcast.
+    """
+    spark, split = rows.sparkSession, ["_metadata.file_path", "_metadata.file_block_start"]
+    if location.endswith((".parquet", ".txt")) or has_large_files(spark, location):
+        splits = rows.select(*split).distinct()
+    else:
+        splits = spark.read.format("binaryFile").load(location).select(*split)
+    numbered = splits.withColumn("_split_no", F.row_number().over(Window.orderBy(*splits.columns)) + splits_before)
     return (
-        landed.select("*", *split, place_in_task.alias("row_no"))
-        .join(F.broadcast(numbered), names)
-        .withColumn("row_no", F.col("_split_no") * 2**33 + F.col("row_no"))
-        .drop(*names, "_split_no")
+        rows.select("*", *split, (F.monotonically_increasing_id() % _ROWS_PER_TASK).alias("row_no"))
+        .join(F.broadcast(numbered), splits.columns)
+        .withColumn("row_no", F.col("_split_no") * _ROWS_PER_TASK + F.col("row_no"))
+        .drop(*numbered.columns)
     )

@@ -57,10 +57,14 @@ class StoredTable:
         """The parts that are stored."""
         return sorted(self._folders())
 
+    @property
+    def last_batch(self) -> int | None:
+        """The number of the latest numbered change."""
+        return self._commits.current.get("batch")
+
     def has_batch(self, batch: int) -> bool:
         """Whether the change numbered `batch`, or a later one, has been committed."""
-        last = self._commits.current.get("batch")
-        return last is not None and last >= batch
+        return self.last_batch is not None and self.last_batch >= batch
 
     def parts_of(self, rows: DataFrame) -> set[int]:
         """The parts that `rows` belong to."""
@@ -116,6 +120,12 @@ class StoredTable:
         rows.write.parquet(f"{self._location}/{folder}")
         self._commit(rows, self._folders() | {batch: folder}, batch)
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that the table no longer uses, for a retention policy to delete while no job runs."""
+        in_use = {folder.split("/")[0] for folder in self._folders().values()}
+        names = files.list_names(self._spark, self._location)
+        return [f"{self._location}/{name}" for name in names if name.startswith("change-") and name not in in_use]
+
     def _shaped(self, rows: DataFrame) -> DataFrame:
         return in_shape(rows, self._columns) if self._columns else rows
 
@@ -123,7 +133,7 @@ class StoredTable:
         return {int(part): folder for part, folder in self._commits.current.get("parts", {}).items()}
 
     def _commit(self, rows: DataFrame, folders: dict[int, str], batch: int | None) -> None:
-        last_batch = self._commits.current.get("batch") if batch is None else batch
+        last_batch = self.last_batch if batch is None else batch
         self._commits.add({"columns": self._columns or rows.schema.toDDL(), "parts": folders, "batch": last_batch})
 
 

@@ -16,7 +16,7 @@ from fundloom.sources import raw
 
 @dataclass(frozen=True, eq=False)
 class StarTable:
-    """A star table, made by `shape` from the cleaned rows of `sources`.
+    """A star table, made by `shape` from the cleaned rows of `sources`, the first being the main one.
 
     If `surrogate_key` is set, that column numbers the stored rows in `surrogate_order`. A large
     fact is stored in one folder per year of its `partition_key`.
@@ -37,17 +37,15 @@ def fund_rows(cleaned_funds: DataFrame) -> DataFrame:
     return in_shape(cleaned_funds, DIM_FUND.columns)
 
 
-def date_rows(prices: DataFrame, orders: DataFrame, house_aum: DataFrame) -> DataFrame:
+def date_rows(prices: DataFrame, orders: DataFrame | None = None, house_aum: DataFrame | None = None) -> DataFrame:
     """The days within any fund's price history, and those on which there was an order or a figure."""
     spans = prices.groupBy("amfi_code").agg(F.min("date").alias("first"), F.max("date").alias("last"))
     priced_days = spans.select(F.explode(F.sequence(F.unix_date("first"), F.unix_date("last"))).alias("day"))
-    days = (
-        priced_days.select(F.date_from_unix_date("day").alias("full_date"))
-        .union(orders.select("transaction_date"))
-        .union(house_aum.select("month"))
-        .distinct()
-    )
-    return days.select(
+    days = priced_days.select(F.date_from_unix_date("day").alias("full_date"))
+    for rows, day in ((orders, "transaction_date"), (house_aum, "month")):
+        if rows is not None:
+            days = days.union(rows.select(day))
+    return days.distinct().select(
         date_key("full_date").alias("date_key"),
         "full_date",
         F.year("full_date").alias("year"),
@@ -193,3 +191,4 @@ FACT_AUM = StarTable(
 DIMENSIONS = (DIM_FUND, DIM_DATE)
 FACTS = (FACT_NAV, FACT_TRANSACTIONS, FACT_PERFORMANCE, FACT_AUM)
 TABLES = DIMENSIONS + FACTS
+SOURCES = tuple(dict.fromkeys(source for table in TABLES for source in table.sources))

@@ -12,6 +12,7 @@ from fundloom.operators.columns import in_shape, stack
 from fundloom.operators.joins import lacking_key
 from fundloom.operators.ranks import number_rows
 from fundloom.runtime import concurrently
+from fundloom.sources import files
 from fundloom.sources.stored import Commits
 from fundloom.warehouse import star
 
@@ -43,9 +44,17 @@ class Warehouse:
 
     def create_views(self) -> None:
         """Make every table available to `spark.sql` under its name."""
+        if not self.names:
+            raise FileNotFoundError(f"No warehouse at {self.location}")
         for name in self.names:
             self.table(name).createOrReplaceTempView(name)
 
+    def superseded_folders(self) -> list[str]:
+        """The builds that no table uses any more, for a retention policy to delete while no job runs."""
+        in_use = {table["folder"].split("/")[0] for table in self._commits.current.values()}
+        names = files.list_names(self.spark, self.location)
+        return [f"{self.location}/{name}" for name in names if name.startswith("build-") and name not in in_use]
+
     def read_folder(self, folder: str, columns: str, years: Collection[int] | None = None) -> DataFrame:
         """The rows in one of a build's folders."""
         rows = self.spark.read.schema(columns).parquet(f"{self.location}/{folder}")
@@ -67,11 +76,15 @@ class Build:
         self._written: dict[str, dict] = {}
 
     def write(self, name: str, rows: DataFrame, partition_key: str | None = None) -> DataFrame:
-        """Write a table with the schema of `rows`, and return it as stored."""
+        """Write a table with the schema of `rows`, and return it as stored.
+
+        A fact with a `partition_key` gets a folder per year, and files sorted by fund and day.
+        """
         folder = f"{self._folder}/{name}"
         writer = rows.write
         if partition_key:
-            writer = rows.withColumn(_YEAR, key_year(partition_key)).write.partitionBy(_YEAR)
+            dated = rows.withColumn(_YEAR, key_year(partition_key))
+            writer = dated.sortWithinPartitions(_YEAR, "amfi_code", partition_key).write.partitionBy(_YEAR)
         writer.parquet(f"{self._warehouse.location}/{folder}")
         self._written[name] = {"folder": folder, "columns": rows.schema.toDDL()}
         return self._warehouse.read_folder(**self._written[name])
