@@ -10,6 +10,8 @@ from fundloom.functions.funds import is_redemption, is_sip
 from fundloom.models.outcome import Outcome
 from fundloom.runtime import materialize
 
+_ROUNDING_NOISE = 1e-12
+
 
 def segment_investors(orders: DataFrame, segments: int = 5, seed: int = 1) -> Outcome:
     """Cluster investors by k-means on four standardised traits; report each segment's size and centre."""
@@ -32,7 +34,8 @@ def segment_investors(orders: DataFrame, segments: int = 5, seed: int = 1) -> Ou
     if investors.isEmpty():
         answers = investors.withColumn("segment", F.lit(0))
     else:
-        learner = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, predictionCol="segment")
+        # Unlike the default solver, this one copes with fewer distinct points than segments.
+        learner = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, solver="row", predictionCol="segment")
         answers = learner.fit(points).transform(points).drop("features")
     centres = (F.avg(value).alias(name) for name, value in point.items())
     return Outcome(answers, answers.groupBy("segment").agg(F.count("*").alias("investors"), *centres))
@@ -40,13 +43,8 @@ def segment_investors(orders: DataFrame, segments: int = 5, seed: int = 1) -> Ou
 
 def _standardised(rows: DataFrame, traits: dict[str, Column]) -> dict[str, Column]:
     """Each trait scaled to mean 0 and variance 1 over `rows`; a constant one becomes 0."""
-    moments = rows.agg(
-        *(
-            F.struct(F.avg(trait), F.when(F.min(trait) < F.max(trait), F.stddev_pop(trait))).alias(name)
-            for name, trait in traits.items()
-        )
-    ).first()
+    moments = rows.agg(*(F.struct(F.avg(trait), F.zeroifnull(F.stddev_pop(trait))) for trait in traits.values()))
     return {
-        name: (traits[name] - mean) / deviation if deviation else F.lit(0.0)
-        for name, (mean, deviation) in zip(traits, moments)
+        name: (traits[name] - mean) / deviation if deviation > _ROUNDING_NOISE else F.lit(0.0)
+        for name, (mean, deviation) in zip(traits, moments.first())
     }

@@ -1,4 +1,5 @@
-SELECT table_name, count(*) AS row_count, max(len(cells))::INT AS column_count,
-       count(*) - count(DISTINCT cells) AS duplicate_rows, sum(len(cells) - list_count(cells))::BIGINT AS null_cells
-FROM file_rows_as_read
-GROUP BY table_name
+SELECT table_name, count(row_id) AS row_count, column_count, count(row_id) - count(DISTINCT cells) AS duplicate_rows,
+       coalesce(sum(len(cells) - list_count(cells)), 0)::BIGINT AS null_cells
+FROM (SELECT table_name, count(*)::INT AS column_count FROM file_columns GROUP BY ALL)
+LEFT JOIN file_rows_as_read USING (table_name)
+GROUP BY table_name, column_count
