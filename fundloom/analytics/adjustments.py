@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fundloom.functions import names
 from fundloom.operators.joins import lookup
 from fundloom.operators.timeseries import before, timeline
-from fundloom.runtime import materialize
+from fundloom.runtime import materialize_all
 
 _FUND = ["amfi_code"]
 _INTERVAL = ["previous_date", "date"]
@@ -21,6 +21,8 @@ _RESCALING_TOLERANCE = 0.07
 # A payout is a shortfall of at least this share of the price, and of this many typical deviations.
 _SMALLEST_PAYOUT = 0.003
 _PAYOUT_DEVIATIONS = 7
+# Quarterly payouts fall on the same weekday, thirteen weeks apart.
+_QUARTER_DAYS = 91
 
 
 def adjusted_prices(prices: DataFrame, funds: DataFrame) -> DataFrame:
@@ -29,7 +31,7 @@ def adjusted_prices(prices: DataFrame, funds: DataFrame) -> DataFrame:
     A step by a face-value ratio is a `face_value_change`, or a `decimal_slip` if the next price
     undoes it. A `payout` is a fall of a payout plan that its yardstick does not share. Earlier
     prices are scaled as if payouts had been reinvested, so any two adjusted prices give a total
-    return. Payouts are inferred: one that is lost in a volatile fund's noise is left in.
+    return. Payouts are inferred: an irregular one that is lost in a fund's noise is left in.
     """
     plans = funds.select(
         "amfi_code",
@@ -37,7 +39,8 @@ def adjusted_prices(prices: DataFrame, funds: DataFrame) -> DataFrame:
         names.fund_key("scheme_name").alias("fund_key"),
         names.income_option("scheme_name").alias("income_option"),
     )
-    steps = _with_payouts(lookup(materialize(_with_rescalings(prices)), materialize(plans), _FUND))
+    steps, plans = materialize_all({"steps": _with_rescalings(prices), "plans": plans}).values()
+    steps = _with_payouts(_with_excess(lookup(steps, plans, _FUND)))
     later_breaks = F.sum(F.col("rescaling") + F.col("payout")).over(before(_FUND, F.desc("date")))
     factor = F.exp(F.zeroifnull(later_breaks) - F.col("slip"))
     event = (
@@ -77,25 +80,41 @@ def _nearest_rescaling(step: Column) -> Column:
     return F.coalesce(*matches, F.lit(0.0))
 
 
-def _with_payouts(steps: DataFrame) -> DataFrame:
-    """Add `payout`, the logarithmic fall that a distribution explains.
+def _with_excess(steps: DataFrame) -> DataFrame:
+    """Add each move's `excess` over its `yardstick`.
 
     The yardstick is the move over the same days of the fund's own growth plans, which hold the same
     portfolio; failing that, of its category's growth plans; failing that, no move at all.
     """
     growth = steps.where((F.col("income_option") == "growth") & F.isnotnull("move"))
-    for group, name in (("fund_key", "sister_move"), ("scheme_category", "category_move")):
+    for group, name in (("fund_key", "sisters"), ("scheme_category", "category")):
         typical = growth.dropna(subset=[group]).groupBy(group, *_INTERVAL).agg(F.avg("move").alias(name))
         steps = lookup(steps, typical, [group, *_INTERVAL])
-    compared = steps.withColumns(
+    return steps.withColumns(
         {
-            "excess": F.col("move") - F.coalesce("sister_move", "category_move", F.lit(0.0)),
-            "yardstick": F.when(F.isnotnull("sister_move"), 2).when(F.isnotnull("category_move"), 1).otherwise(0),
+            "excess": F.col("move") - F.coalesce("sisters", "category", F.lit(0.0)),
+            "yardstick": F.when(F.isnotnull("sisters"), "sisters").when(F.isnotnull("category"), "category"),
         }
     )
-    pays_out = F.col("income_option") == "payout"
-    # Chance moves grow with the root of the time between two prices.
-    daily_excess = F.col("excess") / F.sqrt(F.datediff("date", "previous_date"))
-    deviation = F.median(F.when(pays_out, F.abs(daily_excess))).over(Window.partitionBy(*_FUND, "yardstick"))
-    is_payout = pays_out & (F.col("excess") < -_SMALLEST_PAYOUT) & (daily_excess < -_PAYOUT_DEVIATIONS * deviation)
-    return compared.repartition(*_FUND).withColumn("payout", F.when(is_payout, F.col("excess")).otherwise(0.0))
+
+
+def _with_payouts(steps: DataFrame) -> DataFrame:
+    """Add `payout`, the logarithmic fall that a distribution explains.
+
+    A shortfall counts if it stands out from the plan's noise on its own, or together with those on
+    the same day of other quarters; then their median is taken as its size.
+    """
+    excess = F.when(F.col("income_option") == "payout", F.col("excess"))
+    # Chance moves grow with the root of the trading days between two prices.
+    spread = F.sqrt(F.greatest(F.datediff("date", "previous_date") - 2, F.lit(1)))
+    deviation = F.median(F.abs(excess) / spread).over(Window.partitionBy(*_FUND, "yardstick")) * spread
+    quarters = Window.partitionBy(*_FUND, F.pmod(F.unix_date("date"), _QUARTER_DAYS))
+    usual, occasions = F.median(excess).over(quarters), F.count(excess).over(quarters)
+
+    def stands_out(fall: Column, noise: Column) -> Column:
+        return -fall > F.greatest(F.lit(_SMALLEST_PAYOUT), _PAYOUT_DEVIATIONS * noise)
+
+    recurs = (occasions >= 3) & stands_out(usual, deviation / F.sqrt(occasions))
+    fits = F.abs(excess - usual) < _PAYOUT_DEVIATIONS * deviation
+    payout = F.when(recurs & fits, usual).when(stands_out(excess, deviation), excess).otherwise(0.0)
+    return steps.repartition(*_FUND).withColumn("payout", payout)

@@ -31,18 +31,53 @@ def realised_gains(priced_orders: DataFrame) -> DataFrame:
     Within a day, purchases come first and redemptions follow by id. Units that earlier lots cannot
     cover stay unmatched and never consume a later lot.
     """
-    ticks = F.rint(F.col("units") * _TICKS_PER_UNIT).alias("ticks")
-    orders = materialize(
-        priced_orders.where(F.isnotnull("nav")).select("transaction_id", "transaction_type", *_ACCOUNT_DAY, "nav", ticks)
+    return _value(_matched_sales(priced_orders))
+
+
+def gains_by_term(priced_orders: DataFrame, long_term_months: int = 12, first_month: int = 4) -> DataFrame:
+    """Each investor's realised gains per financial year, split by how long the units were held.
+
+    A year begins with `first_month` and is named by the calendar year it begins in. Units are
+    `long` term once held for more than `long_term_months`. Unmatched units are left out, and
+    amounts are rounded to 2 decimals.
+    """
+    lots = _lots_sold(_ledger(_in_ticks(priced_orders)))
+    is_long = F.col("transaction_date") > F.add_months("bought_on", long_term_months)
+    pieces = lots.select(
+        "investor_id",
+        F.year(F.add_months("transaction_date", 1 - first_month)).alias("financial_year"),
+        F.when(is_long, "long").otherwise("short").alias("term"),
+        ((F.col("end") - F.col("start")) / _TICKS_PER_UNIT).alias("units"),
+        "nav",
+        "sale_nav",
+    )
+    return (
+        pieces.withColumns({"sale_amount": exact.worth("units", "sale_nav"), "cost_amount": exact.worth("units", "nav")})
+        .groupBy("investor_id", "financial_year", "term")
+        .agg(*(exact.total(name, decimals=2).alias(name) for name in ("sale_amount", "cost_amount")))
+        .withColumn("realised_gain", exact.difference("sale_amount", "cost_amount"))
     )
+
+
+def _in_ticks(priced_orders: DataFrame) -> DataFrame:
+    ticks = F.rint(F.col("units") * _TICKS_PER_UNIT).alias("ticks")
+    priced = priced_orders.where(F.isnotnull("nav"))
+    return priced.select("transaction_id", "transaction_type", *_ACCOUNT_DAY, "nav", ticks)
+
+
+def _matched_sales(priced_orders: DataFrame) -> DataFrame:
+    """Each redemption with the shares of lots that it has `taken` out of its day's."""
+    orders = materialize(_in_ticks(priced_orders))
     sales = total_before(orders.where(is_redemption()), _ACCOUNT_DAY, ["transaction_id"], F.col("ticks"), "start")
 
     def share_of(lot: Column) -> Column:
         overlap = F.least(lot["end"], F.col("start") + F.col("ticks")) - F.greatest(lot["start"], "start")
         return F.struct(overlap.alias("ticks"), lot["nav"].alias("nav"))
 
+    lots = F.collect_list(F.struct("start", "end", "nav")).alias("lots")
+    per_day = _lots_sold(_ledger(orders)).groupBy(*_ACCOUNT_DAY).agg(lots)
     taken = F.filter(F.transform("lots", share_of), lambda share: share["ticks"] > 0)
-    return _value(lookup(sales, _lots_sold_per_day(_ledger(orders)), _ACCOUNT_DAY).withColumn("taken", taken))
+    return lookup(sales, per_day, _ACCOUNT_DAY).withColumn("taken", F.coalesce(taken, F.array()))
 
 
 def _ledger(orders: DataFrame) -> DataFrame:
@@ -68,28 +103,29 @@ def _ledger(orders: DataFrame) -> DataFrame:
     )
 
 
-def _lots_sold_per_day(ledger: DataFrame) -> DataFrame:
+def _lots_sold(ledger: DataFrame) -> DataFrame:
     """The pieces of lots that each day's redemptions use up, placed from the start of that day's sales."""
     starts = ledger.selectExpr(
         *_ACCOUNT,
         """stack(2,
-            IF(bought > 0, bought_from, NULL), nav, NULL,
-            IF(sold_to > sold_from, sold_from, NULL), NULL, struct(transaction_date, sold_from, sold_to)
-        ) AS (start, nav, sale)""",
+            IF(bought > 0, bought_from, NULL), struct(transaction_date AS bought_on, nav), NULL,
+            IF(sold_to > sold_from, sold_from, NULL), NULL, struct(transaction_date, nav, sold_from, sold_to)
+        ) AS (start, lot, sale)""",
     ).where(F.isnotnull("start"))
     along = so_far(_ACCOUNT, "start")
     pieces = starts.withColumns(
         {
-            "nav": F.last("nav", ignorenulls=True).over(along),
+            "lot": F.last("lot", ignorenulls=True).over(along),
             "sale": F.last("sale", ignorenulls=True).over(along),
             "next_start": F.lead("start").over(timeline(_ACCOUNT, "start")),
         }
     ).withColumn("end", F.least("next_start", "sale.sold_to"))
-    placed = F.struct(*((F.col(edge) - F.col("sale.sold_from")).alias(edge) for edge in ("start", "end")), "nav")
-    return (
-        pieces.where(F.isnotnull("sale") & (F.col("end") > F.col("start")))
-        .groupBy(*_ACCOUNT, F.col("sale.transaction_date").alias("transaction_date"))
-        .agg(F.collect_list(placed).alias("lots"))
+    return pieces.where(F.isnotnull("sale") & (F.col("end") > F.col("start"))).select(
+        *_ACCOUNT,
+        "sale.transaction_date",
+        F.col("sale.nav").alias("sale_nav"),
+        "lot.*",
+        *((F.col(edge) - F.col("sale.sold_from")).alias(edge) for edge in ("start", "end")),
     )
 
 
@@ -102,7 +138,7 @@ def _value(sales: DataFrame) -> DataFrame:
     def add_roughly(cost: Column, share: Column) -> Column:
         return cost + share["ticks"] / _TICKS_PER_UNIT * share["nav"]
 
-    costed = sales.withColumn("taken", F.coalesce("taken", F.array())).withColumns(
+    costed = sales.withColumns(
         {
             "matched": F.aggregate("taken", F.lit(0.0), lambda ticks, share: ticks + share["ticks"]),
             "exact_cost": F.aggregate("taken", F.lit(0).cast(_MONEY), add_exactly),

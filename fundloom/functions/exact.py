@@ -44,9 +44,12 @@ def fixed_worth(units: Column | str, price: Column | str) -> Column:
     return fixed(units, 14, 3) * fixed(price, 10, _DECIMALS)
 
 
-def worth(units: Column | str, price: Column | str) -> Column:
-    """Three-decimal units times a price."""
-    return F.coalesce(fixed_worth(units, price).cast("double"), _column(units) * _column(price))
+def worth(units: Column | str, price: Column | str, *, decimals: int | None = None) -> Column:
+    """Three-decimal units times a price, rounded with halves away from zero if `decimals` is given."""
+    exact, rough = fixed_worth(units, price), _column(units) * _column(price)
+    if decimals is not None:
+        exact, rough = F.round(exact, decimals), F.round(rough, decimals)
+    return F.coalesce(exact.cast("double"), rough)
 
 
 def quotient(dividend: Column | str, divisor: Column | str, decimals: int, *, times: int = 1) -> Column:
@@ -64,6 +67,7 @@ def quotient(dividend: Column | str, divisor: Column | str, decimals: int, *, ti
     exact_divisor = F.abs(fixed(divisor))
     goes_up = F.try_mod(F.abs(fixed(dividend)) * shift, exact_divisor) * 2 >= exact_divisor
     nearest = F.coalesce(F.when(near_tie, below + goes_up.cast("double")), F.rint(steps))
+    # Adding zero turns a negative zero into a plain one.
     return F.signum(ratio) * nearest / 10**decimals + 0.0
 
 

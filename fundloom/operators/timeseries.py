@@ -81,13 +81,14 @@ def join_next(rows: DataFrame, series: DataFrame, keys: Sequence[str], day: str,
     may be of any grain and never enter a window, so a busy key spreads over its days. The first
     row of a series answers for all earlier days, and is joined by key alone.
     """
-    answer = F.struct(*(name for name in series.columns if name not in keys))
-    firsts = series.groupBy(*keys).agg(F.min_by(answer, series_day).alias("_first"))
+    values = [name for name in series.columns if name not in keys]
+    first = F.struct(*(F.min_by(name, series_day).alias(name) for name in values))
+    firsts = series.groupBy(*keys).agg(first.alias("_first"))
     previous = F.lag(series_day).over(timeline(keys, series_day))
     answers = (
         series.withColumn("_repeats", F.zeroifnull(F.datediff(series_day, previous) - 1))
         .withColumn("_step", F.explode(F.sequence(F.lit(0), "_repeats")))
-        .select(*keys, F.date_sub(series_day, "_step").alias(day), answer.alias("_next"))
+        .select(*keys, F.date_sub(series_day, "_step").alias(day), F.struct(*values).alias("_next"))
     )
     # Spark's size estimate ignores the repeats, so it must not be allowed to pick a broadcast.
     joined = lookup(lookup(rows, answers.hint("merge"), [*keys, day]), firsts, keys)

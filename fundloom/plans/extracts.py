@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundloom.analytics import summaries
 from fundloom.operators.columns import small_table
-from fundloom.runtime import concurrently, materialize, materialize_all
+from fundloom.runtime import concurrently, materialize_all
 from fundloom.sources import documents, feed, raw
 from fundloom.sources.csv import read_csv, write_csv
 
@@ -18,11 +18,10 @@ def publish_extracts(spark: SparkSession, source: str, output: str, fail_on_malf
     """
     responses = raw.read_raw(spark, source, raw.API_RESPONSES)
     lines = raw.read_raw(spark, source, raw.NAV_FEED_LINES)
-    parsers = {"pages": documents.parse_list_responses, "prices": documents.parse_price_responses}
-    parsed = materialize_all({name: parse(responses, fail_on_malformed) for name, parse in parsers.items()})
-    pages, prices = parsed.values()
-    catalogue = documents.scheme_catalogue(pages)
-    history = materialize(documents.price_history(documents.current_documents(prices)))
+    pages = documents.parse_list_responses(responses, fail_on_malformed)
+    prices = documents.without_superseded(documents.parse_price_responses(responses, fail_on_malformed))
+    pages, prices = materialize_all({"pages": pages, "prices": prices}).values()
+    catalogue, history = documents.scheme_catalogue(pages), documents.price_history(documents.usable(prices))
     extracts = {
         "fund_master": catalogue,
         "nav_history": history,

@@ -18,8 +18,8 @@ def ingest_documents(spark: SparkSession, source: str, output: str, fail_on_malf
     `source` of the other jobs. Every run replaces these outputs. Returns the summary.
     """
     responses = raw.read_raw(spark, source, raw.API_RESPONSES)
-    parsed = materialize(documents.parse_price_responses(responses, fail_on_malformed))
-    current = materialize(documents.current_documents(parsed))
+    parsed = materialize(documents.without_superseded(documents.parse_price_responses(responses, fail_on_malformed)))
+    current = documents.usable(parsed)
     history = documents.price_history(current)
     by_fund = f"{output}/nav_by_fund"
     summary = summaries.fetch_summary(history).withColumn(

@@ -9,6 +9,7 @@ from fundloom.functions.dates import month_key
 from fundloom.functions.funds import risk_grade
 from fundloom.operators.columns import stack
 from fundloom.operators.joins import apply_changes, lookup
+from fundloom.operators.timeseries import timeline
 from fundloom.runtime import materialize
 from fundloom.sources import documents, feed, raw
 from fundloom.sources.csv import write_csv
@@ -16,6 +17,8 @@ from fundloom.sources.stored import StoredTable
 from fundloom.warehouse import star
 
 _PRICE_KEY = ["amfi_code", "date"]
+_DAY_VALUES = ("nav", "nav_filled_flag", "row_no", "is_last")
+_FINAL_PART = 999999
 _FUND_ATTRIBUTES = [name for name in raw.FUND_MASTER.columns if name != "scheme_code"]
 
 
@@ -84,12 +87,14 @@ class DailySeries:
     """Gap-filled daily prices that take in new and late rows without being rebuilt.
 
     Each price keeps the `row_no` it came from, so that the outcome equals a full rebuild in
-    whatever order, and however often, the raw rows are offered.
+    whatever order, and however often, the raw rows are offered. Days are stored by month, but each
+    fund's last day lies in a final part, so that a refresh never reads months before its new rows.
     """
 
     def __init__(self, spark: SparkSession, location: str):
-        columns = "amfi_code bigint, date date, nav double, nav_filled_flag boolean, row_no bigint"
-        self._days = StoredTable(spark, location, columns, month_key("date"))
+        columns = "amfi_code bigint, date date, nav double, nav_filled_flag boolean, row_no bigint, is_last boolean"
+        part = F.when(F.col("is_last"), _FINAL_PART).otherwise(month_key("date"))
+        self._days = StoredTable(spark, location, columns, part)
 
     @property
     def landed_through(self) -> int | None:
@@ -98,7 +103,7 @@ class DailySeries:
 
     def start_from(self, history: DataFrame, landed_through: int | None = None) -> None:
         """Replace the stored series by that of some raw history."""
-        self._days.replace(cleaning.daily_prices(cleaning.observed_prices(history)), batch=landed_through)
+        self._days.replace(_fill(cleaning.observed_prices(history)), batch=landed_through)
 
     def apply(self, later_history: DataFrame, landed_through: int | None = None) -> DataFrame:
         """Take in further raw rows, and return the days that were `added` or `revised`.
@@ -108,25 +113,25 @@ class DailySeries:
         arrived = materialize(cleaning.observed_prices(later_history))
         tail = materialize(self._tails(arrived))
         known = tail.where(F.isnull("tail_day") | ~F.col("nav_filled_flag"))
-        refilled = cleaning.daily_prices(cleaning.first_prices(stack([known, arrived])))
+        refilled = _fill(cleaning.first_prices(stack([known, arrived])))
 
-        before = tail.select(*_PRICE_KEY, F.struct("nav", "nav_filled_flag", "row_no", "tail_day").alias("old"))
+        before = tail.select(*_PRICE_KEY, F.struct(*_DAY_VALUES, "tail_day").alias("old"))
         revised = (F.col("nav") != F.col("old.nav")) | (F.col("nav_filled_flag") != F.col("old.nav_filled_flag"))
         restated = F.isnotnull("old.tail_day") & (revised | (F.col("row_no") != F.col("old.row_no")))
         changes = materialize(
             refilled.join(before, _PRICE_KEY, "left")
-            .where(F.isnull("old") | restated)
+            .where(F.isnull("old") | restated | (F.col("is_last") != F.col("old.is_last")))
             .withColumn("previous_nav", F.col("old.nav"))
             .withColumn("change_type", F.when(F.isnull("old"), "added").when(revised, "revised"))
             .drop("old")
         )
         months = self._days.parts_of(changes)
         self._days.replace(apply_changes(self._days.read(months), changes, _PRICE_KEY), months, landed_through)
-        return changes.where(F.isnotnull("change_type")).drop("row_no")
+        return changes.where(F.isnotnull("change_type")).drop("row_no", "is_last")
 
     def read(self) -> DataFrame:
         """The stored series."""
-        return self._days.read().drop("row_no")
+        return self._days.read().drop("row_no", "is_last")
 
     def _tails(self, arrived: DataFrame) -> DataFrame:
         """Each affected fund's stored days from its earliest new price on, under their `tail_day`.
@@ -135,8 +140,14 @@ class DailySeries:
         """
         earliest = arrived.groupBy("amfi_code").agg(F.min("date").alias("earliest"))
         tail_day = F.when(F.col("date") >= F.col("earliest"), F.col("date"))
+        day_before = arrived.select(F.date_sub("date", 1).alias("date"), F.lit(False).alias("is_last"))
         return (
-            lookup(self._days.read(), earliest, ["amfi_code"], "inner")
+            lookup(self._days.read_from(day_before), earliest, ["amfi_code"], "inner")
             .groupBy("amfi_code", tail_day.alias("tail_day"))
-            .agg(*(F.max_by(name, "date").alias(name) for name in ("date", "nav", "nav_filled_flag", "row_no")))
+            .agg(*(F.max_by(name, "date").alias(name) for name in ("date", *_DAY_VALUES)))
         )
+
+
+def _fill(observed: DataFrame) -> DataFrame:
+    is_last = F.lead("date").over(timeline(["amfi_code"], "date")).isNull()
+    return cleaning.daily_prices(observed.withColumn("is_last", is_last))

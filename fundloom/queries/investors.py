@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundloom.analytics import baskets, gains, investors, oversight, portfolios, positions, xirr
+from fundloom.analytics import baskets, gains, investors, oversight, portfolios, positions, returns, xirr
 from fundloom.dataset import FundData
 from fundloom.runtime import scratch_folder, write_and_read
 from fundloom.sources import raw
@@ -25,6 +25,17 @@ def fifo_realised_gains(spark: SparkSession, folder: str) -> DataFrame:
     return gains.realised_gains(_priced_orders(FundData(spark, folder)))
 
 
+def capital_gains_statement(spark: SparkSession, folder: str) -> DataFrame:
+    """Each investor's short-term and long-term gains per financial year."""
+    return gains.gains_by_term(_priced_orders(FundData(spark, folder)))
+
+
+def fund_asset_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    """Each fund's monthly change in value, split into purchases, redemptions and market moves."""
+    data = FundData(spark, folder)
+    return positions.asset_bridge(_priced_orders(data), returns.monthly_returns(data.prices))
+
+
 def investor_sector_exposure(spark: SparkSession, folder: str) -> DataFrame:
     """The sectors that each investor's money sits in."""
     data = FundData(spark, folder)

@@ -1,26 +1,5 @@
-WITH RECURSIVE steps AS MATERIALIZED (
-    SELECT transaction_id, investor_id, amfi_code, sold > 0 AS is_sale, thousandths, scaled(nav) AS price,
-           row_number() OVER account AS step, sum(if(sold > 0, 0, thousandths)) OVER account AS bought_to
-    FROM priced_orders
-    WHERE nav IS NOT NULL
-    WINDOW account AS (PARTITION BY investor_id, amfi_code ORDER BY transaction_date, sold > 0, transaction_id)
-), sales AS MATERIALIZED (
-    SELECT *, row_number() OVER (PARTITION BY investor_id, amfi_code ORDER BY step) AS sale_no FROM steps WHERE is_sale
-), walk AS (
-    SELECT *, 0::HUGEINT AS used_from, least(thousandths, bought_to) AS used_to FROM sales WHERE sale_no = 1
-    UNION ALL
-    SELECT s.*, w.used_to, least(w.used_to + s.thousandths, s.bought_to)
-    FROM walk w JOIN sales s USING (investor_id, amfi_code)
-    WHERE s.sale_no = w.sale_no + 1
-), costs AS (
-    SELECT w.transaction_id,
-           sum(greatest(least(used_to, lot.bought_to) - greatest(used_from, lot.bought_to - lot.thousandths), 0)
-               * lot.price) AS cost
-    FROM walk w JOIN steps lot USING (investor_id, amfi_code)
-    WHERE NOT lot.is_sale
-    GROUP BY ALL
-)
 SELECT transaction_id, investor_id, amfi_code, (used_to - used_from) / 1000 AS matched_units,
        (thousandths - used_to + used_from) / 1000 AS unmatched_units, coalesce(cost, 0) / 1e11 AS cost_amount,
        ((used_to - used_from) * price - coalesce(cost, 0)) / 1e11 AS realised_gain
-FROM walk LEFT JOIN costs USING (transaction_id)
+FROM fifo_walk
+LEFT JOIN (SELECT transaction_id, sum(taken * lot_price) AS cost FROM lots_sold GROUP BY ALL) USING (transaction_id)

@@ -16,6 +16,8 @@ _PRICE_DOCUMENT = """struct<
     data: array<struct<date: string, nav: string>>>"""
 _LIST_PAGE = "array<struct<schemeCode: bigint, schemeName: string>>"
 
+_REQUEST_COLUMNS = ("response_id", "endpoint", "scheme_code", "fetched_at", "http_status")
+
 _STRICT_JSON = {
     "columnNameOfCorruptRecord": "corrupt",
     "allowSingleQuotes": "false",
@@ -24,14 +26,17 @@ _STRICT_JSON = {
 
 
 def parse_price_responses(responses: DataFrame, fail_on_malformed: bool = False) -> DataFrame:
-    """The price responses with their parsed `document`, and the `problem` of each unusable one.
+    """The price responses with their descriptive fields and `data` items, or else their `problem`.
 
+    The code and label are those that were asked for, since a body can name the wrong fund.
     A problem is `failed`, `malformed`, `no_code` or `empty`. With `fail_on_malformed`, a
     successful response whose body is malformed fails the job instead. Works on streams too.
     """
     no_items = F.zeroifnull(F.array_size("document.data")) == 0
     problem = _problem(fail_on_malformed).when(F.isnull("scheme_code"), "no_code").when(no_items, "empty")
-    return _parse(responses, "nav", _PRICE_DOCUMENT).withColumn("problem", problem)
+    return _parse(responses, "nav", _PRICE_DOCUMENT).select(
+        *_REQUEST_COLUMNS, "scheme_label", "document.meta.*", "document.data", problem.alias("problem")
+    )
 
 
 def parse_list_responses(responses: DataFrame, fail_on_malformed: bool = False) -> DataFrame:
@@ -46,20 +51,18 @@ def usable(parsed: DataFrame) -> DataFrame:
 
 def skipped(parsed: DataFrame) -> DataFrame:
     """The responses that give no rows, with the reason, so that they can be fetched again."""
-    return parsed.where(F.isnotnull("problem")).select(
-        "response_id", "endpoint", "scheme_code", "fetched_at", "http_status", "problem"
-    )
+    return parsed.where(F.isnotnull("problem")).select(*_REQUEST_COLUMNS, "problem")
 
 
-def current_documents(parsed: DataFrame) -> DataFrame:
-    """Each fund's newest usable price document: its descriptive fields and its `data` items.
+def without_superseded(parsed: DataFrame) -> DataFrame:
+    """Drop every usable price response but each fund's newest. Those with a problem all stay."""
+    apart = parsed.withColumn("_apart", F.when(F.isnotnull("problem"), F.col("response_id")))
+    return keep_first(apart, ["scheme_code", "_apart"], [F.desc("fetched_at"), F.desc("response_id")]).drop("_apart")
 
-    The code and label are those that were asked for, since a body can name the wrong fund.
-    """
-    documents = usable(parsed).select(
-        "scheme_code", "scheme_label", "document.meta.*", "document.data", "fetched_at", "response_id"
-    )
-    return keep_first(documents, ["scheme_code"], [F.desc("fetched_at"), F.desc("response_id")])
+
+def current_documents(parsed: DataFrame) -> DataFrame:
+    """Each fund's newest usable price document."""
+    return usable(without_superseded(parsed))
 
 
 def fund_master(documents: DataFrame) -> DataFrame:
