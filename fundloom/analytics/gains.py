@@ -14,7 +14,7 @@ from fundloom.functions import exact
 from fundloom.functions.funds import if_purchase, if_redemption, is_redemption
 from fundloom.operators.joins import lookup
 from fundloom.operators.ranks import total_before
-from fundloom.operators.timeseries import so_far, timeline
+from fundloom.operators.timeseries import so_far, timeline, whole_series
 from fundloom.runtime import materialize
 
 _ACCOUNT = ["investor_id", "amfi_code"]
@@ -81,17 +81,19 @@ def _matched_sales(priced_orders: DataFrame) -> DataFrame:
 
 
 def _ledger(orders: DataFrame) -> DataFrame:
-    """Per account and day, the stretches of the line that were bought and that were sold."""
+    """For accounts that ever sold, the stretches of the line that were bought and sold on each day."""
     history = so_far(_ACCOUNT, "transaction_date")
     days = orders.groupBy(*_ACCOUNT_DAY).agg(
         F.zeroifnull(F.sum(if_purchase("ticks"))).alias("bought"),
         F.zeroifnull(F.sum(if_redemption("ticks"))).alias("asked"),
         F.max("nav").alias("nav"),
     )
+    ever_sold = F.max("asked").over(whole_series(_ACCOUNT, "transaction_date")) > 0
     # What has gone unmatched so far is the worst excess of sales over purchases up to now.
     unmatched = F.greatest(F.max(F.col("asked_to") - F.col("bought_to")).over(history), F.lit(0.0))
     return (
-        days.withColumn("bought_to", F.sum("bought").over(history))
+        days.withColumns({"bought_to": F.sum("bought").over(history), "ever_sold": ever_sold})
+        .where("ever_sold")
         .withColumn("asked_to", F.sum(F.least("asked", "bought_to")).over(history))
         .withColumn("sold_to", F.col("asked_to") - unmatched)
         .withColumns(

@@ -5,7 +5,7 @@ Because invalid rows go first, a spoiled early copy never displaces a good later
 the rules do not know are tidied and passed through.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -34,9 +34,7 @@ class Rules:
 
     def typed(self, rows: DataFrame) -> DataFrame:
         """Every raw row with its cells read, and its fund code named `amfi_code`."""
-        readers = {**dict.fromkeys(text_columns(rows), cells.tidied), **self.readers}
-        typed = rows.withColumns({name: read(name) for name, read in readers.items()})
-        return evaluate_once(typed.withColumnRenamed("scheme_code", "amfi_code"), [*self.required, *self.positive])
+        return self._read_untested(self._read_tested(rows))
 
     def is_valid(self) -> Column:
         """Whether a typed row may be kept; never null."""
@@ -50,9 +48,21 @@ class Rules:
     def clean(self, rows: DataFrame) -> DataFrame:
         """The valid rows without repeats. Rows of a keyed table keep their landing columns."""
         if self.key:
-            return keep_first(self.valid(rows), self.key, ["row_no"])
+            valid = self._read_tested(rows).where(self.is_valid())
+            return self._read_untested(keep_first(valid, self.key, ["row_no"]))
         return without_landing_columns(self.valid(rows)).distinct()
 
+    def _read_tested(self, rows: DataFrame) -> DataFrame:
+        tested = [*self.required, *self.positive]
+        return evaluate_once(self._read(rows.withColumnRenamed("scheme_code", "amfi_code"), tested), tested)
+
+    def _read_untested(self, rows: DataFrame) -> DataFrame:
+        return self._read(rows, set(rows.columns).difference(self.required, self.positive))
+
+    def _read(self, rows: DataFrame, names: Collection[str]) -> DataFrame:
+        readings = {name: self.readers.get(name, cells.tidied)(name) for name in text_columns(rows) if name in names}
+        return rows.withColumns(readings) if readings else rows
+
 
 FUNDS = Rules(required=["amfi_code"], key=["amfi_code"])
 PRICES = Rules(

@@ -1,7 +1,8 @@
 """Readers that turn landed text cells into values. Whatever cannot be read becomes null.
 
 Each reader takes a column name and is a single SQL expression of built-in functions, so it runs in
-generated code, is cheap to plan for wide tables and never throws under ANSI mode.
+generated code, is cheap to plan for wide tables and never throws under ANSI mode. Keep them short:
+the JVM never compiles a generated method of more than 8,000 bytes.
 """
 
 from collections.abc import Iterable
@@ -44,9 +45,9 @@ def tidied(name: str) -> Column:
     """The cell as read and then stripped. A padded `NA` is a value, and so is a blank cell."""
     cell = quoted(name)
     return F.expr(
-        f"""CASE WHEN {cell} IN {_listed(MISSING_MARKERS)} THEN NULL
-                 WHEN {_plainly_unpadded(cell)} THEN {cell}
-                 WHEN {_trimmed(cell)} NOT IN {_listed(PADDED_MARKERS)} THEN {_trimmed(cell)} END"""
+        rf"""CASE WHEN {cell} IN {_listed(MISSING_MARKERS)} THEN NULL
+                  WHEN {_plainly_unpadded(cell)} THEN {cell}
+                  WHEN {cell} NOT RLIKE r'(?U)^\s*+(?:{"|".join(PADDED_MARKERS)})\s*+\z' THEN {_trimmed(cell)} END"""
     )
 
 
@@ -58,12 +59,11 @@ def number(name: str) -> Column:
 
 def whole_number(name: str) -> Column:
     """A number cut toward zero to 64 bits, so that `12.0` and `12.7` both give 12."""
-    cell, text = quoted(name), _matched(name, _NUMBER)
-    size = f"abs(try_cast({text} AS DOUBLE))"
+    cell, text = quoted(name), _extracted(name, _NUMBER)
     return F.expr(
         rf"""CASE WHEN {cell} RLIKE r'^[0-9]{{1,18}}\z' THEN cast({cell} AS BIGINT)
-                  WHEN {size} < 1 THEN 0
-                  WHEN {size} < 1e19 THEN try_cast(try_cast({text} AS DECIMAL(38, 18)) AS BIGINT) END"""
+                  WHEN abs(try_cast({text} AS DOUBLE)) < 1 THEN 0
+                  ELSE try_cast(try_cast({text} AS DECIMAL(38, 18)) AS BIGINT) END"""
     )
 
 
@@ -105,6 +105,11 @@ def _plainly_unpadded(cell: str) -> str:
     return f"{cell} >= '!' AND {cell} <= '~' AND {last_byte} >= binary('!') AND {last_byte} <= binary('~')"
 
 
+def _extracted(name: str, pattern: str, ignored: str = "") -> str:
+    """The stripped cell if all of it fits `pattern`, else the empty string."""
+    return rf"regexp_extract({quoted(name)}, r'(?U)^\s*+({pattern}){ignored}\s*+\z', 1)"
+
+
 def _matched(name: str, pattern: str, ignored: str = "") -> str:
-    """The stripped cell if all of it fits `pattern`, else null."""
-    return rf"nullif(regexp_extract({quoted(name)}, r'(?U)^\s*+({pattern}){ignored}\s*+\z', 1), '')"
+    """The same with null for a misfit, since a cast that fails is far slower than one that succeeds."""
+    return f"nullif({_extracted(name, pattern, ignored)}, '')"

@@ -15,6 +15,8 @@ SETTINGS = {
     # Landed text compresses well and is costly to parse, so even small splits are worth a task.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # The JVM only interprets longer methods, which a table with many text columns can give rise to.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Jobs and micro-batches repeat the same stages; let them share the code compiled for those.
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -110,6 +110,17 @@ def test_total(spark, values, decimals, expected):
     assert apply(spark, lambda cell: exact.total(cell, decimals=decimals), values, "double") == [expected]
 
 
+def test_totals_equal_decimal_sums_at_every_size(spark):
+    draw = random.Random(0)
+    groups = {}
+    for group in range(3000):
+        decimals, digits = draw.randrange(9), draw.randrange(1, 15)
+        groups[group] = [Decimal(draw.randrange(-(10**digits), 10**digits)).scaleb(-decimals) for _ in range(8)]
+    rows = small_table(spark, [(group, float(value)) for group in groups for value in groups[group]], "g int, v double")
+    totals = dict(rows.repartition(5).groupBy("g").agg(exact.total("v")).collect())
+    assert totals == {group: float(sum(values)) for group, values in groups.items()}
+
+
 def test_quotient_rounds_like_decimal_arithmetic(spark):
     draw = random.Random(1)
     pairs = []

@@ -40,6 +40,14 @@ def test_cells_and_documents_are_parsed_once(data, plan_of):
     assert plan_of(documents.price_history(data.price_documents)).count("from_json(") == 1
 
 
+@pytest.mark.parametrize("table", raw.FILE_TABLES, ids=lambda table: table.name)
+def test_cleaning_csv_generates_methods_that_the_jvm_will_compile(spark, tmp_path, configure, capsys, table):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    (tmp_path / f"{table.name}.csv").write_text(",".join([*table.columns, *raw.LANDING_COLUMNS]))
+    FundData(spark, str(tmp_path)).clean(table).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 def test_scans_read_only_what_is_used(data, plan_of):
     assert "scheme_name" not in plan_of(data.clean(raw.NAV_HISTORY).select("amfi_code", "date", "nav"))
     assert "kyc_status" not in plan_of(data.orders.select("amount"))
