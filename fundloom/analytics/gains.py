@@ -52,7 +52,8 @@ def gains_by_term(priced_orders: DataFrame, long_term_months: int = 12, first_mo
         "sale_nav",
     )
     return (
-        pieces.withColumns({"sale_amount": exact.worth("units", "sale_nav"), "cost_amount": exact.worth("units", "nav")})
+        pieces.withColumn("sale_amount", exact.worth("units", "sale_nav"))
+        .withColumn("cost_amount", exact.worth("units", "nav"))
         .groupBy("investor_id", "financial_year", "term")
         .agg(*(exact.total(name, decimals=2).alias(name) for name in ("sale_amount", "cost_amount")))
         .withColumn("realised_gain", exact.difference("sale_amount", "cost_amount"))

@@ -60,7 +60,9 @@ def cohort_retention(orders: DataFrame) -> DataFrame:
         .withColumn("cohort_size", F.max("active_investors").over(Window.partitionBy("cohort_month")))
     )
     retention = (100 * F.col("active_investors") / F.col("cohort_size")).alias("retention_percent")
-    return cohorts.select("cohort_month", "months_since", "cohort_size", "active_investors", retention, "purchase_amount")
+    return cohorts.select(
+        "cohort_month", "months_since", "cohort_size", "active_investors", retention, "purchase_amount"
+    )
 
 
 def investor_sketches(fact_transactions: DataFrame, dim_fund: DataFrame) -> DataFrame:

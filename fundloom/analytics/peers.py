@@ -40,7 +40,8 @@ def category_beta(monthly_returns: DataFrame, funds: DataFrame, min_months: int
     """The least-squares line of each fund's monthly returns on its category's median returns."""
     period = ["scheme_category", "month"]
     returns = monthly_returns.select("amfi_code", "month", F.col("return_percent").alias("own"))
-    returns = materialize(lookup(returns, funds.select("amfi_code", "scheme_category"), ["amfi_code"], "inner").dropna())
+    categories = funds.select("amfi_code", "scheme_category")
+    returns = materialize(lookup(returns, categories, ["amfi_code"], "inner").dropna())
     medians = median_of_ranked(rank_values(returns, period, "own"), period, "own", "market")
     both_vary = (F.min("own") < F.max("own")) & (F.min("market") < F.max("market"))
     fits = {"beta": F.regr_slope, "alpha_percent": F.regr_intercept, "r_squared": F.regr_r2}

@@ -35,7 +35,7 @@ def total(value: Column | str, *, over: WindowSpec | None = None, decimals: int
     wholes, ticks = (part if over is None else part.over(over) for part in sums)
     carried = F.rint(ticks / _TICKS)
     wholes, ticks = wholes + carried, ticks - carried * _TICKS
-    # Each form rounds only once at the sizes it is used for.
+    # Each form gives the nearest double at the sizes it is used for.
     joined = F.when(F.abs(wholes) < _TICKS_FIT_BELOW, (wholes * _TICKS + ticks) / _TICKS)
     joined = F.zeroifnull(joined.otherwise(wholes + ticks / _TICKS))
     return joined if decimals is None else F.round(joined, decimals)

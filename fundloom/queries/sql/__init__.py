@@ -16,7 +16,8 @@ _ISO_DATE = r"\d{4}-\d\d-\d\d( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?"
 
 def _date_reader(pattern: str, text: str, layout: str) -> str:
     parsed = f"try_strptime({text}, '{layout}')"
-    return f"if(regexp_full_match(strip(@), '{pattern}') AND year({parsed}) BETWEEN 1678 AND 2261, {parsed}::DATE, NULL)"
+    readable = f"regexp_full_match(strip(@), '{pattern}') AND year({parsed}) BETWEEN 1678 AND 2261"
+    return f"if({readable}, {parsed}::DATE, NULL)"
 
 
 # Each reader's SQL, with @ for the column. A reader may use those after it.

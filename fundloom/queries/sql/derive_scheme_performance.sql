@@ -14,6 +14,7 @@ SELECT scheme_code, latest_nav, first_nav, percents[1] AS one_year_return_percen
        percents[2] AS three_year_return_percent, percents[3] AS total_return_percent
 FROM (
     SELECT *, list_transform(spans, lambda s:
-        if(len(s) > 1, round_even((latest_nav - s[1].nav) / nullif(s[1].nav, 0) * 100 * 100, 0) / 100, NULL)) AS percents
+        if(len(s) > 1, round_even((latest_nav - s[1].nav) / nullif(s[1].nav, 0) * 100 * 100, 0) / 100, NULL)
+    ) AS percents
     FROM spans
 )

@@ -1,6 +1,7 @@
 WITH outcomes AS (
     SELECT year(load_date)::INT AS load_year, amount, faults = '' AS valid,
-           valid AND row_number() OVER (PARTITION BY transaction_id, faults ORDER BY year(load_date), row_no) = 1 AS kept
+           valid AND row_number() OVER (PARTITION BY transaction_id, faults ORDER BY year(load_date), row_no) = 1
+               AS kept
     FROM judged_orders
 )
 SELECT load_year, count(*) AS rows_read, count(*) FILTER (NOT valid) AS rejected_rows,

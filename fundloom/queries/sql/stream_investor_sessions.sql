@@ -1,5 +1,6 @@
 WITH marked AS (
-    SELECT *, transaction_date - lag(transaction_date) OVER (PARTITION BY investor_id ORDER BY transaction_date) AS pause
+    SELECT *,
+           transaction_date - lag(transaction_date) OVER (PARTITION BY investor_id ORDER BY transaction_date) AS pause
     FROM kept_orders
 )
 SELECT investor_id, min(transaction_date) AS session_start, max(transaction_date) AS session_end,

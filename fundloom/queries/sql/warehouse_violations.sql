@@ -1,4 +1,5 @@
-SELECT 'fact_nav' AS table_name, amfi_code || strftime(date, '|%Y%m%d') AS row_key, 'unknown_fund' AS rule_name, amfi_code
+SELECT 'fact_nav' AS table_name, amfi_code || strftime(date, '|%Y%m%d') AS row_key,
+       'unknown_fund' AS rule_name, amfi_code
 FROM daily_prices ANTI JOIN clean_fund_master USING (amfi_code)
 UNION ALL
 SELECT 'fact_transactions', transaction_id, 'unknown_fund', amfi_code

@@ -38,7 +38,14 @@ def test_trailing_returns_start_at_the_first_row_after_the_cutoff(spark):
 
 
 def test_the_rolling_year_handles_leap_days_and_long_pauses(spark):
-    days = [date(2023, 2, 28), date(2023, 3, 1), date(2024, 2, 28), date(2024, 2, 29), date(2024, 3, 1), date(2026, 1, 1)]
+    days = [
+        date(2023, 2, 28),
+        date(2023, 3, 1),
+        date(2024, 2, 28),
+        date(2024, 2, 29),
+        date(2024, 3, 1),
+        date(2026, 1, 1),
+    ]
     prices = prices_frame(spark, [(1, when, float(2**index)) for index, when in enumerate(days)])
     assert [row[3:] for row in tuples(returns.rolling_year(prices))] == [
         (days[0], 300.0, 4.0, 1.0, 7 / 3),
@@ -62,9 +69,10 @@ def test_gains_agree_with_replaying_the_lots(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     draw = random.Random(4)
     navs = {when: Decimal(draw.randrange(1, 10**6)) / 10**4 for when in range(1, 21)}
+    amounts = [Decimal(draw.choice([1, 10**3, 10**7]) * draw.randint(1, 9)) / 10**4 for _ in range(400)]
     dealt = [
         (draw.choice("aaaabc"), draw.choice([7] * 10 + list(navs)), draw.random() < 0.5, f"T{index}", amount)
-        for index, amount in enumerate(Decimal(draw.choice([1, 10**3, 10**7]) * draw.randint(1, 9)) / 10**4 for _ in range(400))
+        for index, amount in enumerate(amounts)
     ]
     expected, lots = [], defaultdict(deque)
     for investor, when, is_sale, order_id, amount in sorted(dealt):
@@ -125,7 +133,8 @@ def test_closest_peers_agree_with_comparing_every_pair(spark, block_size):
     for code, candidate_count, correlation, peer in found:
         scores = {}
         for other in series:
-            x, y = ([series[side][m] for m in sorted(series[code].keys() & series[other].keys())] for side in (code, other))
+            shared = sorted(series[code].keys() & series[other].keys())
+            x, y = ([series[side][m] for m in shared] for side in (code, other))
             if code % 3 != other % 3 and len(x) >= 12 and len(set(x)) > 1 and len(set(y)) > 1:
                 scores[other] = statistics.correlation(x, y)
         best = pytest.approx(max(scores.values(), default=None), abs=1e-10)
@@ -146,7 +155,9 @@ def test_overlap_filters_lose_no_pair(spark):
         for code in range(40)
     }
     weights |= {code: {"everywhere": Decimal(50)} for code in (40, 41)}
-    weights |= {code: {f"tiny {n}": Decimal("0.1") for n in range(size)} for code, size in ((42, 500), (43, 900), (44, 499))}
+    weights |= {
+        code: {f"tiny {n}": Decimal("0.1") for n in range(size)} for code, size in ((42, 500), (43, 900), (44, 499))
+    }
     expected = []
     for a, b in combinations(weights, 2):
         shared = [min(weights[a][stock], weights[b][stock]) for stock in weights[a].keys() & weights[b].keys()]
@@ -162,7 +173,9 @@ def test_setting_pooled_accounts_aside_keeps_counts_exact(spark):
     draw = random.Random(7)
     bought = {f"pool {n}": draw.sample(range(30), draw.randrange(8, 30)) for n in range(7)}
     bought |= {f"person {n}": draw.sample(range(12), draw.randrange(1, 4)) for n in range(60)}
-    rows = [order(f"{who} {code} {n}", investor=who, code=code) for who in bought for code in bought[who] for n in (1, 2)]
+    rows = [
+        order(f"{who} {code} {n}", investor=who, code=code) for who in bought for code in bought[who] for n in (1, 2)
+    ]
     buyers = Counter(code for codes in bought.values() for code in codes)
     common = Counter(pair for codes in bought.values() for pair in combinations(sorted(codes), 2))
     orders = orders_frame(spark, [*rows, order("sale", kind="SELL", investor="only sells")])
@@ -176,18 +189,36 @@ def test_setting_pooled_accounts_aside_keeps_counts_exact(spark):
 def test_lineages_link_through_either_id_column_but_not_placeholders(spark):
     # Security ids made up for the test.
     one, two = "ZZ0000000001", "ZZ0000000002"
-    ids = [(5, one, None), (3, two, f" {one}"), (4, "-", None), (4, None, two), (8, "-", one.lower()), (None, one, None)]
+    ids = [
+        (5, one, None),
+        (3, two, f" {one}"),
+        (4, "-", None),
+        (4, None, two),
+        (8, "-", one.lower()),
+        (None, one, None),
+    ]
     master = [fund(code, isin_growth=growth, isin_div_reinvestment=other) for code, growth, other in ids]
     lineages = identity.lineages(raw_frame(spark, raw.FUND_MASTER, master))
     assert tuples(lineages) == [(3, 3, 3), (4, 3, 3), (5, 3, 3), (8, 8, 1)]
 
 
 def test_plans_and_renamed_schemes_resolve_to_one_fund(spark):
-    master = [(1, "Alder Giants Fund - Direct Plan - Growth"), (2, "ALDER GIANTS FUND (Regular) Payout"), (6, "NA"), (7, "")]
-    feed = [(2, "Alder Titans Fund-Regular-Payout"), (3, "Alder Titans Portfolio - Direct - Payout"), (None, "Alder Giants")]
+    master = [
+        (1, "Alder Giants Fund - Direct Plan - Growth"),
+        (2, "ALDER GIANTS FUND (Regular) Payout"),
+        (6, "NA"),
+        (7, ""),
+    ]
+    feed = [
+        (2, "Alder Titans Fund-Regular-Payout"),
+        (3, "Alder Titans Portfolio - Direct - Payout"),
+        (None, "Alder Giants"),
+    ]
     feed += [(4, "Alder Term Fund Series 1 - Growth"), (5, "Alder Term Fund Series 2 - Growth")]
     columns = "scheme_code bigint, scheme_name string"
-    matched = variants.match_variants({"master": small_table(spark, master, columns), "feed": small_table(spark, feed, columns)})
+    matched = variants.match_variants(
+        {"master": small_table(spark, master, columns), "feed": small_table(spark, feed, columns)}
+    )
     assert tuples(matched.drop("scheme_name")) == [
         (1, 1, "Alder Giants Fund", "direct", "growth", 3, "master"),
         (2, 1, "Alder Giants Fund", "regular", "payout", 3, "feed,master"),

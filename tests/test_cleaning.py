@@ -18,11 +18,15 @@ def clean(spark, table, rows):
 def test_a_fund_is_its_lowest_numbered_row_and_is_never_patched(spark):
     rows = [fund(1, scheme_category="Debt", row_no=9), fund(1, scheme_name=" A\t", row_no=2), fund(None)]
     funds = clean(spark, raw.FUND_MASTER, rows)
-    assert tuples(funds, "amfi_code", "scheme_name", "scheme_category", "risk_grade") == [(1, "A", None, "Not Available")]
+    assert tuples(funds, "amfi_code", "scheme_name", "scheme_category", "risk_grade") == [
+        (1, "A", None, "Not Available")
+    ]
 
 
 def test_a_master_keeps_its_own_risk_grade(spark):
-    master = raw_frame(spark, raw.FUND_MASTER, [fund(1, scheme_category="Equity")]).withColumn("risk_grade", F.lit("Low "))
+    master = raw_frame(
+        spark, raw.FUND_MASTER, [fund(1, scheme_category="Equity")]
+    ).withColumn("risk_grade", F.lit("Low "))
     assert tuples(cleaning.clean_funds(master), "risk_grade") == [("Low",)]
 
 
@@ -73,7 +77,10 @@ def test_the_first_valid_copy_of_an_order_wins_and_the_rest_are_explained(spark)
 
 def test_unkeyed_tables_lose_only_identical_rows(spark):
     rows = [("A", "12.5", "2024-06"), (" A", "12.50", "2024-06"), ("A", "13", "2024-06"), ("A", "0", "2024-07")]
-    assert tuples(clean(spark, raw.HOUSE_AUM, rows * 2)) == [("A", 12.5, date(2024, 6, 1)), ("A", 13.0, date(2024, 6, 1))]
+    assert tuples(clean(spark, raw.HOUSE_AUM, rows * 2)) == [
+        ("A", 12.5, date(2024, 6, 1)),
+        ("A", 13.0, date(2024, 6, 1)),
+    ]
 
 
 def test_folio_counts_are_cut_before_they_are_tested(spark):

@@ -136,7 +136,10 @@ def test_quotient_rounds_like_decimal_arithmetic(spark):
 def test_values_beyond_decimals_fall_back_to_doubles(spark):
     huge, tiny, zero = F.lit(1e200), F.lit(1e-20), F.lit(0.0)
     row = spark.range(1).select(
-        exact.quotient(huge, tiny, 3), exact.quotient(huge, zero, 3), exact.difference(tiny, zero), exact.worth(huge, tiny)
+        exact.quotient(huge, tiny, 3),
+        exact.quotient(huge, zero, 3),
+        exact.difference(tiny, zero),
+        exact.worth(huge, tiny),
     ).first()
     assert math.isclose(row[0], 1e220) and row[1:3] == (None, 1e-20) and math.isclose(row[3], 1e180)
 

@@ -41,7 +41,8 @@ def text_of(folder):
 def test_ingest_writes_every_output_once(spark, tmp_path):
     source, output = land(tmp_path / "in", api_responses=RESPONSES), f"{tmp_path}/out"
     ingest_documents(spark, land(tmp_path / "old", api_responses=[response(1, 6, RESPONSES[0]["body"])]), output)
-    summary = tuples(ingest_documents(spark, source, output), "records_fetched", "latest_date", "latest_nav", "output_file")
+    columns = "records_fetched", "latest_date", "latest_nav", "output_file"
+    summary = tuples(ingest_documents(spark, source, output), *columns)
 
     assert [row[:3] for row in summary] == [(1, None, 5.0), (4, day(4), None)]
     written = csv.DictReader(text_of(summary[1][3]).splitlines())
@@ -55,7 +56,7 @@ def test_ingest_writes_every_output_once(spark, tmp_path):
 def test_extracts_count_empty_files_and_empty_values(spark, tmp_path):
     counts = dict(tuples(publish_extracts(spark, land(tmp_path / "in", api_responses=RESPONSES), f"{tmp_path}/out")))
     assert len(counts) == 10
-    assert [counts[name] for name in ("fund_categories", "nav_history", "fund_houses", "amfi_latest_nav")] == [2, 5, 0, 0]
+    assert counts.items() >= {"fund_categories": 2, "nav_history": 5, "fund_houses": 0, "amfi_latest_nav": 0}.items()
 
 
 def test_performance_lists_the_inputs_and_fails_without_them(spark, tmp_path):
@@ -123,14 +124,21 @@ def test_the_chain_resumes_at_the_first_unfinished_stage(spark, tmp_path, monkey
         (7, None, "Not Available", 3, 1, day(3), 12.0, None, None, 0),
         (8, "Eight", "Low to Moderate", 0, 0, None, None, None, None, None),
     ]
-    assert {"dim_fund", "dim_date", "fact_nav", "fact_performance"} <= set(Warehouse(spark, f"{output}/warehouse").names)
+    stored = Warehouse(spark, f"{output}/warehouse").names
+    assert {"dim_fund", "dim_date", "fact_nav", "fact_performance"} <= set(stored)
     assert "PASSED" in text_of(f"{output}/reports/quality_report.txt")
     with pytest.raises(Stop):
         refresh.refresh_from_documents(spark, source, output)
 
 
 def test_merging_a_feed_twice_changes_nothing(spark, tmp_path):
-    records = ["1;;;;10.0;1-Jan-2024", "1;;;;7;2-Jan-2024", "1;;;;8;2-Jan-2024", "1;;;;0;2-Jan-2024", "2;;;;5;1-Mar-2024"]
+    records = [
+        "1;;;;10.0;1-Jan-2024",
+        "1;;;;7;2-Jan-2024",
+        "1;;;;8;2-Jan-2024",
+        "1;;;;0;2-Jan-2024",
+        "2;;;;5;1-Mar-2024",
+    ]
     history = [price(1, 0, 9), price(1, 1, 10), price(1, 2, 11)]
     source = land(tmp_path / "in", nav_history=history, nav_feed_lines=[{"line_text": line} for line in records])
     for _ in range(2):
@@ -156,7 +164,12 @@ def test_fund_updates_keep_what_they_do_not_state(spark, tmp_path):
 
 
 def test_a_refreshed_series_equals_a_rebuild(spark, tmp_path):
-    early = [price(1, 30, 10, row_no=10), price(1, 34, 14, row_no=11), price(2, 1, 5, row_no=12), price(3, 9, 1, row_no=13)]
+    early = [
+        price(1, 30, 10, row_no=10),
+        price(1, 34, 14, row_no=11),
+        price(2, 1, 5, row_no=12),
+        price(3, 9, 1, row_no=13),
+    ]
     late = [
         price(1, 32, 12, row_no=20),
         price(1, 34, 99, row_no=21),
@@ -180,7 +193,9 @@ def test_a_refreshed_series_equals_a_rebuild(spark, tmp_path):
 
 
 def test_an_order_load_survives_a_stop_before_its_log_entry(spark, tmp_path, monkeypatch):
-    first = raw_frame(spark, raw.FUND_TRANSACTIONS, [order("a", amount=0.1), order("b", amount=0.2), order("c", amount=0)])
+    first = raw_frame(
+        spark, raw.FUND_TRANSACTIONS, [order("a", amount=0.1), order("b", amount=0.2), order("c", amount=0)]
+    )
     second = raw_frame(spark, raw.FUND_TRANSACTIONS, [order("a", amount=9), order("c", amount=3), order("c", amount=4)])
     stopped = OrderLedger(spark, str(tmp_path))
     stopped.load(first, 1)

@@ -37,7 +37,8 @@ def test_categories_are_learned_from_training_names_alone(spark, data_root):
     hidden = F.when(F.col("amfi_code") % 5 == 0, "Hidden").otherwise(F.col("scheme_category"))
     recased = F.translate("scheme_name", "aeiou", "AEIOU")
     again = categories.classify_funds(funds.withColumns({"scheme_category": hidden, "scheme_name": recased})).answers
-    assert tuples(again, "amfi_code", "predicted_category") == tuples(outcome.answers, "amfi_code", "predicted_category")
+    prediction = "amfi_code", "predicted_category"
+    assert tuples(again, *prediction) == tuples(outcome.answers, *prediction)
 
 
 def test_categories_with_unknown_words_or_no_training(spark):
@@ -87,7 +88,8 @@ def test_recommendations_are_new_to_the_investor_and_beat_popularity(orders, his
     purchases = history[history["transaction_type"] != "Redemption"]
     known, later = purchases[purchases["days_back"] >= 90], purchases[purchases["days_back"] < 90]
     held = known.groupby("investor_id")["amfi_code"].agg(set)
-    popular = list(known.groupby("amfi_code")["investor_id"].nunique().sort_values(ascending=False, kind="stable").index)
+    buyers = known.groupby("amfi_code")["investor_id"].nunique()
+    popular = list(buyers.sort_values(ascending=False, kind="stable").index)
     assert list(advised.index) == list(held.index) and advice["score"].is_monotonic_decreasing.all()
     assert all(len(advised[who] & set(popular) - held[who]) == 5 for who in held.index)
 
@@ -102,13 +104,16 @@ def test_an_investor_who_holds_nearly_everything_gets_what_is_left(spark):
     rows = [order(f"p{code}", investor="pool", code=code) for code in range(200)]
     rows += [order("a", code=200), order("b", code=201), order("latest", when=91, kind="SELL")]
     answers = recommendations.recommend_funds(orders_frame(spark, rows)).answers
-    assert tuples(answers, "investor_id", "amfi_code") == [("ann", code) for code in range(5)] + [("pool", 200), ("pool", 201)]
+    expected = [("ann", code) for code in range(5)] + [("pool", 200), ("pool", 201)]
+    assert tuples(answers, "investor_id", "amfi_code") == expected
 
 
 def test_segments_are_tight_and_settled(orders):
     outcome = segments.segment_investors(orders)
     answers = outcome.answers.toPandas()
-    traits = np.column_stack([np.log(answers[["order_count", "mean_amount"]]), answers[["sip_share", "redemption_share"]]])
+    traits = np.column_stack(
+        [np.log(answers[["order_count", "mean_amount"]]), answers[["sip_share", "redemption_share"]]]
+    )
     points, segment = (traits - traits.mean(axis=0)) / traits.std(axis=0), answers["segment"].to_numpy()
     centres = np.array([points[segment == number].mean(axis=0) for number in range(5)])
     distances = ((points[:, None] - centres) ** 2).sum(axis=2)
@@ -122,7 +127,8 @@ def test_models_cope_with_too_little_to_learn_from(spark, investors):
     rows = [order(f"{who} {when}", when, kind="SIP", investor=who) for who in investors for when in (1, 61, 92)]
     orders = orders_frame(spark, rows)
     assert len(set(tuples(segments.segment_investors(orders).answers, "segment"))) == min(len(investors), 1)
-    assert tuples(lapses.predict_lapses(orders).answers, "lapsed", "lapse_probability") == [(False, 0.5)] * len(investors)
+    plans = lapses.predict_lapses(orders).answers
+    assert tuples(plans, "lapsed", "lapse_probability") == [(False, 0.5)] * len(investors)
     assert forecast.forecast_inflows(orders).answers.where("forecast_amount >= 0").count() == len(investors)
 
 

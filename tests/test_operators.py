@@ -44,7 +44,9 @@ def test_lookups_match_null_keys(spark):
 
 def test_changes_insert_replace_and_remove(spark):
     stored = small_table(spark, [(1, "a"), (2, "b"), (3, "c")], "k int, v string")
-    changes = small_table(spark, [("B", 2, False), (None, 3, True), ("D", 4, False)], "v string, k int, removed boolean")
+    changes = small_table(
+        spark, [("B", 2, False), (None, 3, True), ("D", 4, False)], "v string, k int, removed boolean"
+    )
     assert tuples(joins.apply_changes(stored, changes, ["k"])) == [(1, "a"), (2, "B"), (4, "D")]
 
 
@@ -102,7 +104,9 @@ def test_join_next_agrees_with_a_search(spark):
 
 
 def test_runs_join_overlapping_nested_and_identical_spans(spark):
-    spans = small_table(spark, [(0, *span) for span in [(1, 9), (2, 3), (12, 12), (16, 16), (16, 16)]], "k int, a int, b int")
+    spans = small_table(
+        spark, [(0, *span) for span in [(1, 9), (2, 3), (12, 12), (16, 16), (16, 16)]], "k int, a int, b int"
+    )
     runs = timeseries.number_runs(spans, ["k"], F.col("a"), F.col("b"), max_gap=3)
     assert tuples(runs, "a", "run_no") == [(1, 1), (2, 1), (12, 1), (16, 2), (16, 2)]
 
@@ -119,7 +123,8 @@ def test_tiles_are_bounded_and_pair_members_exactly_once(spark):
 def test_components_follow_long_chains_and_big_hubs(spark):
     chain = random.Random(3).sample(range(-150, 150), 300)
     links = [(node, f"chain {index + step}") for index, node in enumerate(chain) for step in (0, 1)]
-    links += [(node, "hub") for node in range(1000, 1200)] + [(2000, "alone"), (2001, None), (2002, None), (None, "hub")]
+    links += [(node, "hub") for node in range(1000, 1200)]
+    links += [(2000, "alone"), (2001, None), (2002, None), (None, "hub")]
     connected = lowest_connected(small_table(spark, links * 2, "node bigint, link string"), "node", "link", "root")
     expected = {node: -150 for node in range(-149, 150)} | {node: 1000 for node in range(1001, 1200)}
     assert tuples(connected) == sorted(expected.items())

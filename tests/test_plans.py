@@ -75,7 +75,9 @@ def test_a_lookup_splits_a_hot_key_even_between_groupings_on_that_key(spark, con
             "spark.sql.shuffle.partitions": "32",
         }
     )
-    rows = spark.range(60_000, numPartitions=8).selectExpr("if(id % 3 = 0, 7, id % 1000) AS key", "md5(string(id)) AS text")
+    rows = spark.range(60_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, 7, id % 1000) AS key", "md5(string(id)) AS text"
+    )
     table = keep_first(spark.range(2000).selectExpr("id % 1000 AS key", "id AS value"), ["key"], ["value"])
     totals = lookup(rows, table, ["key"]).groupBy("key").agg(F.max("text"), F.sum("value"))
     assert len(totals.collect()) == 1000

@@ -133,7 +133,8 @@ def test_catalogue_derives_house_and_flags_from_the_name(spark):
     page = json.dumps([{"schemeCode": code, "schemeName": name} for code, name in enumerate(names)])
     bodies = [page, page[:-1], '{"schemeCode": 9}']
     rows = [response(index, None, body, endpoint="scheme_list") for index, body in enumerate(bodies)]
-    assert tuples(documents.scheme_catalogue(documents.parse_list_responses(raw_frame(spark, raw.API_RESPONSES, rows)))) == [
+    pages = documents.parse_list_responses(raw_frame(spark, raw.API_RESPONSES, rows))
+    assert tuples(documents.scheme_catalogue(pages)) == [
         (0, names[0], "Alder", True, True),
         (1, names[1], "", False, False),
         (2, names[2], names[2], False, False),
@@ -142,7 +143,15 @@ def test_catalogue_derives_house_and_flags_from_the_name(spark):
 
 
 def test_feed_records_are_picked_from_a_text_file(spark, tmp_path):
-    lines = [" Scheme Code;a;b;c;d;e", "A title", "", "1;2;3;4;5", "1;2;3;4;5;6;7", '12.0; - ;;"Fund ;N.A.;3-JUN-2024', ";;;;0;"]
+    lines = [
+        " Scheme Code;a;b;c;d;e",
+        "A title",
+        "",
+        "1;2;3;4;5",
+        "1;2;3;4;5;6;7",
+        '12.0; - ;;"Fund ;N.A.;3-JUN-2024',
+        ";;;;0;",
+    ]
     (tmp_path / "nav_feed_lines.txt").write_text("\n".join(lines))
     records = feed.feed_records(raw.read_raw(spark, str(tmp_path), raw.NAV_FEED_LINES))
     assert [row[1:] for row in tuples(records)] == [

@@ -45,7 +45,9 @@ def test_newer_documents_correct_older_ones_whenever_they_arrive(deliver):
     newer = document(("2-1-2024", "0"), ("3-1-2024", "31"), ("3-1-2024", "32"))
     older = document(("2-1-2024", "20"), ("3-1-2024", "30"))
     deliver(prices.DocumentPrices, [response(1, 7, newer, hour=9), response(2, 7, newer[:-1])])
-    job = deliver(prices.DocumentPrices, [response(3, 7, older, hour=8), response(4, 8, older, status=500)], stop_once=True)
+    job = deliver(
+        prices.DocumentPrices, [response(3, 7, older, hour=8), response(4, 8, older, status=500)], stop_once=True
+    )
     assert tuples(job.read()) == [(7, day(2), 20.0, 3), (7, day(3), 31.0, 1)]
     assert tuples(job.skipped.read(), "response_id", "problem") == [(2, "malformed"), (4, "failed")]
 
@@ -71,11 +73,17 @@ def test_late_prices_add_alter_and_withdraw_alerts(deliver):
     first += [price(3, 1, "1.1"), price(3, 2, "1.21"), price(4, 100, 50)]
     assert alerts(deliver(prices.JumpAlerts, first)) == [(1, 119.0, 100.0), (2, 119.0, 100.0)]
     late = [price(1, 50, 109), price(2, 50, 105), price(3, 200, 2), price(4, 50, 10), price(4, 100, 10)]
-    assert alerts(deliver(prices.JumpAlerts, late, stop_once=True)) == [(2, 119.0, 105.0), (3, 2.0, 1.21), (4, 50.0, 10.0)]
+    assert alerts(deliver(prices.JumpAlerts, late, stop_once=True)) == [
+        (2, 119.0, 105.0),
+        (3, 2.0, 1.21),
+        (4, 50.0, 10.0),
+    ]
 
 
 def test_daily_flows_count_each_order_once_and_set_late_ones_aside(deliver):
-    deliver(orders.DailyFlows, [order("a", amount=0.1), order("a", amount=7), order("b", amount="?"), order("z", when=-7)])
+    deliver(
+        orders.DailyFlows, [order("a", amount=0.1), order("a", amount=7), order("b", amount="?"), order("z", when=-7)]
+    )
     later = [order("a", amount=8), order("b", amount=0.2, load_date=day(8)), order("c", kind="SELL"), order("z")]
     job = deliver(orders.DailyFlows, later, stop_once=True)
     assert tuples(job.read()) == [(1, day(1), 3, 0.3, 100.0)]
@@ -84,9 +92,13 @@ def test_daily_flows_count_each_order_once_and_set_late_ones_aside(deliver):
 
 
 def test_each_order_falls_in_four_periods(spark, deliver):
-    job_class = partial(orders.RedemptionPressure, cleaned_funds=funds_frame(spark, [fund(1), fund(2, fund_house=None)]))
+    job_class = partial(
+        orders.RedemptionPressure, cleaned_funds=funds_frame(spark, [fund(1), fund(2, fund_house=None)])
+    )
     deliver(job_class, [order("a", when=7, amount=5), order("x", code=2)])
-    job = deliver(job_class, [order("b", when=8, amount=5, kind="SELL"), order("y", code=3), order("a")], stop_once=True)
+    job = deliver(
+        job_class, [order("b", when=8, amount=5, kind="SELL"), order("y", code=3), order("a")], stop_once=True
+    )
     assert tuples(job.read(), "fund_house", "period_start", "order_count", "is_net_outflow") == [
         *((None, day(start), 2, False) for start in (-20, -13, -6, 1)),
         ("Alder", day(-20), 1, False),
@@ -98,7 +110,9 @@ def test_each_order_falls_in_four_periods(spark, deliver):
 def test_a_late_order_joins_two_sessions(deliver):
     first = [order("a", 29), order("b", 35, kind="SELL"), order("c", 39), order("d", 32, investor="bob")]
     assert deliver(orders.InvestorSessions, first).read().count() == 4
-    job = deliver(orders.InvestorSessions, [order("e", 32), order("f", 32, investor="bob"), order("a", 37)], stop_once=True)
+    job = deliver(
+        orders.InvestorSessions, [order("e", 32), order("f", 32, investor="bob"), order("a", 37)], stop_once=True
+    )
     assert tuples(job.read()) == [
         ("ann", day(29), day(35), 3, 200.0, 100.0),
         ("ann", day(39), day(39), 1, 100.0, 0.0),

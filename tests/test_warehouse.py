@@ -12,7 +12,12 @@ from tests.building import day, fund, land, order, price, tuples
 
 
 def sheet(code, one_year, total="5", ratio="0.5"):
-    return {"scheme_code": code, "one_year_return_percent": one_year, "total_return_percent": total, "expense_ratio": ratio}
+    return {
+        "scheme_code": code,
+        "one_year_return_percent": one_year,
+        "total_return_percent": total,
+        "expense_ratio": ratio,
+    }
 
 
 def sip(month, crore):
@@ -20,7 +25,11 @@ def sip(month, crore):
 
 
 TABLES = {
-    "fund_master": [fund(1, scheme_name="Twin"), fund(2, scheme_name="Twin"), fund(3, scheme_name=None, fund_house=None)],
+    "fund_master": [
+        fund(1, scheme_name="Twin"),
+        fund(2, scheme_name="Twin"),
+        fund(3, scheme_name=None, fund_house=None),
+    ],
     "nav_history": [price(1, 0, 9), price(1, 2, "0.01"), price(2, 1, "0.005"), price(3, 1, 2), price(99, 5, 1)],
     "house_aum": [{"fund_house": house, "aum_crore": "100", "month": "2024-03"} for house in ("Alder", "Nobody")],
     "monthly_sip": [sip("2021-01", "40"), sip("2021-02", "60"), sip("2023-01", "150.005")],
@@ -110,7 +119,8 @@ def test_rules_that_cleaning_satisfies_are_still_checked(spark):
         star.FACT_TRANSACTIONS: small_table(spark, orders, star.FACT_TRANSACTIONS.columns),
     }
     broken = ["allowed_value", "duplicate_key", "duplicate_key", "not_null", "positive", "unknown_date"]
-    assert tuples(violations(candidates), "row_key", "rule_name") == [("20240101", "not_null")] + [("a", rule) for rule in broken]
+    expected = [("20240101", "not_null")] + [("a", rule) for rule in broken]
+    assert tuples(violations(candidates), "row_key", "rule_name") == expected
 
 
 def test_the_command_line_runs_sql_and_reports(spark, built, tmp_path, capsys):
