@@ -36,6 +36,7 @@ _ARGUMENTS = {
     "output": {"help": "folder that the job keeps its results in"},
     "warehouse": {"help": "the output folder of the warehouse command"},
     "inbox": {"help": "folder in which Parquet deliveries land, under their table's name"},
+    "batch": {"type": int, "help": "a number that identifies the delivery, such as 20260331"},
     "statement": {"help": "Spark SQL over the warehouse's tables"},
     "--fail-on-malformed": {"action": "store_true", "help": "fail on a malformed response instead of skipping it"},
     "--stop-on-violation": {"action": "store_true", "help": "fail on rows that break a rule instead of quarantining"},
@@ -112,7 +113,8 @@ def _parser() -> argparse.ArgumentParser:
     add("check", find_violations, "source")
     add("warehouse", build_warehouse, "source", "output", "--stop-on-violation")
     add("refresh", refresh.refresh_from_documents, "source", "output")
-    add("load-orders", order_load.load_orders_by_year, "source", "output")
+    add("load-orders", order_load.load_delivery, "source", "output", "batch")
+    add("backfill-orders", order_load.load_orders_by_year, "source", "output")
     add("merge-feed", upserts.merge_feed, "source", "output")
     add("update-funds", upserts.update_funds, "source", "output")
     add("refresh-series", upserts.refresh_series, "source", "output")

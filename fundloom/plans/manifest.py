@@ -26,7 +26,7 @@ class Attempt:
     status: str
     message: str
     landed: DataFrame | None = None
-    counts: dict[str, int] = field(default_factory=dict)
+    measures: dict = field(default_factory=dict)
 
 
 def attempt_loads(
@@ -52,7 +52,7 @@ def load_manifest(spark: SparkSession, source: str, tables: Sequence[raw.RawTabl
     """Note each expected table as loaded, missing or failed, with the size of those that load."""
     sizes = ("row_count", "column_count", "null_cells")
     statuses = [
-        (load.table.name, load.status, *map(load.counts.get, sizes), load.message)
+        (load.table.name, load.status, *map(load.measures.get, sizes), load.message)
         for load in attempt_loads(spark, source, tables, table_size)
     ]
     return small_table(spark, statuses, _STATUS_COLUMNS)

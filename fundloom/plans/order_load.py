@@ -53,8 +53,21 @@ class OrderLedger:
         return self.quarantine.read([batch]).count()
 
 
+def load_delivery(spark: SparkSession, source: str, output: str, batch: int) -> DataFrame:
+    """Load a folder's orders into an order ledger as one numbered batch.
+
+    Returns the load log. A batch number that is already in the log is skipped.
+    """
+    ledger = OrderLedger(spark, output)
+    ledger.load(raw.read_raw(spark, source, raw.FUND_TRANSACTIONS), batch)
+    return ledger.log.read()
+
+
 def load_orders_by_year(spark: SparkSession, source: str, output: str) -> DataFrame:
-    """Backfill an order ledger with one batch per year of landing, oldest first. Returns the load log."""
+    """Backfill an order ledger with one batch per year of landing, oldest first.
+
+    Returns the load log. A year is loaded once, so later deliveries need `load_delivery`.
+    """
     transactions = raw.read_raw(spark, source, raw.FUND_TRANSACTIONS)
     ledger = OrderLedger(spark, output)
     for (year,) in sorted(transactions.select(F.year("load_date")).distinct().collect()):

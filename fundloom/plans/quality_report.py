@@ -1,17 +1,17 @@
 """The data quality report on the raw tables."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundloom.functions import cells
 from fundloom.operators.columns import small_table, stack
 from fundloom.plans.manifest import Attempt, attempt_loads
 from fundloom.quality import profiles
 from fundloom.quality.keys import key_coverage
-from fundloom.runtime import materialize
+from fundloom.runtime import concurrently, materialize
 from fundloom.sources import raw
 
 # The master columns that later jobs cannot do without.
@@ -53,7 +53,11 @@ def report_quality(
         detail = "Coverage needs a scheme_code column in both the master and the price history"
         findings.append(Finding(raw.FUND_MASTER.name, "codes_without_prices", "ERROR", None, detail))
 
-    _report_lines(spark, findings, landed, coverage).write.mode("overwrite").text(f"{output}/quality_report.txt")
+    summary = [f"{item.severity:<8} {item.table_name}: {item.detail}" for item in findings]
+    details = concurrently(spark, [partial(_describe, load) for load in loads if load.status == "loaded"])
+    opening = "\n".join(["DATA QUALITY REPORT", "", *summary, *details])
+    report = _report_lines(spark, opening, _listings(landed.get(raw.FUND_MASTER), coverage))
+    report.write.mode("overwrite").text(f"{output}/quality_report.txt")
     return small_table(spark, findings, _FINDING_COLUMNS)
 
 
@@ -63,14 +67,14 @@ def _table_findings(load: Attempt) -> Iterator[Finding]:
         check = "missing_table" if load.status == "missing" else "unreadable_table"
         yield Finding(name, check, "ERROR", None, load.message)
         return
-    rows, columns = load.counts["row_count"], load.counts["column_count"]
+    rows, columns = load.measures["row_count"], load.measures["column_count"]
     yield Finding(name, "rows", "INFO", rows, f"{rows} rows")
     yield Finding(name, "columns", "INFO", columns, f"{columns} columns")
     if not rows:
         yield Finding(name, "no_rows", "ANOMALY", 0, "The table is empty")
-    if copies := load.counts["duplicate_rows"]:
+    if copies := load.measures["duplicate_rows"]:
         yield Finding(name, "duplicate_rows", "ANOMALY", copies, f"{copies} rows repeat an earlier row")
-    if nulls := load.counts["null_cells"]:
+    if nulls := load.measures["null_cells"]:
         yield Finding(name, "missing_values", "NOTE", nulls, f"{nulls} cells have no value")
 
 
@@ -91,35 +95,25 @@ def _coverage_findings(coverage: DataFrame) -> Iterator[Finding]:
         yield Finding(raw.NAV_HISTORY.name, "extra_codes", "NOTE", unknown, f"{unknown} codes are not in the master")
 
 
-def _report_lines(
-    spark: SparkSession,
-    findings: Sequence[Finding],
-    landed: Mapping[raw.RawTable, DataFrame],
-    coverage: DataFrame | None,
-) -> DataFrame:
-    """The report in reading order. Its listings grow with the data, so they stay distributed."""
-    summary = [f"{item.severity:<8} {item.table_name}: {item.detail}" for item in findings]
-    headings = ["\n".join(["DATA QUALITY REPORT", "", *summary])]
-    listings = []
-
-    def add_section(heading: str, rows: DataFrame, line: Column, position: Column) -> None:
-        listings.append(rows.select(F.lit(len(headings)), position.try_cast("bigint"), line))
-        headings.append(f"\n{heading}")
-
-    for table, rows in landed.items():
-        types = rows.drop(*raw.LANDING_COLUMNS).dtypes
-        shown = F.to_json(F.struct(*(cells.quoted(name) for name, _ in types)), {"ignoreNullFields": "false"})
-        position = F.col("row_no") if "row_no" in rows.columns else F.monotonically_increasing_id()
-        add_section(f"{table.name} ({', '.join(map(' '.join, types))})", profiles.preview(rows), shown, position)
-    if raw.FUND_MASTER in landed:
-        values = profiles.domain_profile(raw.file_cells(landed[raw.FUND_MASTER]))
-        add_section("Values in the master", values, F.format_string("%s: '%s' (%d)", *values.columns), F.lit(0))
+def _describe(load: Attempt) -> str:
+    columns = [f"  {name}: {kind}, {nulls} missing" for name, kind, nulls in load.measures["columns"]]
+    return "\n".join(["", load.table.name, *columns, *profiles.preview(load.landed.drop(*raw.LANDING_COLUMNS))])
+
+
+def _listings(master: DataFrame | None, coverage: DataFrame | None) -> Iterator[tuple[str, DataFrame]]:
+    """The headings and lines of the sections that grow with the data."""
+    if master is not None:
+        values = profiles.domain_profile(raw.file_cells(master))
+        yield "Values in the master", values.select(F.format_string("%s: '%s' (%d)", *values.columns))
     if coverage is not None:
         for status, heading in (("missing_in_nav", "Codes without prices"), ("extra_in_nav", "Extra priced codes")):
-            code = F.col("scheme_code")
-            add_section(heading, coverage.where(F.col("status") == status), code.cast("string"), code)
+            yield heading, coverage.where(F.col("status") == status).select(F.col("scheme_code").cast("string"))
+
 
-    columns = "section int, position bigint, line string"
-    lines = small_table(spark, [(section, None, heading) for section, heading in enumerate(headings)], columns)
-    everything = materialize(stack([lines, *(listing.toDF(*lines.columns) for listing in listings)]))
-    return everything.orderBy(*lines.columns).select("line")
+def _report_lines(spark: SparkSession, opening: str, listings: Iterable[tuple[str, DataFrame]]) -> DataFrame:
+    """The report in reading order; listings are sorted by Spark and never collected."""
+    texts, blocks = [(0, opening)], []
+    for number, (heading, lines) in enumerate(listings, 1):
+        texts.append((2 * number - 1, f"\n{heading}"))
+        blocks.append(lines.toDF("line").withColumn("block", F.lit(2 * number)))
+    return stack([small_table(spark, texts, "block int, line string"), *blocks]).orderBy("block", "line").select("line")

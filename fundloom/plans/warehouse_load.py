@@ -29,7 +29,10 @@ def write_cleaned(cleaned: DataFrame, table: raw.RawTable, output: str) -> None:
 
 
 def clean_tables(spark: SparkSession, source: str, output: str) -> DataFrame:
-    """Clean the ten raw tables into CSV, without loading a warehouse. Returns the rows kept of each."""
+    """Clean the ten raw tables into CSV, without loading a warehouse.
+
+    Returns the number of rows kept of each.
+    """
     data = FundData(spark, source)
 
     def publish(table: raw.RawTable) -> tuple[str, int]:

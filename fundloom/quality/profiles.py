@@ -21,16 +21,28 @@ def table_size(rows: DataFrame) -> DataFrame:
 
 
 def table_profile(rows: DataFrame) -> DataFrame:
-    """One row with the table's size and its `duplicate_rows`: copies beyond the first."""
-    copies = F.col("_copies")
+    """One row with the table's size, its `duplicate_rows` beyond first copies, and a list of `columns`.
+
+    Each column has its `name`, `inferred_type` and `null_count`.
+    """
+
+    def rows_where(condition: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(condition, F.col("_copies"))))
+
+    def described(name: str) -> Column:
+        cell = F.col(cells.quoted(name))
+        kind = _inferred_type(rows_where(cell.isNotNull()), rows_where(cells.number(name).isNotNull()))
+        return F.struct(F.lit(name).alias("name"), kind, rows_where(cell.isNull()).alias("null_count"))
+
     return (
         rows.groupBy(*map(cells.quoted, rows.columns))
         .agg(F.count("*").alias("_copies"))
         .agg(
-            F.zeroifnull(F.sum(copies)).alias("row_count"),
+            F.zeroifnull(F.sum("_copies")).alias("row_count"),
             F.lit(len(rows.columns)).alias("column_count"),
-            F.zeroifnull(F.sum(copies - 1)).alias("duplicate_rows"),
-            F.zeroifnull(F.sum(copies * _nulls_in_row(rows))).alias("null_cells"),
+            F.zeroifnull(F.sum(F.col("_copies") - 1)).alias("duplicate_rows"),
+            F.zeroifnull(F.sum(F.col("_copies") * _nulls_in_row(rows))).alias("null_cells"),
+            F.array(*map(described, rows.columns)).alias("columns"),
         )
     )
 
@@ -54,9 +66,8 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     names = [(name, column) for name, rows in tables.items() for column in rows.columns]
     columns = small_table(values.sparkSession, names, "table_name string, column_name string")
-    filled = F.col("row_count") - F.col("null_count")
-    kind = F.when(filled == 0, "empty").when(F.col("numeric_count") == filled, "number").otherwise("text")
-    return columns.join(profiled, keys, "left").fillna(0).select(*keys, kind.alias("inferred_type"), *counts)
+    kind = _inferred_type(F.col("row_count") - F.col("null_count"), F.col("numeric_count"))
+    return columns.join(profiled, keys, "left").fillna(0).select(*keys, kind, *counts)
 
 
 def risk_columns(master: DataFrame) -> list[str]:
@@ -70,9 +81,14 @@ def domain_profile(master: DataFrame) -> DataFrame:
     return _cells(master, names).dropna().groupBy("column_name", "column_value").agg(F.count("*").alias("row_count"))
 
 
-def preview(landed: DataFrame, count: int = 5) -> DataFrame:
-    """A table's first rows: by `row_no` if it has one, else as they are stored."""
-    return (landed.orderBy("row_no") if "row_no" in landed.columns else landed).limit(count)
+def preview(rows: DataFrame, count: int = 5) -> list[str]:
+    """A table's first stored rows as JSON, read without scanning the rest."""
+    return [row for (row,) in rows.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).take(count)]
+
+
+def _inferred_type(filled_cells: Column, numeric_cells: Column) -> Column:
+    kind = F.when(filled_cells == 0, "empty").when(numeric_cells == filled_cells, "number").otherwise("text")
+    return kind.alias("inferred_type")
 
 
 def _cells(rows: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -15,7 +15,7 @@ from fundloom.sources import documents, raw
 def table_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, columns, duplicate rows and null cells of each of the ten raw tables."""
     sizes = {name: profiles.table_profile(rows) for name, rows in _file_cells(spark, folder).items()}
-    return stack([size.select(F.lit(name).alias("table_name"), "*") for name, size in sizes.items()])
+    return stack([size.select(F.lit(name).alias("table_name"), "*") for name, size in sizes.items()]).drop("columns")
 
 
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ resent or late row must be handled however late it is.
 
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +17,8 @@ from pyspark.sql.streaming import StreamingQuery
 from fundloom.sources import files, raw
 from fundloom.sources.stored import StoredTable
 
+DatePart = Callable[[str], Column]
+
 # State grows with the ids seen, so it belongs on disk. A session's own settings take precedence.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -28,7 +30,11 @@ _STATE_SETTINGS = {
 
 
 class StreamingJob(ABC):
-    """A job that follows an inbox and keeps its tables, and its checkpoint, under `output`."""
+    """A job that follows an inbox and keeps its tables, and its checkpoint, under `output`.
+
+    A late row makes a job rewrite the part of a table that its date falls in. Parts are months by
+    default; at high volume, pass `dates.date_key` as `part_of` and keep it for the life of the job.
+    """
 
     inputs: Sequence[raw.RawTable]
 
@@ -65,7 +71,9 @@ class StreamingJob(ABC):
 
     def _follow(self, folder: str, table: raw.RawTable) -> DataFrame:
         files.make_folder(self.spark, folder)
-        return self.spark.readStream.schema(table.schema).option("recursiveFileLookup", True).parquet(folder)
+        # By default, Spark would overlook a file whose time stamp is a week behind the newest one.
+        reader = self.spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+        return reader.schema(table.schema).parquet(folder)
 
     def _handle(self, rows: DataFrame, batch: int) -> None:
         # Written out once, a batch can be read many times without running its stateful steps again.

@@ -14,7 +14,7 @@ from fundloom.operators.joins import apply_changes, lookup
 from fundloom.operators.timeseries import timeline
 from fundloom.runtime import materialize
 from fundloom.sources import documents, feed, raw
-from fundloom.streaming.job import StreamingJob
+from fundloom.streaming.job import DatePart, StreamingJob
 
 
 class DocumentPrices(StreamingJob):
@@ -90,11 +90,11 @@ class JumpAlerts(StreamingJob):
     _KEY = ("amfi_code", "date")
     _CLOSING_DATE = "9999-12-31"
 
-    def __init__(self, spark: SparkSession, output: str, limit_percent: int = 10):
+    def __init__(self, spark: SparkSession, output: str, limit_percent: int = 10, part_of: DatePart = month_key):
         super().__init__(spark, output)
         self._limit_percent = limit_percent
         columns = "amfi_code bigint, date date, nav double, previous_date date, previous_nav double"
-        self._steps = self._table("price_steps", columns, month_key("date"))
+        self._steps = self._table("price_steps", columns, part_of("date"))
         self._alerts = self._table("alerts", f"{columns}, change_percent double", F.year("date"))
 
     def read(self) -> DataFrame:

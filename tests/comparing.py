@@ -5,7 +5,6 @@ from collections.abc import Sequence
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 from fundloom.sources import raw
 
@@ -19,9 +18,9 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     return database
 
 
-def assert_same_rows(result: DataFrame, expected: pa.Table, unstated: Sequence[str] = ()) -> None:
+def assert_same_rows(result: pa.Table, expected: pa.Table, unstated: Sequence[str] = ()) -> None:
     """Same columns, types and rows in any order, apart from `unstated` columns and double precision."""
-    actual = result.drop(*unstated).toArrow()
+    actual = result.drop_columns(unstated)
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):

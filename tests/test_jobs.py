@@ -109,6 +109,7 @@ def test_the_quality_report_records_every_fault(spark, faulty_source, tmp_path):
     assert expected.items() <= findings.items() and ("fund_master", "no_risk_column") not in findings
     report = text_of(f"{tmp_path}/out/quality_report.txt")
     assert report.startswith("DATA QUALITY REPORT")
+    assert "  scheme_code: number, 1 missing\n  Risk Level: text, 1 missing\n" in report
     for part in ("Codes without prices\n424242", "Extra priced codes\n535353", "Risk Level: 'High' (2)", '"nav":"1"'):
         assert part in report
 

@@ -129,7 +129,8 @@ def test_models_cope_with_too_little_to_learn_from(spark, investors):
     assert len(set(tuples(segments.segment_investors(orders).answers, "segment"))) == min(len(investors), 1)
     plans = lapses.predict_lapses(orders).answers
     assert tuples(plans, "lapsed", "lapse_probability") == [(False, 0.5)] * len(investors)
-    assert forecast.forecast_inflows(orders).answers.where("forecast_amount >= 0").count() == len(investors)
+    forecasts = forecast.forecast_inflows(orders).answers.where("forecast_amount >= 0")
+    assert tuples(forecasts, "amfi_code", "actual_amount") == ([(1, 200.0)] if investors else [])
 
 
 def test_planted_outsized_orders_lead_the_queue(spark, sample, orders):

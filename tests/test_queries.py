@@ -1,10 +1,17 @@
 """Every named query against its statement in SQL, on realistic data."""
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+
 import numpy as np
 import pytest
 
 from fundloom import queries
+from fundloom.dataset import FundData
 from fundloom.queries import sql
+from fundloom.runtime import scratch_folder
+from fundloom.streaming import orders, prices
+from fundloom.streaming.replay import replay
 from tests.building import tuples
 from tests.comparing import assert_same_rows
 
@@ -17,20 +24,61 @@ UNSTATED = {
     "closest_peer_fund": ["peer_code"],
     "investor_xirr": ["xirr"],
 }
+STREAMS = {
+    "stream_nav_documents": prices.DocumentPrices,
+    "stream_latest_nav": prices.LatestPrices,
+    "stream_nav_jump_alerts": prices.JumpAlerts,
+    "stream_daily_fund_flows": orders.DailyFlows,
+    "stream_redemption_pressure": orders.RedemptionPressure,
+    "stream_investor_sessions": orders.InvestorSessions,
+    "stream_order_pricing": orders.OrderPricing,
+}
 SLOW_PATHS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
+@pytest.fixture(scope="module")
+def started(request, spark, sample):
+    """Start a function for every selected case of a test, a few at a time, as planning dominates them."""
+    with ThreadPoolExecutor(4) as pool:
+
+        @cache
+        def start(test_name, run):
+            cases = [item for item in request.session.items if item.originalname == test_name]
+            names = [case.callspec.params["name"] for case in cases]
+            return {name: pool.submit(run, spark, sample, name) for name in names}
+
+        yield start
+        pool.shutdown(cancel_futures=True)
+
+
+def run_query(spark, folder, name):
+    result = QUERIES[name](spark, folder)
+    return result, result.toArrow()
+
+
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() & sql.names()))
-def test_query_agrees_with_sql(spark, sample, duck, capsys, name):
-    result = QUERIES[name](spark, sample)
+def test_query_agrees_with_sql(started, duck, capsys, name):
+    result, rows = started("test_query_agrees_with_sql", run_query)[name].result()
     expected = duck.sql(sql.statement(name)).to_arrow_table()
     assert expected.num_rows > 0
-    assert_same_rows(result, expected, UNSTATED.get(name, ()))
+    assert_same_rows(rows, expected, UNSTATED.get(name, ()))
     result.explain()
     plan = capsys.readouterr().out
     assert not [operator for operator in SLOW_PATHS if operator in plan]
 
 
+def replay_in_five(spark, folder, name):
+    job_class = STREAMS[name]
+    static = [FundData(spark, folder).funds] if job_class is orders.RedemptionPressure else []
+    return replay(job_class(spark, scratch_folder(spark, name), *static), folder, deliveries=5).toArrow()
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_batch_boundaries_do_not_matter(started, duck, name):
+    rows = started("test_batch_boundaries_do_not_matter", replay_in_five)[name].result()
+    assert_same_rows(rows, duck.sql(sql.statement(name)).to_arrow_table())
+
+
 def test_solved_rates_are_roots(spark, sample, duck):
     rates = QUERIES["investor_xirr"](spark, sample).dropna().toPandas()
     flows = duck.sql(sql.statement("investor_cash_flows")).df().merge(rates, on="investor_id")

@@ -1,5 +1,6 @@
 """The streaming jobs, restarted for every delivery and stopped in the middle of batches."""
 
+import os
 from functools import partial
 from itertools import count
 
@@ -7,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from fundloom.functions.dates import date_key, month_key
 from fundloom.streaming import orders, prices
 from tests.building import arrow_table, day, document, fund, funds_frame, order, price, response, tuples
 
@@ -15,7 +17,8 @@ from tests.building import arrow_table, day, document, fund, funds_frame, order,
 def deliver(spark, tmp_path, configure):
     """Land one delivery per input, and run a fresh instance of a job until it has caught up.
 
-    With `stop_once`, the job first dies between storing the batch and telling Spark so.
+    Later files get older time stamps, which must not matter. With `stop_once`, the job first dies
+    between storing the batch and telling Spark so.
     """
     configure({"spark.sql.shuffle.partitions": "2"})
     deliveries = count(1)
@@ -24,7 +27,9 @@ def deliver(spark, tmp_path, configure):
         number, job = next(deliveries), job_class(spark, f"{tmp_path}/out")
         for table, rows in zip(job.inputs, inputs):
             (tmp_path / table.name).mkdir(exist_ok=True)
-            pq.write_table(arrow_table(table, rows, 100 * number), tmp_path / table.name / f"{number}.parquet")
+            file = tmp_path / table.name / f"{number}.parquet"
+            pq.write_table(arrow_table(table, rows, 100 * number), file)
+            os.utime(file, (0, 1.7e9 / number))
         if stop_once:
             job._take_in = partial(store_then_die, job._take_in)
             with pytest.raises(StreamingQueryException, match="killed"):
@@ -107,12 +112,12 @@ def test_each_order_falls_in_four_periods(spark, deliver):
     ]
 
 
-def test_a_late_order_joins_two_sessions(deliver):
+@pytest.mark.parametrize("part_of", [month_key, date_key])
+def test_a_late_order_joins_two_sessions(deliver, part_of):
+    job_class = partial(orders.InvestorSessions, part_of=part_of)
     first = [order("a", 29), order("b", 35, kind="SELL"), order("c", 39), order("d", 32, investor="bob")]
-    assert deliver(orders.InvestorSessions, first).read().count() == 4
-    job = deliver(
-        orders.InvestorSessions, [order("e", 32), order("f", 32, investor="bob"), order("a", 37)], stop_once=True
-    )
+    assert deliver(job_class, first).read().count() == 4
+    job = deliver(job_class, [order("e", 32), order("f", 32, investor="bob"), order("a", 37)], stop_once=True)
     assert tuples(job.read()) == [
         ("ann", day(29), day(35), 3, 200.0, 100.0),
         ("ann", day(39), day(39), 1, 100.0, 0.0),
@@ -120,11 +125,13 @@ def test_a_late_order_joins_two_sessions(deliver):
     ]
 
 
-def test_orders_wait_for_prices_and_are_repriced_by_earlier_ones(deliver):
+@pytest.mark.parametrize("part_of", [month_key, date_key])
+def test_orders_wait_for_prices_and_are_repriced_by_earlier_ones(deliver, part_of):
     def answers(job):
         return tuples(job.read(), "transaction_id", "status", "nav")
 
-    job = deliver(orders.OrderPricing, [order("a", 28), order("b", 27)], [price(1, 35, 10), price(1, 35, 99)])
+    job_class = partial(orders.OrderPricing, part_of=part_of)
+    job = deliver(job_class, [order("a", 28), order("b", 27)], [price(1, 35, 10), price(1, 35, 99)])
     assert answers(job) == [("a", "priced", 10.0), ("b", "waiting", None)]
-    job = deliver(orders.OrderPricing, [order("c", 35)], [price(1, 33, 9), price(1, 35, 98)], stop_once=True)
+    job = deliver(job_class, [order("c", 35)], [price(1, 33, 9), price(1, 35, 98)], stop_once=True)
     assert answers(job) == [("a", "priced", 9.0), ("b", "priced", 9.0), ("c", "priced", 10.0)]
