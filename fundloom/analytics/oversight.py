@@ -12,7 +12,7 @@ _QUANTILES = {"p50_amount": 0.5, "p90_amount": 0.9, "p99_amount": 0.99}
 
 
 def kyc_exposure(fact_transactions: DataFrame, dim_fund: DataFrame) -> DataFrame:
-    """Order money without a verified identity check, by state and risk grade, with subtotals."""
+    """Known funds' order money without a verified identity check, by state and risk grade, with subtotals."""
     graded = lookup(fact_transactions, dim_fund.select("amfi_code", "risk_grade"), ["amfi_code"], "inner")
     # Verified orders collapse into one row per group before the cube multiplies rows by four.
     unverified_id = F.when(F.col("kyc_status") != "Verified", F.col("investor_id")).alias("unverified_id")

@@ -1,13 +1,19 @@
 """Scoring orders for how unusual they are."""
 
-from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundloom.operators.joins import lookup
-from fundloom.runtime import materialize
+from fundloom.runtime import concurrently, materialize, measured
 
+# The groups that an order is compared with, from the widest to the narrowest.
+_GROUPS = {
+    "market": ["transaction_type"],
+    "fund": ["amfi_code", "transaction_type"],
+    "investor": ["investor_id", "transaction_type"],
+}
 # A group's habits start out as those of the wider group, which count as this many orders.
 _PRIOR_ORDERS = 2
 # Amounts are compared as logarithms, and no habit is taken to be steadier than this.
@@ -18,7 +24,7 @@ _NOTABLE_DEVIATIONS = 3
 _WARNINGS = {
     "identity_rejected": "kyc_status = 'Rejected'",
     "unknown_fund": "risk_grade IS NULL",
-    "only_high_risk_order": "risk_grade = 'Very High' AND high_risk_orders = 1 AND investor.orders >= 10",
+    "only_high_risk_order": "risk_grade = 'Very High' AND investor.high_risk_orders = 1 AND investor.orders >= 10",
 }
 
 
@@ -33,11 +39,10 @@ def score_orders(orders: DataFrame, funds: DataFrame, queue_length: int = 500) -
     graded = lookup(orders, funds.select("amfi_code", "risk_grade"), ["amfi_code"])
     sized = materialize(graded.select(*shown, "kyc_status", "risk_grade", F.log("amount").alias("size")))
 
-    high_risk = F.count_if(F.col("risk_grade") == "Very High").alias("high_risk_orders")
+    habits = concurrently(orders.sparkSession, [partial(_habits, sized, name) for name in _GROUPS])
     compared = sized.withColumns({"mean": F.col("size"), "variance": F.lit(1.0)})
-    compared = _narrow_habits(compared, sized, "market", ["transaction_type"])
-    compared = _narrow_habits(compared, sized, "fund", ["amfi_code", "transaction_type"])
-    compared = _narrow_habits(compared, sized, "investor", ["investor_id", "transaction_type"], high_risk)
+    for name, table in zip(_GROUPS, habits):
+        compared = _narrow_habits(lookup(compared, table, _GROUPS[name]), name)
 
     warnings = {name: F.coalesce(F.expr(test), F.lit(False)) for name, test in _WARNINGS.items()}
     notable = {f"amount_for_{name}": F.abs(f"{name}_deviation") >= _NOTABLE_DEVIATIONS for name in ("investor", "fund")}
@@ -53,21 +58,25 @@ def score_orders(orders: DataFrame, funds: DataFrame, queue_length: int = 500) -
     return lookup(scored, queue, ["transaction_id"])
 
 
-def _narrow_habits(
-    compared: DataFrame, orders: DataFrame, name: str, keys: Sequence[str], *extras: Column
-) -> DataFrame:
-    """Move `mean` and `variance` from a wider group's toward those of the other orders with the same keys."""
+def _habits(orders: DataFrame, name: str) -> DataFrame:
+    """Each group's sums, in a struct under the group's name."""
+    sums = F.struct(
+        F.count("*").alias("orders"),
+        F.count_if(F.col("risk_grade") == "Very High").alias("high_risk_orders"),
+        F.sum("size").alias("total"),
+        F.sum(F.col("size") * F.col("size")).alias("squares"),
+    )
+    return measured(orders.groupBy(*_GROUPS[name]).agg(sums.alias(name)))
+
+
+def _narrow_habits(compared: DataFrame, name: str) -> DataFrame:
+    """Move `mean` and `variance` from a wider group's toward those of the other orders in this one."""
     size = F.col("size")
-    sums = F.struct(F.count("*").alias("orders"), F.sum(size).alias("total"), F.sum(size * size).alias("squares"))
-    habits = orders.groupBy(*keys).agg(sums.alias(name), *extras)
     weight = F.col(f"{name}.orders") - 1 + _PRIOR_ORDERS
     mean = (F.col(f"{name}.total") - size + _PRIOR_ORDERS * F.col("mean")) / weight
     prior_square = F.col("variance") + F.col("mean") * F.col("mean")
     square = (F.col(f"{name}.squares") - size * size + _PRIOR_ORDERS * prior_square) / weight
     variance = F.greatest(square - mean * mean, F.lit(_SMALLEST_DEVIATION**2))
     deviation = (size - F.col("mean")) / F.sqrt("variance")
-    return (
-        lookup(compared, habits, keys)
-        .withColumns({"mean": mean, "variance": variance})
-        .withColumn(f"{name}_deviation", F.rint(deviation * 1000) / 1000)
-    )
+    narrowed = compared.withColumns({"mean": mean, "variance": variance})
+    return narrowed.withColumn(f"{name}_deviation", F.rint(deviation * 1000) / 1000)

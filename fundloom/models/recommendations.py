@@ -10,7 +10,7 @@ from fundloom.operators.dedup import top_per_key
 from fundloom.operators.joins import having_key, lookup
 from fundloom.operators.ranks import total_before
 from fundloom.operators.timeseries import timeline
-from fundloom.runtime import materialize
+from fundloom.runtime import materialize, measured
 
 _HOLDING = ["investor_id", "amfi_code"]
 
@@ -42,7 +42,7 @@ def recommend_funds(orders: DataFrame, count: int = 5, test_days: int = 90) -> O
 
     baskets = known.groupBy("investor_id").agg(F.count("*").alias("basket"))
     buyers = known.groupBy("amfi_code").count()
-    popular = materialize(total_before(buyers, [], [F.desc("count"), "amfi_code"], F.lit(1), "place").drop("count"))
+    popular = measured(total_before(buyers, [], [F.desc("count"), "amfi_code"], F.lit(1), "place").drop("count"))
     related = lookup(known, _neighbours(lookup(known, baskets, ["investor_id"])), ["amfi_code"], "inner").select(
         "investor_id", F.col("neighbour").alias("amfi_code"), "score"
     )
@@ -59,7 +59,7 @@ def _neighbours(known: DataFrame) -> DataFrame:
     """Each fund's most frequent companions, with their share of all its companions."""
     part = F.pmod(F.xxhash64("amfi_code"), F.ceil(F.col("basket") / _BASKET_SIZE))
     nearby = timeline(["investor_id", "part"], "first_date", "amfi_code").rowsBetween(-_CONTEXT, _CONTEXT)
-    links = materialize(
+    links = (
         known.withColumn("part", part)
         .withColumn("context", F.collect_list("amfi_code").over(nearby))
         .select("amfi_code", F.explode("context").alias("neighbour"))
@@ -69,9 +69,8 @@ def _neighbours(known: DataFrame) -> DataFrame:
     )
     strongest = top_per_key(links, ["amfi_code"], [F.desc("count"), "neighbour"], _NEIGHBOURS, "place")
     totals = links.groupBy("amfi_code").agg(F.sum("count").alias("total"))
-    return lookup(strongest, totals, ["amfi_code"]).select(
-        "amfi_code", "neighbour", (F.col("count") / F.col("total")).alias("score")
-    )
+    share = (F.col("count") / F.col("total")).alias("score")
+    return measured(lookup(strongest, totals, ["amfi_code"]).select("amfi_code", "neighbour", share))
 
 
 def _most_bought(baskets: DataFrame, popular: DataFrame, count: int) -> DataFrame:

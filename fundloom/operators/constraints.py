@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundloom.operators.joins import having_key, lookup
+from fundloom.runtime import measured
 
 
 @dataclass(frozen=True)
@@ -33,7 +34,7 @@ class Constraints:
         tables that are in `tables`. `rows` is read twice, so pass a stored or checkpointed table.
         """
         copies = rows.groupBy(*self.key).agg(F.count("*").alias("_copies")).where(F.col("_copies") > 1)
-        checked = lookup(rows, copies, self.key)
+        checked = lookup(rows, measured(copies), self.key)
         broken = {"duplicate_key": F.isnotnull("_copies")}
         broken |= {rule: ~_passes(check) for rule, check in self.checks.items()}
         for rule, foreign in self.foreign_keys.items():

@@ -10,7 +10,7 @@ from fundloom.functions.funds import risk_grade
 from fundloom.operators.columns import stack
 from fundloom.operators.joins import apply_changes, lookup
 from fundloom.operators.timeseries import timeline
-from fundloom.runtime import materialize
+from fundloom.runtime import materialize, measured
 from fundloom.sources import documents, feed, raw
 from fundloom.sources.csv import write_csv
 from fundloom.sources.stored import StoredTable
@@ -118,7 +118,7 @@ class DailySeries:
         before = tail.select(*_PRICE_KEY, F.struct(*_DAY_VALUES, "tail_day").alias("old"))
         revised = (F.col("nav") != F.col("old.nav")) | (F.col("nav_filled_flag") != F.col("old.nav_filled_flag"))
         restated = F.isnotnull("old.tail_day") & (revised | (F.col("row_no") != F.col("old.row_no")))
-        changes = materialize(
+        changes = measured(
             refilled.join(before, _PRICE_KEY, "left")
             .where(F.isnull("old") | restated | (F.col("is_last") != F.col("old.is_last")))
             .withColumn("previous_nav", F.col("old.nav"))
@@ -138,7 +138,7 @@ class DailySeries:
 
         All earlier days collapse into the last of them, which is all that filling needs to go on.
         """
-        earliest = arrived.groupBy("amfi_code").agg(F.min("date").alias("earliest"))
+        earliest = measured(arrived.groupBy("amfi_code").agg(F.min("date").alias("earliest")))
         tail_day = F.when(F.col("date") >= F.col("earliest"), F.col("date"))
         day_before = arrived.select(F.date_sub("date", 1).alias("date"), F.lit(False).alias("is_last"))
         return (

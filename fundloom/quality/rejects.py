@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fundloom import cleaning
 from fundloom.operators.joins import lookup
+from fundloom.runtime import measured
 from fundloom.sources import raw
 
 # Each fault with the test that a typed row fails, in the order in which faults are listed.
@@ -33,7 +34,7 @@ def invalid_orders(transactions: DataFrame) -> DataFrame:
 
 def rejected_orders(transactions: DataFrame) -> DataFrame:
     """Every row that cleaning drops: invalid ones, and duplicates with the `kept_row_no` they lose to."""
-    winners = (
+    winners = measured(
         cleaning.ORDERS.valid(transactions)
         .groupBy("transaction_id")
         .agg(F.min("row_no").alias("winner"), F.count("*").alias("copies"))

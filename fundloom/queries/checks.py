@@ -1,5 +1,7 @@
 """Profiles of the raw tables, and listings of what is wrong with them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from fundloom.dataset import FundData
 from fundloom.operators.columns import stack
 from fundloom.plans.warehouse_load import find_violations
 from fundloom.quality import keys, prices, profiles, rejects
-from fundloom.runtime import scratch_folder, write_and_read
+from fundloom.runtime import concurrently, scratch_folder, write_and_read
 from fundloom.sources import documents, raw
 
 
@@ -36,7 +38,9 @@ def key_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The keys that repeat in the raw tables, as resends or as conflicting versions."""
-    return keys.duplicate_keys({table: raw.read_raw(spark, folder, table) for table in keys.INTENDED_KEYS})
+    data = FundData(spark, folder)
+    data.require(keys.INTENDED_KEYS)
+    return keys.duplicate_keys({table: data.read(table) for table in keys.INTENDED_KEYS})
 
 
 def warehouse_violations(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,4 +67,5 @@ def nav_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _file_cells(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    return {table.name: raw.file_cells(raw.read_landed(spark, folder, table)) for table in raw.FILE_TABLES}
+    landed = concurrently(spark, [partial(raw.read_landed, spark, folder, table) for table in raw.FILE_TABLES])
+    return {table.name: raw.file_cells(rows) for table, rows in zip(raw.FILE_TABLES, landed)}

@@ -56,6 +56,15 @@ def write_and_read(rows: DataFrame, location: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
+def measured(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into a scratch table, so that joins to it are planned by its true size.
+
+    For a table that is usually small but derives from a large one. Spark would estimate it as large
+    and shuffle the other side; now it broadcasts the table if it is small, and shuffles if not.
+    """
+    return write_and_read(rows, scratch_folder(rows.sparkSession, "table"))
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions side by side, so that small ones do not idle the cluster.
 

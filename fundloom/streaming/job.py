@@ -51,7 +51,9 @@ class StreamingJob(ABC):
         stream = self._prepare(*(self._follow(f"{inbox}/{table.name}", table) for table in self.inputs))
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
         writer = stream.writeStream.outputMode("update").foreachBatch(self._handle).trigger(**trigger)
-        with _default_settings(self.spark, _STATE_SETTINGS):
+        # Stateful stages are never coalesced, and every partition costs a state store.
+        one_per_core = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
+        with _default_settings(self.spark, _STATE_SETTINGS | one_per_core):
             return writer.option("checkpointLocation", f"{self.output}/checkpoint").start()
 
     @abstractmethod

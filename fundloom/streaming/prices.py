@@ -12,7 +12,7 @@ from fundloom.operators.columns import evaluate_once, stack
 from fundloom.operators.dedup import keep_first
 from fundloom.operators.joins import apply_changes, lookup
 from fundloom.operators.timeseries import timeline
-from fundloom.runtime import materialize
+from fundloom.runtime import measured
 from fundloom.sources import documents, feed, raw
 from fundloom.streaming.job import DatePart, StreamingJob
 
@@ -107,7 +107,7 @@ class JumpAlerts(StreamingJob):
     def _take_in(self, arrived: DataFrame, batch: int) -> None:
         if self._steps.has_batch(batch):
             return
-        steps = materialize(self._changed_steps(arrived))
+        steps = measured(self._changed_steps(arrived))
         nav, previous = exact.fixed("nav"), exact.fixed("previous_nav")
         change = exact.percent_change("nav", "previous_nav")
         is_jump = F.coalesce(

@@ -101,7 +101,7 @@ class Build:
         the dimensions that foreign keys are checked against. Its tables are read several times.
         """
         spark = self._warehouse.spark
-        checks = (partial(self.write, f"quarantine_{table.name}", offenders(table, candidates)) for table in tables)
+        checks = (partial(self._quarantine, table, candidates) for table in tables)
         quarantined = dict(zip(tables, concurrently(spark, checks)))
         if stop_on_violation:
             counts = {table.name: count for table, rows in quarantined.items() if (count := rows.count())}
@@ -117,6 +117,9 @@ class Build:
         """Make everything written so far visible."""
         self._warehouse.publish(self._written)
 
+    def _quarantine(self, table: star.StarTable, candidates: Mapping[star.StarTable, DataFrame]) -> DataFrame:
+        return self.write(f"quarantine_{table.name}", offenders(table, candidates))
+
     def _load(self, table: star.StarTable, candidates: DataFrame, quarantined: DataFrame) -> None:
         rows = lacking_key(candidates, quarantined, table.constraints.key)
         if table.surrogate_key:
@@ -132,14 +135,15 @@ def offenders(table: star.StarTable, candidates: Mapping[star.StarTable, DataFra
 
 def violations(candidates: Mapping[star.StarTable, DataFrame]) -> DataFrame:
     """One row per offending candidate row and broken rule, over all the given tables."""
-    return stack(
-        [
-            offenders(table, candidates).select(
-                F.lit(table.name).alias("table_name"),
-                F.concat_ws("|", *table.constraints.key).alias("row_key"),
-                F.explode("broken_rules").alias("rule_name"),
-                "amfi_code" if "amfi_code" in rows.columns else F.lit(None).cast("bigint").alias("amfi_code"),
-            )
-            for table, rows in candidates.items()
-        ]
-    )
+
+    def offences(table: star.StarTable) -> DataFrame:
+        rows = offenders(table, candidates)
+        return rows.select(
+            F.lit(table.name).alias("table_name"),
+            F.concat_ws("|", *table.constraints.key).alias("row_key"),
+            F.explode("broken_rules").alias("rule_name"),
+            "amfi_code" if "amfi_code" in rows.columns else F.lit(None).cast("bigint").alias("amfi_code"),
+        )
+
+    spark = next(iter(candidates.values())).sparkSession
+    return stack(concurrently(spark, (partial(offences, table) for table in candidates)))

@@ -141,6 +141,18 @@ def test_closest_peers_agree_with_comparing_every_pair(spark, block_size):
         assert (candidate_count, correlation, scores.get(peer, peer)) == (len(scores), best, best)
 
 
+def test_tied_returns_share_a_rank_even_at_negative_zero(spark):
+    rows = list(enumerate([-0.0, 0.0, 5.0, -1.0, None, 9.0]))
+    trailing = small_table(spark, rows, "scheme_code bigint, one_year_return_percent double")
+    funds = funds_frame(spark, [fund(code, scheme_category="Gold" if code < 5 else None) for code, _ in rows])
+    assert [row[3:] for row in tuples(peers.category_ranks(trailing, funds))] == [
+        (4, 2, 2, 0.0),
+        (4, 2, 2, 0.0),
+        (4, 1, 1, 0.0),
+        (4, 4, 4, 0.0),
+    ]
+
+
 def test_beta_is_null_for_a_constant_series(spark):
     series = {code: {m: slope * m + 1.0 for m in range(12)} for code, slope in ((1, 0), (2, 1), (3, 3), (4, 0))}
     funds = funds_frame(spark, [fund(code, scheme_category="Gold" if code < 4 else "Cash") for code in series])

@@ -1,4 +1,4 @@
-"""Every named query against its statement in SQL, on realistic data."""
+"""Every named query against its statement in SQL, on realistic data and on a spoiled copy of it."""
 
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
@@ -13,7 +13,8 @@ from fundloom.runtime import scratch_folder
 from fundloom.streaming import orders, prices
 from fundloom.streaming.replay import replay
 from tests.building import tuples
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, connect
+from tests.spoiling import spoil
 
 QUERIES = queries.by_name()
 
@@ -37,31 +38,41 @@ SLOW_PATHS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
 @pytest.fixture(scope="module")
-def started(request, spark, sample):
+def folders(sample, tmp_path_factory):
+    return {"sample": sample, "spoiled": spoil(sample, tmp_path_factory.mktemp("spoiled"))}
+
+
+@pytest.fixture(scope="module")
+def started(request, spark, folders):
     """Start a function for every selected case of a test, a few at a time, as planning dominates them."""
     with ThreadPoolExecutor(4) as pool:
 
         @cache
-        def start(test_name, run):
-            cases = [item for item in request.session.items if item.originalname == test_name]
-            names = [case.callspec.params["name"] for case in cases]
-            return {name: pool.submit(run, spark, sample, name) for name in names}
+        def start(test, run):
+            cases = [item.callspec.params for item in request.session.items if item.function is test]
+            keys = [(case["data"], case["name"]) for case in cases]
+            return {(data, name): pool.submit(run, spark, folders[data], name) for data, name in keys}
 
         yield start
         pool.shutdown(cancel_futures=True)
 
 
+def stated(folder, name):
+    with connect(folder) as database:
+        return database.sql(sql.statement(name)).to_arrow_table()
+
+
 def run_query(spark, folder, name):
     result = QUERIES[name](spark, folder)
     return result, result.toArrow()
 
 
+@pytest.mark.parametrize("data", ["sample", "spoiled"])
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() & sql.names()))
-def test_query_agrees_with_sql(started, duck, capsys, name):
-    result, rows = started("test_query_agrees_with_sql", run_query)[name].result()
-    expected = duck.sql(sql.statement(name)).to_arrow_table()
-    assert expected.num_rows > 0
-    assert_same_rows(rows, expected, UNSTATED.get(name, ()))
+def test_query_agrees_with_sql(started, folders, capsys, name, data):
+    result, rows = started(test_query_agrees_with_sql, run_query)[data, name].result()
+    assert rows.num_rows > 0
+    assert_same_rows(rows, stated(folders[data], name), UNSTATED.get(name, ()))
     result.explain()
     plan = capsys.readouterr().out
     assert not [operator for operator in SLOW_PATHS if operator in plan]
@@ -73,10 +84,11 @@ def replay_in_five(spark, folder, name):
     return replay(job_class(spark, scratch_folder(spark, name), *static), folder, deliveries=5).toArrow()
 
 
+@pytest.mark.parametrize("data", ["sample"])
 @pytest.mark.parametrize("name", STREAMS)
-def test_batch_boundaries_do_not_matter(started, duck, name):
-    rows = started("test_batch_boundaries_do_not_matter", replay_in_five)[name].result()
-    assert_same_rows(rows, duck.sql(sql.statement(name)).to_arrow_table())
+def test_batch_boundaries_do_not_matter(started, folders, name, data):
+    rows = started(test_batch_boundaries_do_not_matter, replay_in_five)[data, name].result()
+    assert_same_rows(rows, stated(folders[data], name))
 
 
 def test_solved_rates_are_roots(spark, sample, duck):
