@@ -68,6 +68,10 @@ class FundData:
             return star.date_rows(self.prices, self.orders, self.clean(raw.HOUSE_AUM))
         return table.shape(*map(self.star_source, table.sources))
 
-    def star_rows(self, table: star.StarTable) -> DataFrame:
-        """The rows that a load would store, without surrogate keys and without storing them."""
-        return table.constraints.admissible(self.star_candidates(table), {star.DIM_FUND.name: self.funds})
+    def star_rows(self, table: star.StarTable, check_funds: bool = True) -> DataFrame:
+        """The rows that a load would store, without surrogate keys and without storing them.
+
+        A caller that inner-joins them to the funds anyway can save a join with `check_funds=False`.
+        """
+        dimensions = {star.DIM_FUND.name: self.funds} if check_funds else {}
+        return table.constraints.admissible(self.star_candidates(table), dimensions)

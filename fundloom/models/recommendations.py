@@ -19,16 +19,17 @@ _CONTEXT = 4
 # A pooled account is read as several investors with about this many funds each.
 _BASKET_SIZE = 64
 _NEIGHBOURS = 10
-# Popularity only orders the funds that no neighbour speaks for.
+# Small enough that popularity mainly orders the funds that no neighbour speaks for.
 _POPULARITY_WEIGHT = 0.001
 
 
 def recommend_funds(orders: DataFrame, count: int = 5, test_days: int = 90) -> Outcome:
     """Recommend `count` funds that each investor lacks, learning from all but the last `test_days`.
 
-    This is item-to-item filtering: a fund's score is the summed chance of going to it from each
-    fund held. Work grows in step with the purchases, as investors are never scored against every
-    fund. The report counts hits in the test days, beside those of the most-bought funds.
+    The model is item-to-item nearest neighbours: a fund's score is the summed chance of going to it
+    from each fund held, plus a little for its popularity. The ranking is exact over all funds,
+    though only neighbours and the most popular are scored, since no other fund can beat those.
+    The report counts hits in the test days, beside those of the most-bought funds.
     """
     # Redemptions are pooled under a null holding, so that the latest date of any order is known.
     holdings = materialize(
@@ -43,8 +44,10 @@ def recommend_funds(orders: DataFrame, count: int = 5, test_days: int = 90) -> O
     baskets = known.groupBy("investor_id").agg(F.count("*").alias("basket"))
     buyers = known.groupBy("amfi_code").count()
     popular = measured(total_before(buyers, [], [F.desc("count"), "amfi_code"], F.lit(1), "place").drop("count"))
-    related = lookup(known, _neighbours(lookup(known, baskets, ["investor_id"])), ["amfi_code"], "inner").select(
-        "investor_id", F.col("neighbour").alias("amfi_code"), "score"
+    neighbours = _neighbours(lookup(known, baskets, ["investor_id"]))
+    model = measured(lookup(neighbours, popular.withColumnRenamed("amfi_code", "neighbour"), ["neighbour"]))
+    related = lookup(known, model, ["amfi_code"], "inner").select(
+        "investor_id", F.col("neighbour").alias("amfi_code"), "chance", "place"
     )
     answers = materialize(_best_unheld([related, _most_bought(baskets, popular, count)], known, count))
 
@@ -69,23 +72,24 @@ def _neighbours(known: DataFrame) -> DataFrame:
     )
     strongest = top_per_key(links, ["amfi_code"], [F.desc("count"), "neighbour"], _NEIGHBOURS, "place")
     totals = links.groupBy("amfi_code").agg(F.sum("count").alias("total"))
-    share = (F.col("count") / F.col("total")).alias("score")
-    return measured(lookup(strongest, totals, ["amfi_code"]).select("amfi_code", "neighbour", share))
+    share = (F.col("count") / F.col("total")).alias("chance")
+    return lookup(strongest, totals, ["amfi_code"]).select("amfi_code", "neighbour", share)
 
 
 def _most_bought(baskets: DataFrame, popular: DataFrame, count: int) -> DataFrame:
     """Enough of the most-bought funds that `count` remain even if the investor holds all the others."""
     places = F.explode(F.sequence(F.lit(0), F.col("basket") + count - 1)).alias("place")
     return lookup(baskets.select("investor_id", places), popular, ["place"], "inner").select(
-        *_HOLDING, (_POPULARITY_WEIGHT / (F.col("place") + 1)).alias("score")
+        *_HOLDING, F.lit(0.0).alias("chance"), "place"
     )
 
 
 def _best_unheld(proposals: list[DataFrame], held: DataFrame, count: int) -> DataFrame:
+    score = F.sum("chance") + _POPULARITY_WEIGHT / (F.min("place") + 1)
     scored = (
         stack([*proposals, held.select(*_HOLDING, F.lit(True).alias("held"))])
         .groupBy(*_HOLDING)
-        .agg(F.sum("score").alias("score"), F.count("held").alias("held"))
+        .agg(score.alias("score"), F.count("held").alias("held"))
         .where(F.col("held") == 0)
     )
     best = top_per_key(scored, ["investor_id"], [F.desc("score"), "amfi_code"], count, "rank_no")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundloom import cleaning
-from fundloom.functions import exact
+from fundloom.functions import cells, exact
 from fundloom.operators.columns import small_table
 from fundloom.quality.rejects import invalid_orders
 from fundloom.runtime import concurrently
@@ -18,6 +18,9 @@ _ORDER_COLUMNS = """transaction_id string, investor_id string, amfi_code bigint,
 _LOG_COLUMNS = """batch int, rows_read bigint, rejected_rows bigint, duplicate_rows bigint, inserted_rows bigint,
     inserted_amount double, table_rows bigint"""
 
+# Up to this size, a batch's ids are broadcast as 8-byte hashes.
+_SMALL_BATCH_ROWS = 5_000_000
+
 
 class OrderLedger:
     """An append-only table of orders in which no id occurs twice, with a quarantine and a load log."""
@@ -36,10 +39,12 @@ class OrderLedger:
         if batch in self.log.parts:
             return
         stored = self.orders.read(set(self.orders.parts) - {batch})
+        rows_read, rows_before = concurrently(self._spark, [transactions.count, stored.count])
+        if rows_read <= min(_SMALL_BATCH_ROWS, rows_before / 2):
+            stored = _possibly_resent(stored, transactions)
         new = cleaning.ORDERS.clean(transactions).join(stored.hint("merge"), "transaction_id", "left_anti")
-        steps = partial(self._insert, new, batch), partial(self._reject, transactions, batch)
-        (inserted, amount), rejected, rows_read, rows_before = concurrently(
-            self._spark, [*steps, transactions.count, stored.count]
+        (inserted, amount), rejected = concurrently(
+            self._spark, [partial(self._insert, new, batch), partial(self._reject, transactions, batch)]
         )
         entry = (batch, rows_read, rejected, rows_read - rejected - inserted, inserted, amount, rows_before + inserted)
         self.log.append(small_table(self._spark, [entry], _LOG_COLUMNS), batch)
@@ -74,3 +79,9 @@ def load_orders_by_year(spark: SparkSession, source: str, output: str) -> DataFr
         # A range of dates, unlike a test of the year, lets the scan skip row groups.
         ledger.load(transactions.where(F.col("load_date").between(f"{year:04}-01-01", f"{year:04}-12-31")), year)
     return ledger.log.read().withColumnRenamed("batch", "load_year")
+
+
+def _possibly_resent(stored: DataFrame, transactions: DataFrame) -> DataFrame:
+    """The stored orders that a small batch might repeat, found without shuffling the whole ledger."""
+    hashes = transactions.select(F.xxhash64(cells.tidied("transaction_id")).alias("id_hash")).distinct()
+    return stored.join(F.broadcast(hashes), F.xxhash64("transaction_id") == F.col("id_hash"), "left_semi")

@@ -18,9 +18,12 @@ from fundloom.warehouse import star
 
 _PRICE_KEY = ["amfi_code", "date"]
 _DAY_VALUES = ("nav", "nav_filled_flag", "row_no", "is_last")
-_FINAL_PART = 999999
 _FUND_ATTRIBUTES = [name for name in raw.FUND_MASTER.columns if name != "scheme_code"]
 
+# Months beyond these share a part, since one mistyped year fills every month up to the real prices.
+_MONTH_PARTS = (199001, 205912)
+_FINAL_PART = 999999
+
 
 def merge_feed(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Merge the daily feed into a stored price table, which starts as the observed price history.
@@ -93,7 +96,8 @@ class DailySeries:
 
     def __init__(self, spark: SparkSession, location: str):
         columns = "amfi_code bigint, date date, nav double, nav_filled_flag boolean, row_no bigint, is_last boolean"
-        part = F.when(F.col("is_last"), _FINAL_PART).otherwise(month_key("date"))
+        month = F.least(F.greatest(month_key("date"), F.lit(_MONTH_PARTS[0])), F.lit(_MONTH_PARTS[1]))
+        part = F.when(F.col("is_last"), _FINAL_PART).otherwise(month)
         self._days = StoredTable(spark, location, columns, part)
 
     @property

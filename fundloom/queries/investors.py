@@ -62,7 +62,7 @@ def investor_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
 def approx_active_investors(spark: SparkSession, folder: str) -> DataFrame:
     """Store monthly investor sketches per house; return the distinct investors that they estimate."""
     data = FundData(spark, folder)
-    sketches = investors.investor_sketches(data.star_candidates(star.FACT_TRANSACTIONS), data.funds)
+    sketches = investors.investor_sketches(data.star_rows(star.FACT_TRANSACTIONS, check_funds=False), data.funds)
     return investors.active_investors(write_and_read(sketches, scratch_folder(spark, "investor-sketches")))
 
 
@@ -74,7 +74,7 @@ def funds_bought_together(spark: SparkSession, folder: str) -> DataFrame:
 def kyc_exposure_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Order money without a verified identity check, by state and risk grade."""
     data = FundData(spark, folder)
-    return oversight.kyc_exposure(data.star_candidates(star.FACT_TRANSACTIONS), data.funds)
+    return oversight.kyc_exposure(data.star_rows(star.FACT_TRANSACTIONS, check_funds=False), data.funds)
 
 
 def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:

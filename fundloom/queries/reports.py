@@ -1,7 +1,4 @@
-"""The ten standard reports, straight from the raw tables and without a stored warehouse.
-
-Price and assets rows need no check here: the report's own join drops those of unknown funds.
-"""
+"""The ten standard reports, straight from the raw tables and without a stored warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,14 +10,12 @@ from fundloom.warehouse import reports, star
 
 def top_funds_by_aum(spark: SparkSession, folder: str) -> DataFrame:
     """The five largest assets rows."""
-    data = FundData(spark, folder)
-    return reports.top_funds_by_aum(data.star_candidates(star.FACT_AUM), data.funds)
+    return reports.top_funds_by_aum(*_fact_and_funds(spark, folder, star.FACT_AUM))
 
 
 def monthly_avg_nav(spark: SparkSession, folder: str) -> DataFrame:
     """The mean daily price per fund name and month."""
-    data = FundData(spark, folder)
-    return reports.monthly_avg_nav(data.star_candidates(star.FACT_NAV), data.funds)
+    return reports.monthly_avg_nav(*_fact_and_funds(spark, folder, star.FACT_NAV))
 
 
 def sip_yoy_growth(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,14 +30,12 @@ def transactions_by_state(spark: SparkSession, folder: str) -> DataFrame:
 
 def low_expense_funds(spark: SparkSession, folder: str) -> DataFrame:
     """The funds with an expense ratio below one percent."""
-    data = FundData(spark, folder)
-    return reports.low_expense_funds(data.star_rows(star.FACT_PERFORMANCE), data.funds)
+    return reports.low_expense_funds(*_fact_and_funds(spark, folder, star.FACT_PERFORMANCE))
 
 
 def top_funds_by_return(spark: SparkSession, folder: str) -> DataFrame:
     """The five best reported one-year returns."""
-    data = FundData(spark, folder)
-    return reports.top_funds_by_return(data.star_rows(star.FACT_PERFORMANCE), data.funds)
+    return reports.top_funds_by_return(*_fact_and_funds(spark, folder, star.FACT_PERFORMANCE))
 
 
 def monthly_transactions(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,11 +52,14 @@ def latest_nav(spark: SparkSession, folder: str) -> DataFrame:
 
 def aum_by_fund_house(spark: SparkSession, folder: str) -> DataFrame:
     """The assets fact summed per house."""
-    data = FundData(spark, folder)
-    return reports.aum_by_fund_house(data.star_candidates(star.FACT_AUM), data.funds)
+    return reports.aum_by_fund_house(*_fact_and_funds(spark, folder, star.FACT_AUM))
 
 
 def return_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """The funds whose reported total return is implausible."""
+    return reports.return_anomalies(*_fact_and_funds(spark, folder, star.FACT_PERFORMANCE))
+
+
+def _fact_and_funds(spark: SparkSession, folder: str, fact: star.StarTable) -> tuple[DataFrame, DataFrame]:
     data = FundData(spark, folder)
-    return reports.return_anomalies(data.star_rows(star.FACT_PERFORMANCE), data.funds)
+    return data.star_rows(fact, check_funds=False), data.funds

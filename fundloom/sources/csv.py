@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundloom.functions import cells
 from fundloom.sources import files
 
 _DIALECT = {
@@ -13,6 +14,8 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+_MISFIT = "_misfit_line"
+
 # A file with quoted line breaks cannot be split, so none is written larger than one task's worth.
 _ROWS_PER_FILE = 2_000_000
 LARGE_FILE_BYTES = 512 * 2**20
@@ -33,16 +36,22 @@ def write_csv(rows: DataFrame, location: str, folder_per: str | None = None) ->
 def read_csv(spark: SparkSession, location: str) -> DataFrame:
     """Read a CSV file or folder as text columns named by its header.
 
-    A file whose header differs from the others fails the read; it is never matched by position.
+    A file whose header differs from the others fails the read; it is never matched by position. A
+    short row is padded with nulls, but reading all columns of a row with too many cells fails.
     Large files are split over many tasks, once a scan has shown that no value spans lines.
     """
     if not files.exists(spark, location):
         raise FileNotFoundError(f"No CSV at {location}")
     whole_files = not has_large_files(spark, location) or _has_quoted_line_breaks(spark, location)
-    rows = spark.read.options(**_DIALECT, multiLine=whole_files, enforceSchema=False).csv(location)
-    if not rows.columns:
+    reader = spark.read.options(**_DIALECT, multiLine=whole_files, enforceSchema=False)
+    header = reader.csv(location).schema
+    if not header.names:
         raise MissingHeaderError(f"No header in {location}")
-    return rows
+
+    overflows = F.isnotnull(_MISFIT) & F.isnotnull(cells.quoted(header.names[-1]))
+    rows = reader.csv(location, header.add(_MISFIT, "string"), columnNameOfCorruptRecord=_MISFIT)
+    complaint = F.concat(F.lit(f"Too many cells in {location}: "), _MISFIT)
+    return rows.where(F.assert_true(~overflows, complaint).isNull()).drop(_MISFIT)
 
 
 def has_large_files(spark: SparkSession, location: str) -> bool:

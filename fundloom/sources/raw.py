@@ -33,6 +33,7 @@ class RawTable:
     optional: Sequence[str] = ()
     ordered: bool = False
     types: Mapping[str, str] = field(default_factory=dict)
+    formats: Sequence[str] = ("parquet", "csv")
 
     def type_of(self, column: str) -> str:
         """The declared type of one of the table's columns."""
@@ -108,9 +109,15 @@ API_RESPONSES = RawTable(
     "api_responses",
     ("response_id", "endpoint", "scheme_code", "scheme_label", "fetched_at", "http_status", "body"),
     types={"response_id": "bigint", "fetched_at": "timestamp", "http_status": "int"},
+    formats=("parquet", "csv", "json"),
 )
 NAV_FEED_LINES = RawTable(
-    "nav_feed_lines", "nav_feed_lines", ("file_name", "line_text"), optional=("file_name",), ordered=True
+    "nav_feed_lines",
+    "nav_feed_lines",
+    ("file_name", "line_text"),
+    optional=("file_name",),
+    ordered=True,
+    formats=("parquet", "csv", "txt"),
 )
 
 FILE_TABLES = (
@@ -127,8 +134,8 @@ def csv_location(folder: str, table: RawTable) -> str:
 
 def locate(spark: SparkSession, folder: str, table: RawTable) -> str | None:
     """The table's file or folder, under its name or its numbered file name; None if absent."""
-    formats = ("parquet", "csv", "txt") if table is NAV_FEED_LINES else ("parquet", "csv")
-    candidates = (f"{folder}/{stem}.{suffix}" for suffix in formats for stem in (table.name, table.file_stem))
+    stems = table.name, table.file_stem
+    candidates = (f"{folder}/{stem}.{suffix}" for suffix in table.formats for stem in stems)
     return next((location for location in candidates if files.exists(spark, location)), None)
 
 
@@ -177,9 +184,26 @@ def _require(spark: SparkSession, folder: str, table: RawTable) -> str:
 def _read_files(spark: SparkSession, location: str) -> DataFrame:
     if location.endswith(".txt"):
         return spark.read.text(location).select("_metadata.file_name", F.col("value").alias("line_text"))
+    if location.endswith(".json"):
+        return _read_downloads(spark, location)
     return spark.read.parquet(location) if location.endswith(".parquet") else read_csv(spark, location)
 
 
+def _read_downloads(spark: SparkSession, location: str) -> DataFrame:
+    """Saved bodies as responses: `<code>.json` or `<code>_<label>.json` is a price document, others list pages."""
+    name = F.url_decode(F.regexp_replace("_metadata.file_name", r"\+", "%2B"))
+    code, label = (F.nullif(F.regexp_extract(name, r"^(\d+)(?:_(.*))?\.json$", group), F.lit("")) for group in (1, 2))
+    return spark.read.text(location, wholetext=True, recursiveFileLookup=True).select(
+        F.xxhash64("_metadata.file_path").alias("response_id"),
+        F.when(code.isNull(), "scheme_list").otherwise("nav").alias("endpoint"),
+        code.alias("scheme_code"),
+        label.alias("scheme_label"),
+        F.col("_metadata.file_modification_time").alias("fetched_at"),
+        F.lit(200).alias("http_status"),
+        F.col("value").alias("body"),
+    )
+
+
 def _read_declared(spark: SparkSession, location: str, table: RawTable, splits_before: int = 0) -> DataFrame:
     rows = _read_files(spark, location)
     found = dict(rows.dtypes)

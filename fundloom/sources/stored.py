@@ -63,15 +63,17 @@ class StoredTable:
         return self._commits.current.get("batch")
 
     def has_batch(self, batch: int) -> bool:
-        """Whether the change numbered `batch`, or a later one, has been committed."""
-        return self.last_batch is not None and self.last_batch >= batch
+        """Whether `batch` is the change committed last, as it is when a stream repeats it after a stop."""
+        if self.last_batch is not None and batch < self.last_batch:
+            raise ValueError(f"{self._location} is past batch {batch}; was the stream's checkpoint replaced?")
+        return batch == self.last_batch
 
     def parts_of(self, rows: DataFrame) -> set[int]:
         """The parts that `rows` belong to."""
         return {part for (part,) in rows.select(self._part).distinct().collect()}
 
     def read(self, parts: Collection[int] | None = None) -> DataFrame:
-        """The rows as committed now, of all parts or only the given ones."""
+        """All parts or the given ones, as they were when this object opened or last changed the table."""
         columns = self._commits.current.get("columns", self._columns)
         if columns is None:
             raise FileNotFoundError(f"No stored table at {self._location}")

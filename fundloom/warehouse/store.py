@@ -97,8 +97,9 @@ class Build:
     ) -> None:
         """Check the candidate rows of all `tables`, then load them, dimensions first.
 
-        Offenders go to a `quarantine_<table>` table, or stop the load. `candidates` also supplies
-        the dimensions that foreign keys are checked against. Its tables are read several times.
+        Each table is created anew with its declared types and filled by column name. Offenders go
+        to a `quarantine_<table>` table, or stop the load. `candidates` also supplies the dimensions
+        that foreign keys are checked against. Its tables are read several times.
         """
         spark = self._warehouse.spark
         checks = (partial(self._quarantine, table, candidates) for table in tables)

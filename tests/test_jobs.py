@@ -10,7 +10,7 @@ from fundloom.plans import refresh, upserts
 from fundloom.plans.extracts import publish_extracts
 from fundloom.plans.ingest import ingest_documents
 from fundloom.plans.manifest import load_manifest
-from fundloom.plans.order_load import OrderLedger
+from fundloom.plans.order_load import OrderLedger, load_delivery
 from fundloom.plans.performance import derive_performance
 from fundloom.plans.quality_report import report_quality
 from fundloom.plans.warehouse_load import clean_tables
@@ -193,6 +193,13 @@ def test_a_refreshed_series_equals_a_rebuild(spark, tmp_path):
     assert tuples(series.read()) == tuples(rebuilt, *series.read().columns)
 
 
+def test_a_small_delivery_is_checked_against_a_large_ledger(spark, tmp_path):
+    history = land(tmp_path / "history", fund_transactions=[order(f"T{number}") for number in range(10)])
+    delivery = land(tmp_path / "today", fund_transactions=[order(" T3 "), order("new")])
+    load_delivery(spark, history, f"{tmp_path}/out", 20240101)
+    assert tuples(load_delivery(spark, delivery, f"{tmp_path}/out", 20240102))[1] == (20240102, 2, 0, 1, 1, 100.0, 11)
+
+
 def test_an_order_load_survives_a_stop_before_its_log_entry(spark, tmp_path, monkeypatch):
     first = raw_frame(
         spark, raw.FUND_TRANSACTIONS, [order("a", amount=0.1), order("b", amount=0.2), order("c", amount=0)]

@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from fundloom import cleaning
+from fundloom.dataset import FundData
 from fundloom.operators.columns import small_table
 from fundloom.sources import csv, documents, feed, raw
 from fundloom.sources.stored import StoredTable
@@ -35,6 +36,14 @@ def test_csv_fails_clearly_without_a_location_or_a_header(spark, tmp_path):
         csv.read_csv(spark, f"{tmp_path}/empty.csv")
 
 
+def test_csv_pads_short_rows_and_refuses_long_ones(spark, tmp_path):
+    (tmp_path / "short.csv").write_text("a,b\n1\n\n2,3\n", encoding="utf-8-sig")
+    assert tuples(csv.read_csv(spark, f"{tmp_path}/short.csv"), "a", "b") == [("1", None), ("2", "3")]
+    (tmp_path / "long.csv").write_text("id,amount\nT1,1,250\n")
+    with pytest.raises(PySparkException, match="Too many cells.*T1,1,250"):
+        csv.read_csv(spark, f"{tmp_path}/long.csv").collect()
+
+
 def test_files_of_one_folder_are_never_matched_by_position(spark, tmp_path):
     (tmp_path / "1.csv").write_text("a,b\n1,2\n")
     (tmp_path / "2.csv").write_text("b,a\n2,1\n")
@@ -128,6 +137,17 @@ def test_the_newest_usable_document_is_flattened_whole(spark):
     ]
 
 
+def test_saved_bodies_stand_in_for_the_response_table(spark, tmp_path):
+    folder = tmp_path / "api_responses.json" / "monday"
+    folder.mkdir(parents=True)
+    (folder / "7_Alder Giants.json").write_text(json.dumps(json.loads(GOOD_BODY), indent=1))
+    (folder / "8.json").write_text(GOOD_BODY)
+    (folder / "list.json").write_text('[{"schemeCode": 9}]')
+    data = FundData(spark, str(tmp_path))
+    assert tuples(data.price_documents, "scheme_code", "scheme_label") == [(7, "Alder Giants"), (8, None)]
+    assert tuples(data.catalogue, "scheme_code") == [(9,)]
+
+
 def test_catalogue_derives_house_and_flags_from_the_name(spark):
     names = ["Alder DIRECT growth", " Birch", "Cedar\xa0Fund", None]
     page = json.dumps([{"schemeCode": code, "schemeName": name} for code, name in enumerate(names)])
@@ -182,6 +202,11 @@ class TestStoredTable:
             open_table().merge(rows(1), lambda stored, new: stored.unionByName(new), batch=0)
         assert open_table().read().count() == 1
 
+    def test_a_batch_from_a_replaced_checkpoint_is_refused(self, open_table, rows):
+        open_table().replace(rows(1), batch=5)
+        with pytest.raises(ValueError, match="past batch 0"):
+            open_table().merge(rows(3), lambda stored, new: new, batch=0)
+
     def test_a_part_can_become_empty_but_not_be_overwritten_by_accident(self, open_table, rows):
         table = open_table()
         table.replace(rows(1, 2))
