@@ -17,24 +17,21 @@ _SKETCH_BITS = 14
 
 
 def plan_months(orders: DataFrame, **aggregates: Column) -> DataFrame:
-    """Checkpointed `instalments`, `amount` and any further `aggregates` per recurring plan and month.
+    """The `instalments`, `amount` and any further `aggregates` per recurring plan and month.
 
     Other orders are pooled under a null plan, so that the latest month of any order is known too.
     """
     plan = (F.when(is_sip(), F.col(name)).alias(name) for name in PLAN)
-    return materialize(
-        orders.groupBy(*plan, month_start("transaction_date").alias("month")).agg(
-            F.count("*").alias("instalments"),
-            exact.total("amount").alias("amount"),
-            *(aggregate.alias(name) for name, aggregate in aggregates.items()),
-        )
+    return orders.groupBy(*plan, month_start("transaction_date").alias("month")).agg(
+        F.count("*").alias("instalments"),
+        exact.total("amount").alias("amount"),
+        *(aggregate.alias(name) for name, aggregate in aggregates.items()),
     )
 
 
 def sip_streaks(orders: DataFrame) -> DataFrame:
     """Each plan's runs of consecutive months with an instalment, and whether they reach the latest month."""
-    months = plan_months(orders)
-    runs = number_runs(months.dropna(subset=PLAN), PLAN, month_number("month"), month_number("month"), max_gap=1)
+    runs = number_runs(plan_months(orders), PLAN, month_number("month"), month_number("month"), max_gap=1)
     streaks = runs.groupBy(*PLAN, "run_no").agg(
         F.min("month").alias("first_month"),
         F.max("month").alias("last_month"),
@@ -42,7 +39,9 @@ def sip_streaks(orders: DataFrame) -> DataFrame:
         F.sum("instalments").alias("instalment_count"),
         exact.total("amount").alias("total_amount"),
     )
-    return streaks.drop("run_no").withColumn("is_running", F.col("last_month") == months.agg(F.max("month")).scalar())
+    streaks = materialize(streaks.drop("run_no"))
+    latest_month = streaks.agg(F.max("last_month")).scalar()
+    return streaks.dropna(subset=PLAN).withColumn("is_running", F.col("last_month") == latest_month)
 
 
 def cohort_retention(orders: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from fundloom.functions import exact
 from fundloom.operators.dedup import top_per_key
 from fundloom.operators.joins import lookup
-from fundloom.runtime import materialize
 
 _QUANTILES = {"p50_amount": 0.5, "p90_amount": 0.9, "p99_amount": 0.99}
 
@@ -46,8 +45,9 @@ def amount_quantiles(orders: DataFrame, rank_error: float = 0.0001) -> DataFrame
 def audit_sample(orders: DataFrame, per_stratum: int = 25) -> DataFrame:
     """A repeatable sample per state and identity-check status: the orders whose ids hash lowest."""
     stratum = ["state", "kyc_status"]
-    population = materialize(orders.select("transaction_id", *stratum, "amount"))
-    sizes = population.groupBy(*stratum).agg(F.count("*").alias("stratum_size"))
+    population = orders.select("transaction_id", *stratum, "amount")
+    # Counting amounts makes both uses of the orders need the same columns, so they share one shuffle.
+    sizes = population.groupBy(*stratum).agg(F.count("amount").alias("stratum_size"))
     sample = top_per_key(population, stratum, [F.sha2("transaction_id", 256)], per_stratum, "_draw").drop("_draw")
     weight = F.col("stratum_size") / F.least("stratum_size", F.lit(per_stratum))
     return lookup(sample, sizes, stratum).withColumn("sample_weight", weight)

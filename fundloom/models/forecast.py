@@ -22,16 +22,17 @@ def forecast_inflows(orders: DataFrame) -> Outcome:
     A fund's forecast is what its running plans usually pay, times a growth factor that stands for
     plans starting and stopping. The factor is fitted over all funds by least absolute error.
     """
-    months = plan_months(orders)
-    latest = months.agg(F.max("month")).scalar()
     previous = F.lag("amount").over(timeline(PLAN, "month"))
     usual = F.when(F.col("amount") > _ONE_OFF_FACTOR * previous, previous).otherwise(F.col("amount"))
-    funds = materialize(
-        months.dropna(subset=PLAN)
+    months = materialize(
+        plan_months(orders)
         .withColumn("usual", usual)
         .groupBy("amfi_code", "month")
         .agg(exact.total("amount").alias("inflow"), exact.total("usual").alias("usual"))
-        .withColumn("forecast_month", latest)
+    )
+    funds = (
+        months.dropna(subset=["amfi_code"])
+        .withColumn("forecast_month", F.lit(months.agg(F.max("month")).first()[0]).cast("date"))
         .withColumn("back", month_number("forecast_month") - month_number("month"))
     )
     back = F.col("back")

@@ -23,17 +23,17 @@ def predict_lapses(orders: DataFrame, horizon_months: int = 3) -> Outcome:
     the ROC curve and the calibration.
     """
     months = plan_months(orders, unverified=F.bool_or(F.col("kyc_status") != "Verified"))
-    scoring_month = months.agg(F.max(month_number("month"))).scalar() - horizon_months
-    plans = months.dropna(subset=PLAN).withColumn("at", month_number("month") - scoring_month)
+    plans = months.withColumn("at", month_number("month"))
     wait = F.lead("at").over(timeline(PLAN, "at")) - F.col("at")
-    is_training = F.col("at").between(1 - horizon_months - _TRAINING_MONTHS, -horizon_months)
-    examples = materialize(
-        plans.select(
-            *PLAN, "at", _features().alias("features"), F.coalesce(wait > horizon_months, F.lit(True)).alias("lapsed")
-        ).where(is_training | (F.col("at") == 0))
-    )
-    probability = F.round(_fit(examples.where(is_training)), _PROBABILITY_DECIMALS)
-    answers = examples.where(F.col("at") == 0).select(*PLAN, "lapsed", probability.alias("lapse_probability"))
+    lapsed = F.coalesce(wait > horizon_months, F.lit(True))
+    history = materialize(plans.select(*PLAN, "at", _features().alias("features"), lapsed.alias("lapsed")))
+
+    scoring_month = (history.agg(F.max("at")).first()[0] or 0) - horizon_months
+    last_settled = scoring_month - horizon_months
+    examples = history.dropna(subset=PLAN)
+    fitted = _fit(examples.where(F.col("at").between(last_settled - _TRAINING_MONTHS + 1, last_settled)))
+    probability = F.round(fitted, _PROBABILITY_DECIMALS).alias("lapse_probability")
+    answers = examples.where(F.col("at") == scoring_month).select(*PLAN, "lapsed", probability)
     return Outcome(answers, _ranking_quality(answers))
 
 

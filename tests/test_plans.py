@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fundloom import runtime
-from fundloom.analytics import positions, returns
+from fundloom.analytics import oversight, positions, returns
 from fundloom.dataset import FundData
 from fundloom.operators.dedup import keep_first
 from fundloom.operators.joins import lookup
@@ -65,6 +65,12 @@ def test_pricing_and_valuing_orders_scans_each_table_once(data, plan_of):
     assert plan_of(held).count("FileScan") == 2
 
 
+def test_the_audit_sample_cleans_the_orders_once(data, plan_of):
+    sample = oversight.audit_sample(data.orders)
+    sample.collect()
+    assert plan_of(sample).count("FileScan") == 1
+
+
 def test_a_lookup_splits_a_hot_key_even_between_groupings_on_that_key(spark, configure, plan_of):
     configure(
         {
