@@ -17,7 +17,7 @@ from fundloom.streaming import orders, prices
 from fundloom.warehouse.reports import REPORTS
 from fundloom.warehouse.store import ConstraintViolationError, Warehouse
 
-_INPUT_ERRORS = (FileNotFoundError, MissingHeaderError, MissingColumnsError, ConstraintViolationError)
+_INPUT_ERRORS = (FileNotFoundError, FileExistsError, MissingHeaderError, MissingColumnsError, ConstraintViolationError)
 
 _STREAMS = {
     "document-prices": prices.DocumentPrices,
@@ -47,7 +47,7 @@ _ARGUMENTS = {
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, then show the start of its result or save all of it."""
-    options = vars(_parser().parse_args(argv))
+    options = vars(parser().parse_args(argv))
     job, shown, saved = options.pop("job"), options.pop("show"), options.pop("save")
     logging.basicConfig(format="%(message)s")
     logging.getLogger("fundloom").setLevel(logging.INFO)
@@ -89,9 +89,10 @@ def _stream(
     return job.read()
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="fundloom", description="Spark jobs for investment-fund data.")
-    commands = parser.add_subparsers(required=True, metavar="command")
+def parser() -> argparse.ArgumentParser:
+    """The commands, each of which sets `job` to the function that its arguments go to."""
+    root = argparse.ArgumentParser(prog="fundloom", description="Spark jobs for investment-fund data.")
+    commands = root.add_subparsers(required=True, metavar="command")
 
     def add(command: str, job: Callable[..., DataFrame], *arguments: str, names: Sequence[str] = ()) -> None:
         summary = job.__doc__.splitlines()[0]
@@ -122,4 +123,4 @@ def _parser() -> argparse.ArgumentParser:
     add("sql", _sql, "warehouse", "statement")
     add("stream", _stream, "inbox", "output", "--every", "--master-from", names=list(_STREAMS))
     add("query", _query, "source", names=sorted(queries.by_name()))
-    return parser
+    return root

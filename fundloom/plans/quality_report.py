@@ -12,7 +12,7 @@ from fundloom.plans.manifest import Attempt, attempt_loads
 from fundloom.quality import profiles
 from fundloom.quality.keys import key_coverage
 from fundloom.runtime import concurrently, materialize
-from fundloom.sources import raw
+from fundloom.sources import files, raw
 
 # The master columns that later jobs cannot do without.
 _MASTER_COLUMNS = ("scheme_code", "fund_house", "scheme_type", "scheme_category")
@@ -57,7 +57,9 @@ def report_quality(
     details = concurrently(spark, [partial(_describe, load) for load in loads if load.status == "loaded"])
     opening = "\n".join(["DATA QUALITY REPORT", "", *summary, *details])
     report = _report_lines(spark, opening, _listings(landed.get(raw.FUND_MASTER), coverage))
-    report.write.mode("overwrite").text(f"{output}/quality_report.txt")
+    location = f"{output}/quality_report.txt"
+    files.require_replaceable(spark, location)
+    report.write.mode("overwrite").text(location)
     return small_table(spark, findings, _FINDING_COLUMNS)
 
 

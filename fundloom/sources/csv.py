@@ -27,6 +27,7 @@ class MissingHeaderError(ValueError):
 
 def write_csv(rows: DataFrame, location: str, folder_per: str | None = None) -> None:
     """Write a folder of CSV files in place of earlier output, with a subfolder per `folder_per` value."""
+    files.require_replaceable(rows.sparkSession, location)
     writer = rows.write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE, partitionOverwriteMode="static")
     if folder_per:
         writer = writer.partitionBy(folder_per)

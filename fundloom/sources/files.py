@@ -1,10 +1,13 @@
 """Small file operations on any file system that the session's Hadoop settings can reach."""
 
 import json
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
+_WRITTEN_BY_SPARK = re.compile(r"part-\d+-|_temporary$|\w+=")
+
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder is there."""
@@ -20,6 +23,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(path))
 
 
+def require_replaceable(spark: SparkSession, location: str) -> None:
+    """Raise FileExistsError unless `location` is free or holds only what a Spark job wrote there."""
+    if exists(spark, f"{location}/_SUCCESS"):
+        return
+    if not all(_WRITTEN_BY_SPARK.match(name) for name in list_names(spark, location)):
+        raise FileExistsError(f"{location} is not the output of an earlier run, so it will not be replaced")
+
+
 def mean_file_size(spark: SparkSession, location: str) -> float:
     """The size of a file, or the mean size of the files under a folder, in bytes."""
     system, path = _resolve(spark, location)

@@ -39,6 +39,11 @@ class RawTable:
         """The declared type of one of the table's columns."""
         return {"scheme_code": "bigint", **LANDING_COLUMNS, **self.types}.get(column, "string")
 
+    @property
+    def order(self) -> str:
+        """The column that tells the order of arrival, for tables that can be streamed."""
+        return "row_no" if self.ordered else "response_id"
+
     @property
     def schema(self) -> str:
         """The declared columns as `name type, ...`, for readers that cannot infer them."""

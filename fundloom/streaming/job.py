@@ -75,7 +75,8 @@ class StreamingJob(ABC):
         files.make_folder(self.spark, folder)
         # By default, Spark would overlook a file whose time stamp is a week behind the newest one.
         reader = self.spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
-        return reader.schema(table.schema).parquet(folder)
+        numbered = F.assert_true(F.isnotnull(table.order), f"A delivery in {folder} has rows without {table.order}")
+        return reader.schema(table.schema).parquet(folder).where(numbered.isNull())
 
     def _handle(self, rows: DataFrame, batch: int) -> None:
         # Written out once, a batch can be read many times without running its stateful steps again.

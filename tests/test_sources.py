@@ -28,6 +28,17 @@ def test_csv_keeps_awkward_text_and_replaces_earlier_output(spark, tmp_path):
     assert tuples(csv.read_csv(spark, f"{tmp_path}/out"), F.col("n").cast("int"), "text") == list(enumerate(texts))
 
 
+def test_csv_replaces_unfinished_output_but_never_other_files(spark, tmp_path):
+    rows = small_table(spark, [(1,)], "n int")
+    (tmp_path / "stopped" / "_temporary").mkdir(parents=True)
+    csv.write_csv(rows, f"{tmp_path}/stopped")
+    (tmp_path / "mine.csv").write_text("kept")
+    for location in (tmp_path / "mine.csv", tmp_path):
+        with pytest.raises(FileExistsError):
+            csv.write_csv(rows, str(location))
+    assert (tmp_path / "mine.csv").read_text() == "kept"
+
+
 def test_csv_fails_clearly_without_a_location_or_a_header(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="absent.csv"):
         csv.read_csv(spark, f"{tmp_path}/absent.csv")
@@ -108,6 +119,23 @@ def test_each_unusable_response_gets_its_problem(spark):
     assert [problem for _, problem in tuples(parsed, "response_id", "problem")] == [case[3] for case in cases]
 
 
+def test_damaged_json_is_accepted_only_if_it_is_still_json(spark):
+    # Every cut, and every single lost or inserted character, of a made-up document.
+    whole = '{"meta": {"scheme_name": "A \\"b\\""}, "x": [1.5, {"y": null}], "data": [{"nav": 10}, {"nav": "2"}]}'
+    places = range(len(whole) + 1)
+    bodies = [whole[:at] for at in places] + [whole[:at] + whole[at + 1 :] for at in places]
+    bodies += [whole[:at] + extra + whole[at:] for at in places for extra in '{}[],"0\n']
+    rows = [response(index, 1, body) for index, body in enumerate(bodies)]
+    parsed = documents.parse_price_responses(raw_frame(spark, raw.API_RESPONSES, rows))
+    for index, problem in tuples(parsed, "response_id", "problem"):
+        try:
+            json.loads(bodies[index])
+        except ValueError:
+            assert problem == "malformed", bodies[index]
+        else:
+            assert problem != "malformed", bodies[index]
+
+
 def test_malformed_documents_fail_the_job_on_request(spark):
     rows = [response(1, 1, GOOD_BODY), response(2, 1, "<html>", status=502)]
 

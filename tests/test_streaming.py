@@ -96,6 +96,11 @@ def test_daily_flows_count_each_order_once_and_set_late_ones_aside(deliver):
     assert tuples(job.quarantine.read(), "transaction_id", "reasons") == [("b", "bad_amount")]
 
 
+def test_a_delivery_without_row_numbers_stops_the_job(deliver):
+    with pytest.raises(StreamingQueryException, match="rows without row_no"):
+        deliver(prices.JumpAlerts, [price(1, 1, 10, row_no=None)])
+
+
 def test_each_order_falls_in_four_periods(spark, deliver):
     job_class = partial(
         orders.RedemptionPressure, cleaned_funds=funds_frame(spark, [fund(1), fund(2, fund_house=None)])
