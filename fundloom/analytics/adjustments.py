@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundloom.functions import names
+from fundloom.operators.columns import stack
 from fundloom.operators.joins import lookup
 from fundloom.operators.timeseries import before, timeline
 from fundloom.runtime import materialize_all
@@ -81,21 +82,24 @@ def _nearest_rescaling(step: Column) -> Column:
 
 
 def _with_excess(steps: DataFrame) -> DataFrame:
-    """Add each move's `excess` over its `yardstick`.
+    """Add, for payout plans, each move's `excess` over its `yardstick`.
 
     The yardstick is the move over the same days of the fund's own growth plans, which hold the same
     portfolio; failing that, of its category's growth plans; failing that, no move at all.
     """
     growth = steps.where((F.col("income_option") == "growth") & F.isnotnull("move"))
+    pays_out = F.col("income_option").eqNullSafe("payout")
+    paying = steps.where(pays_out)
     for group, name in (("fund_key", "sisters"), ("scheme_category", "category")):
         typical = growth.dropna(subset=[group]).groupBy(group, *_INTERVAL).agg(F.avg("move").alias(name))
-        steps = lookup(steps, typical, [group, *_INTERVAL])
-    return steps.withColumns(
+        paying = lookup(paying, typical, [group, *_INTERVAL])
+    paying = paying.withColumns(
         {
             "excess": F.col("move") - F.coalesce("sisters", "category", F.lit(0.0)),
             "yardstick": F.when(F.isnotnull("sisters"), "sisters").when(F.isnotnull("category"), "category"),
         }
     )
+    return stack([paying, steps.where(~pays_out)])
 
 
 def _with_payouts(steps: DataFrame) -> DataFrame:
@@ -104,7 +108,7 @@ def _with_payouts(steps: DataFrame) -> DataFrame:
     A shortfall counts if it stands out from the plan's noise on its own, or together with those on
     the same day of other quarters; then their median is taken as its size.
     """
-    excess = F.when(F.col("income_option") == "payout", F.col("excess"))
+    excess = F.col("excess")
     # Chance moves grow with the root of the trading days between two prices.
     spread = F.sqrt(F.greatest(F.datediff("date", "previous_date") - 2, F.lit(1)))
     deviation = F.median(F.abs(excess) / spread).over(Window.partitionBy(*_FUND, "yardstick")) * spread

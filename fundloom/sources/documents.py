@@ -54,15 +54,20 @@ def skipped(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.isnotnull("problem")).select(*_REQUEST_COLUMNS, "problem")
 
 
+def newest_first() -> list[Column]:
+    """The order in which a fund's responses take precedence."""
+    return [F.desc("fetched_at"), F.desc("response_id")]
+
+
 def without_superseded(parsed: DataFrame) -> DataFrame:
     """Drop every usable price response but each fund's newest. Those with a problem all stay."""
     apart = parsed.withColumn("_apart", F.when(F.isnotnull("problem"), F.col("response_id")))
-    return keep_first(apart, ["scheme_code", "_apart"], [F.desc("fetched_at"), F.desc("response_id")]).drop("_apart")
+    return keep_first(apart, ["scheme_code", "_apart"], newest_first()).drop("_apart")
 
 
 def current_documents(parsed: DataFrame) -> DataFrame:
     """Each fund's newest usable price document."""
-    return usable(without_superseded(parsed))
+    return keep_first(usable(parsed), ["scheme_code"], newest_first())
 
 
 def fund_master(documents: DataFrame) -> DataFrame:

@@ -43,8 +43,7 @@ class DocumentPrices(StreamingJob):
         def keep_newest(stored: DataFrame, usable: DataFrame) -> DataFrame:
             items = documents.price_items(usable.select("scheme_code", "response_id", "fetched_at", "data"))
             valid = evaluate_once(items, ["date", "nav"]).where("date IS NOT NULL AND nav > 0")
-            newest_first = [F.desc("fetched_at"), F.desc("response_id"), "item_no"]
-            return keep_first(stack([stored, valid]), ["scheme_code", "date"], newest_first)
+            return keep_first(stack([stored, valid]), ["scheme_code", "date"], [*documents.newest_first(), "item_no"])
 
         self.skipped.append(documents.skipped(parsed), batch)
         self._prices.merge(documents.usable(parsed), keep_newest, batch)

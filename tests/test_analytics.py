@@ -242,6 +242,19 @@ def test_plans_and_renamed_schemes_resolve_to_one_fund(spark):
     ]
 
 
+def test_quarterly_payouts_are_found_in_noise_that_hides_each_one(spark):
+    draw, navs, prices = random.Random(9), {1: 10.0, 2: 10.0}, []
+    for n in range(1100):
+        market = draw.gauss(0, 0.01)
+        navs[1] *= math.exp(market)
+        navs[2] *= math.exp(market + draw.gauss(0, 0.004)) * (0.988 if n % 91 == 30 else 1)
+        prices += [(code, day(n), nav) for code, nav in navs.items()]
+    names = {1: "Alder Fund - Growth", 2: "Birch Fund - Payout"}
+    funds = funds_frame(spark, [fund(code, scheme_name=name, scheme_category="Equity") for code, name in names.items()])
+    events = adjustments.adjusted_prices(prices_frame(spark, prices), funds).where(F.isnotnull("event"))
+    assert tuples(events, "amfi_code", "date", "event") == [(2, day(n), "payout") for n in range(30, 1100, 91)]
+
+
 def test_adjusting_recovers_the_series_that_was_distorted(spark):
     draw, true = random.Random(8), [10.0]
     for n in range(1, 120):

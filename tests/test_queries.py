@@ -8,7 +8,7 @@ import pytest
 
 from fundloom import queries
 from fundloom.dataset import FundData
-from fundloom.queries import sql
+from fundloom.queries import predictions, sql
 from fundloom.runtime import scratch_folder
 from fundloom.streaming import orders, prices
 from fundloom.streaming.replay import replay
@@ -102,6 +102,30 @@ def test_solved_rates_are_roots(spark, sample, duck):
     assert len(rates) > 1000 and (below * above <= 0).all()
 
 
+def test_adjusted_prices_have_no_breaks_left(spark, sample, duck):
+    adjusted = QUERIES["adjust_nav_for_splits"](spark, sample).toPandas().sort_values(["amfi_code", "date"])
+    steps = np.log(adjusted[["nav", "adjusted_nav"]]).groupby(adjusted["amfi_code"]).diff().abs().max()
+    assert len(adjusted) == len(duck.sql(sql.statement("observed_prices")))
+    assert steps["nav"] > np.log(9) and steps["adjusted_nav"] < np.log(1.25)
+
+
+def test_matched_plans_stay_within_one_house(spark, sample, duck):
+    matched = QUERIES["match_plan_variants"](spark, sample).toPandas()
+    master = duck.sql(sql.statement("clean_fund_master")).df()
+    known = matched.merge(master, left_on="scheme_code", right_on="amfi_code")
+    assert matched["scheme_code"].is_unique and len(known) == len(master)
+    assert (matched["variant_count"] > 1).mean() > 0.5
+    houses = known["fund_house"].str.lower().str.split().str[0]
+    assert houses.groupby(known["fund_code"]).nunique().max() == 1
+
+
+@pytest.mark.parametrize("data", ["spoiled"])
+@pytest.mark.parametrize("name", [name for name in QUERIES if QUERIES[name].__module__ == predictions.__name__])
+def test_model_queries_run_on_spoiled_data(started, name, data):
+    _, rows = started(test_model_queries_run_on_spoiled_data, run_query)[data, name].result()
+    assert rows.num_rows > 0
+
+
 def test_estimated_investor_counts_are_close(spark, sample, duck):
     estimated = {row[:3]: row[3] for row in tuples(QUERIES["approx_active_investors"](spark, sample))}
     counted = {row[:3]: row[3] for row in duck.sql(sql.statement("exact_active_investors")).fetchall()}
