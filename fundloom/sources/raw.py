@@ -149,13 +149,16 @@ def read_landed(spark: SparkSession, folder: str, table: RawTable) -> DataFrame:
     return _read_files(spark, _require(spark, folder, table))
 
 
-def read_raw(spark: SparkSession, folder: str, table: RawTable) -> DataFrame:
+def read_raw(
+    spark: SparkSession, folder: str, table: RawTable, defaults: Mapping[str, Column] | None = None
+) -> DataFrame:
     """The table with its declared columns first and in their declared types.
 
-    An absent optional column is null, and unknown columns pass through. Where order matters and
-    the files carry no `row_no`, it is the `item_no` of ingested prices, or else the row's place.
+    An absent optional column takes its expression in `defaults`, or is null; unknown columns pass
+    through. Where order matters and the files carry no `row_no`, it is the `item_no` of ingested
+    prices, or else the row's place.
     """
-    return _read_declared(spark, _require(spark, folder, table), table)
+    return _read_declared(spark, _require(spark, folder, table), table, defaults or {})
 
 
 def read_deliveries(spark: SparkSession, locations: Sequence[str], table: RawTable) -> DataFrame:
@@ -164,7 +167,7 @@ def read_deliveries(spark: SparkSession, locations: Sequence[str], table: RawTab
     List the deliveries oldest first: rows that carry no `row_no` are numbered in that order.
     """
     room = _MOST_SPLITS // len(locations)
-    return stack([_read_declared(spark, place, table, index * room) for index, place in enumerate(locations)])
+    return stack([_read_declared(spark, place, table, {}, index * room) for index, place in enumerate(locations)])
 
 
 def converted(name: str, found: str, wanted: str) -> Column:
@@ -209,7 +212,9 @@ def _read_downloads(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def _read_declared(spark: SparkSession, location: str, table: RawTable, splits_before: int = 0) -> DataFrame:
+def _read_declared(
+    spark: SparkSession, location: str, table: RawTable, defaults: Mapping[str, Column], splits_before: int = 0
+) -> DataFrame:
     rows = _read_files(spark, location)
     found = dict(rows.dtypes)
     absent = [name for name in table.columns if name not in found]
@@ -221,7 +226,7 @@ def _read_declared(spark: SparkSession, location: str, table: RawTable, splits_b
         else:
             rows = _with_file_order(rows, location, splits_before)
 
-    declared = {name: F.lit(None).cast(table.type_of(name)) for name in absent}
+    declared = {name: defaults.get(name, F.lit(None)).cast(table.type_of(name)) for name in absent}
     for name, kind in rows.dtypes:
         if (name in table.columns or name in LANDING_COLUMNS) and kind != table.type_of(name):
             declared[name] = converted(name, kind, table.type_of(name))

@@ -101,6 +101,13 @@ def test_deliveries_are_matched_by_name(spark, tmp_path):
         raw.read_deliveries(spark, [f"{tmp_path}/old", f"{tmp_path}/short"], raw.FUND_TRANSACTIONS)
 
 
+def test_a_default_applies_only_to_a_column_that_is_absent(spark, tmp_path):
+    (tmp_path / "08_transactions.csv").write_text(f"{ORDER_HEADER},kyc_status\nT1,ann,1,BUY,2024-01-01,5,\n")
+    defaults = {"kyc_status": F.lit("Verified"), "state": F.upper("investor_id")}
+    rows = raw.read_raw(spark, str(tmp_path), raw.FUND_TRANSACTIONS, defaults)
+    assert tuples(rows, "kyc_status", "state") == [(None, "ANN")]
+
+
 def test_each_unusable_response_gets_its_problem(spark):
     # Deliberately corrupted bodies, made up for the test.
     malformed = [None, "", "<html>", "null", GOOD_BODY[:-1], GOOD_BODY + "x", GOOD_BODY + "}", GOOD_BODY + "]}",
