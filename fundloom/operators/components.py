@@ -25,14 +25,26 @@ def lowest_connected(links: DataFrame, node: str, link: str, name: str) -> DataF
     `name`. `links` is read twice.
     """
     links = links.dropna(subset=[node, link])
-    hubs = links.groupBy(link).agg(F.min(node).alias("low"))
-    edges = lookup(links, hubs, [link]).select(F.col(node).alias("high"), "low").where("high > low")
-    folder = scratch_folder(links.sparkSession, "components")
+    hubs = links.groupBy(link).agg(F.min(node).alias("hub"))
+    return connected_components(lookup(links, hubs, [link]).select(node, "hub")).toDF(node, name)
+
+
+def connected_components(edges: DataFrame, edges_per_task: int = 1_000_000) -> DataFrame:
+    """Each `node` that is connected to a lower one, with the lowest node of its `component`.
+
+    `edges` has two integer columns, in either order. Before every pass, each task contracts about
+    `edges_per_task` edges in memory, which spares most of the passes.
+    """
+    ends = edges.columns
+    edges = edges.select(F.greatest(*ends).cast("bigint").alias("high"), F.least(*ends).cast("bigint").alias("low"))
+    folder = scratch_folder(edges.sparkSession, "components")
     for step in count():
-        contracted = edges.distinct().mapInArrow(_contract, "high bigint, low bigint")
-        edges = write_and_read(contracted, f"{folder}/{step}")
-        if _are_stars(edges):
-            return edges.select(F.col("high").alias(node), F.col("low").alias(name))
+        edges = write_and_read(edges.where("high > low").distinct(), f"{folder}/edges-{step}")
+        tasks = edges.count() // edges_per_task + 1
+        contracted = edges.coalesce(tasks).mapInArrow(_contract, "high bigint, low bigint")
+        edges = write_and_read(contracted, f"{folder}/stars-{step}")
+        if tasks == 1 or _are_stars(edges):
+            return edges.toDF("node", "component")
         edges = _small_star(_large_star(edges))
 
 

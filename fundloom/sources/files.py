@@ -15,6 +15,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The absolute form of a location, with its file system's scheme."""
+    system, path = _resolve(spark, location)
+    return system.makeQualified(path).toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     system, path = _resolve(spark, folder)
