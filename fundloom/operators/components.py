@@ -48,6 +48,19 @@ def connected_components(edges: DataFrame, edges_per_task: int = 1_000_000) -> D
         edges = _small_star(_large_star(edges))
 
 
+def as_stars(ends: np.ndarray) -> pa.RecordBatch:
+    """Replace the edges that a task holds, as two rows of ends, by `high` to `low` stars over the same components."""
+    nodes, indices = np.unique(ends, return_inverse=True)
+    one, other = indices.reshape(2, -1)
+    root = np.arange(len(nodes))
+    while (root[one] != root[other]).any():
+        np.minimum.at(root, np.maximum(root[one], root[other]), np.minimum(root[one], root[other]))
+        while (root != root[root]).any():
+            root = root[root]
+    attached = nodes != nodes[root]
+    return pa.record_batch({"high": nodes[attached], "low": nodes[root][attached]})
+
+
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("high").agg(F.min("low").alias("lowest"))
 
@@ -72,16 +85,6 @@ def _are_stars(edges: DataFrame) -> bool:
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace one partition's edges by stars that connect the same nodes, which saves passes."""
     ends = [np.stack([batch["high"].to_numpy(), batch["low"].to_numpy()]) for batch in batches]
-    if not ends:
-        return
-    nodes, indices = np.unique(np.hstack(ends), return_inverse=True)
-    one, other = indices.reshape(2, -1)
-    root = np.arange(len(nodes))
-    while (root[one] != root[other]).any():
-        np.minimum.at(root, np.maximum(root[one], root[other]), np.minimum(root[one], root[other]))
-        while (root != root[root]).any():
-            root = root[root]
-    attached = nodes != nodes[root]
-    yield pa.record_batch({"high": nodes[attached], "low": nodes[root][attached]})
+    if ends:
+        yield as_stars(np.hstack(ends))
