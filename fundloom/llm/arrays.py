@@ -8,6 +8,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
+_BASE = 0x9E3779B97F4A7C15
+
 
 class Words(NamedTuple):
     """The words of some texts, as positions in a vocabulary, so that costly work is done once per spelling."""
@@ -75,6 +77,14 @@ def ranges(starts: np.ndarray | int, counts: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], counts) + np.arange(offsets[-1])
 
 
+def run_starts(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The positions of the values that open a row or differ from the one before."""
+    opens = np.ones(len(values) + 1, bool)
+    opens[1:-1] = values[1:] != values[:-1]
+    opens[offsets] = True
+    return np.flatnonzero(opens[:-1])
+
+
 def reduce_rows(operation: np.ufunc, values: np.ndarray, offsets: np.ndarray, dtype: type | None = None) -> np.ndarray:
     """Reduce each row's values; an empty row gives 0."""
     filled = offsets[1:] > offsets[:-1]
@@ -99,11 +109,22 @@ def hash_strings(strings: pa.Array, seed: int = 0) -> np.ndarray:
     return np.array([digest(string, seed) for string in encoded], np.uint64)
 
 
+def hash_spans(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit polynomial hash of each span of `values`, which does not depend on where the span lies."""
+    running = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(_powers(_BASE, len(values)) * values, out=running[1:])
+    return (running[ends] - running[starts]) * _powers(pow(_BASE, -1, 1 << 64), len(values) + 1)[starts]
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one mix of unsigned 64-bit values, with the constants of SplitMix64."""
-    values = values + np.uint64(0x9E3779B97F4A7C15)
+    values = values + np.uint64(_BASE)
     values ^= values >> 30
     values *= np.uint64(0xBF58476D1CE4E5B9)
     values ^= values >> 27
     values *= np.uint64(0x94D049BB133111EB)
     return values ^ (values >> 31)
+
+
+def _powers(base: int, count: int) -> np.ndarray:
+    return np.cumprod(np.full(count, base, np.uint64))

@@ -50,9 +50,9 @@ def with_text_columns(
 
     bound_arrow_batches(documents.sparkSession)
     # Spark would call a deterministic function again for a filter on its result.
-    results = measure.asNondeterministic()(whole_text())
-    measured = documents.select(F.struct("*").alias("_row"), results.alias("_new"))
-    return _unpacked(measured, documents, {name: F.col("_new")[name] for name in fields.names})
+    results = _unused_name("results", documents)
+    measured = documents.withColumn(results, measure.asNondeterministic()(whole_text()))
+    return measured.withColumns({name: F.col(results)[name] for name in fields.names}).drop(results)
 
 
 def explode_texts(documents: DataFrame, keys: list[Column | str], kernel: TextKernel, columns: str) -> DataFrame:
@@ -77,9 +77,10 @@ def explode_texts(documents: DataFrame, keys: list[Column | str], kernel: TextKe
 
 def attach(rows: DataFrame, keys: Mapping[str, Column], table: DataFrame, how: str = "left") -> DataFrame:
     """Add the other columns of `table` to the rows whose `keys` expressions match its columns of those names."""
-    keyed = rows.select(F.struct("*").alias("_row"), *(key.alias(name) for name, key in keys.items()))
-    added = {name: F.col(name) for name in table.columns if name not in keys}
-    return _unpacked(lookup(keyed, table, list(keys), how), rows, added)
+    aliases = {name: _unused_name(name, rows) for name in keys}
+    keyed = rows.withColumns({aliases[name]: key for name, key in keys.items()})
+    keyed = keyed.drop(*(name for name in table.columns if name not in keys))
+    return lookup(keyed, table.withColumnsRenamed(aliases), list(aliases.values()), how).drop(*aliases.values())
 
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
@@ -98,6 +99,6 @@ def _as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch({name: columns[name] for name in schema.names}).cast(schema)
 
 
-def _unpacked(packed: DataFrame, original: DataFrame, added: Mapping[str, Column]) -> DataFrame:
-    kept = [F.col("_row")[name].alias(name) for name in original.columns if name.lower() not in added]
-    return packed.select(*kept, *(column.alias(name) for name, column in added.items()))
+def _unused_name(stem: str, rows: DataFrame) -> str:
+    """A name that is longer than that of any column of `rows`."""
+    return stem + "_" * max(map(len, rows.columns))

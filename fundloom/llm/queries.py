@@ -6,7 +6,11 @@ from pyspark.sql import functions as F
 from fundloom.llm import mixing, packing
 from fundloom.llm.digest_index import DigestIndex, text_digests
 from fundloom.llm.frames import stored
+from fundloom.llm.fuzzy_lines import remove_repeated_lines
+from fundloom.llm.language import fit_languages
+from fundloom.llm.minhash import ShingleLikeness, near_duplicates
 from fundloom.llm.quality import fit_quality
+from fundloom.llm.sorted_projections import CosineSearch, near_duplicate_vectors
 from fundloom.llm.tokenizing import Vocabulary, with_token_counts
 from fundloom.runtime import scratch_folder
 
@@ -20,6 +24,28 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, by a model that has not seen the held-out quarter."""
+    documents, held_out = read_table(spark, folder, "documents"), _in_fold(2, 4)
+    predicted = fit_languages(documents.where(~held_out)).predict(documents)
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "n_switches")
+
+
+def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vector, its links and its group among the vectors of its label with a cosine of 0.93 or more."""
+    return near_duplicate_vectors(read_table(spark, folder, "embeddings"), CosineSearch(threshold=0.93))
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text without the lines that repeat an earlier one, exactly or nearly."""
+    return remove_repeated_lines(read_table(spark, folder, "documents")).select("doc_id", "text", "n_lines", "n_removed")
+
+
+def shingle_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its group among those whose sets of word pairs overlap by 80 percent or more."""
+    return near_duplicates(read_table(spark, folder, "documents"), ShingleLikeness(width=2, percent=80))
+
+
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the largest id with the same text and the number of such documents.
 
