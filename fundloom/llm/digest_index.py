@@ -11,6 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundloom.llm.frames import stored
 from fundloom.operators.joins import lookup
 from fundloom.sources import files
 from fundloom.sources.stored import Commits
@@ -82,8 +83,8 @@ class DigestIndex:
         return judged.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("keep_id")))
 
     def _merged(self, rows: DataFrame, how: str) -> DataFrame:
-        # Left to itself, Spark would shuffle the index whenever `rows` has more partitions than it has buckets.
-        return rows.repartition(self._buckets, "digest").join(self.entries().hint("merge"), "digest", how)
+        # Straight after a grouping, Spark would keep that partitioning and shuffle the index to match it.
+        return stored(rows, "distinct-digests").join(self.entries().hint("merge"), "digest", how)
 
     def _segments(self) -> list[str]:
         return self._commits.current.get("segments", [])
