@@ -25,7 +25,8 @@ _SPACE, _NEWLINE, _ZERO = map(ord, " \n0")
 # Scripts from here on are mostly written without spaces, so each character counts as a word.
 _FIRST_IDEOGRAPH = 0x2E80
 _FOLDED_CHARACTERS = 0x20000
-_VOTING_SHARE = 0.4
+# A block takes the smallest of these shares of a line's words that has enough characters, or else all words.
+_VOTING_SHARES = (0.7, 0.5, 0.3)
 _LEAST_VOTING_CHARACTERS = 16
 
 
@@ -111,13 +112,16 @@ class LineLikeness:
         fingerprints = np.zeros((len(offsets) - 1, self.blocks), np.uint32)
         for number, block in enumerate(fingerprints.T):
             hashes = arrays.scramble(words | np.uint64(number << 32))
-            voting = hashes < np.uint64(_VOTING_SHARE * 2**64)
-            # A few short words would make unrelated lines agree, so all words vote instead.
-            voting |= (arrays.reduce_rows(np.add, lengths * voting, offsets) < _LEAST_VOTING_CHARACTERS)[owner]
-            voters = np.flatnonzero(voting)
+            lots, shares = (hashes >> 56).astype(np.uint8), np.full(len(block), 255, np.uint8)
+            for share in _VOTING_SHARES:
+                characters = arrays.reduce_rows(np.add, lengths * (lots <= int(255 * share)), offsets)
+                shares[characters >= _LEAST_VOTING_CHARACTERS] = int(255 * share)
+            voters = np.flatnonzero(lots <= shares[owner])
             bounds = np.searchsorted(voters, offsets)
             bits = np.unpackbits(hashes[voters].astype(np.uint32).view(np.uint8)).reshape(-1, 32)
-            block[:] = np.packbits(2 * _column_sums(bits, bounds) > np.diff(bounds)[:, None]).view(np.uint32)
+            # The first voter breaks ties, which keeps the bits unbiased.
+            margins = 2 * _column_sums(bits, bounds) - np.diff(bounds)[:, None].astype(np.int32)
+            block[:] = np.packbits(2 * margins + bits[bounds[:-1]] > 0).view(np.uint32)
         return fingerprints
 
 
@@ -146,7 +150,7 @@ def remove_repeated_lines(documents: DataFrame, likeness: LineLikeness | None =
     text are separate documents, and identical rows are one document and get the same result.
     """
     places = repeated_lines(documents, likeness).select("place.*")
-    cuts = stored(places.groupBy(*_keys()).agg(F.collect_list("line").alias("n_removed")), "cuts")
+    cuts = stored(places.groupBy(*_keys()).agg(F.collect_set("line").alias("n_removed")), "cuts")
     # The two result columns hold the lines and the numbers to cut until they are counted.
     rows = attach(documents, _keys(), cuts).withColumn("n_lines", F.split("text", "\n"))
     staying = "transform(array_except(sequence(0, size(n_lines) - 1), n_removed), line -> n_lines[line])"
@@ -175,6 +179,6 @@ def _distinct_words(points: np.ndarray, line_starts: np.ndarray) -> tuple[np.nda
 
 def _column_sums(bits: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Sum the rows of bytes that are 0 or 1: eight columns per addition, in stretches too short to overflow."""
-    stretches = np.union1d(offsets, np.arange(0, len(bits), 255))
+    stretches = np.sort(np.r_[offsets, 0 : len(bits) : 255])
     partial = arrays.reduce_rows(np.add, bits.view(np.uint64), stretches).view(np.uint8)
     return arrays.reduce_rows(np.add, partial, np.searchsorted(stretches, offsets), np.int32)

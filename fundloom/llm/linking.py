@@ -155,7 +155,7 @@ def _propose(batches: Iterator[pa.RecordBatch], likeness: Likeness, allowance: i
             items.field(name).to_numpy(zero_copy_only=False)
             for name in ("node", "component", "size", "stray", "probes", "probing")
         )
-        sketch, offsets = arrays.matrix_of(items.field("sketch")), batch["items"].offsets.to_numpy()
+        sketch, offsets = arrays.matrix_of(items.field("sketch")).view(np.uint64), batch["items"].offsets.to_numpy()
         tile, all_probes, all_members = arrays.owners(offsets), np.flatnonzero(probing), np.flatnonzero(~probing)
         bounds = np.searchsorted(all_probes, offsets)
         starts, counts = bounds[tile[all_members]], np.diff(bounds)[tile[all_members]]
