@@ -89,10 +89,13 @@ class LineLikeness:
         numbered = items.withColumn("number", F.explode(F.lit(list(range(self.blocks)))))
         return sharing(numbered.selectExpr(f"shiftleft(bigint(number), 32) | ({block}) AS bucket", "node"), "bucket")
 
-    def plausible(self, differences: np.ndarray, sizes: np.ndarray, other_sizes: np.ndarray) -> np.ndarray:
-        """Test the fingerprints' distance, and whether the lengths allow the similarity."""
-        even = 100 * np.minimum(sizes, other_sizes) >= self.percent * np.maximum(sizes, other_sizes)
-        return even & (differences.sum(axis=1) <= self.max_differing * 32 * self.blocks)
+    def screen(self, differences: np.ndarray, sizes: np.ndarray, buckets: np.ndarray) -> np.ndarray:
+        """The fingerprints' distance, if it is small enough and the lengths allow the similarity."""
+        agreeing_before = (differences.view(np.uint32) == 0) & (np.arange(self.blocks) < buckets[:, None] >> 32)
+        distances = np.bitwise_count(differences).sum(axis=1, dtype=np.int64)
+        close = distances <= self.max_differing * 32 * self.blocks
+        even = 100 * sizes.min(axis=0) >= self.percent * sizes.max(axis=0)
+        return np.where(close & even & ~agreeing_before.any(axis=1), distances, -1)
 
     def confirm(self, text: str, other: str) -> bool:
         """Test the edit similarity of two whole lines."""

@@ -25,7 +25,7 @@ from fundloom.operators.joins import having_key, lookup, maybe_having_key
 
 _PROBES_PER_TILE = 256
 _MEMBERS_PER_TILE = 1024
-_PAIRS_PER_STEP = 1 << 15
+_PAIRS_PER_STEP = 1 << 16
 _ALLOWANCE_GROWTH = 32
 _PROPOSALS = "node bigint, partner bigint, distance bigint, held_back boolean"
 
@@ -36,8 +36,11 @@ class Likeness(Protocol):
     def buckets(self, items: DataFrame) -> DataFrame:
         """The `bucket` and `node` of each membership. Only items that share a bucket are compared."""
 
-    def plausible(self, differences: np.ndarray, sizes: np.ndarray, other_sizes: np.ndarray) -> np.ndarray:
-        """Which pairs may be alike, given the number of differing bits in each word of their sketches."""
+    def screen(self, differences: np.ndarray, sizes: np.ndarray, buckets: np.ndarray) -> np.ndarray:
+        """A rough distance for each pair, from the exclusive-or of its sketches and its two rows of sizes.
+
+        It is -1 if the pair cannot be alike, or if it also shares a lower bucket and is compared there.
+        """
 
     def confirm(self, text: str, other: str) -> bool:
         """Whether two whole texts are alike."""
@@ -92,7 +95,7 @@ def spread_over_tiles(rows: DataFrame, probe_block: Column, probe_blocks: Column
 
 
 def _distinct_buckets(members: DataFrame) -> DataFrame:
-    """Leave out buckets of one, and all but one of the buckets that have the same members."""
+    """Leave out buckets of one, and all but the lowest of the buckets that have the same members."""
     roster = F.count("*").alias("size"), F.min("node").alias("lowest"), F.bit_xor(F.xxhash64("node")).alias("check")
     rosters = members.groupBy("bucket").agg(*roster).where("size > 1")
     distinct = rosters.groupBy("size", "lowest", "check").agg(F.min("bucket").alias("bucket"))
@@ -144,7 +147,7 @@ def _tiles(members: DataFrame, sketches: DataFrame, allowance: int) -> DataFrame
     )
     item = F.struct("node", "component", "size", "sketch", "stray", "probes", "probing")
     tiles = rows.groupBy("bucket", "probe_block", "member_block", (F.col("stray_blocks") > allowance).alias("partial"))
-    return tiles.agg(F.collect_list(item).alias("items")).select("partial", "items")
+    return tiles.agg(F.collect_list(item).alias("items")).select("bucket", "partial", "items")
 
 
 def _propose(batches: Iterator[pa.RecordBatch], likeness: Likeness, allowance: int) -> Iterator[pa.RecordBatch]:
@@ -157,17 +160,16 @@ def _propose(batches: Iterator[pa.RecordBatch], likeness: Likeness, allowance: i
         )
         sketch, offsets = arrays.matrix_of(items.field("sketch")).view(np.uint64), batch["items"].offsets.to_numpy()
         tile, all_probes, all_members = arrays.owners(offsets), np.flatnonzero(probing), np.flatnonzero(~probing)
-        bounds = np.searchsorted(all_probes, offsets)
+        bounds, bucket = np.searchsorted(all_probes, offsets), batch["bucket"].to_numpy()[tile]
         starts, counts = bounds[tile[all_members]], np.diff(bounds)[tile[all_members]]
         for step in arrays.slabs(counts, _PAIRS_PER_STEP):
             member = np.repeat(all_members[step], counts[step])
             probe = all_probes[arrays.ranges(starts[step], counts[step])]
             wanted = (component[member] != component[probe]) & (~probes[member] | (node[probe] < node[member]))
             member, probe = member[wanted], probe[wanted]
-            differences = np.bitwise_count(sketch[member] ^ sketch[probe])
-            near = likeness.plausible(differences, size[member], size[probe])
-            ends = np.where(stray[member[near]], [member[near], probe[near]], [probe[near], member[near]])
-            yield _nearest(*node[ends], differences[near].sum(axis=1, dtype=np.int64), allowance)
+            ends = np.where(stray[member], [member, probe], [probe, member])
+            distance = likeness.screen(sketch[member] ^ sketch[probe], size[ends], bucket[member])
+            yield _nearest(*node[ends[:, distance >= 0]], distance[distance >= 0], allowance)
         yield _reminders(node[offsets[:-1][batch["partial"].to_numpy(zero_copy_only=False)]])
 
 

@@ -38,6 +38,10 @@ class ShingleLikeness:
     hashes_per_half: int = 3
     seed: int = 0
 
+    def __post_init__(self):
+        if self.half_keys not in range(2, 128, 2):
+            raise ValueError("half_keys must be an even number from 2 to 126")
+
     def miss_rate(self, similarity: float) -> float:
         """The chance that fewer than two half keys agree: by default 5e-5 at 0.8, and 3e-9 at 0.9."""
         agree, count = similarity**self.hashes_per_half, self.half_keys
@@ -49,7 +53,10 @@ class ShingleLikeness:
         return set(zip(*(words[start:] for start in range(min(self.width, len(words))))))
 
     def signatures(self, texts: pa.Array) -> Columns:
-        """Each text's set size, a digest of the set (null if it is empty), its half keys and its sketch."""
+        """Each text's set size, a digest of the set (null if it is empty), its half keys and its sketch.
+
+        A half key has its number in the top byte. The sketch ends with 32 bits of each.
+        """
         hashes, offsets = self._hashed_sets(texts)
         digests = [xxhash.xxh3_128_digest(own) if len(own) else None for own in np.split(hashes, offsets[1:-1])]
         random = np.random.default_rng(self.seed)
@@ -59,11 +66,13 @@ class ShingleLikeness:
         for half, permutations in zip(halves.T, coefficients):
             for factor, shift in permutations:
                 half[:] = arrays.scramble(half) ^ arrays.reduce_rows(np.minimum, short * factor + shift, offsets)
+        sketches = np.hstack([_sketches(hashes, offsets), halves.astype(np.uint32).view(np.uint64)])
+        numbered = np.arange(self.half_keys, dtype=np.uint64) << 56 | halves << 8 >> 8
         return {
             "size": np.diff(offsets),
             "digest": pa.array(digests, pa.binary()),
-            "halves": arrays.lists(halves.view(np.int64)),
-            "sketch": arrays.lists(_sketches(hashes, offsets).view(np.int64)),
+            "halves": arrays.lists(numbered.view(np.int64)),
+            "sketch": arrays.lists(sketches.view(np.int64)),
         }
 
     def buckets(self, items: DataFrame) -> DataFrame:
@@ -72,17 +81,21 @@ class ShingleLikeness:
         shared = halves.groupBy("node").agg(F.sort_array(F.collect_list("half")).alias("halves"))
         ones = stored(shared.where("size(halves) > 1"), "half-keys").selectExpr("*", "posexplode(halves) AS (at, one)")
         pairs = ones.withColumn("other", F.explode(F.slice("halves", 1, "at")))
-        return pairs.select(F.xxhash64("one", "other").alias("bucket"), "node")
+        table = "shiftleft(shiftright(one, 56), 56) | shiftleft(shiftright(other, 56), 48)"
+        return pairs.selectExpr(f"{table} | shiftrightunsigned(xxhash64(one, other), 16) AS bucket", "node")
 
-    def plausible(self, differences: np.ndarray, sizes: np.ndarray, other_sizes: np.ndarray) -> np.ndarray:
+    def screen(self, differences: np.ndarray, sizes: np.ndarray, buckets: np.ndarray) -> np.ndarray:
         """Sizes and parity bits bound the sets' difference from below, so they lose nothing.
 
         Long texts saturate the parity bits. Their bin bits decide, with a margin of eight standard deviations.
         """
-        least = np.maximum(differences[:, :_PARITY_WORDS].sum(axis=1, dtype=np.int64), abs(sizes - other_sizes))
-        close = least * (100 + self.percent) <= (sizes + other_sizes) * (100 - self.percent)
+        parity, bins, halves = np.split(differences, [_PARITY_WORDS, _PARITY_WORDS + _BIN_WORDS], axis=1)
+        agreeing_before = (halves.view(np.uint32) == 0) & (np.arange(self.half_keys) < buckets[:, None] >> 56)
+        least = np.maximum(np.bitwise_count(parity).sum(axis=1, dtype=np.int64), np.ptp(sizes, axis=0))
+        close = least * (100 + self.percent) <= sizes.sum(axis=0) * (100 - self.percent)
         expected = 64 * _BIN_WORDS * (100 - self.percent) / 200
-        return close & (differences[:, _PARITY_WORDS:].sum(axis=1) <= expected + 8 * expected**0.5)
+        close &= np.bitwise_count(bins).sum(axis=1) <= expected + 8 * expected**0.5
+        return np.where(close & (agreeing_before.sum(axis=1) < 2), least, -1)
 
     def confirm(self, text: str, other: str) -> bool:
         """Compare the full sets, in whole numbers."""
