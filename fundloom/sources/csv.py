@@ -18,7 +18,9 @@ _MISFIT = "_misfit_line"
 
 # A file with quoted line breaks cannot be split, so none is written larger than one task's worth.
 _ROWS_PER_FILE = 2_000_000
-LARGE_FILE_BYTES = 512 * 2**20
+
+# A session setting by which a caller declares, for every CSV input, that each line is one record.
+SINGLE_LINE_SETTING = "spark.fundloom.csv.singleLine"
 
 
 class MissingHeaderError(ValueError):
@@ -34,17 +36,19 @@ def write_csv(rows: DataFrame, location: str, folder_per: str | None = None) ->
     writer.csv(location, mode="overwrite")
 
 
-def read_csv(spark: SparkSession, location: str) -> DataFrame:
+def read_csv(spark: SparkSession, location: str, single_line: bool = False) -> DataFrame:
     """Read a CSV file or folder as text columns named by its header.
 
     A file whose header differs from the others fails the read; it is never matched by position. A
     short row is padded with nulls, but reading all columns of a row with too many cells fails.
-    Large files are split over many tasks, once a scan has shown that no value spans lines.
+
+    By default a quoted value may span lines, records end like the header, and a file is one task.
+    With `single_line`, any line break ends a record, blank lines are skipped, and files are split
+    over many tasks. The rows never depend on the size of a file or of its splits.
     """
     if not files.exists(spark, location):
         raise FileNotFoundError(f"No CSV at {location}")
-    whole_files = not has_large_files(spark, location) or _has_quoted_line_breaks(spark, location)
-    reader = spark.read.options(**_DIALECT, multiLine=whole_files, enforceSchema=False)
+    reader = spark.read.options(**_DIALECT, multiLine=not single_line, enforceSchema=False)
     header = reader.csv(location).schema
     if not header.names:
         raise MissingHeaderError(f"No header in {location}")
@@ -55,11 +59,6 @@ def read_csv(spark: SparkSession, location: str) -> DataFrame:
     return rows.where(F.assert_true(~overflows, complaint).isNull()).drop(_MISFIT)
 
 
-def has_large_files(spark: SparkSession, location: str) -> bool:
-    """Whether the files are large enough to be worth splitting."""
-    return files.mean_file_size(spark, location) > LARGE_FILE_BYTES
-
-
-def _has_quoted_line_breaks(spark: SparkSession, location: str) -> bool:
-    leaves_quote_open = F.regexp_count("value", F.lit('"')) % 2 == 1
-    return not spark.read.text(location).where(leaves_quote_open).isEmpty()
+def inputs_are_single_line(spark: SparkSession) -> bool:
+    """Whether the session declares that no value of a landed CSV file spans lines."""
+    return spark.conf.get(SINGLE_LINE_SETTING, "false").lower() == "true"

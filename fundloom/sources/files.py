@@ -37,13 +37,6 @@ def require_replaceable(spark: SparkSession, location: str) -> None:
         raise FileExistsError(f"{location} is not the output of an earlier run, so it will not be replaced")
 
 
-def mean_file_size(spark: SparkSession, location: str) -> float:
-    """The size of a file, or the mean size of the files under a folder, in bytes."""
-    system, path = _resolve(spark, location)
-    summary = system.getContentSummary(path)
-    return summary.getLength() / max(summary.getFileCount(), 1)
-
-
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents, unless they exist."""
     system, path = _resolve(spark, folder)

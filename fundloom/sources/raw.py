@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fundloom.functions import cells
 from fundloom.operators.columns import null_missing_markers, stack
 from fundloom.sources import files
-from fundloom.sources.csv import has_large_files, read_csv
+from fundloom.sources.csv import inputs_are_single_line, read_csv
 
 # Added on landing: a row's place in its source, which alone decides "first", and its arrival day.
 LANDING_COLUMNS = {"row_no": "bigint", "load_date": "date"}
@@ -124,12 +124,18 @@ NAV_FEED_LINES = RawTable(
     ordered=True,
     formats=("parquet", "csv", "txt"),
 )
+FUND_ACTIONS = RawTable(
+    "fund_actions",
+    "fund_actions",
+    ("scheme_code", "action_type", "ex_date", "payout_per_unit", "old_face_value", "new_face_value"),
+    ordered=True,
+)
 
 FILE_TABLES = (
     FUND_MASTER, NAV_HISTORY, HOUSE_AUM, MONTHLY_SIP, CATEGORY_INFLOWS, FOLIO_COUNTS, SCHEME_PERFORMANCE,
     FUND_TRANSACTIONS, FUND_HOLDINGS, FUND_BENCHMARKS,
 )
-ALL_TABLES = (*FILE_TABLES, API_RESPONSES, NAV_FEED_LINES)
+ALL_TABLES = (*FILE_TABLES, API_RESPONSES, NAV_FEED_LINES, FUND_ACTIONS)
 
 
 def csv_location(folder: str, table: RawTable) -> str:
@@ -194,7 +200,9 @@ def _read_files(spark: SparkSession, location: str) -> DataFrame:
         return spark.read.text(location).select("_metadata.file_name", F.col("value").alias("line_text"))
     if location.endswith(".json"):
         return _read_downloads(spark, location)
-    return spark.read.parquet(location) if location.endswith(".parquet") else read_csv(spark, location)
+    if location.endswith(".parquet"):
+        return spark.read.parquet(location)
+    return read_csv(spark, location, inputs_are_single_line(spark))
 
 
 def _read_downloads(spark: SparkSession, location: str) -> DataFrame:
@@ -241,7 +249,7 @@ def _with_file_order(rows: DataFrame, location: str, splits_before: int) -> Data
     them than Spark already holds in memory to plan the scan, which bounds the broadcast.
     """
     spark, split = rows.sparkSession, ["_metadata.file_path", "_metadata.file_block_start"]
-    if location.endswith((".parquet", ".txt")) or has_large_files(spark, location):
+    if location.endswith((".parquet", ".txt")) or inputs_are_single_line(spark):
         splits = rows.select(*split).distinct()
     else:
         splits = spark.read.format("binaryFile").load(location).select(*split)
