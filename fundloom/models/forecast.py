@@ -11,19 +11,19 @@ from fundloom.operators.timeseries import timeline
 from fundloom.runtime import materialize
 
 _BASELINE_MONTHS = 6
-_TRAINING_MONTHS = 12
-# An instalment this many times its plan's previous one is taken as a one-off.
-_ONE_OFF_FACTOR = 4
 
 
-def forecast_inflows(orders: DataFrame) -> Outcome:
+def forecast_inflows(orders: DataFrame, half_life_months: float = 6, one_off_factor: float = 4) -> Outcome:
     """Forecast the latest month from the months before it, and compare with a six-month mean.
 
     A fund's forecast is what its running plans usually pay, times a growth factor that stands for
-    plans starting and stopping. The factor is fitted over all funds by least absolute error.
+    plans starting and stopping. The factor is fitted by least absolute error over all funds and all
+    earlier months, whose weight halves every `half_life_months`. A plan that pays over
+    `one_off_factor` times its previous instalment is expected to go back to that one; infinity turns
+    this off. Inflows, which the fit and the test aim at, always count every instalment in full.
     """
     previous = F.lag("amount").over(timeline(PLAN, "month"))
-    usual = F.when(F.col("amount") > _ONE_OFF_FACTOR * previous, previous).otherwise(F.col("amount"))
+    usual = F.when(F.col("amount") > one_off_factor * previous, previous).otherwise(F.col("amount"))
     months = materialize(
         plan_months(orders)
         .withColumn("usual", usual)
@@ -36,13 +36,14 @@ def forecast_inflows(orders: DataFrame) -> Outcome:
         .withColumn("back", month_number("forecast_month") - month_number("month"))
     )
     back = F.col("back")
+    growth = _growth(funds.where(back > 0), half_life_months)
     answers = (
         funds.where(back <= _BASELINE_MONTHS)
         .groupBy("amfi_code", "forecast_month")
         .agg(
             exact.total(F.when(back == 0, F.col("inflow"))).alias("actual_amount"),
             (exact.total(F.when(back > 0, F.col("inflow"))) / _BASELINE_MONTHS).alias("baseline_amount"),
-            (F.max(F.when(back == 1, F.col("usual"))) * _growth(funds.where(back > 0))).alias("forecast_amount"),
+            (F.max(F.when(back == 1, F.col("usual"))) * growth).alias("forecast_amount"),
         )
         .dropna(subset=["forecast_amount"])
     )
@@ -53,16 +54,17 @@ def forecast_inflows(orders: DataFrame) -> Outcome:
     return Outcome(answers, answers.agg(F.count("*").alias("funds"), *errors))
 
 
-def _growth(history: DataFrame) -> float:
+def _growth(history: DataFrame, half_life_months: float) -> float:
     """The weighted median of next month's inflow over this month's usual amount; 1 with no history."""
     months = timeline(["amfi_code"], "month")
     followed = F.when(F.lead("back").over(months) == F.col("back") - 1, F.lead("inflow").over(months)).otherwise(0.0)
-    # Rounding the ratios leaves a fixed number of levels to find the median among.
+    # Levels a thousandth apart on a logarithmic scale are few enough for one task, however far out a ratio lies.
+    level = F.zeroifnull(F.exp(F.round(F.log(followed / F.col("usual")), 3)))
     levels = (
-        history.withColumn("ratio", F.round(F.least(followed / F.col("usual"), F.lit(10.0)), 3))
-        .where(F.col("back").between(2, _TRAINING_MONTHS + 1))
+        history.withColumn("ratio", level)
+        .where(F.col("back") > 1)
         .groupBy("ratio")
-        .agg(F.sum("usual").alias("weight"))
+        .agg(F.sum(F.col("usual") * F.pow(0.5, F.col("back") / half_life_months)).alias("weight"))
     )
     past_half = F.sum("weight").over(Window.orderBy("ratio")) * 2 >= F.sum("weight").over(Window.partitionBy())
     median = levels.withColumn("past_half", past_half).where("past_half").agg(F.min("ratio")).first()[0]

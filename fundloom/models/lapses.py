@@ -11,16 +11,15 @@ from fundloom.models.outcome import Outcome
 from fundloom.operators.timeseries import timeline
 from fundloom.runtime import materialize
 
-_TRAINING_MONTHS = 12
 _PROBABILITY_DECIMALS = 4
 
 
-def predict_lapses(orders: DataFrame, horizon_months: int = 3) -> Outcome:
+def predict_lapses(orders: DataFrame, horizon_months: int = 3, half_life_months: float = 12) -> Outcome:
     """Score the plans that ran `horizon_months` before the latest month, and test against what followed.
 
-    A logistic regression learns from earlier months whose own horizon had ended by the scoring
-    month, so nothing dated after that month reaches a probability. The report has the area under
-    the ROC curve and the calibration.
+    A logistic regression learns from all earlier months whose own horizon had ended by the scoring
+    month, so nothing dated after that month reaches a probability. A month's weight halves every
+    `half_life_months`. The report has the area under the ROC curve and the calibration.
     """
     months = plan_months(orders, unverified=F.bool_or(F.col("kyc_status") != "Verified"))
     plans = months.withColumn("at", month_number("month"))
@@ -31,7 +30,8 @@ def predict_lapses(orders: DataFrame, horizon_months: int = 3) -> Outcome:
     scoring_month = (history.agg(F.max("at")).first()[0] or 0) - horizon_months
     last_settled = scoring_month - horizon_months
     examples = history.dropna(subset=PLAN)
-    fitted = _fit(examples.where(F.col("at").between(last_settled - _TRAINING_MONTHS + 1, last_settled)))
+    weight = F.pow(0.5, (last_settled - F.col("at")) / half_life_months)
+    fitted = _fit(examples.where(F.col("at") <= last_settled).withColumn("weight", weight))
     probability = F.round(fitted, _PROBABILITY_DECIMALS).alias("lapse_probability")
     answers = examples.where(F.col("at") == scoring_month).select(*PLAN, "lapsed", probability)
     return Outcome(answers, _ranking_quality(answers))
@@ -44,7 +44,8 @@ def _features() -> Column:
     is_new = age == 0
     just_resumed = F.coalesce(F.col("at") - F.lag("at").over(history) > 1, F.lit(False))
     skipped_share = 1 - F.row_number().over(history) / (age + 1)
-    instalment_size = F.least(F.log(F.col("amount") / F.col("instalments")), F.lit(30.0))
+    # Close to the logarithm for any real amount, and still finite if a month's total overflows.
+    instalment_size = 100 * F.tanh(F.log(F.col("amount") / F.col("instalments")) / 100)
     return F.array(
         F.rint(F.log1p(age) * 4) / 4,
         F.rint(skipped_share * 10) / 10,
@@ -55,11 +56,12 @@ def _features() -> Column:
 
 def _fit(training: DataFrame) -> Column:
     """The fitted probability as an expression. Alike examples are counted first, so passes are cheap."""
-    cells = materialize(training.groupBy("features", F.col("lapsed").cast("double").alias("label")).count())
-    outcomes = dict(cells.groupBy("label").sum("count").collect())
+    alike = training.groupBy("features", F.col("lapsed").cast("double").alias("label"))
+    cells = materialize(alike.agg(F.sum("weight").alias("weight")))
+    outcomes = dict(cells.groupBy("label").sum("weight").collect())
     if len(outcomes) < 2:
         return F.lit((outcomes.get(1.0, 0) + 1) / (sum(outcomes.values()) + 2))
-    learner = LogisticRegression(weightCol="count", regParam=0.001, tol=1e-5)
+    learner = LogisticRegression(weightCol="weight", regParam=0.001, tol=1e-5)
     model = learner.fit(cells.withColumn("features", array_to_vector(F.col("features"))))
     terms = (F.col("features")[index] * float(weight) for index, weight in enumerate(model.coefficients.toArray()))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

@@ -1,6 +1,6 @@
 """Recommending funds from what the buyers of an investor's funds also bought."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundloom.functions.funds import if_purchase
@@ -14,11 +14,6 @@ from fundloom.runtime import materialize, measured
 
 _HOLDING = ["investor_id", "amfi_code"]
 
-# A purchase is related to this many of the investor's first purchases on either side of it.
-_CONTEXT = 4
-# A pooled account is read as several investors with about this many funds each.
-_BASKET_SIZE = 64
-_NEIGHBOURS = 10
 # Small enough that popularity mainly orders the funds that no neighbour speaks for.
 _POPULARITY_WEIGHT = 0.001
 
@@ -26,9 +21,10 @@ _POPULARITY_WEIGHT = 0.001
 def recommend_funds(orders: DataFrame, count: int = 5, test_days: int = 90) -> Outcome:
     """Recommend `count` funds that each investor lacks, learning from all but the last `test_days`.
 
-    The model is item-to-item nearest neighbours: a fund's score is the summed chance of going to it
-    from each fund held, plus a little for its popularity. The ranking is exact over all funds,
-    though only neighbours and the most popular are scored, since no other fund can beat those.
+    The model is a Markov chain over funds. Every step from an investor's first purchase of one fund
+    to that of the next counts, in both directions. A fund's score is the highest chance of stepping
+    to it from a fund held, plus a little for its popularity. The ranking is exact over all funds:
+    whoever holds n funds finds the best among the first n + `count` of each ranked list.
     The report counts hits in the test days, beside those of the most-bought funds.
     """
     # Redemptions are pooled under a null holding, so that the latest date of any order is known.
@@ -44,11 +40,8 @@ def recommend_funds(orders: DataFrame, count: int = 5, test_days: int = 90) -> O
     baskets = known.groupBy("investor_id").agg(F.count("*").alias("basket"))
     buyers = known.groupBy("amfi_code").count()
     popular = measured(total_before(buyers, [], [F.desc("count"), "amfi_code"], F.lit(1), "place").drop("count"))
-    neighbours = _neighbours(lookup(known, baskets, ["investor_id"]))
-    model = measured(lookup(neighbours, popular.withColumnRenamed("amfi_code", "neighbour"), ["neighbour"]))
-    related = lookup(known, model, ["amfi_code"], "inner").select(
-        "investor_id", F.col("neighbour").alias("amfi_code"), "chance", "place"
-    )
+    model = measured(_ranked_steps(known, popular))
+    related = _likeliest_steps(lookup(known, baskets, ["investor_id"]), model, count)
     answers = materialize(_best_unheld([related, _most_bought(baskets, popular, count)], known, count))
 
     tested = having_key(having_key(later, popular, ["amfi_code"]), baskets, ["investor_id"])
@@ -58,38 +51,47 @@ def recommend_funds(orders: DataFrame, count: int = 5, test_days: int = 90) -> O
     return Outcome(answers, _hits(tested, {"hits": answers, "baseline_hits": baseline}))
 
 
-def _neighbours(known: DataFrame) -> DataFrame:
-    """Each fund's most frequent companions, with their share of all its companions."""
-    part = F.pmod(F.xxhash64("amfi_code"), F.ceil(F.col("basket") / _BASKET_SIZE))
-    nearby = timeline(["investor_id", "part"], "first_date", "amfi_code").rowsBetween(-_CONTEXT, _CONTEXT)
-    links = (
-        known.withColumn("part", part)
-        .withColumn("context", F.collect_list("amfi_code").over(nearby))
-        .select("amfi_code", F.explode("context").alias("neighbour"))
-        .where(F.col("neighbour") != F.col("amfi_code"))
+def _ranked_steps(known: DataFrame, popular: DataFrame) -> DataFrame:
+    """Every `neighbour` of every fund with its `score`, numbered from the best by `choice`."""
+    following = F.lead("amfi_code").over(timeline(["investor_id"], "first_date", "amfi_code"))
+    steps = (
+        known.withColumn("following", following)
+        .dropna(subset=["following"])
+        .selectExpr("stack(2, amfi_code, following, following, amfi_code) AS (amfi_code, neighbour)")
         .groupBy("amfi_code", "neighbour")
         .count()
     )
-    strongest = top_per_key(links, ["amfi_code"], [F.desc("count"), "neighbour"], _NEIGHBOURS, "place")
-    totals = links.groupBy("amfi_code").agg(F.sum("count").alias("total"))
-    share = (F.col("count") / F.col("total")).alias("chance")
-    return lookup(strongest, totals, ["amfi_code"]).select("amfi_code", "neighbour", share)
+    steps = lookup(steps, popular.withColumnRenamed("amfi_code", "neighbour"), ["neighbour"])
+    chance = F.col("count") / F.sum("count").over(Window.partitionBy("amfi_code"))
+    choice = F.row_number().over(timeline(["amfi_code"], F.desc("score"), "neighbour"))
+    return steps.select("amfi_code", "neighbour", (chance + _popularity()).alias("score")).withColumn("choice", choice)
+
+
+def _likeliest_steps(held: DataFrame, model: DataFrame, count: int) -> DataFrame:
+    """Enough neighbours of each fund held that `count` remain even if the investor holds all the others."""
+    choices = model.groupBy("amfi_code").agg(F.max("choice").alias("choices"))
+    wanted = F.explode(F.sequence(F.lit(1), F.least("choices", (F.col("basket") + count).cast("int"))))
+    asked = lookup(held, choices, ["amfi_code"], "inner").withColumn("choice", wanted)
+    return lookup(asked, model, ["amfi_code", "choice"]).selectExpr("investor_id", "neighbour AS amfi_code", "score")
+
+
+def _popularity() -> Column:
+    return _POPULARITY_WEIGHT / (F.col("place") + 1)
 
 
 def _most_bought(baskets: DataFrame, popular: DataFrame, count: int) -> DataFrame:
     """Enough of the most-bought funds that `count` remain even if the investor holds all the others."""
     places = F.explode(F.sequence(F.lit(0), F.col("basket") + count - 1)).alias("place")
     return lookup(baskets.select("investor_id", places), popular, ["place"], "inner").select(
-        *_HOLDING, F.lit(0.0).alias("chance"), "place"
+        *_HOLDING, _popularity().alias("score")
     )
 
 
 def _best_unheld(proposals: list[DataFrame], held: DataFrame, count: int) -> DataFrame:
-    score = F.sum("chance") + _POPULARITY_WEIGHT / (F.min("place") + 1)
     scored = (
         stack([*proposals, held.select(*_HOLDING, F.lit(True).alias("held"))])
         .groupBy(*_HOLDING)
-        .agg(score.alias("score"), F.count("held").alias("held"))
+        .agg(F.max("score").alias("score"), F.count("held").alias("held"))
         .where(F.col("held") == 0)
     )
     best = top_per_key(scored, ["investor_id"], [F.desc("score"), "amfi_code"], count, "rank_no")

@@ -108,6 +108,29 @@ def test_an_investor_who_holds_nearly_everything_gets_what_is_left(spark):
     assert tuples(answers, "investor_id", "amfi_code") == expected
 
 
+def test_purchases_after_the_cutoff_do_not_reach_the_recommendations(orders, history):
+    is_later = F.col("transaction_date") > F.lit(history[history["days_back"] >= 90]["transaction_date"].max())
+    changed = orders.withColumn("amfi_code", F.when(is_later, F.col("amfi_code") + 1).otherwise(F.col("amfi_code")))
+    one, other = (tuples(recommendations.recommend_funds(rows).answers) for rows in (orders, changed))
+    assert one == other
+
+
+def test_every_step_of_a_wide_basket_reaches_the_recommendations(spark):
+    rows = [order(f"p{code}", when=code, investor="pool", code=code) for code in range(300)]
+    rows += [order("a", code=250), order("latest", when=400, kind="SELL")]
+    answers = recommendations.recommend_funds(orders_frame(spark, rows)).answers.where("investor_id = 'ann'")
+    assert tuples(answers, "rank_no", "amfi_code") == list(enumerate([249, 251, 0, 1, 2], 1))
+
+
+def test_months_of_long_ago_reach_the_fits(spark):
+    old = [order(f"o{month}", f"2019-0{month}-05", 10 * 20**month, "SIP", f"old {month}", 2) for month in (1, 2)]
+    recent = [order(f"r{month}", f"2024-0{month}-05", 100, "SIP") for month in range(1, 9)]
+    with_old, without = orders_frame(spark, old + recent), orders_frame(spark, recent)
+    forecasts = [forecast.forecast_inflows(rows, half_life_months=60).answers.first()[-1] for rows in (with_old, without)]
+    assert forecasts == [0, 100]
+    assert lapses.predict_lapses(with_old).answers.first()[-1] != lapses.predict_lapses(without).answers.first()[-1]
+
+
 def test_segments_are_tight_and_settled(orders):
     outcome = segments.segment_investors(orders)
     answers = outcome.answers.toPandas()
