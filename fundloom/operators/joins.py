@@ -42,9 +42,3 @@ def maybe_having_key(rows: DataFrame, table: DataFrame, keys: Sequence[str], wor
 def lacking_key(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in `table`."""
     return lookup(rows, table.select(*keys), keys, "left_anti")
-
-
-def apply_changes(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Upsert `changes` by key. If they have a `removed` column, rows marked in it only delete."""
-    additions = changes.where(~F.col("removed")) if "removed" in changes.columns else changes
-    return lacking_key(stored, changes, keys).union(additions.select(*stored.columns))

@@ -2,24 +2,27 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fundloom import cleaning
-from fundloom.functions import cells, exact
+from fundloom.functions import exact
 from fundloom.operators.columns import small_table
-from fundloom.quality.rejects import invalid_orders
-from fundloom.runtime import concurrently
+from fundloom.operators.dedup import keep_first
+from fundloom.operators.joins import maybe_having_key
+from fundloom.quality.rejects import judged_orders
+from fundloom.runtime import concurrently, measured
 from fundloom.sources import raw
 from fundloom.sources.stored import StoredTable
 
+_ID = ["transaction_id"]
 _ORDER_COLUMNS = """transaction_id string, investor_id string, amfi_code bigint, transaction_type string,
     transaction_date date, amount double, kyc_status string, state string"""
 _LOG_COLUMNS = """batch int, rows_read bigint, rejected_rows bigint, duplicate_rows bigint, inserted_rows bigint,
     inserted_amount double, table_rows bigint"""
 
-# Up to this size, a batch's ids are broadcast as 8-byte hashes.
-_SMALL_BATCH_ROWS = 5_000_000
+# The Bloom filter of a batch's ids has a word per row, up to this many: 134 MB of keys and bits.
+_MOST_FILTER_WORDS = 1 << 23
 
 
 class OrderLedger:
@@ -35,17 +38,23 @@ class OrderLedger:
         """Append the new orders among raw rows, unless the log shows `batch` as finished.
 
         The log entry is written last. Until then, another attempt replaces this one's rows.
+        The input is read once. Of the ledger only the ids are scanned, and only those that a Bloom
+        filter of the batch lets through are shuffled.
         """
         if batch in self.log.parts:
             return
+        flow = Observation()
+        judged = judged_orders(transactions).withColumn("raw_cells", F.when(F.isnotnull("reasons"), F.col("raw_cells")))
+        judged = measured(judged.observe(flow, F.count("*").alias("read"), F.count("reasons").alias("rejected")))
+        rows_read, rejected = flow.get["read"], flow.get["rejected"]
+        valid = judged.where(F.isnull("reasons"))
+        invalid = judged.where(F.isnotnull("reasons")).select("row_no", *_ID, "reasons", "raw_cells")
+
         stored = self.orders.read(set(self.orders.parts) - {batch})
-        rows_read, rows_before = concurrently(self._spark, [transactions.count, stored.count])
-        if rows_read <= min(_SMALL_BATCH_ROWS, rows_before / 2):
-            stored = _possibly_resent(stored, transactions)
-        new = cleaning.ORDERS.clean(transactions).join(stored.hint("merge"), "transaction_id", "left_anti")
-        (inserted, amount), rejected = concurrently(
-            self._spark, [partial(self._insert, new, batch), partial(self._reject, transactions, batch)]
-        )
+        resent = maybe_having_key(stored.select(*_ID), valid, _ID, min(rows_read + 1, _MOST_FILTER_WORDS))
+        new = keep_first(valid, _ID, ["row_no"]).join(resent.hint("merge"), _ID, "left_anti")
+        steps = [partial(self._insert, new, batch), stored.count, partial(self.quarantine.append, invalid, batch)]
+        (inserted, amount), rows_before, _ = concurrently(self._spark, steps)
         entry = (batch, rows_read, rejected, rows_read - rejected - inserted, inserted, amount, rows_before + inserted)
         self.log.append(small_table(self._spark, [entry], _LOG_COLUMNS), batch)
 
@@ -53,10 +62,6 @@ class OrderLedger:
         self.orders.append(orders, batch)
         return self.orders.read([batch]).agg(F.count("*"), exact.total("amount")).first()
 
-    def _reject(self, transactions: DataFrame, batch: int) -> int:
-        self.quarantine.append(invalid_orders(transactions), batch)
-        return self.quarantine.read([batch]).count()
-
 
 def load_delivery(spark: SparkSession, source: str, output: str, batch: int) -> DataFrame:
     """Load a folder's orders into an order ledger as one numbered batch.
@@ -79,9 +84,3 @@ def load_orders_by_year(spark: SparkSession, source: str, output: str) -> DataFr
         # A range of dates, unlike a test of the year, lets the scan skip row groups.
         ledger.load(transactions.where(F.col("load_date").between(f"{year:04}-01-01", f"{year:04}-12-31")), year)
     return ledger.log.read().withColumnRenamed("batch", "load_year")
-
-
-def _possibly_resent(stored: DataFrame, transactions: DataFrame) -> DataFrame:
-    """The stored orders that a small batch might repeat, found without shuffling the whole ledger."""
-    hashes = transactions.select(F.xxhash64(cells.tidied("transaction_id")).alias("id_hash")).distinct()
-    return stored.join(F.broadcast(hashes), F.xxhash64("transaction_id") == F.col("id_hash"), "left_semi")

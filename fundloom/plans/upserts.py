@@ -8,10 +8,11 @@ from fundloom.dataset import FundData
 from fundloom.functions.dates import month_key
 from fundloom.functions.funds import risk_grade
 from fundloom.operators.columns import stack
-from fundloom.operators.joins import apply_changes, lookup
+from fundloom.operators.joins import lookup
 from fundloom.operators.timeseries import timeline
 from fundloom.runtime import materialize, measured
 from fundloom.sources import documents, feed, raw
+from fundloom.sources.changes import ChangeTable
 from fundloom.sources.csv import write_csv
 from fundloom.sources.stored import StoredTable
 from fundloom.warehouse import star
@@ -91,14 +92,15 @@ class DailySeries:
 
     Each price keeps the `row_no` it came from, so that the outcome equals a full rebuild in
     whatever order, and however often, the raw rows are offered. Days are stored by month, but each
-    fund's last day lies in a final part, so that a refresh never reads months before its new rows.
+    fund's last day lies in a final part, so that a refresh reads no months before a fund's new rows.
+    It writes only the days that change.
     """
 
     def __init__(self, spark: SparkSession, location: str):
         columns = "amfi_code bigint, date date, nav double, nav_filled_flag boolean, row_no bigint, is_last boolean"
         month = F.least(F.greatest(month_key("date"), F.lit(_MONTH_PARTS[0])), F.lit(_MONTH_PARTS[1]))
         part = F.when(F.col("is_last"), _FINAL_PART).otherwise(month)
-        self._days = StoredTable(spark, location, columns, part)
+        self._days = ChangeTable(spark, location, columns, [*_PRICE_KEY, "is_last"], part)
 
     @property
     def landed_through(self) -> int | None:
@@ -107,7 +109,7 @@ class DailySeries:
 
     def start_from(self, history: DataFrame, landed_through: int | None = None) -> None:
         """Replace the stored series by that of some raw history."""
-        self._days.replace(_fill(cleaning.observed_prices(history)), batch=landed_through)
+        self._days.append(_fill(cleaning.observed_prices(history)), landed_through, replace=True)
 
     def apply(self, later_history: DataFrame, landed_through: int | None = None) -> DataFrame:
         """Take in further raw rows, and return the days that were `added` or `revised`.
@@ -127,11 +129,13 @@ class DailySeries:
             .where(F.isnull("old") | restated | (F.col("is_last") != F.col("old.is_last")))
             .withColumn("previous_nav", F.col("old.nav"))
             .withColumn("change_type", F.when(F.isnull("old"), "added").when(revised, "revised"))
+            .withColumn("was_last", F.col("old.is_last"))
             .drop("old")
         )
-        months = self._days.parts_of(changes)
-        self._days.replace(apply_changes(self._days.read(months), changes, _PRICE_KEY), months, landed_through)
-        return changes.where(F.isnotnull("change_type")).drop("row_no", "is_last")
+        overtaken = changes.where("was_last AND NOT is_last").withColumn("is_last", F.lit(True))
+        versions = [changes.withColumn("removed", F.lit(False)), overtaken.withColumn("removed", F.lit(True))]
+        self._days.append(stack(versions), landed_through)
+        return changes.where(F.isnotnull("change_type")).drop("row_no", "is_last", "was_last")
 
     def read(self) -> DataFrame:
         """The stored series."""
@@ -144,7 +148,7 @@ class DailySeries:
         """
         earliest = measured(arrived.groupBy("amfi_code").agg(F.min("date").alias("earliest")))
         tail_day = F.when(F.col("date") >= F.col("earliest"), F.col("date"))
-        day_before = arrived.select(F.date_sub("date", 1).alias("date"), F.lit(False).alias("is_last"))
+        day_before = earliest.withColumns({"date": F.date_sub("earliest", 1), "is_last": F.lit(False)})
         return (
             lookup(self._days.read_from(day_before), earliest, ["amfi_code"], "inner")
             .groupBy("amfi_code", tail_day.alias("tail_day"))

@@ -20,18 +20,12 @@ _FAULTS = {
 
 
 def judged_orders(transactions: DataFrame) -> DataFrame:
-    """Every raw row typed, with its `raw_cells` and, unless it is valid, the `reasons` why not."""
+    """Every raw row typed, with its `raw_cells` and, unless it is valid, the `reasons` why not. Works on streams too."""
     typed = cleaning.ORDERS.typed(transactions.withColumn("raw_cells", F.struct(*raw.FUND_TRANSACTIONS.columns)))
     faults = F.concat_ws(",", *(F.when(F.expr(test), fault) for fault, test in _FAULTS.items()))
     return typed.withColumn("reasons", F.when(~cleaning.ORDERS.is_valid(), faults))
 
 
-def invalid_orders(transactions: DataFrame) -> DataFrame:
-    """The rows that fail validation, as they are quarantined. Works on streams too."""
-    invalid = judged_orders(transactions).where(~cleaning.ORDERS.is_valid())
-    return invalid.select("row_no", "transaction_id", "reasons", "raw_cells")
-
-
 def rejected_orders(transactions: DataFrame) -> DataFrame:
     """Every row that cleaning drops: invalid ones, and duplicates with the `kept_row_no` they lose to."""
     winners = measured(

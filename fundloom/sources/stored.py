@@ -26,6 +26,13 @@ class Commits:
         self._number = int(names[-1].removesuffix(".json")) if names else 0
         self.current: dict = files.read_json(spark, f"{self._folder}/{names[-1]}") if names else {}
 
+    def ends_with(self, batch: int) -> bool:
+        """Whether the newest commit records `batch`, as it does when a stream repeats a batch after a stop."""
+        last_batch = self.current.get("batch")
+        if last_batch is not None and batch < last_batch:
+            raise ValueError(f"{self._folder} is past batch {batch}; was the stream's checkpoint replaced?")
+        return batch == last_batch
+
     def add(self, content: dict) -> None:
         """Commit `content`. Raises FileExistsError if another writer has committed meanwhile."""
         files.create_json(self._spark, f"{self._folder}/{self._number + 1:012d}.json", content)
@@ -62,12 +69,6 @@ class StoredTable:
         """The number of the latest numbered change."""
         return self._commits.current.get("batch")
 
-    def has_batch(self, batch: int) -> bool:
-        """Whether `batch` is the change committed last, as it is when a stream repeats it after a stop."""
-        if self.last_batch is not None and batch < self.last_batch:
-            raise ValueError(f"{self._location} is past batch {batch}; was the stream's checkpoint replaced?")
-        return batch == self.last_batch
-
     def parts_of(self, rows: DataFrame) -> set[int]:
         """The parts that `rows` belong to."""
         return {part for (part,) in rows.select(self._part).distinct().collect()}
@@ -82,11 +83,6 @@ class StoredTable:
             return small_table(self._spark, [], columns)
         return self._spark.read.schema(columns).parquet(*(f"{self._location}/{folder}" for folder in folders))
 
-    def read_from(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the lowest part that `rows` belong to, and of all higher parts."""
-        lowest = min(self.parts_of(rows), default=None) if self.parts else None
-        return self.read([part for part in self.parts if lowest is not None and part >= lowest])
-
     def replace(self, rows: DataFrame, parts: Collection[int] | None = None, batch: int | None = None) -> None:
         """Make `rows` the whole table, or the whole of the given parts."""
         rows, folder = self._shaped(rows), _new_folder()
@@ -111,7 +107,7 @@ class StoredTable:
         A numbered batch that is already in the table is skipped, so it is safe to offer it again.
         `changes` is read twice, first for its parts, so checkpoint it if it is costly.
         """
-        if batch is not None and self.has_batch(batch):
+        if batch is not None and self._commits.ends_with(batch):
             return
         parts = self.parts_of(changes) if self.parts else set()
         self.replace(combine(self.read(parts), changes), parts, batch)

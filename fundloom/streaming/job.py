@@ -5,6 +5,7 @@ batch that they took in, so every row counts exactly once. No job has a watermar
 resent or late row must be handled however late it is.
 """
 
+import threading
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
@@ -14,7 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fundloom.operators.columns import stack
 from fundloom.sources import files, raw
+from fundloom.sources.changes import ChangeTable
 from fundloom.sources.stored import StoredTable
 
 DatePart = Callable[[str], Column]
@@ -28,12 +31,16 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Starting a query briefly changes the session's settings, so jobs start one at a time.
+_STARTING = threading.Lock()
+
 
 class StreamingJob(ABC):
     """A job that follows an inbox and keeps its tables, and its checkpoint, under `output`.
 
-    A late row makes a job rewrite the part of a table that its date falls in. Parts are months by
-    default; at high volume, pass `dates.date_key` as `part_of` and keep it for the life of the job.
+    A batch appends only the rows that it changes. To find them, a job reads the parts of a table that
+    the batch's dates fall in, for the batch's funds or investors. Parts are months by default; at
+    high volume, pass `dates.date_key` as `part_of` and keep it for the life of the job.
     """
 
     inputs: Sequence[raw.RawTable]
@@ -42,18 +49,20 @@ class StreamingJob(ABC):
         self.spark = spark
         self.output = output
 
-    def start(self, inbox: str, every: str | None = None) -> StreamingQuery:
+    def start(self, inbox: str, every: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
         """Start or resume reading the Parquet files that land anywhere under `<inbox>/<table name>`.
 
         With `every`, such as "5 minutes", the query keeps running; without, it ends once it has
-        handled what has landed.
+        handled what has landed. The first start fixes the number of `state_partitions` for good, by
+        default at the session's shuffle partitions; allow one for every hundred million order ids.
         """
         stream = self._prepare(*(self._follow(f"{inbox}/{table.name}", table) for table in self.inputs))
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
         writer = stream.writeStream.outputMode("update").foreachBatch(self._handle).trigger(**trigger)
-        # Stateful stages are never coalesced, and every partition costs a state store.
-        one_per_core = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
-        with _default_settings(self.spark, _STATE_SETTINGS | one_per_core):
+        settings = {name: self.spark.conf.get(name, None) or value for name, value in _STATE_SETTINGS.items()}
+        if state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+        with _STARTING, _temporary_settings(self.spark, settings):
             return writer.option("checkpointLocation", f"{self.output}/checkpoint").start()
 
     @abstractmethod
@@ -68,8 +77,11 @@ class StreamingJob(ABC):
     def _take_in(self, rows: DataFrame, batch: int) -> None:
         """Bring the stored tables up to date with one batch of prepared rows."""
 
-    def _table(self, name: str, columns: str | None = None, part: Column | None = None) -> StoredTable:
-        return StoredTable(self.spark, f"{self.output}/{name}", columns, part)
+    def _table(self, name: str, columns: str, keys: Sequence[str], **options) -> ChangeTable:
+        return ChangeTable(self.spark, f"{self.output}/{name}", columns, keys, **options)
+
+    def _side_output(self, name: str) -> StoredTable:
+        return StoredTable(self.spark, f"{self.output}/{name}")
 
     def _follow(self, folder: str, table: raw.RawTable) -> DataFrame:
         files.make_folder(self.spark, folder)
@@ -85,29 +97,32 @@ class StreamingJob(ABC):
         self._take_in(self.spark.read.schema(rows.schema).parquet(journal), batch)
 
 
-def first_arrivals(stream: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """Each key's first row in `order`, emitted only by the batch in which the key first appears.
+def with_tallies(stream: DataFrame, counted: DataFrame, key: str) -> DataFrame:
+    """The rows of `stream`, and in each batch a row with the `times_seen` so far of every `key` that `counted` brings.
 
-    `dropDuplicates` would keep an arbitrary row of that batch and shuffle every copy. An
-    aggregation picks the right row and combines copies before the shuffle.
+    That count is all the state there is. `dropDuplicates` would shuffle every copy of a key, whereas
+    a count combines them first.
     """
-    first = F.min_by(F.struct(*(name for name in stream.columns if name not in (*keys, order))), order)
-    return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*keys)
-        .agg(first.alias("_first"), (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
-        .where("_is_new")
-        .select(*keys, "_first.*")
-    )
+    return stack([stream, counted.groupBy(key).agg(F.count("*").alias("times_seen"))])
+
+
+def first_arrivals(batch: DataFrame, key: str, order: str, names: Sequence[str]) -> DataFrame:
+    """The first counted row in `order` of each key that no earlier batch had, as its copies are all in this one."""
+    is_new = F.count(order) == F.max("times_seen")
+    keys = batch.groupBy(key).agg(F.min_by(F.struct(*names), order).alias("first"), is_new.alias("is_new"))
+    return keys.where("is_new").select(key, "first.*")
 
 
 @contextmanager
-def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+def _temporary_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -10,7 +10,7 @@ from fundloom.functions import exact
 from fundloom.functions.dates import month_key
 from fundloom.operators.columns import evaluate_once, stack
 from fundloom.operators.dedup import keep_first
-from fundloom.operators.joins import apply_changes, lookup
+from fundloom.operators.joins import lookup
 from fundloom.operators.timeseries import timeline
 from fundloom.runtime import measured
 from fundloom.sources import documents, feed, raw
@@ -20,17 +20,19 @@ from fundloom.streaming.job import DatePart, StreamingJob
 class DocumentPrices(StreamingJob):
     """A price table fed by price documents, in which a newer fetch corrects an older one.
 
-    A document holds its fund's whole history, so the table is divided by fund and not by date.
-    Keep `buckets` the same for the life of a table.
+    A batch appends its own prices and reads nothing that is stored. The newest fetch wins on reading.
     """
 
     inputs = (raw.API_RESPONSES,)
 
-    def __init__(self, spark: SparkSession, output: str, buckets: int = 16):
+    _KEY = ("scheme_code", "date")
+
+    def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         columns = "scheme_code bigint, date date, nav double, response_id bigint, fetched_at timestamp"
-        self._prices = self._table("prices", columns, F.pmod(F.xxhash64("scheme_code"), buckets))
-        self.skipped = self._table("skipped_responses")
+        newest = partial(keep_first, keys=self._KEY, order=documents.newest_first())
+        self._prices = self._table("prices", columns, self._KEY, settle=newest)
+        self.skipped = self._side_output("skipped_responses")
 
     def read(self) -> DataFrame:
         """The current prices, each with the response it came from."""
@@ -40,13 +42,10 @@ class DocumentPrices(StreamingJob):
         return documents.parse_price_responses(responses)
 
     def _take_in(self, parsed: DataFrame, batch: int) -> None:
-        def keep_newest(stored: DataFrame, usable: DataFrame) -> DataFrame:
-            items = documents.price_items(usable.select("scheme_code", "response_id", "fetched_at", "data"))
-            valid = evaluate_once(items, ["date", "nav"]).where("date IS NOT NULL AND nav > 0")
-            return keep_first(stack([stored, valid]), ["scheme_code", "date"], [*documents.newest_first(), "item_no"])
-
+        usable = documents.usable(parsed).select("scheme_code", "response_id", "fetched_at", "data")
+        valid = evaluate_once(documents.price_items(usable), ["date", "nav"]).where("date IS NOT NULL AND nav > 0")
         self.skipped.append(documents.skipped(parsed), batch)
-        self._prices.merge(documents.usable(parsed), keep_newest, batch)
+        self._prices.append_once(keep_first(valid, self._KEY, [*documents.newest_first(), "item_no"]), batch)
 
 
 class LatestPrices(StreamingJob):
@@ -57,7 +56,7 @@ class LatestPrices(StreamingJob):
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         columns = "scheme_code bigint, scheme_name string, net_asset_value double, date date, records_seen bigint"
-        self._latest = self._table("latest_prices", columns)
+        self._latest = self._table("latest_prices", columns, ["scheme_code"])
 
     def read(self) -> DataFrame:
         """The latest prices, with the number of valid records seen for each fund."""
@@ -74,14 +73,15 @@ class LatestPrices(StreamingJob):
         )
 
     def _take_in(self, updated: DataFrame, batch: int) -> None:
-        self._latest.merge(updated, partial(apply_changes, keys=["scheme_code"]), batch)
+        self._latest.append_once(updated, batch)
 
 
 class JumpAlerts(StreamingJob):
     """Alerts on prices that lie more than `limit_percent` from the fund's previous price by date.
 
     Every stored price carries its predecessor, and each fund has a closing entry that carries its
-    latest price. So a new price finds both neighbours without reading months before its own.
+    latest price. So a new price finds both neighbours without reading months before its own, and a
+    stray early date makes a batch read further back for that fund only.
     """
 
     inputs = (raw.NAV_HISTORY,)
@@ -93,8 +93,8 @@ class JumpAlerts(StreamingJob):
         super().__init__(spark, output)
         self._limit_percent = limit_percent
         columns = "amfi_code bigint, date date, nav double, previous_date date, previous_nav double"
-        self._steps = self._table("price_steps", columns, part_of("date"))
-        self._alerts = self._table("alerts", f"{columns}, change_percent double", F.year("date"))
+        self._steps = self._table("price_steps", columns, self._KEY, part=part_of("date"))
+        self._alerts = self._table("alerts", f"{columns}, change_percent double", self._KEY)
 
     def read(self) -> DataFrame:
         """The alerts that stand."""
@@ -116,8 +116,8 @@ class JumpAlerts(StreamingJob):
             "nav IS NOT NULL AND NOT (is_new AND removed)"
         )
         # Steps go last: until they are stored, a repeated batch works out the same verdicts.
-        self._alerts.merge(verdicts, partial(apply_changes, keys=self._KEY), batch)
-        self._steps.merge(steps, partial(apply_changes, keys=self._KEY), batch)
+        self._alerts.append_once(verdicts, batch)
+        self._steps.append(steps, batch)
 
     def _changed_steps(self, arrived: DataFrame) -> DataFrame:
         """The prices that are new, or whose predecessor is."""
@@ -131,7 +131,7 @@ class JumpAlerts(StreamingJob):
             stack([known, arrived, closing])
             .groupBy(*self._KEY)
             .agg(F.max("known_nav").alias("known_nav"), F.min_by("nav", "row_no").alias("nav"))
-            .select(*self._KEY, F.coalesce("known_nav", "nav").alias("nav"), F.isnull("known_nav").alias("is_new"))
+            .selectExpr(*self._KEY, "coalesce(known_nav, nav) AS nav", "isnull(known_nav) AND isnotnull(nav) AS is_new")
         )
         days = timeline(["amfi_code"], "date")
         steps = prices.withColumns({f"previous_{name}": F.lag(name).over(days) for name in ("date", "nav", "is_new")})

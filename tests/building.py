@@ -74,7 +74,7 @@ def raw_frame(spark, table, rows):
 
 
 def land(folder, **rows_by_table):
-    """Land all twelve tables in a folder; those not given are empty."""
+    """Land all tables in a folder; those not given are empty."""
     Path(folder).mkdir(parents=True, exist_ok=True)
     for table in raw.ALL_TABLES:
         pq.write_table(arrow_table(table, rows_by_table.get(table.name, [])), f"{folder}/{table.name}.parquet")
@@ -98,3 +98,8 @@ def tuples(frame, *columns):
     """The rows as tuples, sorted with nulls first."""
     rows = (frame.select(*columns) if columns else frame).collect()
     return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
+
+
+def rows_stored(folder):
+    """The rows that stored tables under a folder have ever written."""
+    return sum(pq.read_metadata(file).num_rows for file in Path(folder).glob("**/change-*/**/part-*.parquet"))

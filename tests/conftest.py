@@ -5,6 +5,7 @@ import os
 import pytest
 
 from fundloom.session import build_session
+from fundloom.sources import changes
 from tests.comparing import connect
 
 # Tests run hundreds of tiny queries, for which compiling quickly matters more than compiling well.
@@ -47,9 +48,25 @@ def configure(spark):
 
     def apply(settings):
         for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name))
+            before.setdefault(name, spark.conf.get(name, None))
             spark.conf.set(name, value)
 
     yield apply
     for name, value in before.items():
-        spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+@pytest.fixture
+def rows_read(monkeypatch):
+    """The rows that pass the pushed-down filter of each partial read of a change table."""
+    counts, prefilter = [], changes.maybe_having_key
+
+    def count_first(versions, *arguments):
+        counts.append(versions.count())
+        return prefilter(versions, *arguments)
+
+    monkeypatch.setattr(changes, "maybe_having_key", count_first)
+    return counts

@@ -17,7 +17,7 @@ from fundloom.plans.warehouse_load import clean_tables
 from fundloom.sources import raw
 from fundloom.sources.csv import read_csv
 from fundloom.warehouse.store import Warehouse
-from tests.building import day, document, fund, land, order, price, raw_frame, response, tuples
+from tests.building import day, document, fund, land, order, price, raw_frame, response, rows_stored, tuples
 
 RESPONSES = [
     response(1, 7, document(("1-1-2024", "10"), ("?", "1"), ("4-1-2024", "-"), ("3-1-2024", "12"), scheme_category="")),
@@ -193,6 +193,14 @@ def test_a_refreshed_series_equals_a_rebuild(spark, tmp_path):
     assert tuples(series.read()) == tuples(rebuilt, *series.read().columns)
 
 
+def test_a_small_refresh_reads_and_writes_little(spark, tmp_path, rows_read):
+    series = upserts.DailySeries(spark, str(tmp_path))
+    series.start_from(raw_frame(spark, raw.NAV_HISTORY, [price(n // 200, n % 200, 10) for n in range(8000)]))
+    late = [price(1, 200, 11), price(2, 199, 99), price(3, -50, 20)]
+    assert series.apply(raw_frame(spark, raw.NAV_HISTORY, [{**row, "row_no": 9000} for row in late])).count() == 51
+    assert rows_stored(tmp_path) == 8053 and sum(rows_read) < 300 and series.read().count() == 8051
+
+
 def test_a_small_delivery_is_checked_against_a_large_ledger(spark, tmp_path):
     history = land(tmp_path / "history", fund_transactions=[order(f"T{number}") for number in range(10)])
     delivery = land(tmp_path / "today", fund_transactions=[order(" T3 "), order("new")])

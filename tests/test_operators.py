@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fundloom.operators import joins, ranks, timeseries
 from fundloom.operators.columns import small_table, stack
-from fundloom.operators.components import lowest_connected
+from fundloom.operators.components import connected_components, lowest_connected
 from fundloom.operators.constraints import Constraints, ForeignKey
 from fundloom.operators.dedup import keep_first
 from fundloom.operators.tiles import group_by_tile, tile_pairs
@@ -42,12 +42,17 @@ def test_lookups_match_null_keys(spark):
     assert tuples(joins.lacking_key(rows, table, ["k"])) == [(2,)]
 
 
-def test_changes_insert_replace_and_remove(spark):
-    stored = small_table(spark, [(1, "a"), (2, "b"), (3, "c")], "k int, v string")
-    changes = small_table(
-        spark, [("B", 2, False), (None, 3, True), ("D", 4, False)], "v string, k int, removed boolean"
-    )
-    assert tuples(joins.apply_changes(stored, changes, ["k"])) == [(1, "a"), (2, "B"), (4, "D")]
+def test_a_bloom_prefilter_loses_no_row_however_full_it_is(spark):
+    rows, keys = spark.range(20_000), spark.range(0, 20_000, 40)
+    assert 500 <= joins.maybe_having_key(rows, keys, ["id"]).count() < 510
+    assert joins.maybe_having_key(rows, keys, ["id"], words=3).where("id % 40 = 0").count() == 500
+
+
+def test_components_of_more_edges_than_a_task_holds(spark):
+    chains = spark.range(300).where("id % 100 != 99").selectExpr("id * 7 % 300", "(id + 1) * 7 % 300")
+    found = dict(tuples(connected_components(chains, edges_per_task=40)))
+    lowest = {step * 7 % 300: min(n * 7 % 300 for n in range(300) if n // 100 == step // 100) for step in range(300)}
+    assert found == {node: root for node, root in lowest.items() if node != root}
 
 
 def test_stack_matches_columns_by_name(spark):

@@ -1,6 +1,7 @@
 """Reading and writing files, documents, the feed and stored tables."""
 
 import json
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from fundloom import cleaning
 from fundloom.dataset import FundData
 from fundloom.operators.columns import small_table
-from fundloom.sources import csv, documents, feed, raw
+from fundloom.sources import changes, csv, documents, feed, raw
 from fundloom.sources.stored import StoredTable
 from tests.building import document, raw_frame, response, tuples
 
@@ -63,9 +64,8 @@ def test_files_of_one_folder_are_never_matched_by_position(spark, tmp_path):
 
 
 @pytest.mark.parametrize("note", ["plain", '"two\nlines"'])
-def test_a_large_csv_is_split_only_if_no_value_spans_lines(spark, tmp_path, configure, monkeypatch, note):
-    monkeypatch.setattr(csv, "LARGE_FILE_BYTES", 1000)
-    configure({"spark.sql.files.maxPartitionBytes": "2000"})
+def test_a_csv_is_split_only_if_declared_to_have_no_value_that_spans_lines(spark, tmp_path, configure, note):
+    configure({"spark.sql.files.maxPartitionBytes": "2000", csv.SINGLE_LINE_SETTING: str(note == "plain")})
     lines = [f"T{n},{note},1,BUY,2024-01-01,{n}" for n in range(300)]
     (tmp_path / "08_transactions.csv").write_text("\n".join([ORDER_HEADER, *lines]))
     tasks = raw.read_landed(spark, str(tmp_path), raw.FUND_TRANSACTIONS).select(F.spark_partition_id()).distinct()
@@ -74,6 +74,18 @@ def test_a_large_csv_is_split_only_if_no_value_spans_lines(spark, tmp_path, conf
     assert [int(amount) for _, amount in ordered] == list(range(300))
 
 
+@pytest.mark.parametrize("single_line", [False, True])
+@pytest.mark.parametrize("body", ["1,x\n   \n2,y\n", "1,x\r\n2,y\r\n", "1,x\ry\n"])
+def test_csv_rows_do_not_depend_on_the_size_of_a_file_or_its_splits(spark, tmp_path, configure, body, single_line):
+    def rows(copies):
+        (tmp_path / f"{copies}.csv").write_bytes(f"a,b\n{body * copies}".encode())
+        return Counter(tuples(csv.read_csv(spark, f"{tmp_path}/{copies}.csv", single_line)))
+
+    expected = {row: 1000 * count for row, count in rows(1).items()}
+    configure({"spark.sql.files.maxPartitionBytes": "997"})
+    assert rows(1000) == expected
+
+
 def test_without_row_numbers_the_first_line_of_the_first_file_wins(spark, tmp_path):
     folder = tmp_path / "with space" / "01_fund_master.csv"
     folder.mkdir(parents=True)
@@ -263,3 +275,25 @@ class TestStoredTable:
             second.replace(rows(2))
         (unused,) = open_table().superseded_folders()
         assert not any(unused in file for file in open_table().read().inputFiles())
+
+
+def test_a_change_table_settles_folds_and_prunes_its_changes(spark, tmp_path, monkeypatch, capsys):
+    def table():
+        return changes.ChangeTable(spark, str(tmp_path), "k bigint, month int, v int", ["k", "month"], F.col("month"))
+
+    def rows(*values):
+        return small_table(spark, values, "k bigint, month int, v int, removed boolean")
+
+    monkeypatch.setattr(changes, "_FOLDED_TOGETHER", 2)
+    assert table().read().isEmpty()
+    table().append(rows(*[(key, month, 0, False) for key in (1, 2, 3) for month in (1, 2)]), 0)
+    for batch, change in enumerate([(1, 1, 5, False), (2, 2, 0, True), (1, 1, 6, False), (3, 1, 0, True)], 1):
+        table().append_once(rows(change), batch)
+        table().append_once(rows((1, 1, 99, False)), batch)
+    assert tuples(table().read()) == [(1, 1, 6), (1, 2, 0), (2, 1, 0), (3, 2, 0)]
+    assert len(table().superseded_folders()) == 3
+    assert tuples(table().read_beside(rows((1, 1, 0, False)))) == [(1, 1, 6)]
+    nearby = table().read_from(rows((1, 2, 0, False), (3, 1, 0, False)))
+    assert tuples(nearby) == [(1, 2, 0), (3, 2, 0)]
+    nearby.explain("formatted")
+    assert "And(GreaterThanOrEqual(_part,2),EqualTo(_bucket," in capsys.readouterr().out

@@ -10,7 +10,9 @@ from pyspark.errors import StreamingQueryException
 
 from fundloom.functions.dates import date_key, month_key
 from fundloom.streaming import orders, prices
-from tests.building import arrow_table, day, document, fund, funds_frame, order, price, response, tuples
+from tests.building import arrow_table, day, document, fund, funds_frame, order, price, response, rows_stored, tuples
+
+LONG_HISTORY = [price(code, when, 10) for code in range(40) for when in range(200)]
 
 
 @pytest.fixture
@@ -28,7 +30,7 @@ def deliver(spark, tmp_path, configure):
         for table, rows in zip(job.inputs, inputs):
             (tmp_path / table.name).mkdir(exist_ok=True)
             file = tmp_path / table.name / f"{number}.parquet"
-            pq.write_table(arrow_table(table, rows, 100 * number), file)
+            pq.write_table(arrow_table(table, rows, 100_000 * number), file)
             os.utime(file, (0, 1.7e9 / number))
         if stop_once:
             job._take_in = partial(store_then_die, job._take_in)
@@ -140,3 +142,47 @@ def test_orders_wait_for_prices_and_are_repriced_by_earlier_ones(deliver, part_o
     assert answers(job) == [("a", "priced", 10.0), ("b", "waiting", None)]
     job = deliver(job_class, [order("c", 35)], [price(1, 33, 9), price(1, 35, 98)], stop_once=True)
     assert answers(job) == [("a", "priced", 9.0), ("b", "priced", 9.0), ("c", "priced", 10.0)]
+
+
+def test_a_small_batch_of_prices_reads_and_writes_little(deliver, tmp_path, rows_read):
+    deliver(prices.JumpAlerts, LONG_HISTORY)
+    before = rows_stored(tmp_path)
+    job = deliver(prices.JumpAlerts, [price(1, 200, 10), price(2, 199, 99), price(3, -900, 20)])
+    assert tuples(job.read(), "amfi_code", "date") == [(3, day(0))]
+    assert rows_stored(tmp_path) - before == 5 and sum(rows_read) < 300
+
+
+def test_a_resent_price_reprices_nothing_and_a_late_one_only_its_own_orders(deliver, tmp_path, rows_read):
+    ledger = [order(f"{code} {when}", when, code=code) for code in range(40) for when in range(203)]
+    deliver(orders.OrderPricing, ledger, LONG_HISTORY)
+    before = rows_stored(tmp_path)
+    job = deliver(orders.OrderPricing, [], [price(1, 201, 11), price(2, 199, 99), price(3, -900, 20)])
+    assert tuples(job.read().where("nav != 10"), "transaction_id") == [("1 200",), ("1 201",)]
+    assert rows_stored(tmp_path) - before == 4 and sum(rows_read) < 200
+
+
+def test_a_small_batch_of_orders_writes_only_its_own_rows(deliver, tmp_path, rows_read):
+    deliver(orders.InvestorSessions, [order(f"{n}", n // 40 * 5, investor=f"{n % 40}") for n in range(2000)])
+    before = rows_stored(tmp_path)
+    deliver(orders.InvestorSessions, [order("new", 246, investor="1"), order("7"), order("stray", -900, investor="2")])
+    assert rows_stored(tmp_path) - before == 3 and sum(rows_read) < 60
+
+
+def test_a_new_document_rewrites_no_other_fund(deliver, tmp_path):
+    body = document(*[(f"{when}-1-2024", "10") for when in range(1, 31)])
+    deliver(prices.DocumentPrices, [response(code, code, body) for code in range(50)])
+    deliver(prices.DocumentPrices, [response(99, 1, body, hour=1)])
+    assert rows_stored(tmp_path) == 51 * 30
+
+
+def test_order_state_is_one_count_per_id_in_the_chosen_partitions(spark, tmp_path):
+    (tmp_path / "fund_transactions").mkdir()
+    delivery = arrow_table(orders.DailyFlows.inputs[0], [order("a"), order("a"), order("b")])
+    job = orders.DailyFlows(spark, f"{tmp_path}/out")
+    for name in ("first", "same rows again"):
+        pq.write_table(delivery, tmp_path / "fund_transactions" / f"{name}.parquet")
+        job.start(str(tmp_path), state_partitions=3).awaitTermination()
+    assert tuples(job.read(), "order_count") == [(2,)]
+    state = spark.read.format("statestore").load(f"{tmp_path}/out/checkpoint")
+    assert state.schema["value"].dataType.simpleString() == "struct<count:bigint>"
+    assert len(list(tmp_path.glob("out/checkpoint/state/0/[0-9]*"))) == 3
