@@ -7,17 +7,20 @@ from pyspark.sql import functions as F
 
 from fundloom.functions import names
 from fundloom.operators.columns import stack
-from fundloom.operators.joins import lookup
-from fundloom.operators.timeseries import before, timeline
-from fundloom.runtime import materialize_all
+from fundloom.operators.joins import having_key, lookup
+from fundloom.operators.timeseries import before, join_next, timeline
+from fundloom.runtime import materialize, measured
 
 _FUND = ["amfi_code"]
 _INTERVAL = ["previous_date", "date"]
 
-# The ratios by which face values are changed, or decimal points slip.
-_RESCALINGS = (2, 5, 10, 100, 1000, 10000)
-# How far a step may miss a ratio, as a share of its logarithm: 5 percent at 2, 17 percent at 10.
-_RESCALING_TOLERANCE = 0.07
+# A step by more than this factor is a break, which a rescaling may explain.
+_SMALLEST_BREAK = 1.5
+# A break is a rescaling if it misses a whole ratio by no more than this many of the fund's typical moves.
+_RESCALING_DEVIATIONS = 4.5
+_LEAST_TOLERANCE = 0.005
+# No market moves a price tenfold, so powers of ten get a wider tolerance.
+_POWER_OF_TEN_TOLERANCE = 0.1
 
 # A payout is a shortfall of at least this share of the price, and of this many typical deviations.
 _SMALLEST_PAYOUT = 0.003
@@ -26,13 +29,19 @@ _PAYOUT_DEVIATIONS = 7
 _QUARTER_DAYS = 91
 
 
-def adjusted_prices(prices: DataFrame, funds: DataFrame) -> DataFrame:
+def adjusted_prices(prices: DataFrame, funds: DataFrame, actions: DataFrame | None = None) -> DataFrame:
     """Each observed price with any `event` on its day, and its `adjusted_nav` in today's terms.
 
-    A step by a face-value ratio is a `face_value_change`, or a `decimal_slip` if the next price
-    undoes it. A `payout` is a fall of a payout plan that its yardstick does not share. Earlier
-    prices are scaled as if payouts had been reinvested, so any two adjusted prices give a total
-    return. Payouts are inferred: an irregular one that is lost in a fund's noise is left in.
+    Earlier prices are scaled as if payouts had been reinvested, so any two adjusted prices give a
+    total return. Declared `actions` apply from the first price on or after their day, and are marked
+    `is_declared`. Notices are incomplete, so the rest is inferred:
+
+    - A break by a whole ratio, within the fund's own noise and after what its sister plans moved, is a
+      `face_value_change`, or a `decimal_slip` if the next price undoes it.
+    - Such a break on a fund's last day is `unconfirmed`, and any other break `unexplained`. Neither is
+      adjusted, so a real crash stays a loss and the latest price is never restated.
+    - A `payout` is a fall of a payout plan that its yardstick does not share. An irregular one that
+      is lost in a fund's noise is left in.
     """
     plans = funds.select(
         "amfi_code",
@@ -40,45 +49,97 @@ def adjusted_prices(prices: DataFrame, funds: DataFrame) -> DataFrame:
         names.fund_key("scheme_name").alias("fund_key"),
         names.income_option("scheme_name").alias("income_option"),
     )
-    steps, plans = materialize_all({"steps": _with_rescalings(prices), "plans": plans}).values()
-    steps = _with_payouts(_with_excess(lookup(steps, plans, _FUND)))
+    days = timeline(_FUND, "date")
+    steps = prices.withColumns(
+        {"previous_date": F.lag("date").over(days), "step": F.log("nav") - F.log(F.lag("nav").over(days))}
+    )
+    steps = materialize(lookup(steps, plans, _FUND))
+    steps = materialize(_with_rescalings(_with_sister_steps(_with_notices(steps, actions))))
+    steps = _with_payouts(_with_excess(steps))
     later_breaks = F.sum(F.col("rescaling") + F.col("payout")).over(before(_FUND, F.desc("date")))
     factor = F.exp(F.zeroifnull(later_breaks) - F.col("slip"))
     event = (
         F.when(F.col("slip") != 0, "decimal_slip")
+        .when(F.isnotnull("doubt"), F.col("doubt"))
         .when(F.col("rescaling") != 0, "face_value_change")
         .when(F.col("payout") != 0, "payout")
     )
-    events = steps.select("amfi_code", "date", "nav", event.alias("event"), factor.alias("adjustment_factor"))
+    is_declared = F.expr("declared_rescaling != 0 OR declared_payout != 0 AS is_declared")
+    events = steps.select(*_FUND, "date", "nav", event.alias("event"), is_declared, factor.alias("adjustment_factor"))
     return events.withColumn("adjusted_nav", F.col("nav") * F.col("adjustment_factor"))
 
 
-def _with_rescalings(prices: DataFrame) -> DataFrame:
-    """Split each logarithmic step into a one-day `slip`, a lasting `rescaling` and the `move` left."""
+def _with_notices(steps: DataFrame, actions: DataFrame | None) -> DataFrame:
+    """Take the logarithmic `declared_rescaling` and `declared_payout` out of each `step`.
+
+    A declared change of face value that the prices do not show is ignored, as it would make a break.
+    """
+    if actions is None:
+        return steps.withColumns({"declared_rescaling": F.lit(0.0), "declared_payout": F.lit(0.0)})
+    dated = join_next(actions, steps.select(*_FUND, "date"), _FUND, "ex_date", "date").dropna(subset=["date"])
+    notices = dated.groupBy(*_FUND, "date").agg(
+        F.sum(F.log("face_value_ratio")).alias("ratio"), F.sum("payout_per_unit").alias("paid")
+    )
+    step = F.col("step")
+    declared = {
+        "declared_rescaling": F.when(F.abs(step - F.col("ratio")) < F.abs(step), F.col("ratio")),
+        "declared_payout": F.when(step.isNotNull(), -F.log1p(F.col("paid") / F.col("nav"))),
+    }
+    noticed = lookup(steps, measured(notices), [*_FUND, "date"])
+    noticed = noticed.withColumns({name: F.zeroifnull(size) for name, size in declared.items()}).drop("ratio", "paid")
+    return noticed.withColumn("step", step - F.col("declared_rescaling") - F.col("declared_payout"))
+
+
+def _with_sister_steps(steps: DataFrame) -> DataFrame:
+    """Add to each break the mean `sister_step` over the same days of its fund's plans that have no break."""
+    keys, is_break = ["fund_key", *_INTERVAL], F.abs("step") > math.log(_SMALLEST_BREAK)
+    breaks = measured(steps.where(is_break).select(*keys).dropna().distinct())
+    sisters = having_key(steps.where(~is_break), breaks, keys).groupBy(*keys).agg(F.avg("step").alias("sister_step"))
+    return lookup(steps, measured(sisters), keys)
+
+
+def _with_rescalings(steps: DataFrame) -> DataFrame:
+    """Split each step into a one-day `slip`, a lasting `rescaling` and the `move` left, or note a `doubt`."""
     days = timeline(_FUND, "date")
-    jump, next_jump = F.col("jump"), F.lead("jump").over(days)
-    stepped = prices.withColumns(
-        {"previous_date": F.lag("date").over(days), "step": F.log("nav") - F.log(F.lag("nav").over(days))}
-    ).withColumn("jump", _nearest_rescaling(F.col("step")))
-    # A jump that only the first or the last price shows has nothing to confirm it, so it is a slip.
+    step, jump, next_jump = F.col("step"), F.col("jump"), F.lead("jump").over(days)
+    is_break = F.abs(step) > math.log(_SMALLEST_BREAK)
+    noise = F.median(F.when(~is_break, F.abs(step) / _spread())).over(Window.partitionBy(*_FUND)) * _spread()
+    stepped = steps.withColumn("tolerance", F.greatest(_RESCALING_DEVIATIONS * noise, F.lit(_LEAST_TOLERANCE)))
+    own_step = step - F.zeroifnull("sister_step")
+    stepped = stepped.withColumn("jump", F.when(is_break, _nearest_rescaling(own_step)).otherwise(0.0))
+
+    # Whether the first price slipped or came before a rescaling, it is restated alike.
     slip = (
         F.when(F.isnull("previous_date") & F.lead("jump", 2).over(days).eqNullSafe(0.0), -next_jump)
-        .when(next_jump.isNull() & F.lag("jump").over(days).eqNullSafe(0.0), jump)
         .when(next_jump == -jump, jump)
         .otherwise(0.0)
     )
-    rescaling = jump - F.col("slip") + F.lag("slip", default=0.0).over(days)
-    return stepped.withColumn("slip", slip).select(
-        *_FUND, *_INTERVAL, "nav", "slip", rescaling.alias("rescaling"), (F.col("step") - jump).alias("move")
+    lasting = jump - F.col("slip") + F.lag("slip", default=0.0).over(days)
+    unconfirmed = next_jump.isNull() & (lasting != 0)
+    doubt = F.when(unconfirmed, "unconfirmed").when(is_break & (jump == 0), "unexplained")
+    return stepped.withColumn("slip", slip).withColumns(
+        {
+            "rescaling": F.when(unconfirmed, 0.0).otherwise(lasting) + F.col("declared_rescaling"),
+            "doubt": doubt,
+            "move": F.when(doubt.isNull(), step - jump + F.col("declared_payout")),
+        }
     )
 
 
 def _nearest_rescaling(step: Column) -> Column:
-    matches = (
-        F.when(F.abs(F.abs(step) - size) < _RESCALING_TOLERANCE * size, F.signum(step) * size)
-        for size in map(math.log, _RESCALINGS)
-    )
-    return F.coalesce(*matches, F.lit(0.0))
+    """The logarithm of the roundest whole ratio that lies within the `tolerance` of a step; 0 if none does."""
+    size = F.abs(step)
+    ratio, digits = F.exp(size), size / math.log(10)
+    leading = F.pow(10.0, F.floor(digits))
+    candidates = [F.pow(10.0, F.rint(digits)), F.rint(ratio / leading) * leading, F.rint(ratio)]
+    limits = [(candidate, F.col("tolerance")) for candidate in candidates] + [(candidates[0], _POWER_OF_TEN_TOLERANCE)]
+    fitting = (F.when(F.abs(size - F.log(candidate)) < limit, F.log(candidate)) for candidate, limit in limits)
+    return F.signum(step) * F.coalesce(*fitting, F.lit(0.0))
+
+
+def _spread() -> Column:
+    """Chance moves grow with the root of the trading days between two prices."""
+    return F.sqrt(F.greatest(F.datediff("date", "previous_date") - 2, F.lit(1)))
 
 
 def _with_excess(steps: DataFrame) -> DataFrame:
@@ -105,13 +166,11 @@ def _with_excess(steps: DataFrame) -> DataFrame:
 def _with_payouts(steps: DataFrame) -> DataFrame:
     """Add `payout`, the logarithmic fall that a distribution explains.
 
-    A shortfall counts if it stands out from the plan's noise on its own, or together with those on
-    the same day of other quarters; then their median is taken as its size.
+    Without a notice, a shortfall counts if it stands out from the plan's noise on its own, or together
+    with those on the same day of other quarters; then their median is taken as its size.
     """
     excess = F.col("excess")
-    # Chance moves grow with the root of the trading days between two prices.
-    spread = F.sqrt(F.greatest(F.datediff("date", "previous_date") - 2, F.lit(1)))
-    deviation = F.median(F.abs(excess) / spread).over(Window.partitionBy(*_FUND, "yardstick")) * spread
+    deviation = F.median(F.abs(excess) / _spread()).over(Window.partitionBy(*_FUND, "yardstick")) * _spread()
     quarters = Window.partitionBy(*_FUND, F.pmod(F.unix_date("date"), _QUARTER_DAYS))
     usual, occasions = F.median(excess).over(quarters), F.count(excess).over(quarters)
 
@@ -120,5 +179,10 @@ def _with_payouts(steps: DataFrame) -> DataFrame:
 
     recurs = (occasions >= 3) & stands_out(usual, deviation / F.sqrt(occasions))
     fits = F.abs(excess - usual) < _PAYOUT_DEVIATIONS * deviation
-    payout = F.when(recurs & fits, usual).when(stands_out(excess, deviation), excess).otherwise(0.0)
+    payout = (
+        F.when(F.col("declared_payout") != 0, F.col("declared_payout"))
+        .when(recurs & fits, usual)
+        .when(stands_out(excess, deviation), excess)
+        .otherwise(0.0)
+    )
     return steps.repartition(*_FUND).withColumn("payout", payout)

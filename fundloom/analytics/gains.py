@@ -6,6 +6,8 @@ All orders of a day share one price, so the line is built from daily totals: eve
 with a large share of all orders has only one row per day in any window.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,13 +17,18 @@ from fundloom.functions.funds import if_purchase, if_redemption, is_redemption
 from fundloom.operators.joins import lookup
 from fundloom.operators.ranks import total_before
 from fundloom.operators.timeseries import so_far, timeline, whole_series
-from fundloom.runtime import materialize
+from fundloom.runtime import measured
 
 _ACCOUNT = ["investor_id", "amfi_code"]
 _ACCOUNT_DAY = [*_ACCOUNT, "transaction_date"]
 
-# Positions on the line are whole thousandths of a unit, which doubles add without error.
+# Positions on the line are whole thousandths of a unit, held as decimals.
 _TICKS_PER_UNIT = 10**UNIT_DECIMALS
+_TICKS = "decimal(37, 0)"
+# An account with a purchase of more units than this is counted in a coarser unit, so that its line still fits.
+_MOST_UNITS = 1e18
+# A redemption of this many units is longer than any line.
+_ENDLESS_UNITS = 1e26
 _MONEY = "decimal(37, 11)"
 
 
@@ -47,7 +54,7 @@ def gains_by_term(priced_orders: DataFrame, long_term_months: int = 12, first_mo
         "investor_id",
         F.year(F.add_months("transaction_date", 1 - first_month)).alias("financial_year"),
         F.when(is_long, "long").otherwise("short").alias("term"),
-        ((F.col("end") - F.col("start")) / _TICKS_PER_UNIT).alias("units"),
+        _units(F.col("end") - F.col("start")).cast("double").alias("units"),
         "nav",
         "sale_nav",
     )
@@ -61,14 +68,23 @@ def gains_by_term(priced_orders: DataFrame, long_term_months: int = 12, first_mo
 
 
 def _in_ticks(priced_orders: DataFrame) -> DataFrame:
-    ticks = F.rint(F.col("units") * _TICKS_PER_UNIT).alias("ticks")
+    """The priced orders with their `ticks`, and `nav` per `scale` units; that is 1 but for absurdly large accounts."""
     priced = priced_orders.where(F.isnotnull("nav"))
-    return priced.select("transaction_id", "transaction_type", *_ACCOUNT_DAY, "nav", ticks)
+    priced = measured(priced.select("transaction_id", "transaction_type", *_ACCOUNT_DAY, "nav", "units"))
+    outsized = priced.where(~is_redemption() & (F.col("units") > _MOST_UNITS)).groupBy(*_ACCOUNT)
+    scales = measured(outsized.agg(F.pow(10.0, F.rint(F.log10(F.max("units") / _MOST_UNITS))).alias("scale")))
+    scaled = lookup(priced, scales, _ACCOUNT).fillna(1.0, ["scale"])
+    units = F.least(F.col("units") / F.col("scale"), F.lit(_ENDLESS_UNITS)).cast(f"decimal(30, {UNIT_DECIMALS})")
+    return scaled.withColumns({"ticks": (units * _TICKS_PER_UNIT).cast(_TICKS), "nav": F.col("nav") * F.col("scale")})
+
+
+def _units(ticks: Column) -> Column:
+    return ticks.cast("decimal(32, 0)") * F.lit(Decimal(1) / _TICKS_PER_UNIT)
 
 
 def _matched_sales(priced_orders: DataFrame) -> DataFrame:
     """Each redemption with the shares of lots that it has `taken` out of its day's."""
-    orders = materialize(_in_ticks(priced_orders))
+    orders = _in_ticks(priced_orders)
     sales = total_before(orders.where(is_redemption()), _ACCOUNT_DAY, ["transaction_id"], F.col("ticks"), "start")
 
     def share_of(lot: Column) -> Column:
@@ -91,7 +107,7 @@ def _ledger(orders: DataFrame) -> DataFrame:
     )
     ever_sold = F.max("asked").over(whole_series(_ACCOUNT, "transaction_date")) > 0
     # What has gone unmatched so far is the worst excess of sales over purchases up to now.
-    unmatched = F.greatest(F.max(F.col("asked_to") - F.col("bought_to")).over(history), F.lit(0.0))
+    unmatched = F.greatest(F.max(F.col("asked_to") - F.col("bought_to")).over(history), F.lit(0))
     return (
         days.withColumns({"bought_to": F.sum("bought").over(history), "ever_sold": ever_sold})
         .where("ever_sold")
@@ -99,7 +115,7 @@ def _ledger(orders: DataFrame) -> DataFrame:
         .withColumn("sold_to", F.col("asked_to") - unmatched)
         .withColumns(
             {
-                f"{side}_from": F.lag(f"{side}_to", default=0.0).over(timeline(_ACCOUNT, "transaction_date"))
+                f"{side}_from": F.lag(f"{side}_to", default=0).over(timeline(_ACCOUNT, "transaction_date"))
                 for side in ("bought", "sold")
             }
         )
@@ -135,27 +151,37 @@ def _lots_sold(ledger: DataFrame) -> DataFrame:
 def _value(sales: DataFrame) -> DataFrame:
     """Put a price on what each redemption has `taken`, in decimals wherever they can hold it."""
 
+    def worth(ticks: Column, nav: Column) -> Column:
+        # Many units at an ordinary price, or fewer at any price, keep the product within 37 digits.
+        many, few = (_units(ticks).try_cast(f"decimal({digits}, {UNIT_DECIMALS})") for digits in (19, 13))
+        return F.coalesce(many * exact.fixed(nav, 9), few * exact.fixed(nav, 15))
+
     def add_exactly(cost: Column, share: Column) -> Column:
-        return (cost + exact.fixed_worth(share["ticks"] / _TICKS_PER_UNIT, share["nav"])).try_cast(_MONEY)
+        return (cost + worth(share["ticks"], share["nav"])).try_cast(_MONEY)
 
     def add_roughly(cost: Column, share: Column) -> Column:
-        return cost + share["ticks"] / _TICKS_PER_UNIT * share["nav"]
+        return cost + _units(share["ticks"]) * share["nav"]
+
+    def add_ticks(ticks: Column, share: Column) -> Column:
+        return (ticks + share["ticks"]).cast(_TICKS)
 
     costed = sales.withColumns(
         {
-            "matched": F.aggregate("taken", F.lit(0.0), lambda ticks, share: ticks + share["ticks"]),
+            "matched": F.aggregate("taken", F.lit(0).cast(_TICKS), add_ticks),
             "exact_cost": F.aggregate("taken", F.lit(0).cast(_MONEY), add_exactly),
             "rough_cost": F.aggregate("taken", F.lit(0.0), add_roughly),
         }
     )
-    matched_units = F.col("matched") / _TICKS_PER_UNIT
-    exact_gain = exact.fixed_worth(matched_units, "nav") - F.col("exact_cost")
-    rough_gain = matched_units * F.col("nav") - F.col("rough_cost")
+    matched, scale = F.col("matched"), F.col("scale")
+    exact_gain = worth(matched, F.col("nav")) - F.col("exact_cost")
+    rough_gain = _units(matched) * F.col("nav") - F.col("rough_cost")
+    is_endless = F.col("units") / scale > _ENDLESS_UNITS
+    unmatched = F.when(is_endless, F.col("units") - _units(matched) * scale)
     return costed.select(
         "transaction_id",
         *_ACCOUNT,
-        matched_units.alias("matched_units"),
-        ((F.col("ticks") - F.col("matched")) / _TICKS_PER_UNIT).alias("unmatched_units"),
+        (_units(matched) * scale).alias("matched_units"),
+        unmatched.otherwise(_units(F.col("ticks") - matched) * scale).alias("unmatched_units"),
         F.coalesce(F.col("exact_cost").cast("double"), "rough_cost").alias("cost_amount"),
         F.coalesce(exact_gain.cast("double"), rough_gain).alias("realised_gain"),
     )

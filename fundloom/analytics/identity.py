@@ -9,7 +9,7 @@ from fundloom.operators.joins import lookup
 from fundloom.operators.timeseries import timeline
 
 _VERSIONED = ["scheme_name", "fund_house", "scheme_type", "scheme_category"]
-_ISIN = r"^[A-Z0-9]{12}\z"
+ISIN_FORM = r"^[A-Z0-9]{12}\z"
 
 
 def attribute_history(described_prices: DataFrame) -> DataFrame:
@@ -32,7 +32,7 @@ def lineages(master: DataFrame) -> DataFrame:
     """Group the raw master's codes that are connected through shared security ids."""
     coded = master.withColumnRenamed("scheme_code", "amfi_code").where(F.isnotnull("amfi_code"))
     isins = F.array(cells.tidied("isin_growth"), cells.tidied("isin_div_reinvestment"))
-    links = coded.select("amfi_code", F.explode(isins).alias("isin")).where(F.col("isin").rlike(_ISIN))
+    links = coded.select("amfi_code", F.explode(isins).alias("isin")).where(F.col("isin").rlike(ISIN_FORM))
     connected = lowest_connected(links, "amfi_code", "isin", "lineage_code")
     members = lookup(coded.select("amfi_code").distinct(), connected, ["amfi_code"]).withColumn(
         "lineage_code", F.coalesce("lineage_code", "amfi_code")

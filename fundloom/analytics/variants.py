@@ -5,10 +5,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundloom.analytics.identity import ISIN_FORM
 from fundloom.functions import cells, names
 from fundloom.operators.columns import stack
 from fundloom.operators.components import lowest_connected
-from fundloom.operators.joins import lookup
+from fundloom.operators.joins import lacking_key, lookup
 from fundloom.runtime import materialize
 
 
@@ -16,15 +17,12 @@ def match_variants(sources: Mapping[str, DataFrame]) -> DataFrame:
     """One row per scheme code in any source, with the fund that it is a plan of.
 
     `sources` hold `scheme_code` and `scheme_name`, the most trusted first. Codes belong together if
-    their names agree apart from plan, option, notes and spelling. A code that goes by two names
-    joins both groups, which is how a renamed fund is followed. `fund_code` is a group's lowest code.
+    their whole names agree apart from plan, option, remarks and spelling, unless that leaves only
+    the name of a `fund_house` of any source. Renames are followed in two ways: a code that goes by
+    two names joins both groups, and so do codes that share a security id (any column named `isin...`)
+    and agree in house, plan and option. `fund_code` is a group's lowest code.
     """
-    mentions = stack(
-        [
-            rows.select("scheme_code", cells.tidied("scheme_name").alias("scheme_name"), F.lit(rank).alias("source"))
-            for rank, rows in enumerate(sources.values())
-        ]
-    )
+    mentions = stack([_mentions(rows, rank) for rank, rows in enumerate(sources.values())])
     spellings = materialize(
         mentions.dropna(subset=["scheme_code"]).distinct().withColumn("fund_key", names.fund_key("scheme_name"))
     )
@@ -34,7 +32,7 @@ def match_variants(sources: Mapping[str, DataFrame]) -> DataFrame:
         best_name["scheme_name"].alias("scheme_name"),
         F.array_join(F.sort_array(F.collect_set(labels[F.col("source")])), ",").alias("sources"),
     )
-    grouped = lookup(schemes, lowest_connected(spellings, "scheme_code", "fund_key", "fund_code"), ["scheme_code"])
+    grouped = lookup(schemes, lowest_connected(_links(spellings), "scheme_code", "link", "fund_code"), ["scheme_code"])
     grouped = grouped.withColumn("fund_code", F.coalesce("fund_code", "scheme_code"))
     named_code = F.when(F.isnotnull("scheme_name"), F.col("scheme_code"))
     funds = grouped.groupBy("fund_code").agg(
@@ -50,3 +48,26 @@ def match_variants(sources: Mapping[str, DataFrame]) -> DataFrame:
         "variant_count",
         "sources",
     )
+
+
+def _mentions(rows: DataFrame, source: int) -> DataFrame:
+    isins = [cells.tidied(name) for name in rows.columns if name.startswith("isin")]
+    house = names.spelling_key("fund_house") if "fund_house" in rows.columns else F.lit(None).cast("string")
+    return rows.select(
+        "scheme_code",
+        cells.tidied("scheme_name").alias("scheme_name"),
+        F.lit(source).alias("source"),
+        F.array(*isins).cast("array<string>").alias("isins"),
+        house.alias("house_key"),
+    )
+
+
+def _links(spellings: DataFrame) -> DataFrame:
+    """Each code with the values that it shares with other plans of its fund."""
+    named = spellings.select("scheme_code", F.col("fund_key").alias("link"))
+    houses = spellings.select(F.col("house_key").alias("link")).distinct()
+    first_word = names.spelling_key(F.regexp_extract("scheme_name", r"(?U)\w+", 0))
+    same_plan = F.concat_ws("|", "isin", first_word, names.plan_kind("scheme_name"), names.income_option("scheme_name"))
+    identified = spellings.withColumn("isin", F.explode("isins")).where(F.col("isin").rlike(ISIN_FORM))
+    renamed = identified.dropna(subset=["fund_key"]).select("scheme_code", same_plan)
+    return lacking_key(named, houses, ["link"]).union(renamed)

@@ -53,8 +53,10 @@ class Rules:
         return without_landing_columns(self.valid(rows)).distinct()
 
     def _read_tested(self, rows: DataFrame) -> DataFrame:
-        tested = [*self.required, *self.positive]
-        return evaluate_once(self._read(rows.withColumnRenamed("scheme_code", "amfi_code"), tested), tested)
+        rows = rows.withColumnRenamed("scheme_code", "amfi_code")
+        # Columns that need no parsing stay outside the fence, so that filters on them reach the scan.
+        parsed = [name for name in text_columns(rows) if name in (*self.required, *self.positive)]
+        return evaluate_once(self._read(rows, parsed), parsed) if parsed else rows
 
     def _read_untested(self, rows: DataFrame) -> DataFrame:
         return self._read(rows, set(rows.columns).difference(self.required, self.positive))
@@ -119,6 +121,26 @@ BENCHMARKS = Rules(
     required=["amfi_code", "benchmark"],
     key=["amfi_code", "benchmark"],
 )
+NOTICES = Rules(
+    readers={
+        "ex_date": cells.iso_date,
+        "payout_per_unit": cells.number,
+        "old_face_value": cells.number,
+        "new_face_value": cells.number,
+    },
+    required=["amfi_code", "ex_date", "action_type"],
+    key=["amfi_code", "ex_date", "action_type"],
+)
+
+# The date columns whose formats a caller can choose.
+DATE_COLUMNS = {raw.NAV_HISTORY: "date", raw.FUND_TRANSACTIONS: "transaction_date"}
+
+
+def with_dates_read(rows: DataFrame, table: raw.RawTable, formats: Sequence[str] | None) -> DataFrame:
+    """Raw prices or orders with their dates in the usual form, read under `formats` if any are given."""
+    if not formats:
+        return rows
+    return rows.withColumn(DATE_COLUMNS[table], cells.formatted_date(DATE_COLUMNS[table], formats).cast("string"))
 
 
 def without_landing_columns(rows: DataFrame) -> DataFrame:
@@ -149,6 +171,12 @@ def first_prices(prices: DataFrame) -> DataFrame:
     return prices.groupBy(*PRICES.key).agg(F.min_by("nav", "row_no").alias("nav"), F.min("row_no").alias("row_no"))
 
 
+def last_prices(history: DataFrame) -> DataFrame:
+    """Each fund's observed price on its own last day. Only one row per fund and task is shuffled."""
+    last = F.max(F.struct("date", F.bitwise_not("row_no"), "nav")).alias("last")
+    return valid_prices(history).groupBy("amfi_code").agg(last).select("amfi_code", "last.date", "last.nav")
+
+
 def described_prices(history: DataFrame) -> DataFrame:
     """Observed prices with the fund's description, blanks being filled from its other prices."""
     observed = without_landing_columns(PRICES.clean(history))
@@ -160,15 +188,20 @@ def daily_prices(observed: DataFrame) -> DataFrame:
     return fill_days(observed, ["amfi_code"], "date", "nav_filled_flag")
 
 
-def clean_price_history(history: DataFrame) -> DataFrame:
+def clean_price_history(history: DataFrame, date_formats: Sequence[str] | None = None) -> DataFrame:
     """One described price per fund and calendar day. Unknown columns are null on filled days."""
-    daily = daily_prices(described_prices(history))
+    daily = daily_prices(described_prices(with_dates_read(history, raw.NAV_HISTORY, date_formats)))
     known = ["amfi_code", "date", *raw.PRICE_TEXT_COLUMNS, "nav", "nav_filled_flag"]
     observed = ~F.col("nav_filled_flag")
     extras = [F.when(observed, F.col(cells.quoted(name))).alias(name) for name in daily.columns if name not in known]
     return daily.select(*known, *extras)
 
 
+def clean_orders(transactions: DataFrame, date_formats: Sequence[str] | None = None) -> DataFrame:
+    """Each valid order once, with a standard type and identity-check status."""
+    return ORDERS.clean(with_dates_read(transactions, raw.FUND_TRANSACTIONS, date_formats))
+
+
 def clean_performance(reported: DataFrame) -> DataFrame:
     """One fact-sheet row per fund. Implausible figures are flagged, not dropped."""
     return PERFORMANCE.clean(reported).withColumns(
@@ -179,6 +212,20 @@ def clean_performance(reported: DataFrame) -> DataFrame:
     )
 
 
+def declared_actions(notices: DataFrame) -> DataFrame:
+    """The first valid notice per fund, day and kind: a `payout_per_unit`, or a `face_value_ratio` of new over old."""
+    typed = NOTICES.valid(notices).withColumn("action_type", F.upper("action_type"))
+    actions = typed.selectExpr(
+        *NOTICES.key,
+        "row_no",
+        "if(action_type = 'PAYOUT' AND payout_per_unit > 0, payout_per_unit, NULL) AS payout_per_unit",
+        """if(action_type = 'FACE VALUE' AND old_face_value > 0 AND new_face_value > 0,
+              new_face_value / old_face_value, NULL) AS face_value_ratio""",
+    )
+    valid = actions.dropna("all", subset=["payout_per_unit", "face_value_ratio"])
+    return without_landing_columns(keep_first(valid, NOTICES.key, ["row_no"]))
+
+
 CLEANERS: Mapping[raw.RawTable, Callable[[DataFrame], DataFrame]] = {
     raw.FUND_MASTER: clean_funds,
     raw.NAV_HISTORY: clean_price_history,
@@ -187,7 +234,7 @@ CLEANERS: Mapping[raw.RawTable, Callable[[DataFrame], DataFrame]] = {
     raw.CATEGORY_INFLOWS: CATEGORY_INFLOWS.clean,
     raw.FOLIO_COUNTS: FOLIO_COUNTS.clean,
     raw.SCHEME_PERFORMANCE: clean_performance,
-    raw.FUND_TRANSACTIONS: ORDERS.clean,
+    raw.FUND_TRANSACTIONS: clean_orders,
     raw.FUND_HOLDINGS: HOLDINGS.clean,
     raw.FUND_BENCHMARKS: BENCHMARKS.clean,
 }

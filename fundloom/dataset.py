@@ -1,6 +1,6 @@
 """One handle on a folder of landed tables, offering them raw, cleaned or in star shape."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,9 +12,13 @@ from fundloom.warehouse import star
 
 
 class FundData:
-    """Lazy views of the tables in `folder`. A table is only looked for when it is first needed."""
+    """Lazy views of the tables in `folder`. A table is only looked for when it is first needed.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    `date_formats` replaces the usual forms of the dates in `nav_history` or `fund_transactions`.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, date_formats: Mapping[str, Sequence[str]] | None = None):
+        self._date_formats = {table: (date_formats or {}).get(table.name) for table in cleaning.DATE_COLUMNS}
         self.spark = spark
         self.folder = folder
         self._raw: dict[raw.RawTable, DataFrame] = {}
@@ -22,7 +26,8 @@ class FundData:
     def read(self, table: raw.RawTable) -> DataFrame:
         """A raw table in its declared shape."""
         if table not in self._raw:
-            self._raw[table] = raw.read_raw(self.spark, self.folder, table)
+            rows = raw.read_raw(self.spark, self.folder, table)
+            self._raw[table] = cleaning.with_dates_read(rows, table, self._date_formats.get(table))
         return self._raw[table]
 
     def require(self, tables: Iterable[raw.RawTable]) -> None:

@@ -5,7 +5,8 @@ generated code, is cheap to plan for wide tables and never throws under ANSI mod
 the JVM never compiles a generated method of more than 8,000 bytes.
 """
 
-from collections.abc import Iterable
+import re
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,6 +23,20 @@ PADDED_MARKERS = ("nan", "NaN", "None")
 _NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _YEAR_1678_TO_2261 = r"(?:2[01][0-9][0-9]|1[7-9][0-9][0-9]|167[89]|16[89][0-9]|22[0-5][0-9]|226[01])"
 _TIME_OF_DAY = r"(?: (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?"
+_DATE_FIELDS = {
+    "yyyy": f"(?<year>{_YEAR_1678_TO_2261})",
+    "MMM": "(?<month>[A-Za-z]{3})",
+    "MM": "(?<month>[0-9]{2})",
+    "M": "(?<month>[0-9]{1,2})",
+    "dd": "(?<day>[0-9]{2})",
+    "d": "(?<day>[0-9]{1,2})",
+    "HH": "(?:[01][0-9]|2[0-3])",
+    "mm": "[0-5][0-9]",
+    "ss": "[0-5][0-9]",
+}
+
+# The formats that `iso_date` reads.
+ISO_FORMATS = ("yyyy-MM-dd", "yyyy-MM-dd HH:mm:ss")
 
 
 def quoted(name: str) -> str:
@@ -85,10 +100,23 @@ def day_first_date(name: str) -> Column:
     return F.expr(f"try_cast(array_join(reverse(split({text}, '-')), '-') AS DATE)")
 
 
-def named_month_date(name: str) -> Column:
-    """A `d-MMM-yyyy` date with an English month in any case."""
-    text = _matched(name, "[0-9]{1,2}-[A-Za-z]{3}-" + _YEAR_1678_TO_2261)
-    return F.expr(f"try_to_date({text}, 'd-MMM-yyyy')")
+def formatted_date(name: str, formats: Sequence[str]) -> Column:
+    """The date under the first of `formats` that reads the whole cell; a time of day is checked and dropped.
+
+    A format is made of `yyyy`, `MM`, `M`, `MMM` (English, in any case), `dd`, `d`, `HH`, `mm`, `ss`
+    and separators. Only `M` and `d` may lack a leading zero.
+    """
+    return F.coalesce(*(_read_date(F.col(quoted(name)), layout) for layout in formats))
+
+
+def _read_date(cell: Column, layout: str) -> Column:
+    pieces = [found[0] for found in re.finditer(r"([A-Za-z])\1*|.", layout, re.DOTALL)]
+    fields = [piece for piece in pieces if piece.isalpha() and piece != "T"]
+    if not set(fields) <= _DATE_FIELDS.keys() or sorted(own[0] for own in fields if own[0] in "yMd") != [*"Mdy"]:
+        raise ValueError(f"Date format {layout!r} needs one year, month and day, and only {', '.join(_DATE_FIELDS)}")
+    pattern = rf"(?U)^\s*+{''.join(_DATE_FIELDS.get(piece, re.escape(piece)) for piece in pieces)}\s*+\z"
+    ordered = F.when(cell.rlike(pattern), F.regexp_replace(cell, pattern, "${year}-${month}-${day}"))
+    return F.try_to_date(ordered, "yyyy-MMM-d") if "MMM" in pieces else ordered.try_cast("date")
 
 
 def _listed(values: Iterable[str]) -> str:

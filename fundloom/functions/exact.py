@@ -35,10 +35,13 @@ def total(value: Column | str, *, over: WindowSpec | None = None, decimals: int
     wholes, ticks = (part if over is None else part.over(over) for part in sums)
     carried = F.rint(ticks / _TICKS)
     wholes, ticks = wholes + carried, ticks - carried * _TICKS
+    if decimals is not None:
+        # Rounding the joined double instead would round twice.
+        sign, step = F.signum(wholes * _TICKS + ticks), 10.0 ** (_DECIMALS - decimals)
+        ticks = sign * F.floor(sign * ticks / step + 0.5) * step
     # Each form gives the nearest double at the sizes it is used for.
     joined = F.when(F.abs(wholes) < _TICKS_FIT_BELOW, (wholes * _TICKS + ticks) / _TICKS)
-    joined = F.zeroifnull(joined.otherwise(wholes + ticks / _TICKS))
-    return joined if decimals is None else F.round(joined, decimals)
+    return F.zeroifnull(joined.otherwise(wholes + ticks / _TICKS)) + 0.0
 
 
 def difference(left: Column | str, right: Column | str) -> Column:

@@ -1,30 +1,49 @@
-"""What a scheme name says: the underlying fund, and the plan and option that it is sold under."""
+"""What a scheme name says: the underlying fund, and the plan and option that it is sold under.
+
+The whole name is read. Only remarks on its history, and runs of words that name nothing but a plan
+or option, are taken out. When in doubt a word stays, since a missed match does less harm than a false one.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Words that name a sales plan, a way of paying out income, or nothing in particular.
+# Words that name a sales plan, a way and a rhythm of paying out income, or nothing in particular.
 _PLANS = "direct|regular|retail|institutional"
-_PAYOUTS = "payout|dividend|idcw|reinvestment|bonus"
-_FILLERS = "fund|portfolio|scheme|plan|option|units|the|and"
+_PAYOUTS = "payout|dividend|idcw|reinvestment|bonus|income distribution cum capital withdrawal"
+_RHYTHMS = r"daily|weekly|fortnightly|monthly|quarterly|half\W?yearly|annual|yearly"
+_FUND_WORDS = "fund|portfolio|scheme"
+_PLAN_WORDS = "plan|option|units"
+_FILLERS = f"{_FUND_WORDS}|{_PLAN_WORDS}|mutual|the|and"
+
+# Words that open a bracketed remark on a name's history.
+_REMARKS = "revised|renamed|formerly|erstwhile|earlier|previously|once"
 
 _ACCENTED, _PLAIN = "àáâãäåçèéêëìíîïñòóôõöùúûüý", "aaaaaaceeeeiiiinooooouuuuy"
 
-_VARIANT_WORD = f"(?:{_PLANS}|growth|{_PAYOUTS})"
-# The variant starts at the first such word that no "fund" follows, so "Growth Fund" stays whole.
-_VARIANT = rf"(?isU)\b{_VARIANT_WORD}\b(?![^(\n]*\b(?:fund|portfolio)\b).*"
-_NOTE = r"(?s)\([^()]*\)|\n.*"
+_REMARK = rf"(?iU)\(\s*+(?:{_REMARKS})\b[^()]*+\)?"
+_WORD = rf"(?:{_PLANS}|growth|{_PAYOUTS}|{_RHYTHMS}|{_PLAN_WORDS})\b"
+# A variant follows a separator, a word such as "fund" or a number, or else opens with a plan. It runs
+# up to a separator or the end, and no "fund" comes later. So "Growth Fund" and "Dividend Yield" stay whole.
+_OPENING = rf"(?<=[-–(),/\n\d]|\b(?:{_FUND_WORDS}))\s*+\b|\b(?=direct\b|(?:{_PLANS})\s++plan\b)"
+_CLOSING = r"(?=\h*+(?:[-–(),/\r\n]|$))(?!.*\b(?:fund|portfolio)\b)"
+_VARIANT = rf"(?isU)(?:{_OPENING}){_WORD}(?:\W++{_WORD}){{0,15}}{_CLOSING}"
 
 
 def base_name(name: Column | str) -> Column:
-    """A tidied name without its plan, option and notes, spaced regularly."""
-    bare = F.regexp_replace(F.regexp_replace(name, _VARIANT, ""), _NOTE, " ")
-    return F.btrim(F.regexp_replace(bare, r"(?U)\s+", " "), F.lit(" -(,"))
+    """A tidied name without its plan, option and remarks, spaced regularly."""
+    bare = F.regexp_replace(_without_remarks(name), _VARIANT, " ")
+    return F.btrim(F.regexp_replace(bare, r"(?U)(?:[\s()]|(?<!\w)[-–/]|[-–/](?!\w))++", " "), F.lit(" ,"))
 
 
 def fund_key(name: Column | str) -> Column:
-    """A key that all plans and spellings of one fund share; null if the name has no telling word."""
-    words = F.translate(F.lower(base_name(name)), _ACCENTED, _PLAIN)
+    """A key that all plans and spellings of one fund share; null if one word is all that is left of the name."""
+    base = base_name(name)
+    return F.when(base.rlike(r"(?U)\w\W++\w"), spelling_key(base))
+
+
+def spelling_key(text: Column | str) -> Column:
+    """The text without case, accents, punctuation and words that tell nothing; null if that leaves nothing."""
+    words = F.translate(F.lower(text), _ACCENTED, _PLAIN)
     return F.nullif(F.regexp_replace(words, rf"(?U)\b(?:{_FILLERS})\b|\W", ""), F.lit(""))
 
 
@@ -39,5 +58,9 @@ def income_option(name: Column | str) -> Column:
     return F.when(variant.rlike(rf"\b(?:{_PAYOUTS})\b"), "payout").when(variant.rlike(r"\bgrowth\b"), "growth")
 
 
+def _without_remarks(name: Column | str) -> Column:
+    return F.regexp_replace(name, _REMARK, " ")
+
+
 def _variant(name: Column | str) -> Column:
-    return F.lower(F.regexp_extract(name, _VARIANT, 0))
+    return F.lower(F.array_join(F.regexp_extract_all(_without_remarks(name), F.lit(_VARIANT), 0), " "))

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from fundloom.functions import exact
 from fundloom.operators.columns import evaluate_once, stack
+from fundloom.operators.joins import having_key
 from fundloom.operators.timeseries import timeline
+from fundloom.runtime import measured
 
 
 def price_gaps(prices: DataFrame, longer_than_days: int = 7) -> DataFrame:
@@ -25,25 +27,25 @@ def price_gaps(prices: DataFrame, longer_than_days: int = 7) -> DataFrame:
 def reconcile_sources(fetched_history: DataFrame, valid_history: DataFrame) -> DataFrame:
     """Count, for each fetched fund, the days on which documents and stored history agree or not.
 
-    Both sides may repeat a day; the first valid price counts. They are stacked and grouped once,
-    which settles the repeats and pairs the two sides in the same shuffle.
+    Both sides may repeat a day; the first valid price counts. The history of other funds is dropped
+    first. The rest is stacked and grouped once, which settles the repeats and pairs the two sides.
     """
     fetched = evaluate_once(fetched_history, ["date", "nav"]).select(
         F.col("scheme_code").alias("amfi_code"), F.when(F.col("nav") > 0, F.col("date")).alias("date"), "nav", "item_no"
     )
+    fetched = measured(fetched)
+    stored = having_key(valid_history, measured(fetched.select("amfi_code").distinct()), ["amfi_code"])
     days = (
-        stack([fetched, valid_history.select("amfi_code", "date", "nav", "row_no")])
+        stack([fetched, stored.select("amfi_code", "date", "nav", "row_no")])
         .groupBy("amfi_code", "date")
         .agg(
             F.when(F.isnotnull("date"), F.min_by("nav", "item_no")).alias("fetched"),
             F.min_by("nav", "row_no").alias("stored"),
-            F.count("item_no").alias("items"),
         )
     )
     fetched_nav, stored_nav = F.col("fetched"), F.col("stored")
     differs = fetched_nav != stored_nav
-    per_fund = days.groupBy("amfi_code").agg(
-        F.sum("items").alias("items"),
+    return days.groupBy("amfi_code").agg(
         F.count_if(fetched_nav == stored_nav).alias("equal_days"),
         F.count_if(differs).alias("differing_days"),
         F.count_if(fetched_nav.isNotNull() & stored_nav.isNull()).alias("document_only_days"),
@@ -51,4 +53,3 @@ def reconcile_sources(fetched_history: DataFrame, valid_history: DataFrame) -> D
         F.min(F.when(differs, F.col("date"))).alias("first_differing_date"),
         F.max(F.when(differs, F.abs(exact.difference(fetched_nav, stored_nav)))).alias("max_difference"),
     )
-    return per_fund.where(F.col("items") > 0).drop("items")

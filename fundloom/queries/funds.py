@@ -26,7 +26,9 @@ def fund_risk_metrics(spark: SparkSession, folder: str) -> DataFrame:
 def adjust_nav_for_splits(spark: SparkSession, folder: str) -> DataFrame:
     """Prices restated for changes of face value, payouts and slipped decimal points."""
     data = FundData(spark, folder)
-    return adjustments.adjusted_prices(data.prices, data.funds)
+    has_notices = raw.locate(spark, folder, raw.FUND_ACTIONS)
+    actions = cleaning.declared_actions(data.read(raw.FUND_ACTIONS)) if has_notices else None
+    return adjustments.adjusted_prices(data.prices, data.funds, actions)
 
 
 def benchmark_excess_returns(spark: SparkSession, folder: str) -> DataFrame:

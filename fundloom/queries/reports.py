@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundloom import cleaning
 from fundloom.dataset import FundData
 from fundloom.sources import raw
 from fundloom.warehouse import reports, star
@@ -46,8 +47,8 @@ def monthly_transactions(spark: SparkSession, folder: str) -> DataFrame:
 def latest_nav(spark: SparkSession, folder: str) -> DataFrame:
     """Each fund's price on its own last priced day."""
     data = FundData(spark, folder)
-    observed_days = star.price_rows(data.prices.withColumn("nav_filled_flag", F.lit(False)))
-    return reports.latest_nav(observed_days, data.funds)
+    last_days = cleaning.last_prices(data.read(raw.NAV_HISTORY)).withColumn("nav_filled_flag", F.lit(False))
+    return reports.latest_nav(star.price_rows(last_days), data.funds)
 
 
 def aum_by_fund_house(spark: SparkSession, folder: str) -> DataFrame:

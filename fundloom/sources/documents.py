@@ -7,6 +7,7 @@ from fundloom.functions import cells
 from fundloom.functions.funds import mentions
 from fundloom.operators.columns import evaluate_once
 from fundloom.operators.dedup import keep_first
+from fundloom.operators.joins import lookup
 from fundloom.sources import raw
 
 _PRICE_DOCUMENT = """struct<
@@ -25,6 +26,21 @@ _STRICT_JSON = {
 }
 
 
+def listed_funds(watch_list: DataFrame) -> DataFrame:
+    """One `scheme_label` per `scheme_code` of a watch list: the lowest, should a code be listed twice."""
+    code = raw.converted("scheme_code", dict(watch_list.dtypes)["scheme_code"], "bigint").alias("scheme_code")
+    funds = watch_list.groupBy(code).agg(F.min("scheme_label").cast("string").alias("scheme_label"))
+    return funds.dropna(subset=["scheme_code"])
+
+
+def watched(responses: DataFrame, watch_list: DataFrame | None) -> DataFrame:
+    """The price responses of the funds on a watch list, under its labels; all of them without a list."""
+    prices = responses.where(F.col("endpoint") == "nav")
+    if watch_list is None:
+        return prices
+    return lookup(prices.drop("scheme_label"), listed_funds(watch_list), ["scheme_code"], "inner")
+
+
 def parse_price_responses(responses: DataFrame, fail_on_malformed: bool = False) -> DataFrame:
     """The price responses with their descriptive fields and `data` items, or else their `problem`.
 

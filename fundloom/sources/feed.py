@@ -1,11 +1,16 @@
 """The daily price feed: semicolon-delimited records among headers, titles and notices."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundloom.functions import cells
 from fundloom.operators.columns import evaluate_once
 
+DATE_FORMATS = ("d-MMM-yyyy",)
+
 # A record's fields in order, each with its reader.
 _FIELDS = {
     "scheme_code": cells.whole_number,
@@ -13,19 +18,25 @@ _FIELDS = {
     "isin_div_reinvestment": cells.stripped,
     "scheme_name": cells.stripped,
     "net_asset_value": cells.number,
-    "date": cells.named_month_date,
+    "date": cells.formatted_date,
 }
 _HEADER_START = "Scheme Code"
 
 
-def feed_records(lines: DataFrame) -> DataFrame:
+def is_record() -> Column:
+    """Whether a line's `line_text` is a record."""
+    fields = F.split("line_text", ";", -1)
+    return (F.size(fields) == len(_FIELDS)) & ~F.col("line_text").rlike(rf"(?U)^\s*+{_HEADER_START}\s*+;")
+
+
+def feed_records(lines: DataFrame, date_formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
     """One typed row per record line; unreadable values are null. Works on streams too."""
+    readers = _FIELDS | {"date": partial(cells.formatted_date, formats=date_formats)}
     return (
-        lines.select("row_no", F.split("line_text", ";", -1).alias("fields"))
-        .where(F.size("fields") == len(_FIELDS))
-        .select("row_no", *(F.get("fields", index).alias(name) for index, name in enumerate(_FIELDS)))
-        .where(cells.stripped("scheme_code") != _HEADER_START)
-        .withColumns({name: read(name) for name, read in _FIELDS.items()})
+        lines.where(is_record())
+        .select("row_no", F.split("line_text", ";", -1).alias("fields"))
+        .select("row_no", *(F.get("fields", index).alias(name) for index, name in enumerate(readers)))
+        .withColumns({name: read(name) for name, read in readers.items()})
     )
 
 

@@ -11,6 +11,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from fundloom import cleaning
 from fundloom.analytics import adjustments, baskets, gains, identity, peers, portfolios, returns, variants, xirr
 from fundloom.analytics.positions import price_orders
 from fundloom.operators.columns import small_table
@@ -275,7 +276,65 @@ def test_adjusting_recovers_the_series_that_was_distorted(spark):
         (3, day(20), "decimal_slip"),
         (3, day(50), "face_value_change"),
         (4, day(0), "decimal_slip"),
-        (4, day(119), "decimal_slip"),
+        (4, day(119), "unconfirmed"),
     ]
     expected = [nav * distort(118) for distort in distortions.values() for nav in true] + [3.0]
+    expected[-2] *= 0.1
     assert [row[2] for row in tuples(adjusted, "amfi_code", "date", "adjusted_nav")] == pytest.approx(expected)
+
+
+def test_splits_of_any_ratio_are_adjusted_and_a_crash_is_not(spark):
+    true = [100 * math.exp(0.006 * (n % 2)) for n in range(40)]
+    falls = {1: 1 / 3, 2: 1 / 4, 3: 1 / 20, 4: 0.52, 5: 0.9 / 3, 6: 0.9, 7: 0.8, 8: 0.95}
+    prices = [(code, day(2 * n), nav * fall ** (n >= 20)) for code, fall in falls.items() for n, nav in enumerate(true)]
+    funds = funds_frame(spark, [fund(code, scheme_name="Alder Giants Fund - Growth") for code in (5, 6)])
+    notices = [
+        {"scheme_code": 7, "action_type": " face value", "old_face_value": "0", "new_face_value": "1"},
+        {"scheme_code": 7, "action_type": "FACE VALUE", "old_face_value": "10", "new_face_value": "8"},
+        {"scheme_code": 7, "action_type": "FACE VALUE", "old_face_value": "10", "new_face_value": "9"},
+        {"scheme_code": 8, "action_type": "Payout", "payout_per_unit": "5"},
+    ]
+    actions = raw_frame(spark, raw.FUND_ACTIONS, [{**notice, "ex_date": str(day(39))} for notice in notices])
+    adjusted = adjustments.adjusted_prices(prices_frame(spark, prices), funds, cleaning.declared_actions(actions))
+    rows = tuples(adjusted, "amfi_code", "date", "event", "is_declared", "adjustment_factor")
+    assert [(code, *rest[:2]) for code, when, *rest in rows if rest[0] and when == day(40)] == [
+        *[(code, "face_value_change", False) for code in (1, 2, 3)],
+        *[(4, "unexplained", False), (5, "face_value_change", False), (7, "face_value_change", True), (8, "payout", True)],
+    ]
+    factors = [row[-1] for row in rows if row[1] == day(0)]
+    assert factors == pytest.approx([1 / 3, 1 / 4, 1 / 20, 1, 1 / 3, 1, 0.8, 0.95])
+
+
+def test_a_labelled_set_of_names_has_no_false_and_no_missed_merge(spark):
+    funds = [
+        ["Alpha Dividend Yield - Direct Plan - Growth", "Alpha Dividend Yield Fund (Regular) Payout"],
+        ["Alpha Growth Opportunities - Regular Plan - IDCW", "ALPHA-GROWTH-OPPORTUNITIES-FUND-Direct-Growth (revised)"],
+        ["Alpha Opportunities Fund - Growth Option - Direct Plan"],
+        ["Alpha Regular Savings Plan - Growth", "Alpha Regular Savings Plan - Direct - Quarterly IDCW"],
+        ["Alpha Savings Fund - Growth", "Alpha Savings Fund - Monthly IDCW", "Alpha Savings Fund - Daily Dividend"],
+        ["Alpha Fixed Term Fund (Series 1) - Growth", "Alpha Fixed Term Fund Series 1 Regular Plan Payout"],
+        ["Alpha Fixed Term Fund (Series 2) - Growth"],
+        *(["Beta\nLiquid Fund", "Beta Liquid Fund  - DIRECT - IDCW"], ["Beta\nGilt Fund"]),
+        *(["Alpha - Growth"], ["Alpha - Dividend"], ["Gamma Union - Growth"], ["Gamma Union - Dividend"]),
+    ]
+    labelled = [(label, name, None) for label, names in enumerate(funds) for name in names]
+    labelled += [(20, "Beta Old Fund - Growth", "ZZF000000001"), (20, "Beta New Fund - Growth", "ZZF000000001")]
+    labelled += [(21, "Delta Heir Fund - Growth", "ZZF000000001"), (22, "Beta One Fund", "-"), (23, "Beta Two Fund", "-")]
+    rows = [(code, name, isin, "Gamma Union Mutual Fund") for code, (_, name, isin) in enumerate(labelled)]
+    master = small_table(spark, rows, "scheme_code bigint, scheme_name string, isin_growth string, fund_house string")
+    labels = [label for label, *_ in labelled]
+    matched = tuples(variants.match_variants({"master": master}), "scheme_code", "fund_code")
+    assert matched == [(code, labels.index(label)) for code, label in enumerate(labels)]
+
+
+def test_fifo_stays_exact_after_a_huge_position_and_survives_an_absurd_one(spark):
+    deals = {"ann": ["1e14", "-1e14", "10.001", "-4.999"], "bob": ["2e200", "-5e199"], "cy": ["3", "-1e200"]}
+    rows = [
+        order(f"{who}{when}", when, amount.lstrip("-"), "SELL" if amount[0] == "-" else "BUY", who)
+        for who, amounts in deals.items()
+        for when, amount in enumerate(amounts)
+    ]
+    priced = price_orders(orders_frame(spark, rows), prices_frame(spark, [(1, day(9), 1.0)]))
+    found = tuples(gains.realised_gains(priced), "transaction_id", "matched_units", "unmatched_units", "cost_amount")
+    assert found[:2] == [("ann1", 1e14, 0, 1e14), ("ann3", 4.999, 0, 4.999)]
+    assert found[2][1:] == pytest.approx((5e199, 0, 5e199)) and found[3] == ("cy1", 3, 1e200, 3)

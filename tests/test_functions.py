@@ -12,6 +12,12 @@ from pyspark.sql import functions as F
 
 from fundloom.functions import cells, dates, exact, funds, names
 from fundloom.operators.columns import small_table
+from tests.building import tuples
+
+
+def named_month_date(name):
+    return cells.formatted_date(name, ["d-MMM-yyyy"])
+
 
 # Deliberately spoiled cells, made up for these tests, with what each reader should make of them.
 READINGS = {
@@ -37,7 +43,7 @@ READINGS = {
         "3-6-2024": date(2024, 6, 3), " 03-06-2024": date(2024, 6, 3), "31-02-2024": None, "2024-06-03": None,
         "3-6-24": None,
     },
-    cells.named_month_date: {
+    named_month_date: {
         "3-jUN-2024": date(2024, 6, 3), "30-Sep-2024": date(2024, 9, 30), "31-Sep-2024": None, "3-June-2024": None,
         "3-Xyz-2024": None,
     },
@@ -56,7 +62,11 @@ READINGS = {
     names.fund_key: {
         "Aldér Growth Fund - Direct Plan - Growth": "aldergrowth",
         "ALDER-GROWTH-PORTFOLIO-(Regular)-Payout (once called Birch Fund)": "aldergrowth",
-        "Alder\xa0Term Fund Series 4 - Payout\nSide pocket": "aldertermseries4",
+        "Alder\xa0Term Fund Series 4 - Payout\nSide pocket": "aldertermseries4sidepocket",
+        "Alder Large Cap Fund - Direct Plan Growth Plan - Growth Option": "alderlargecap",
+        "Alder Large Cap Direct Growth": "alderlargecap",
+        "Alder Term Fund - Direct Plan - Series 2 - Half-Yearly IDCW": "aldertermseries2",
+        "Alder - Growth": None,
         "Direct Plan": None,
     },
 }
@@ -101,6 +111,9 @@ def test_date_keys_convert_both_ways(spark):
         ([123456789012.34, -123456789012.33], None, 0.01),
         ([1.0, 0.005], 2, 1.01),
         ([-1.0, -0.005], 2, -1.01),
+        ([500000000.0, 0.00499999], 2, 500000000.0),
+        ([-500000000.0, -0.00499999], 2, -500000000.0),
+        ([500000000.0, -0.005], 2, 500000000.0),
         ([None], None, 0.0),
         ([1e300, 1e300, 1.0], None, 2e300),
         ([1e-12, 1e-12], None, 2e-12),
@@ -110,6 +123,15 @@ def test_total(spark, values, decimals, expected):
     assert apply(spark, lambda cell: exact.total(cell, decimals=decimals), values, "double") == [expected]
 
 
+def test_totals_next_to_a_tie_are_rounded_once(spark):
+    wholes, offsets = (0, 1, -1, 7 * 10**8, -(10**12)), ("0.005", "0.00499999", "0.00500001", "0.495", "0.50499999")
+    cases = [(whole, sign * Decimal(offset)) for whole in wholes for offset in offsets for sign in (1, -1)]
+    rows = [(case, float(value)) for case, values in enumerate(cases) for value in values]
+    totals = small_table(spark, rows, "id int, value double").groupBy("id").agg(exact.total("value", decimals=2))
+    expected = [float(sum(values).quantize(Decimal("0.01"), ROUND_HALF_UP)) for values in cases]
+    assert [total for _, total in tuples(totals)] == expected
+
+
 def test_totals_equal_decimal_sums_at_every_size(spark):
     draw = random.Random(0)
     groups = {}

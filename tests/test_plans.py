@@ -6,11 +6,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from fundloom import runtime
+from fundloom import cleaning, runtime
 from fundloom.analytics import oversight, positions, returns
 from fundloom.dataset import FundData
 from fundloom.operators.dedup import keep_first
 from fundloom.operators.joins import lookup
+from fundloom.quality import profiles
+from fundloom.quality.prices import reconcile_sources
 from fundloom.sources import documents, raw
 
 
@@ -52,6 +54,18 @@ def test_scans_read_only_what_is_used(data, plan_of):
     assert "scheme_name" not in plan_of(data.clean(raw.NAV_HISTORY).select("amfi_code", "date", "nav"))
     assert "kyc_status" not in plan_of(data.orders.select("amount"))
     assert "EqualTo(endpoint,scheme_list)" in plan_of(data.catalogue)
+    assert "EqualTo(scheme_code,7)" in plan_of(data.prices.where("amfi_code = 7"))
+
+
+def test_last_prices_and_profiles_shuffle_neither_days_nor_cells(data, plan_of):
+    history = data.read(raw.NAV_HISTORY)
+    assert not re.search(r"Exchange.*date", plan_of(cleaning.last_prices(history)))
+    assert not re.search(r"Exchange.*scheme_name", plan_of(profiles.table_profile(raw.file_cells(history))))
+
+
+def test_reconciling_drops_unfetched_funds_before_any_shuffle(data, plan_of):
+    fetched, history = documents.price_history(data.price_documents), cleaning.valid_prices(data.read(raw.NAV_HISTORY))
+    assert "LeftSemi" in plan_of(reconcile_sources(fetched, history)).split("Exchange hashpartitioning")[-1]
 
 
 def test_per_fund_work_adds_one_shuffle_to_that_of_the_repeats(data, plan_of):

@@ -104,7 +104,9 @@ def test_solved_rates_are_roots(spark, sample, duck):
 
 def test_adjusted_prices_have_no_breaks_left(spark, sample, duck):
     adjusted = QUERIES["adjust_nav_for_splits"](spark, sample).toPandas().sort_values(["amfi_code", "date"])
-    steps = np.log(adjusted[["nav", "adjusted_nav"]]).groupby(adjusted["amfi_code"]).diff().abs().max()
+    doubted = adjusted["event"].isin(["unconfirmed", "unexplained"])
+    steps = np.log(adjusted[["nav", "adjusted_nav"]]).groupby(adjusted["amfi_code"]).diff().abs()[~doubted].max()
+    assert doubted.sum() <= 0.05 * adjusted["event"].isin(["face_value_change", "decimal_slip"]).sum()
     assert len(adjusted) == len(duck.sql(sql.statement("observed_prices")))
     assert steps["nav"] > np.log(9) and steps["adjusted_nav"] < np.log(1.25)
 
@@ -114,7 +116,7 @@ def test_matched_plans_stay_within_one_house(spark, sample, duck):
     master = duck.sql(sql.statement("clean_fund_master")).df()
     known = matched.merge(master, left_on="scheme_code", right_on="amfi_code")
     assert matched["scheme_code"].is_unique and len(known) == len(master)
-    assert (matched["variant_count"] > 1).mean() > 0.5
+    assert (matched["variant_count"] > 1).mean() > 0.5 and matched.groupby("fund_code").size().quantile(0.9) <= 4
     houses = known["fund_house"].str.lower().str.split().str[0]
     assert houses.groupby(known["fund_code"]).nunique().max() == 1
 
