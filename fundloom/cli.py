@@ -1,17 +1,24 @@
 """The command line: one command per job, each taking its input and output locations."""
 
 import argparse
+import json
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fundloom import queries
 from fundloom.dataset import FundData
 from fundloom.plans import extracts, ingest, manifest, order_load, performance, quality_report, refresh, upserts
+from fundloom.plans.factsheets import publish_factsheets
+from fundloom.plans.report_pack import publish_reports, stored_report
+from fundloom.plans.standard_dates import standardise_dates
 from fundloom.plans.warehouse_load import build_warehouse, clean_tables, find_violations
+from fundloom.plans.watch_list import ingest_watch_list
 from fundloom.session import build_session
-from fundloom.sources.csv import MissingHeaderError, write_csv
+from fundloom.sources.csv import SINGLE_LINE_SETTING, MissingHeaderError, read_csv, write_csv
 from fundloom.sources.raw import MissingColumnsError
 from fundloom.streaming import orders, prices
 from fundloom.warehouse.reports import REPORTS
@@ -28,7 +35,6 @@ _STREAMS = {
     "investor-sessions": orders.InvestorSessions,
     "order-pricing": orders.OrderPricing,
 }
-_REPORTS = {report.__name__: report for report in REPORTS}
 
 # Every argument that a command can take, under the name of the job's parameter.
 _ARGUMENTS = {
@@ -40,6 +46,10 @@ _ARGUMENTS = {
     "statement": {"help": "Spark SQL over the warehouse's tables"},
     "--fail-on-malformed": {"action": "store_true", "help": "fail on a malformed response instead of skipping it"},
     "--stop-on-violation": {"action": "store_true", "help": "fail on rows that break a rule instead of quarantining"},
+    "watch_list": {"help": "CSV file with the columns scheme_code and scheme_label"},
+    "--watch-list": {"help": "take only the funds in this CSV file of scheme_code and scheme_label"},
+    "--month": {"type": lambda text: date.fromisoformat(f"{text}-01"), "help": "yyyy-MM, for the two assets reports"},
+    "--date-formats": {"type": json.loads, "help": 'lists by table, such as {"nav_history": ["yyyy/MM/dd"]}'},
     "--every": {"help": "keep running and look for deliveries at this interval, such as '5 minutes'"},
     "--master-from": {"help": "folder that holds the fund master (redemption-pressure only; default: the inbox)"},
 }
@@ -51,20 +61,25 @@ def main(argv: Sequence[str] | None = None) -> None:
     job, shown, saved = options.pop("job"), options.pop("show"), options.pop("save")
     logging.basicConfig(format="%(message)s")
     logging.getLogger("fundloom").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session()
+    if options.pop("single_line_csv"):
+        spark.conf.set(SINGLE_LINE_SETTING, "true")
     try:
-        result = job(SparkSession.getActiveSession() or build_session(), **options)
+        if options.get("watch_list"):
+            options["watch_list"] = read_csv(spark, options["watch_list"])
+        result = job(spark, **options)
     except _INPUT_ERRORS as error:
         raise SystemExit(f"fundloom: {error}") from error
     if saved:
-        write_csv(result, f"{saved}/result.csv")
+        nested = {name: F.to_json(name) for name, kind in result.dtypes if kind.startswith(("array", "struct"))}
+        write_csv(result.withColumns(nested), f"{saved}/result.csv")
     else:
         result.show(shown, truncate=60)
 
 
-def _report(spark: SparkSession, name: str, warehouse: str) -> DataFrame:
+def _report(spark: SparkSession, name: str, warehouse: str, month: date | None) -> DataFrame:
     """Run a standard report on the stored warehouse."""
-    report = _REPORTS[name]
-    return report(*map(Warehouse(spark, warehouse).table, REPORTS[report]))
+    return stored_report(Warehouse(spark, warehouse), name, month)
 
 
 def _sql(spark: SparkSession, warehouse: str, statement: str) -> DataFrame:
@@ -103,23 +118,28 @@ def parser() -> argparse.ArgumentParser:
             subparser.add_argument(argument, **_ARGUMENTS[argument])
         subparser.add_argument("--show", type=int, default=50, help="how many result rows to print")
         subparser.add_argument("--save", metavar="FOLDER", help="write the whole result to FOLDER/result.csv instead")
+        subparser.add_argument("--single-line-csv", action="store_true", help="split CSV files at any line break")
         subparser.set_defaults(job=job)
 
-    add("ingest", ingest.ingest_documents, "source", "output", "--fail-on-malformed")
-    add("extracts", extracts.publish_extracts, "source", "output", "--fail-on-malformed")
+    add("ingest", ingest.ingest_documents, "source", "output", "--fail-on-malformed", "--watch-list")
+    add("extracts", extracts.publish_extracts, "source", "output", "--fail-on-malformed", "--watch-list")
+    add("watch", ingest_watch_list, "source", "output", "watch_list")
+    add("dates", standardise_dates, "source", "output", "--date-formats")
+    add("factsheets", publish_factsheets, "source", "output")
     add("performance", performance.derive_performance, "source", "output")
     add("manifest", manifest.load_manifest, "source")
     add("quality", quality_report.report_quality, "source", "output")
-    add("clean", clean_tables, "source", "output")
+    add("clean", clean_tables, "source", "output", "--date-formats")
     add("check", find_violations, "source")
-    add("warehouse", build_warehouse, "source", "output", "--stop-on-violation")
+    add("warehouse", build_warehouse, "source", "output", "--stop-on-violation", "--date-formats")
     add("refresh", refresh.refresh_from_documents, "source", "output")
     add("load-orders", order_load.load_delivery, "source", "output", "batch")
     add("backfill-orders", order_load.load_orders_by_year, "source", "output")
     add("merge-feed", upserts.merge_feed, "source", "output")
     add("update-funds", upserts.update_funds, "source", "output")
     add("refresh-series", upserts.refresh_series, "source", "output")
-    add("report", _report, "warehouse", names=list(_REPORTS))
+    add("report", _report, "warehouse", "--month", names=[report.__name__ for report in REPORTS])
+    add("report-pack", publish_reports, "warehouse", "output", "--month")
     add("sql", _sql, "warehouse", "statement")
     add("stream", _stream, "inbox", "output", "--every", "--master-from", names=list(_STREAMS))
     add("query", _query, "source", names=sorted(queries.by_name()))

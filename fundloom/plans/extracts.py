@@ -1,44 +1,61 @@
 """Market extracts: ten CSV files about the scheme list, the watched funds and the daily feed."""
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fundloom.analytics import summaries
 from fundloom.operators.columns import small_table
-from fundloom.runtime import concurrently, materialize_all
+from fundloom.runtime import concurrently, materialize_all, measured
 from fundloom.sources import documents, feed, raw
 from fundloom.sources.csv import read_csv, write_csv
 
 
-def publish_extracts(spark: SparkSession, source: str, output: str, fail_on_malformed: bool = False) -> DataFrame:
+def publish_extracts(
+    spark: SparkSession, source: str, output: str, fail_on_malformed: bool = False, watch_list: DataFrame | None = None
+) -> DataFrame:
     """Write the ten market extracts and the list of skipped responses, replacing earlier ones.
 
+    A `watch_list` of codes and labels limits the extracts that come from price documents.
     Returns each extract's number of rows, counted from the written files.
     """
     responses = raw.read_raw(spark, source, raw.API_RESPONSES)
     lines = raw.read_raw(spark, source, raw.NAV_FEED_LINES)
     pages = documents.parse_list_responses(responses, fail_on_malformed)
-    prices = documents.without_superseded(documents.parse_price_responses(responses, fail_on_malformed))
-    pages, prices = materialize_all({"pages": pages, "prices": prices}).values()
-    catalogue, history = documents.scheme_catalogue(pages), documents.price_history(documents.usable(prices))
+    prices = documents.parse_price_responses(documents.watched(responses, watch_list), fail_on_malformed)
+    pages, prices = materialize_all({"pages": pages, "prices": documents.without_superseded(prices)}).values()
+    catalogue = documents.scheme_catalogue(pages)
     extracts = {
         "fund_master": catalogue,
+        "fund_houses": summaries.house_counts(catalogue),
+        **price_extracts(prices),
+        "amfi_latest_nav": feed.feed_records(lines),
+    }
+    write_csv(documents.skipped(pages).union(documents.skipped(prices)), f"{output}/skipped_responses.csv")
+    return write_extracts(spark, extracts, output)
+
+
+def price_extracts(parsed: DataFrame) -> dict[str, DataFrame]:
+    """The seven extracts of the current price documents, whose items are flattened and read only once."""
+    history = measured(documents.price_history(documents.usable(parsed)))
+    return {
         "nav_history": history,
         "latest_nav": summaries.newest_rows(history, "item_no"),
         "selected_schemes": summaries.fetch_summary(history),
-        "fund_houses": summaries.house_counts(catalogue),
         "fund_categories": summaries.category_list(history),
         "scheme_type_summary": summaries.type_summary(history),
         "scheme_category_summary": summaries.category_summary(history),
         "nav_quality_report": summaries.completeness(history, "item_no"),
-        "amfi_latest_nav": feed.feed_records(lines),
     }
 
+
+def write_extracts(spark: SparkSession, extracts: Mapping[str, DataFrame], output: str) -> DataFrame:
+    """Write each extract as CSV, and count its rows from the written files."""
+
     def publish(name: str) -> tuple[str, int]:
         write_csv(extracts[name], f"{output}/{name}.csv")
         return name, read_csv(spark, f"{output}/{name}.csv").count()
 
-    write_csv(documents.skipped(pages).union(documents.skipped(prices)), f"{output}/skipped_responses.csv")
     counts = concurrently(spark, [partial(publish, name) for name in extracts])
     return small_table(spark, counts, "extract_name string, row_count bigint")

@@ -11,14 +11,22 @@ from fundloom.sources import documents, raw
 from fundloom.sources.csv import write_csv
 
 
-def ingest_documents(spark: SparkSession, source: str, output: str, fail_on_malformed: bool = False) -> DataFrame:
+def ingest_documents(
+    spark: SparkSession, source: str, output: str, fail_on_malformed: bool = False, watch_list: DataFrame | None = None
+) -> DataFrame:
     """Turn landed price documents into a fund master, a price history and a fetch summary.
 
     `output` also gets one history per fund and the list of skipped responses, and can serve as the
-    `source` of the other jobs. Every run replaces these outputs. Returns the summary.
+    `source` of the other jobs. Every run replaces these outputs. A `watch_list` of codes and labels
+    limits the funds. Returns the summary.
     """
-    responses = raw.read_raw(spark, source, raw.API_RESPONSES)
+    responses = documents.watched(raw.read_raw(spark, source, raw.API_RESPONSES), watch_list)
     parsed = materialize(documents.without_superseded(documents.parse_price_responses(responses, fail_on_malformed)))
+    return write_ingested(parsed, output)
+
+
+def write_ingested(parsed: DataFrame, output: str) -> DataFrame:
+    """Write the ingest job's outputs from checkpointed responses that are not superseded; return the summary."""
     current = documents.usable(parsed)
     history = documents.price_history(current)
     by_fund = f"{output}/nav_by_fund"
@@ -26,7 +34,7 @@ def ingest_documents(spark: SparkSession, source: str, output: str, fail_on_malf
         "output_file", F.concat(F.lit(f"{by_fund}/fund="), F.col("scheme_code").cast("string"))
     )
     concurrently(
-        spark,
+        parsed.sparkSession,
         [
             partial(write_fund_histories, current, by_fund),
             partial(write_csv, documents.fund_master(current), raw.csv_location(output, raw.FUND_MASTER)),

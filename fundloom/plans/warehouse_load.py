@@ -28,12 +28,14 @@ def write_cleaned(cleaned: DataFrame, table: raw.RawTable, output: str) -> None:
     write_csv(cleaning.without_landing_columns(cleaned), f"{output}/{table.file_stem}_clean.csv")
 
 
-def clean_tables(spark: SparkSession, source: str, output: str) -> DataFrame:
+def clean_tables(
+    spark: SparkSession, source: str, output: str, date_formats: Mapping[str, Sequence[str]] | None = None
+) -> DataFrame:
     """Clean the ten raw tables into CSV, without loading a warehouse.
 
     Returns the number of rows kept of each.
     """
-    data = FundData(spark, source)
+    data = FundData(spark, source, date_formats)
 
     def publish(table: raw.RawTable) -> tuple[str, int]:
         flow = Observation()
@@ -51,15 +53,16 @@ def build_warehouse(
     output: str,
     stop_on_violation: bool = False,
     tables: Sequence[raw.RawTable] = raw.FILE_TABLES,
+    date_formats: Mapping[str, Sequence[str]] | None = None,
 ) -> DataFrame:
     """Clean the raw tables, load the staging tables and the checked star schema, and reconcile counts.
 
     Each raw table is cleaned once, into its staging table, and everything else reads that. All
     tables are published in one step, so a build that stops leaves the previous one in place. Rows
-    that break a rule are quarantined, or stop the build. `tables` may leave out any table but the
-    fund master. Returns the row count report.
+    that break a rule are quarantined, or stop the build before any cleaned CSV is replaced.
+    `tables` may leave out any table but the fund master. Returns the row count report.
     """
-    data = FundData(spark, source)
+    data = FundData(spark, source, date_formats)
     data.require(tables)
     warehouse = Warehouse(spark, output)
     build = Build(warehouse)
@@ -70,8 +73,9 @@ def build_warehouse(
 
     staged = dict(zip(tables, concurrently(spark, [partial(stage, table) for table in tables])))
     candidates = _candidates(staged)
+    quarantined = build.check_star(candidates, list(candidates), stop_on_violation)
     exports = [partial(write_cleaned, rows, table, f"{output}/cleaned") for table, rows in staged.items()]
-    concurrently(spark, [partial(build.load_star, candidates, list(candidates), stop_on_violation), *exports])
+    concurrently(spark, [partial(build.load_star, candidates, quarantined), *exports])
     build.publish()
 
     expected = {staging_name(table): flow.get["rows"] for table, flow in flows.items()}
@@ -110,7 +114,8 @@ def reload_table(spark: SparkSession, source: str, output: str, table: star.Star
     needed = [table, star.DIM_FUND] if table in star.FACTS else [table]
     warehouse = Warehouse(spark, output)
     build = Build(warehouse)
-    build.load_star(materialize_all({each: data.star_candidates(each) for each in needed}), [table])
+    candidates = materialize_all({each: data.star_candidates(each) for each in needed})
+    build.load_star(candidates, build.check_star(candidates, [table]))
     build.publish()
     return warehouse.table(table.name)
 

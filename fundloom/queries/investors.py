@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundloom.analytics import baskets, gains, investors, oversight, portfolios, positions, returns, xirr
+from fundloom import cleaning
+from fundloom.analytics import baskets, fees, flows, gains, investors, oversight, portfolios, positions, returns, xirr
 from fundloom.dataset import FundData
-from fundloom.runtime import scratch_folder, write_and_read
+from fundloom.runtime import measured, scratch_folder, write_and_read
 from fundloom.sources import raw
 from fundloom.warehouse import star
 
@@ -36,6 +37,20 @@ def fund_asset_bridge(spark: SparkSession, folder: str) -> DataFrame:
     return positions.asset_bridge(_priced_orders(data), returns.monthly_returns(data.prices))
 
 
+def investor_fee_statement(spark: SparkSession, folder: str) -> DataFrame:
+    """What each investor paid in fund expenses, per fund and year."""
+    data = FundData(spark, folder)
+    prices = measured(data.prices)
+    priced = positions.price_orders(data.orders, prices)
+    return fees.fee_statement(priced, cleaning.daily_prices(prices), data.clean(raw.SCHEME_PERFORMANCE))
+
+
+def house_switch_flows(spark: SparkSession, folder: str) -> DataFrame:
+    """The money that investors moved between fund houses, or within one, each month."""
+    data = FundData(spark, folder)
+    return flows.house_switches(data.orders, data.funds)
+
+
 def investor_sector_exposure(spark: SparkSession, folder: str) -> DataFrame:
     """The sectors that each investor's money sits in."""
     data = FundData(spark, folder)

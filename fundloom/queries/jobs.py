@@ -1,17 +1,28 @@
 """Whole jobs, and the loads that keep stored tables up to date."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fundloom.dataset import FundData
+from fundloom.functions.dates import key_date
 from fundloom.plans.extracts import publish_extracts
+from fundloom.plans.factsheets import publish_factsheets
 from fundloom.plans.ingest import ingest_documents
 from fundloom.plans.order_load import load_orders_by_year
 from fundloom.plans.performance import derive_performance
 from fundloom.plans.quality_report import report_quality
 from fundloom.plans.refresh import refresh_from_documents
+from fundloom.plans.report_pack import publish_reports
+from fundloom.plans.standard_dates import standardise_dates
 from fundloom.plans.upserts import merge_feed, refresh_series, update_funds
 from fundloom.plans.warehouse_load import build_warehouse, reload_table
+from fundloom.plans.watch_list import ingest_watch_list
 from fundloom.runtime import scratch_folder
+from fundloom.sources import raw
 from fundloom.warehouse import star
+from fundloom.warehouse.store import Warehouse
+
+_COMMON_DATE_FORMATS = ("yyyy-MM-dd", "yyyy-MM-dd HH:mm:ss", "yyyy/MM/dd", "dd/MM/yyyy", "MM/dd/yyyy", "d-MMM-yyyy")
 
 
 def ingest_nav_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,6 +55,33 @@ def feed_to_warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return refresh_from_documents(spark, folder, scratch_folder(spark, "refresh"))
 
 
+def publish_report_pack(spark: SparkSession, folder: str) -> DataFrame:
+    """Build a warehouse and publish its ten reports, with assets as of the latest month; return control totals."""
+    warehouse = scratch_folder(spark, "warehouse")
+    build_warehouse(spark, folder, warehouse, tables=[*star.SOURCES, raw.MONTHLY_SIP])
+    month = Warehouse(spark, warehouse).table(star.FACT_AUM.name).agg(F.max(key_date("month_date_key"))).first()[0]
+    return publish_reports(spark, warehouse, scratch_folder(spark, "report-pack"), month)
+
+
+def ingest_watchlist(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest the master's funds of very high risk under their master labels; return how each one fared."""
+    risky = FundData(spark, folder).funds.where("risk_grade = 'Very High'")
+    watch_list = risky.selectExpr("amfi_code AS scheme_code", "scheme_label")
+    return ingest_watch_list(spark, folder, scratch_folder(spark, "watch-list"), watch_list)
+
+
+def standardise_raw_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Rewrite the dates of prices, orders and feed records from six common formats; return each row's reading."""
+    tables = raw.NAV_HISTORY, raw.FUND_TRANSACTIONS, raw.NAV_FEED_LINES
+    formats = {table.name: _COMMON_DATE_FORMATS for table in tables}
+    return standardise_dates(spark, folder, scratch_folder(spark, "standard-dates"), formats)
+
+
+def publish_fund_factsheets(spark: SparkSession, folder: str) -> DataFrame:
+    """Write and return one fact sheet per fund."""
+    return publish_factsheets(spark, folder, scratch_folder(spark, "factsheets"))
+
+
 def load_dim_fund(spark: SparkSession, folder: str) -> DataFrame:
     """Store and return the fund dimension."""
     return reload_table(spark, folder, scratch_folder(spark, "warehouse"), star.DIM_FUND)

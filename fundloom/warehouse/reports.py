@@ -4,19 +4,21 @@ Calendar parts are worked out from the date key, which saves joining a fact to `
 facts are aggregated per fund before fund names are attached.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundloom.analytics.flows import turnover
 from fundloom.functions import exact
-from fundloom.functions.dates import key_date, key_month, key_year
+from fundloom.functions.dates import date_key, key_date, key_month, key_year
 from fundloom.operators.joins import lookup
 
 
-def top_funds_by_aum(fact_aum: DataFrame, dim_fund: DataFrame, count: int = 5) -> DataFrame:
-    """The largest assets rows over all months; ties go to the lower code, then the earlier month."""
+def top_funds_by_aum(fact_aum: DataFrame, dim_fund: DataFrame, count: int = 5, month: date | None = None) -> DataFrame:
+    """The largest assets rows of one `month`, or of all; ties go to the lower code, then the earlier month."""
     return (
-        _with_funds(fact_aum, dim_fund)
+        _with_funds(_in_month(fact_aum, month), dim_fund)
         .orderBy(F.desc("aum_crore"), "amfi_code", "month_date_key")
         .select("scheme_name", "fund_house", "aum_crore")
         .limit(count)
@@ -93,10 +95,10 @@ def latest_nav(fact_nav: DataFrame, dim_fund: DataFrame) -> DataFrame:
     )
 
 
-def aum_by_fund_house(fact_aum: DataFrame, dim_fund: DataFrame) -> DataFrame:
-    """The assets fact summed per house. Every fund carries its house's whole figure each month."""
+def aum_by_fund_house(fact_aum: DataFrame, dim_fund: DataFrame, month: date | None = None) -> DataFrame:
+    """The assets fact of one `month`, or of all, summed per house. Every fund carries its house's whole figure."""
     return (
-        _with_funds(fact_aum, dim_fund)
+        _with_funds(_in_month(fact_aum, month), dim_fund)
         .groupBy("fund_house")
         .agg(exact.total("aum_crore", decimals=2).alias("total_aum_crore"))
         .orderBy(F.desc("total_aum_crore"), "fund_house")
@@ -114,6 +116,10 @@ def _with_funds(facts: DataFrame, dim_fund: DataFrame) -> DataFrame:
     return lookup(facts, dim_fund, ["amfi_code"], "inner")
 
 
+def _in_month(fact_aum: DataFrame, month: date | None) -> DataFrame:
+    return fact_aum.where(F.col("month_date_key") == date_key(F.lit(month.replace(day=1)))) if month else fact_aum
+
+
 def _year_and_month(key: str) -> tuple[Column, Column]:
     return key_year(key).alias("year"), key_month(key).alias("month")
 
@@ -131,3 +137,4 @@ REPORTS = {
     aum_by_fund_house: ("fact_aum", "dim_fund"),
     return_anomalies: ("fact_performance", "dim_fund"),
 }
+MONTHLY_REPORTS = (top_funds_by_aum, aum_by_fund_house)

@@ -89,30 +89,35 @@ class Build:
         self._written[name] = {"folder": folder, "columns": rows.schema.toDDL()}
         return self._warehouse.read_folder(**self._written[name])
 
-    def load_star(
+    def check_star(
         self,
         candidates: Mapping[star.StarTable, DataFrame],
         tables: Sequence[star.StarTable],
         stop_on_violation: bool = False,
-    ) -> None:
-        """Check the candidate rows of all `tables`, then load them, dimensions first.
+    ) -> dict[star.StarTable, DataFrame]:
+        """Check the candidate rows of all `tables`, and return each one's offenders.
 
-        Each table is created anew with its declared types and filled by column name. Offenders go
-        to a `quarantine_<table>` table, or stop the load. `candidates` also supplies the dimensions
-        that foreign keys are checked against. Its tables are read several times.
+        They go to a `quarantine_<table>` table, or stop the build. `candidates` also supplies the
+        dimensions that foreign keys are checked against. Its tables are read several times.
         """
-        spark = self._warehouse.spark
         checks = (partial(self._quarantine, table, candidates) for table in tables)
-        quarantined = dict(zip(tables, concurrently(spark, checks)))
+        quarantined = dict(zip(tables, concurrently(self._warehouse.spark, checks)))
         if stop_on_violation:
             counts = {table.name: count for table, rows in quarantined.items() if (count := rows.count())}
             if counts:
                 raise ConstraintViolationError(
                     f"Offending rows {counts} are listed under {self._warehouse.location}/{self._folder}"
                 )
+        return quarantined
+
+    def load_star(
+        self, candidates: Mapping[star.StarTable, DataFrame], quarantined: Mapping[star.StarTable, DataFrame]
+    ) -> None:
+        """Create each checked table anew with its declared types, dimensions first, and fill it by column name."""
         for group in (star.DIMENSIONS, star.FACTS):
-            chosen = [table for table in group if table in tables]
-            concurrently(spark, (partial(self._load, table, candidates[table], quarantined[table]) for table in chosen))
+            chosen = [table for table in group if table in quarantined]
+            loads = (partial(self._load, table, candidates[table], quarantined[table]) for table in chosen)
+            concurrently(self._warehouse.spark, loads)
 
     def publish(self) -> None:
         """Make everything written so far visible."""

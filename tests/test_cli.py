@@ -12,7 +12,10 @@ from tests.building import arrow_table, fund, land, order, tuples
 
 COMMANDS = [
     "ingest in out --fail-on-malformed",
-    "extracts in out",
+    "extracts in out --watch-list funds.csv",
+    "watch in out funds.csv",
+    'dates in out --date-formats {"nav_history":["yyyy/MM/dd"]}',
+    "factsheets in out --single-line-csv",
     "performance in out",
     "manifest in",
     "quality in out",
@@ -31,7 +34,7 @@ COMMANDS = [
 @pytest.mark.parametrize("command", COMMANDS)
 def test_arguments_fit_the_job(command):
     options = vars(cli.parser().parse_args(command.split()))
-    arguments = {name: value for name, value in options.items() if name not in ("job", "show", "save")}
+    arguments = {name: value for name, value in options.items() if name not in ("job", "show", "save", "single_line_csv")}
     assert inspect.signature(options["job"]).bind("session", **arguments).arguments["source"] == "in"
 
 
