@@ -41,7 +41,7 @@ def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The characters of non-null texts, and their offsets."""
-    joined = "".join(texts.to_pylist()).encode("utf-32-le")
+    joined = utf8_bytes(texts)[0].tobytes().decode().encode("utf-32-le")
     return np.frombuffer(joined, np.uint32), offsets_of(pc.utf8_length(texts).to_numpy())
 
 

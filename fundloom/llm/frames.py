@@ -55,20 +55,22 @@ def with_text_columns(
     return measured.withColumns({name: F.col(results)[name] for name in fields.names}).drop(results)
 
 
-def explode_texts(documents: DataFrame, keys: list[Column | str], kernel: TextKernel, columns: str) -> DataFrame:
+def explode_texts(
+    documents: DataFrame, keys: list[str], kernel: TextKernel, columns: str, slab_bytes: int = _SLAB_BYTES
+) -> DataFrame:
     """Any number of rows per text: its `keys`, and the declared `columns` that `kernel` computes.
 
     The kernel also returns `row`, the position of each result's text among those it was given.
     """
     narrow = documents.select(*keys, whole_text().alias("text"))
     fields = StructType([*narrow.schema.fields[:-1], *StructType.fromDDL(columns).fields])
-    schema, carried = to_arrow_schema(fields), narrow.columns[:-1]
+    schema = to_arrow_schema(fields)
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for slab in _slabs(batch["text"], _SLAB_BYTES):
+            for slab in _slabs(batch["text"], slab_bytes):
                 results = kernel(batch["text"][slab])
-                repeated = {name: batch[name][slab].take(results["row"]) for name in carried}
+                repeated = {name: batch[name][slab].take(results["row"]) for name in keys}
                 yield _as_batch({**repeated, **results}, schema)
 
     bound_arrow_batches(documents.sparkSession)

@@ -1,8 +1,7 @@
-"""Tokenizing whole texts with a `tokenizers` definition, each distinct word only once per task."""
+"""Tokenizing whole texts with a `tokenizers` definition, at the cost of their distinct words."""
 
 import hashlib
 import os
-from collections.abc import Sequence
 from dataclasses import dataclass, field
 from pathlib import Path
 
@@ -13,15 +12,19 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from fundloom.llm import arrays
-from fundloom.llm.frames import with_text_columns
+from fundloom.llm.frames import Columns, with_text_columns
+from fundloom.llm.word_merges import WordMerges
 
+SLAB_BYTES = 4 << 20
 _ID_LISTS = pa.list_(pa.uint32())
-_REMEMBERED_BYTES = 32 << 20
-_BYTES_PER_CALL = 32 << 10
-_SLAB_BYTES = 2 << 20
+_REMEMBERED_BYTES = 8 << 20
+
+_MARKS = '.,;:!?#$%&*)"'
+_IS_MARK = np.isin(np.arange(256), list(_MARKS.encode()))
+_IS_SPACE = np.isin(np.arange(256), list(b" \t\n\r"))
 
 # Made-up text with every kind of boundary at which `_cut` cuts.
-_PROBE = "One, two.\nIt's 3.14  e.g.\tÉté \n\n  x!\r\nΟΔΟΣ a.b;c:d?  é ́a 漢字 (z) -\n_ <|endoftext|>. end.  "
+_PROBE = "".join(f"one{mark}two{mark}\n" for mark in _MARKS) + "It's 3.14  e.g.\tÉté \n\n  x!\r\nΟΔΟΣ \u0301a 漢字 (z)  "
 
 
 @dataclass(frozen=True)
@@ -46,69 +49,64 @@ class Encoder:
     """Gives the ids that the tokenizer gives for each whole text, without added special tokens.
 
     Most tokenizers never merge across the end of a word. Where a probe text confirms that, texts
-    are cut into words whose ids are remembered, which is several times faster. Other tokenizers
-    get whole texts. The tokenizer is built on first use, so an unused encoder is cheap to ship.
+    are cut into words and each distinct word is encoded once: plain words by `WordMerges`, and the
+    rest by the tokenizer, whose answers a task remembers. Other tokenizers get whole texts.
     """
 
     def __init__(self, vocabulary: Vocabulary):
-        self._definition = vocabulary.definition
-        self._tokenizer = None
-        self._by_word = False
+        self._tokenizer = Tokenizer.from_str(vocabulary.definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._merges = WordMerges.of(self._tokenizer)
         self._forget()
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probe = pa.array([_PROBE, " a ".join(added) + " b"])
+        self._by_word = np.array_equal(self._encode_by_word(probe)[0], self._id_lists(probe).values)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The unsigned 32-bit ids of non-null texts, and their offsets."""
-        if self._tokenizer is None:
-            self._start()
-        return self._encode_by_word(texts) if self._by_word else self._encode_whole(texts)
-
-    def _start(self) -> None:
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(self._definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        probe = pa.array([_PROBE])
-        self._by_word = np.array_equal(self._encode_by_word(probe)[0], self._encode_whole(probe)[0])
-
-    def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.binary()), pa.array([], _ID_LISTS)
-
-    def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        if self._by_word:
+            return self._encode_by_word(texts)
         ids = self._id_lists(texts)
         return ids.values.to_numpy(), ids.offsets.to_numpy()
 
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
-            self._forget()
         words, offsets = _cut(texts)
         encoded = words.dictionary_encode()
-        spellings = encoded.dictionary
-        found = pc.index_in(self._words, spellings).fill_null(-1).to_numpy()
-        places = np.full(len(spellings), -1)
-        places[found[found >= 0]] = np.flatnonzero(found >= 0)
-        unseen = spellings.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(unseen))
-        self._words = pa.concat_arrays([self._words, unseen])
-        self._ids = pa.concat_arrays([self._ids, self._id_lists(unseen.cast(pa.string()))])
-        ids = self._ids.take(places).take(encoded.indices)
+        ids = self._word_ids(encoded.dictionary.cast(pa.string())).take(encoded.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[offsets]
 
-    def _id_lists(self, texts: pa.Array) -> pa.ListArray:
-        calls = arrays.slabs(pc.binary_length(texts).to_numpy(), _BYTES_PER_CALL)
-        parts = [pa.array(self._call(texts[slab].to_numpy(zero_copy_only=False).tolist()), _ID_LISTS) for slab in calls]
-        return pa.concat_arrays(parts or [pa.array([], _ID_LISTS)])
+    def _word_ids(self, words: pa.Array) -> pa.ListArray:
+        if self._merges is None:
+            return self._remembered(words)
+        plain = self._merges.accepts(words)
+        ids = pa.concat_arrays([self._merges.encode(words.filter(plain)), self._remembered(words.filter(~plain))])
+        return ids.take(np.where(plain, plain.cumsum(), plain.sum() + (~plain).cumsum()) - 1)
+
+    def _remembered(self, words: pa.Array) -> pa.ListArray:
+        if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
+            self._forget()
+        unseen = words.filter(pc.invert(pc.is_in(words, self._words)))
+        self._words = pa.concat_arrays([self._words, unseen])
+        self._ids = pa.concat_arrays([self._ids, self._id_lists(unseen)])
+        return self._ids.take(pc.index_in(words, self._words))
 
-    def _call(self, texts: Sequence[str]) -> list[list[int]]:
-        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _forget(self) -> None:
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], _ID_LISTS)
+
+    def _id_lists(self, texts: pa.Array) -> pa.ListArray:
+        strings = texts.to_numpy(zero_copy_only=False)
+        return pa.array([self._tokenizer.encode(text, add_special_tokens=False).ids for text in strings], _ID_LISTS)
 
 
 def with_token_counts(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add `n_tokens`, the number of tokens in each row's whole text; 0 if it is null or empty."""
     encode = Encoder(vocabulary)
-    return with_text_columns(
-        documents, lambda texts: {"n_tokens": np.diff(encode(texts)[1])}, "n_tokens bigint", _SLAB_BYTES
-    )
+
+    def count(texts: pa.Array) -> Columns:
+        return {"n_tokens": np.diff(encode(texts)[1])}
+
+    return with_text_columns(documents, count, "n_tokens bigint", SLAB_BYTES)
 
 
 def _cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -119,7 +117,7 @@ def _cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     # No white space is among the two-byte characters from U+00C0 on.
     after_ink = ((last > 0x20) & (last < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF))
     after_letter = ((last | 0x20) >= ord("a")) & ((last | 0x20) <= ord("z"))
-    ends = (np.isin(here, list(b" \t\n\r")) & after_ink) | (np.isin(here, list(b".,;:!?")) & after_letter)
+    ends = (_IS_SPACE[here] & after_ink) | (_IS_MARK[here] & after_letter)
     boundary = np.zeros(len(data) + 1, bool)
     boundary[places[ends]] = boundary[starts] = True
     cuts = np.flatnonzero(boundary)
