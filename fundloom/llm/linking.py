@@ -66,7 +66,8 @@ def first_alike(occurrences: DataFrame, texts: DataFrame, likeness: Likeness) ->
     grouped = _labelled(candidates.select("node", "digest", "place"), _connect(members, candidates, texts, likeness))
     firsts = lookup(grouped, grouped.groupBy("component").agg(F.min("place").alias("first")), ["component"])
     moved = stored(firsts.where("place != first").select("digest", "first"), "groups")
-    return lookup(items, moved, ["digest"]).select("digest", F.coalesce("first", "place").alias("first"))
+    # A lookup here would share its shuffle with the caller's, which then could not split a much-copied text.
+    return items.join(moved, "digest", "left").select("digest", F.coalesce("first", "place").alias("first"))
 
 
 def sharing(rows: DataFrame, key: str) -> DataFrame:

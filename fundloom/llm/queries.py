@@ -18,6 +18,14 @@ TOKENIZER = "word_bpe_49k.json"
 WINDOW = 4096
 END_ID = 2
 
+# The result of `exact_duplicates` in DuckDB SQL, as an independent check.
+EXACT_DUPLICATES_SQL = """
+SELECT doc_id, max(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size, doc_id = keep_id AS kept,
+       sha256(coalesce(text, '')) AS text_sha256
+FROM documents
+WINDOW copies AS (PARTITION BY coalesce(text, ''))
+"""
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of a folder's Parquet tables."""
@@ -38,7 +46,8 @@ def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's text without the lines that repeat an earlier one, exactly or nearly."""
-    return remove_repeated_lines(read_table(spark, folder, "documents")).select("doc_id", "text", "n_lines", "n_removed")
+    cleaned = remove_repeated_lines(read_table(spark, folder, "documents"))
+    return cleaned.select("doc_id", "text", "n_lines", "n_removed")
 
 
 def shingle_duplicates(spark: SparkSession, folder: str) -> DataFrame:

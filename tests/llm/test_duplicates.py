@@ -5,6 +5,7 @@ import re
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -20,6 +21,7 @@ from fundloom.llm.sorted_projections import CosineSearch, near_duplicate_vectors
 from fundloom.operators.columns import small_table
 from fundloom.sources import files
 from tests.building import tuples
+from tests.comparing import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, documents, edited, lowest_reachable, prose, with_clashing_columns
 
 VECTORS = "vec_id bigint, embedding array<float>, label int"
@@ -217,3 +219,10 @@ def test_vector_duplicates_in_odd_rows(spark):
     expected = [(key, 0, key, True) for key, *_ in rows] + [(key, 3, 30, key == 30) for key, *_ in group]
     assert Counter(tuples(near_duplicate_vectors(embeddings))) == Counter(expected)
     assert near_duplicate_vectors(embeddings.limit(0)).isEmpty()
+
+
+def test_exact_duplicates_of_the_sample_agree_with_sql(spark, sample):
+    with duckdb.connect() as database:
+        database.execute(f"CREATE VIEW documents AS FROM '{sample}/documents.parquet'")
+        expected = database.sql(queries.EXACT_DUPLICATES_SQL).to_arrow_table()
+    assert_same_rows(queries.exact_duplicates(spark, sample).toArrow(), expected)
