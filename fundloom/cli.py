@@ -51,6 +51,7 @@ _ARGUMENTS = {
     "--month": {"type": lambda text: date.fromisoformat(f"{text}-01"), "help": "yyyy-MM, for the two assets reports"},
     "--date-formats": {"type": json.loads, "help": 'lists by table, such as {"nav_history": ["yyyy/MM/dd"]}'},
     "--every": {"help": "keep running and look for deliveries at this interval, such as '5 minutes'"},
+    "--state-partitions": {"type": int, "help": "fixed by the first start; default: the shuffle partitions"},
     "--master-from": {"help": "folder that holds the fund master (redemption-pressure only; default: the inbox)"},
 }
 
@@ -93,14 +94,12 @@ def _query(spark: SparkSession, name: str, source: str) -> DataFrame:
     return queries.by_name()[name](spark, source)
 
 
-def _stream(
-    spark: SparkSession, name: str, inbox: str, output: str, every: str | None, master_from: str | None
-) -> DataFrame:
+def _stream(spark: SparkSession, name: str, inbox: str, output: str, master_from: str | None, **options) -> DataFrame:
     """Start or resume a streaming job."""
     job_class = _STREAMS[name]
     static = [FundData(spark, master_from or inbox).funds] if job_class is orders.RedemptionPressure else []
     job = job_class(spark, output, *static)
-    job.start(inbox, every).awaitTermination()
+    job.start(inbox, **options).awaitTermination()
     return job.read()
 
 
@@ -141,6 +140,6 @@ def parser() -> argparse.ArgumentParser:
     add("report", _report, "warehouse", "--month", names=[report.__name__ for report in REPORTS])
     add("report-pack", publish_reports, "warehouse", "output", "--month")
     add("sql", _sql, "warehouse", "statement")
-    add("stream", _stream, "inbox", "output", "--every", "--master-from", names=list(_STREAMS))
+    add("stream", _stream, "inbox", "output", "--every", "--state-partitions", "--master-from", names=list(_STREAMS))
     add("query", _query, "source", names=sorted(queries.by_name()))
     return root
