@@ -82,6 +82,10 @@ class DigestIndex:
         judged = lookup(digests.select("doc_id", "digest"), self._merged(sizes, "left"), ["digest"])
         return judged.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("keep_id")))
 
+    def close(self) -> None:
+        """Take the index out of the session's catalog. Its files stay, and opening it again brings it back."""
+        self._spark.sql(f"DROP TABLE IF EXISTS {self._table}")
+
     def _merged(self, rows: DataFrame, how: str) -> DataFrame:
         # Straight after a grouping, Spark would keep that partitioning and shuffle the index to match it.
         return stored(rows, "distinct-digests").join(self.entries().hint("merge"), "digest", how)

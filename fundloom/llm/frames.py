@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from fundloom.llm import arrays
 from fundloom.operators.joins import lookup
-from fundloom.runtime import scratch_folder
+from fundloom.runtime import disposable_scratch, scratch_folder
 
 Columns = Mapping[str, np.ndarray | pa.Array]
 TextKernel = Callable[[pa.Array], Columns]
@@ -87,7 +87,17 @@ def attach(rows: DataFrame, keys: Mapping[str, Column], table: DataFrame, how: s
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute `rows` once, into a table in the shared folder that outlives any executor."""
-    location = scratch_folder(rows.sparkSession, purpose)
+    return _written(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+def distilled(spark: SparkSession, compute: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Store what `compute` returns, and free the tables that it stored along the way."""
+    location = scratch_folder(spark, purpose)
+    with disposable_scratch(spark):
+        return _written(compute(), location)
+
+
+def _written(rows: DataFrame, location: str) -> DataFrame:
     # Small row groups keep the writers' buffers small and let later scans split the files evenly.
     rows.write.option("parquet.block.size", 16 << 20).parquet(location, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(location)

@@ -7,6 +7,7 @@ joined on blocks (Manku et al., 2007) and then verified by edit distance.
 
 import unicodedata
 from dataclasses import dataclass, field
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from fundloom.llm import arrays
 from fundloom.llm.edit_distance import within_edits
-from fundloom.llm.frames import Columns, attach, explode_texts, stored, whole_text
+from fundloom.llm.frames import Columns, attach, distilled, explode_texts, stored, whole_text
 from fundloom.llm.linking import first_alike, sharing
 from fundloom.operators.joins import lookup
 
@@ -83,12 +84,6 @@ class LineLikeness:
             "sketch": arrays.lists(self._simhashes(*_distinct_words(points, starts)).view(np.int64)),
         }
 
-    def buckets(self, items: DataFrame) -> DataFrame:
-        """The blocks that more than one distinct line has, each tagged with its number."""
-        block = "shiftright(sketch[number div 2], number % 2 * 32) & 4294967295"
-        numbered = items.withColumn("number", F.explode(F.lit(list(range(self.blocks)))))
-        return sharing(numbered.selectExpr(f"shiftleft(bigint(number), 32) | ({block}) AS bucket", "node"), "bucket")
-
     def screen(self, differences: np.ndarray, sizes: np.ndarray, buckets: np.ndarray) -> np.ndarray:
         """The fingerprints' distance, if it is small enough and the lengths allow the similarity."""
         agreeing_before = (differences.view(np.uint32) == 0) & (np.arange(self.blocks) < buckets[:, None] >> 32)
@@ -140,7 +135,7 @@ def repeated_lines(documents: DataFrame, likeness: LineLikeness | None = None) -
     lines = explode_texts(documents, list(_keys()), likeness.fingerprints, columns)
     lines = stored(lines.select(place, "size", "digest", "sketch"), "lines")
     texts = documents.select(*_keys(), F.posexplode(F.split(whole_text(), "\n")).alias("line", "text"))
-    firsts = first_alike(lines, texts.select(place, "text"), likeness)
+    firsts = first_alike(lines, texts.select(place, "text"), partial(_shared_blocks, blocks=likeness.blocks), likeness)
     return lookup(lines, firsts, ["digest"]).select("place", "first").where("place != first")
 
 
@@ -152,10 +147,14 @@ def remove_repeated_lines(documents: DataFrame, likeness: LineLikeness | None =
     null and has no lines. A row with a null id is left alone. Rows that share an id but not their
     text are separate documents, and identical rows are one document and get the same result.
     """
-    places = repeated_lines(documents, likeness).select("place.*")
-    cuts = stored(places.groupBy(*_keys()).agg(F.collect_set("line").alias("n_removed")), "cuts")
+
+    def cuts() -> DataFrame:
+        places = repeated_lines(documents, likeness).select("place.*")
+        return places.groupBy(*_keys()).agg(F.collect_set("line").alias("n_removed"))
+
     # The two result columns hold the lines and the numbers to cut until they are counted.
-    rows = attach(documents, _keys(), cuts).withColumn("n_lines", F.split("text", "\n"))
+    rows = attach(documents, _keys(), distilled(documents.sparkSession, cuts, "cuts"))
+    rows = rows.withColumn("n_lines", F.split("text", "\n"))
     staying = "transform(array_except(sequence(0, size(n_lines) - 1), n_removed), line -> n_lines[line])"
     text = F.expr(f"if(n_removed IS NULL, text, array_join({staying}, chr(10)))")
     counts = {name: F.zeroifnull(F.array_size(name)).cast("bigint") for name in ("n_lines", "n_removed")}
@@ -166,6 +165,13 @@ def _keys() -> dict[str, Column]:
     return {"doc_id": F.col("doc_id").cast("bigint"), "version": F.xxhash64("text")}
 
 
+def _shared_blocks(items: DataFrame, blocks: int) -> DataFrame:
+    """The blocks that more than one distinct line has, each tagged with its number."""
+    block = "shiftright(sketch[number div 2], number % 2 * 32) & 4294967295"
+    numbered = items.withColumn("number", F.explode(F.lit(list(range(blocks)))))
+    return sharing(numbered.selectExpr(f"shiftleft(bigint(number), 32) | ({block}) AS bucket", "node"), "bucket")
+
+
 def _distinct_words(points: np.ndarray, line_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The 32-bit hashes of each line's distinct words, their lengths up to 15, and the lines' offsets among them."""
     ink, alone = np.r_[False, points > _SPACE, False], np.r_[False, points >= _FIRST_IDEOGRAPH, False]
@@ -183,5 +189,5 @@ def _distinct_words(points: np.ndarray, line_starts: np.ndarray) -> tuple[np.nda
 def _column_sums(bits: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Sum the rows of bytes that are 0 or 1: eight columns per addition, in stretches too short to overflow."""
     stretches = np.sort(np.r_[offsets, 0 : len(bits) : 255])
-    partial = arrays.reduce_rows(np.add, bits.view(np.uint64), stretches).view(np.uint8)
-    return arrays.reduce_rows(np.add, partial, np.searchsorted(stretches, offsets), np.int32)
+    subtotals = arrays.reduce_rows(np.add, bits.view(np.uint64), stretches).view(np.uint8)
+    return arrays.reduce_rows(np.add, subtotals, np.searchsorted(stretches, offsets), np.int32)

@@ -40,7 +40,7 @@ class TrainingSample:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A field over the learned `languages`. Words are split at ASCII white space; those without a letter are skipped."""
+    """A field over the learned `languages`. Words end at ASCII white space; those without a letter are skipped."""
 
     languages: tuple[str, ...]
     field: crf.Crf
@@ -115,7 +115,8 @@ def fit_languages(documents: DataFrame, sample: TrainingSample = TrainingSample(
         runs = pc.binary_join(pa.ListArray.from_arrays(arrays.offsets_of(counts), drawn), " ")
         return {"row": row, "run": pc.utf8_slice_codeunits(runs, 0, _RUN_CHARACTERS)}
 
-    runs = explode_texts(having_key(labelled, F.broadcast(chosen), ["doc_id", "lang"]), ["lang"], draw_runs, "run string")
+    sampled = having_key(labelled, F.broadcast(chosen), ["doc_id", "lang"])
+    runs = explode_texts(sampled, ["lang"], draw_runs, "run string")
     # Many rows can share a chosen id, so the bound is applied to the runs as well.
     limit = sample.documents_per_language * sample.runs_per_document
     runs = top_per_key(runs.where(r"run RLIKE '\\p{L}'").distinct(), ["lang"], [F.xxhash64("run")], limit, "rank")

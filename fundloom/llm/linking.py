@@ -31,10 +31,7 @@ _PROPOSALS = "node bigint, partner bigint, distance bigint, held_back boolean"
 
 
 class Likeness(Protocol):
-    """What makes two texts alike, from the coarsest test to the exact one."""
-
-    def buckets(self, items: DataFrame) -> DataFrame:
-        """The `bucket` and `node` of each membership. Only items that share a bucket are compared."""
+    """What makes two texts alike: a rough test and an exact one, both of which run inside tasks."""
 
     def screen(self, differences: np.ndarray, sizes: np.ndarray, buckets: np.ndarray) -> np.ndarray:
         """A rough distance for each pair, from the exclusive-or of its sketches and its two rows of sizes.
@@ -46,17 +43,20 @@ class Likeness(Protocol):
         """Whether two whole texts are alike."""
 
 
-def first_alike(occurrences: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+def first_alike(
+    occurrences: DataFrame, texts: DataFrame, buckets: Callable[[DataFrame], DataFrame], likeness: Likeness
+) -> DataFrame:
     """Per distinct `digest`, the `first`: the lowest place in its connected group of alike texts.
 
     `occurrences` has a sortable `place`, the `digest` that exact copies share, a `size`, a `sketch`
-    of 64-bit words and whatever `likeness.buckets` needs. `texts` has the `text` at each `place`;
-    it is scanned once, and only the texts that share a bucket are shuffled.
+    of 64-bit words and whatever `buckets` needs. That gets one such row per digest, numbered by
+    `node`, and returns the `bucket` and `node` of each membership. `texts` has the `text` at each
+    `place`; it is scanned once, and only the texts that share a bucket are shuffled.
     """
     bound_arrow_batches(occurrences.sparkSession)
     distinct = keep_first(occurrences, ["digest"], ["place"])
     items = stored(distinct.withColumn("node", F.monotonically_increasing_id()), "items")
-    members = stored(_distinct_buckets(likeness.buckets(items)), "buckets")
+    members = stored(_distinct_buckets(buckets(items)), "buckets")
 
     chosen = having_key(maybe_having_key(items, members, ["node"]), members.select("node").distinct(), ["node"])
     candidates = stored(chosen.select("node", "digest", "place", "size", "sketch"), "candidates")

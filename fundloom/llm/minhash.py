@@ -6,6 +6,7 @@ from 54 minhashes instead of 918. Every link is then confirmed on the full shing
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundloom.llm import arrays
-from fundloom.llm.frames import Columns, stored, whole_text, with_text_columns
+from fundloom.llm.frames import Columns, distilled, stored, whole_text, with_text_columns
 from fundloom.llm.linking import first_alike, sharing
 from fundloom.operators.joins import lookup
 
@@ -75,15 +76,6 @@ class ShingleLikeness:
             "sketch": arrays.lists(sketches.view(np.int64)),
         }
 
-    def buckets(self, items: DataFrame) -> DataFrame:
-        """The table keys. One that has an unshared half cannot be shared, so it is never formed."""
-        halves = sharing(items.select("node", F.explode("halves").alias("half")), "half")
-        shared = halves.groupBy("node").agg(F.sort_array(F.collect_list("half")).alias("halves"))
-        ones = stored(shared.where("size(halves) > 1"), "half-keys").selectExpr("*", "posexplode(halves) AS (at, one)")
-        pairs = ones.withColumn("other", F.explode(F.slice("halves", 1, "at")))
-        table = "shiftleft(shiftright(one, 56), 56) | shiftleft(shiftright(other, 56), 48)"
-        return pairs.selectExpr(f"{table} | shiftrightunsigned(xxhash64(one, other), 16) AS bucket", "node")
-
     def screen(self, differences: np.ndarray, sizes: np.ndarray, buckets: np.ndarray) -> np.ndarray:
         """Sizes and parity bits bound the sets' difference from below, so they lose nothing.
 
@@ -129,11 +121,15 @@ def near_duplicates(documents: DataFrame, likeness: ShingleLikeness = ShingleLik
     A row whose text is null or has no words, or whose id is null, links with nothing and is kept.
     Rows that share an id are each judged by their own text, and identical rows share their verdict.
     """
+    return distilled(documents.sparkSession, partial(_verdicts, documents, likeness), "near-duplicates")
+
+
+def _verdicts(documents: DataFrame, likeness: ShingleLikeness) -> DataFrame:
     place = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("version"))
     texts = documents.select(place.alias("place"), whole_text().alias("text"))
     signed = with_text_columns(texts, likeness.signatures, _SIGNATURE).drop("text")
     signed = stored(signed.withColumn("digest", F.expr("if(place.doc_id IS NULL, NULL, digest)")), "signatures")
-    firsts = first_alike(signed.dropna(subset=["digest"]), texts, likeness)
+    firsts = first_alike(signed.dropna(subset=["digest"]), texts, _table_keys, likeness)
     return (
         lookup(signed, firsts, ["digest"])
         .selectExpr("place.doc_id", "size AS n_shingles", "coalesce(first.doc_id, place.doc_id) AS component_id")
@@ -141,6 +137,16 @@ def near_duplicates(documents: DataFrame, likeness: ShingleLikeness = ShingleLik
     )
 
 
+def _table_keys(items: DataFrame) -> DataFrame:
+    """Every pair of a document's half keys. One that has an unshared half cannot be shared, so it is never formed."""
+    halves = sharing(items.select("node", F.explode("halves").alias("half")), "half")
+    shared = halves.groupBy("node").agg(F.sort_array(F.collect_list("half")).alias("halves"))
+    ones = stored(shared.where("size(halves) > 1"), "half-keys").selectExpr("*", "posexplode(halves) AS (at, one)")
+    pairs = ones.withColumn("other", F.explode(F.slice("halves", 1, "at")))
+    table = "shiftleft(shiftright(one, 56), 56) | shiftleft(shiftright(other, 56), 48)"
+    return pairs.selectExpr(f"{table} | shiftrightunsigned(xxhash64(one, other), 16) AS bucket", "node")
+
+
 def _sketches(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Per sorted set: the parity of its hashes in 1024 bins, then one bit of the lowest hash in each of 256 bins."""
     sketches = np.zeros((len(offsets) - 1, _PARITY_WORDS + _BIN_WORDS), np.uint64)

@@ -1,5 +1,7 @@
 """Named corpus queries: each takes a session and a folder of tables, and applies one operator to a whole table."""
 
+from contextlib import closing
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from fundloom.runtime import scratch_folder
 TOKENIZER = "word_bpe_49k.json"
 WINDOW = 4096
 END_ID = 2
+_TEXTS_PER_BUCKET = 5_000_000
 
 # The result of `exact_duplicates` in DuckDB SQL, as an independent check.
 EXACT_DUPLICATES_SQL = """
@@ -62,13 +65,14 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     the earlier delivery wins.
     """
     digests = stored(text_digests(read_table(spark, folder, "documents")), "digests")
-    low, high = digests.agg(F.zeroifnull(F.min("doc_id")), F.zeroifnull(F.max("doc_id"))).first()
+    low, high, count = digests.agg(F.zeroifnull(F.min("doc_id")), F.zeroifnull(F.max("doc_id")), F.count("*")).first()
     newer = F.coalesce(F.col("doc_id") > (low + high) // 2, F.lit(False))
-    index = DigestIndex(spark, scratch_folder(spark, "digest-index"))
-    index.append("newer", digests.where(newer))
-    index.append("older", digests.where(~newer))
-    text_sha256 = F.lower(F.hex("digest")).alias("text_sha256")
-    return index.verdicts(digests).select("doc_id", "keep_id", "group_size", "kept", text_sha256)
+    buckets = max(count // _TEXTS_PER_BUCKET, spark.sparkContext.defaultParallelism)
+    with closing(DigestIndex(spark, scratch_folder(spark, "digest-index"), buckets)) as index:
+        index.append("newer", digests.where(newer))
+        index.append("older", digests.where(~newer))
+        verdicts = stored(index.verdicts(digests), "exact-duplicates")
+    return verdicts.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
 
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundloom.llm import arrays
-from fundloom.llm.frames import bound_arrow_batches, stored
+from fundloom.llm.frames import bound_arrow_batches, distilled, stored
 from fundloom.llm.linking import spread_over_tiles
 from fundloom.operators.columns import stack
 from fundloom.operators.components import as_stars, connected_components
@@ -65,7 +65,8 @@ def near_duplicate_vectors(embeddings: DataFrame, search: CosineSearch = CosineS
     or a vector that is null, empty, zero or has a null or non-finite part, links with nothing and
     is kept. Repeated rows link with each other like any copies.
     """
-    bound_arrow_batches(embeddings.sparkSession)
+    spark = embeddings.sparkSession
+    bound_arrow_batches(spark)
     usable = (
         "vec_id IS NOT NULL AND label IS NOT NULL AND exists(embedding, x -> x != 0) "
         "AND forall(embedding, x -> abs(x) < double('inf'))"
@@ -77,15 +78,15 @@ def near_duplicate_vectors(embeddings: DataFrame, search: CosineSearch = CosineS
     numbering = {"node": F.monotonically_increasing_id(), "dimensions": F.size("embedding")}
     vectors = stored(distinct.withColumns(numbering), "vectors")
 
-    linked = _count_links(vectors, connected_components(_window_links(vectors, search)), search.threshold)
+    components = distilled(spark, lambda: connected_components(_window_links(vectors, search)), "components")
+    linked = _count_links(vectors, components, search.threshold)
     verdicts = lookup(vectors, linked, ["node"]).selectExpr(
         "digest", "coalesce(alike, copies) - 1 AS n_links", "coalesce(component_id, first) AS component_id"
     )
-    return (
-        lookup(rows, verdicts, ["digest"])
-        .selectExpr("vec_id", "zeroifnull(n_links) AS n_links", "bigint(coalesce(component_id, vec_id)) AS component_id")
-        .withColumn("kept", F.expr("vec_id <=> component_id"))
+    judged = lookup(rows, verdicts, ["digest"]).selectExpr(
+        "vec_id", "zeroifnull(n_links) AS n_links", "bigint(coalesce(component_id, vec_id)) AS component_id"
     )
+    return judged.withColumn("kept", F.expr("vec_id <=> component_id"))
 
 
 def _window_links(vectors: DataFrame, search: CosineSearch) -> DataFrame:

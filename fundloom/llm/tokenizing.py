@@ -24,7 +24,8 @@ _IS_MARK = np.isin(np.arange(256), list(_MARKS.encode()))
 _IS_SPACE = np.isin(np.arange(256), list(b" \t\n\r"))
 
 # Made-up text with every kind of boundary at which `_cut` cuts.
-_PROBE = "".join(f"one{mark}two{mark}\n" for mark in _MARKS) + "It's 3.14  e.g.\tÉté \n\n  x!\r\nΟΔΟΣ \u0301a 漢字 (z)  "
+_PROBE = "".join(f"one{mark}two{mark}\n" for mark in _MARKS)
+_PROBE += "It's 3.14  e.g.\tÉté \n\n  x!\r\nΟΔΟΣ \u0301a 漢字 (z)  "
 
 
 @dataclass(frozen=True)

@@ -20,7 +20,8 @@ LABELS = "doc_id bigint, quality int"
 
 def test_forward_backward_equals_summing_over_every_labelling():
     random = np.random.default_rng(0)
-    scores, transitions, offsets = random.normal(size=(10, 3)), random.normal(size=(3, 3)), np.array([0, 3, 3, 4, 8, 10])
+    scores, transitions = random.normal(size=(10, 3)), random.normal(size=(3, 3))
+    offsets = np.array([0, 3, 3, 4, 8, 10])
     marginals, moves = np.zeros((10, 3)), np.zeros((3, 3))
     for chain in filter(len, np.split(np.arange(10), offsets[1:-1])):
         paths = np.array(list(product(range(3), repeat=len(chain))))
@@ -56,7 +57,8 @@ def test_the_field_learns_to_stay_in_a_language_and_finds_the_switches(spark, la
 def test_languages_of_odd_texts(spark, language_model):
     late = prose(20_000, 1, "aa") + " " + prose(30_000, 2, "cc")
     rows = [*enumerate(ODD_TEXTS), (None, late), (None, late)]
-    found = tuples(language_model.predict(with_clashing_columns(documents(spark, rows))), "doc_id", "lang_pred", "score")
+    predicted = language_model.predict(with_clashing_columns(documents(spark, rows)))
+    found = tuples(predicted, "doc_id", "lang_pred", "score")
     assert [lang for _, lang, _ in found[:6]] == ["cc", "cc", "und", "und", "und", "und"]
     assert all(lang in SYLLABLES for _, lang, _ in found[6:])
     assert all(0 <= score <= 1 and (score == 0) == (lang == "und") for _, lang, score in found)
@@ -79,7 +81,8 @@ def test_held_out_languages_of_the_sample(spark, sample):
 def junk(seed):
     """Made-up spam of three kinds."""
     plain = words(30 + seed, seed)
-    return " ".join([[word.upper() + "!!" for word in plain], plain[:2] * 40, [f"{word} | ###" for word in plain]][seed % 3])
+    kinds = [word.upper() + "!!" for word in plain], plain[:2] * 40, [f"{word} | ###" for word in plain]
+    return " ".join(kinds[seed % 3])
 
 
 def test_quality_scores_equal_the_textbook_discriminant(spark):

@@ -47,8 +47,7 @@ def test_the_index_keeps_the_largest_id_of_the_first_delivery(spark, tmp_path, m
         patch.setattr(files, "rename", lambda *_: 1 / 0)
         DigestIndex(spark, str(tmp_path)).append("stopped", second)
     assert DigestIndex(spark, str(tmp_path)).append("first", first)
-    for table in spark.catalog.listTables(pattern="digest_index_*"):
-        spark.sql(f"DROP TABLE {table.name}")
+    DigestIndex(spark, str(tmp_path)).close()
 
     index = DigestIndex(spark, str(tmp_path))
     assert index.append("second", second) and not index.append("second", first)

@@ -1,11 +1,20 @@
 """The corpus pipeline, stage by stage and as a whole."""
 
-from collections import Counter
+import subprocess
+import sys
 
+import numpy as np
 import pytest
+from pyspark import cloudpickle
 
 import corpus_pipeline
-from fundloom.llm import queries
+from fundloom.llm import crf, queries
+from fundloom.llm.fuzzy_lines import LineLikeness
+from fundloom.llm.language import LanguageModel
+from fundloom.llm.minhash import ShingleLikeness
+from fundloom.llm.quality import from_moments
+from fundloom.llm.sorted_projections import CosineSearch
+from fundloom.llm.tokenizing import Encoder, Vocabulary
 from fundloom.operators.columns import small_table
 from tests.building import tuples
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, with_clashing_columns
@@ -24,15 +33,16 @@ def folder(spark, tmp_path_factory):
     rows += [(key, " ".join([prose(2, key).upper() + "!!"] * key), "aa", "hot") for key in range(60, 75)]
     rows += [(80, *rows[1][1:]), (81, edited(clean(3).replace("\n", " "), 1, 0), "aa", "small")]
     location = tmp_path_factory.mktemp("corpus")
-    documents(spark, rows).selectExpr("*", "bigint(length(text)) AS n_chars").write.parquet(f"{location}/documents.parquet")
+    table = documents(spark, rows).selectExpr("*", "bigint(length(text)) AS n_chars")
+    table.write.parquet(f"{location}/documents.parquet")
     labels = [(key, int(key < 60)) for key in range(0, 75, 2)]
     small_table(spark, labels, "doc_id bigint, quality int").write.parquet(f"{location}/labels.parquet")
     return str(location)
 
 
 def test_every_stage_takes_effect(spark, folder, monkeypatch):
-    results, store = [], corpus_pipeline.stored
-    monkeypatch.setattr(corpus_pipeline, "stored", lambda *stage: results.append(store(*stage)) or results[-1])
+    results, store = [], corpus_pipeline.distilled
+    monkeypatch.setattr(corpus_pipeline, "distilled", lambda *stage: results.append(store(*stage)) or results[-1])
     packed, source = corpus_pipeline.run(spark, folder), queries.read_table(spark, folder, "documents")
     assert [result.dtypes for result in results[:-1]] == [source.dtypes] * 4
 
@@ -40,8 +50,10 @@ def test_every_stage_takes_effect(spark, folder, monkeypatch):
     assert (sorted(good), sorted(lined), sorted(distinct)) == ([*range(60), 80, 81], [*range(60), 81], [*range(60)])
     assert [lined[key].text for key in range(60)] == [good[0].text, *map(clean, range(1, 60))]
     assert all(row.n_chars == len(row.text) for row in lined.values())
-    sources = Counter(row.source for row in mixed.values())
-    assert sources["small"] == 20 and 24 < sources["hot"] < 32
+    # Weights of 0.417 and 0.583 have 98 percent of the entropy of equal ones.
+    small, hot = (sum(row.n_chars for row in mixed.values() if row.source == name) for name in ("small", "hot"))
+    assert small / (small + hot) == pytest.approx(0.417, abs=0.02)
+    assert (small + hot) / sum(row.n_chars for row in distinct.values()) == pytest.approx(0.8, abs=0.03)
     assert tuples(packed, "doc_id") == sorted(zip(mixed))
 
 
@@ -66,3 +78,12 @@ def test_a_stage_takes_odd_rows_and_no_rows(spark, folder, stage, staying):
         assert result.columns == rows.columns
         assert tuples(result) == [row for row in tuples(rows) if row[0] in staying]
     assert stage(spark, documents(spark, []), folder).isEmpty()
+
+
+def test_what_tasks_run_loads_without_the_package(tmp_path):
+    quality = from_moments(np.zeros((2, 15, 15)), 0.5, 0.1)
+    languages = LanguageModel(("aa",), crf.train(["ka"], [0], 1, 0))
+    encoder = Encoder(Vocabulary.load(queries.TOKENIZER))
+    shipped = cloudpickle.dumps([quality, languages, encoder, LineLikeness(), ShingleLikeness(), CosineSearch()])
+    program = "import pickle, sys; sys.modules['fundloom'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", program], input=shipped, cwd=tmp_path, check=True)

@@ -20,6 +20,7 @@ from tests.building import tuples
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
 
 COUNTS = "doc_id bigint, source string, lang string, tokenizer_version string, n_tokens bigint, n_bytes bigint"
+SIZES = "doc_id bigint, source string, n_tokens bigint"
 FRAGMENTS = [*" \t\n\r.,'!?-<|>_1aBséÉΣ漢́  \u0085\x1c", "'re", "  ", "the", "<|endoftext|>"]
 
 
@@ -62,7 +63,8 @@ def test_token_counts_of_odd_rows(spark, vocabulary):
     texts = [*ODD_TEXTS, prose(300_000, 1), "twice", "twice"]
     rows = [(number if text != "twice" else None, text) for number, text in enumerate(texts)]
     counts = count_tokens(with_clashing_columns(documents(spark, rows)), vocabulary)
-    expected = [(key, len(ids), len((text or "").encode())) for (key, text), ids in zip(rows, plain_ids(vocabulary, texts))]
+    sizes = map(len, plain_ids(vocabulary, texts))
+    expected = [(key, size, len((text or "").encode())) for (key, text), size in zip(rows, sizes)]
     assert Counter(tuples(counts, "doc_id", "n_tokens", "n_bytes")) == Counter(expected)
     assert count_tokens(documents(spark, []), vocabulary).isEmpty()
 
@@ -119,7 +121,7 @@ def test_the_exponent_meets_the_entropy_unless_the_repetition_limit_binds():
 def test_a_mixture_meets_each_quota_by_whole_epochs_and_permuted_blocks(spark):
     sizes = {"hot": 1500, "small": 120, None: 40}
     rows = [(n * 10 + k, source, 50 + n % 50) for k, (source, size) in enumerate(sizes.items()) for n in range(size)]
-    counts = small_table(spark, [*rows, (-1, "hot", 0), (-2, "void", None)], "doc_id bigint, source string, n_tokens int")
+    counts = small_table(spark, [*rows, (-1, "hot", 0), (-2, "void", None)], SIZES)
     counts, target = with_clashing_columns(counts), mixing.MixTarget(budget=0.9, entropy=0.9, max_epochs=3.5)
     quotas = dict(tuples(mixing.source_weights(counts, target), "source", "quota"))
     draws = mixing.draw_mixture(counts, target, block_documents=16).collect()
@@ -138,7 +140,7 @@ def test_a_mixture_meets_each_quota_by_whole_epochs_and_permuted_blocks(spark):
 
 def test_mixing_odd_rows(spark):
     rows = [(1, "a", 5), (1, "a", 5), (None, "a", 10), (2, "a", 10**12)]
-    counts = small_table(spark, rows, "doc_id bigint, source string, n_tokens bigint")
+    counts = small_table(spark, rows, SIZES)
     draws = mixing.draw_mixture(counts, mixing.MixTarget(budget=2)).select("doc_id", "source")
     assert Counter(tuples(mixing.apply_mixture(counts, draws))) == Counter(rows * 2)
     assert mixing.draw_mixture(counts.limit(0), mixing.MixTarget()).isEmpty()

@@ -9,7 +9,8 @@ from fundloom.operators.columns import small_table
 from tests.building import tuples
 from tests.llm.corpora import with_clashing_columns
 
-ENTRIES = "list_name string, verdict string, pattern string, action string, effective_at timestamp, expires_at timestamp"
+ENTRIES = """list_name string, verdict string, pattern string, action string,
+    effective_at timestamp, expires_at timestamp"""
 
 
 def hour(number):
