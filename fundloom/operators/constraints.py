@@ -31,10 +31,10 @@ class Constraints:
         """The rows that break a rule, with all the rules' names in the array `broken_rules`.
 
         A repeated key breaks `duplicate_key`. Foreign keys are checked against those of their
-        tables that are in `tables`. `rows` is read twice, so pass a stored or checkpointed table.
+        tables that are in `tables`. `rows` is read more than once, so pass a stored or checkpointed table.
         """
-        copies = rows.groupBy(*self.key).agg(F.count("*").alias("_copies")).where(F.col("_copies") > 1)
-        checked = lookup(rows, measured(copies), self.key)
+        copies = _possible_repeats(rows, self.key).groupBy(*self.key).agg(F.count("*").alias("_copies"))
+        checked = lookup(rows, measured(copies.where("_copies > 1")), self.key)
         broken = {"duplicate_key": F.isnotnull("_copies")}
         broken |= {rule: ~_passes(check) for rule, check in self.checks.items()}
         for rule, foreign in self.foreign_keys.items():
@@ -57,6 +57,22 @@ class Constraints:
         return rows
 
 
+def _possible_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """At least the rows whose key is repeated.
+
+    A series of whole numbers, such as a fund's date keys, is folded into 64-bit masks before the
+    shuffle. Only a mask with fewer bits than rows can hide a repeat.
+    """
+    *series, number = key
+    if not series or dict(rows.dtypes)[number] != "int":
+        return rows
+    worded = rows.select(*key, F.shiftright(number, 6).alias("_word"))
+    masks = worded.groupBy(*series, "_word").agg(
+        F.expr(f"count(*) > zeroifnull(bit_count(bit_or(shiftleft(1L, {number} & 63)))) AS _crowded")
+    )
+    return having_key(worded, measured(masks.where("_crowded")), [*series, "_word"])
+
+
 def _passes(check: str) -> Column:
     return F.coalesce(F.expr(check), F.lit(True))
 

@@ -5,13 +5,12 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from fundloom import cleaning
 from fundloom.functions import exact
 from fundloom.operators.columns import small_table
 from fundloom.operators.dedup import keep_first
 from fundloom.operators.joins import maybe_having_key
 from fundloom.quality.rejects import judged_orders
-from fundloom.runtime import concurrently, measured
+from fundloom.runtime import concurrently, disposable_scratch, measured
 from fundloom.sources import raw
 from fundloom.sources.stored import StoredTable
 
@@ -41,8 +40,11 @@ class OrderLedger:
         The input is read once. Of the ledger only the ids are scanned, and only those that a Bloom
         filter of the batch lets through are shuffled.
         """
-        if batch in self.log.parts:
-            return
+        if batch not in self.log.parts:
+            with disposable_scratch(self._spark):
+                self._load(transactions, batch)
+
+    def _load(self, transactions: DataFrame, batch: int) -> None:
         flow = Observation()
         judged = judged_orders(transactions).withColumn("raw_cells", F.when(F.isnotnull("reasons"), F.col("raw_cells")))
         judged = measured(judged.observe(flow, F.count("*").alias("read"), F.count("reasons").alias("rejected")))

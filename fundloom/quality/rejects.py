@@ -20,7 +20,7 @@ _FAULTS = {
 
 
 def judged_orders(transactions: DataFrame) -> DataFrame:
-    """Every raw row typed, with its `raw_cells` and, unless it is valid, the `reasons` why not. Works on streams too."""
+    """Every raw row typed, with its `raw_cells` and the `reasons` why it is invalid, if it is. Works on streams too."""
     typed = cleaning.ORDERS.typed(transactions.withColumn("raw_cells", F.struct(*raw.FUND_TRANSACTIONS.columns)))
     faults = F.concat_ws(",", *(F.when(F.expr(test), fault) for fault, test in _FAULTS.items()))
     return typed.withColumn("reasons", F.when(~cleaning.ORDERS.is_valid(), faults))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fundloom.cleaning import without_landing_columns
 from fundloom.dataset import FundData
 from fundloom.plans.warehouse_load import write_cleaned
-from fundloom.runtime import materialize, scratch_folder
+from fundloom.runtime import measured, scratch_folder
 from fundloom.sources import raw
 
 
@@ -60,6 +60,6 @@ def clean_benchmarks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _publish(spark: SparkSession, folder: str, table: raw.RawTable) -> DataFrame:
-    cleaned = materialize(without_landing_columns(FundData(spark, folder).clean(table)))
+    cleaned = measured(without_landing_columns(FundData(spark, folder).clean(table)))
     write_cleaned(cleaned, table, scratch_folder(spark, "cleaned"))
     return cleaned

@@ -3,17 +3,22 @@
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from fundloom.sources import files
+
 Key = TypeVar("Key")
 Result = TypeVar("Result")
 
 _CONCURRENT_ACTIONS = 10
+_DISPOSABLE: ContextVar[list[str]] = ContextVar("disposable scratch folders")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,7 +37,26 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A location under the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/fundloom/{purpose}-{uuid.uuid4().hex}"
+    location = f"{shared_folder(spark)}/fundloom/{purpose}-{uuid.uuid4().hex}"
+    _DISPOSABLE.get([]).append(location)
+    return location
+
+
+@contextmanager
+def disposable_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, the scratch folders that this thread made inside it, and nothing else.
+
+    Whatever is to outlive the block must by then be written to a location that was chosen outside it.
+    """
+    made: list[str] = []
+    outer = _DISPOSABLE.set(made)
+    try:
+        yield
+    finally:
+        _DISPOSABLE.reset(outer)
+        for location in made:
+            system, path = files.resolve(spark, location)
+            system.delete(path, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import json
 import re
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 _WRITTEN_BY_SPARK = re.compile(r"part-\d+-|_temporary$|\w+=")
@@ -11,19 +12,19 @@ _WRITTEN_BY_SPARK = re.compile(r"part-\d+-|_temporary$|\w+=")
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder is there."""
-    system, path = _resolve(spark, location)
+    system, path = resolve(spark, location)
     return system.exists(path)
 
 
 def qualified(spark: SparkSession, location: str) -> str:
     """The absolute form of a location, with its file system's scheme."""
-    system, path = _resolve(spark, location)
+    system, path = resolve(spark, location)
     return system.makeQualified(path).toString()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
-    system, path = _resolve(spark, folder)
+    system, path = resolve(spark, folder)
     if not system.exists(path):
         return []
     return sorted(status.getPath().getName() for status in system.listStatus(path))
@@ -39,23 +40,23 @@ def require_replaceable(spark: SparkSession, location: str) -> None:
 
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents, unless they exist."""
-    system, path = _resolve(spark, folder)
+    system, path = resolve(spark, folder)
     system.mkdirs(path)
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a name that is not taken yet."""
-    system, target_path = _resolve(spark, target)
+    system, target_path = resolve(spark, target)
     if system.exists(target_path):
         raise FileExistsError(target)
-    if not system.rename(_resolve(spark, source)[1], target_path):
+    if not system.rename(resolve(spark, source)[1], target_path):
         raise OSError(f"Could not rename {source} to {target}")
 
 
 def create_json(spark: SparkSession, location: str, content: dict) -> None:
     """Create a small JSON file that readers see whole or not at all."""
     draft = f"{location}.{uuid.uuid4().hex}.draft"
-    system, path = _resolve(spark, draft)
+    system, path = resolve(spark, draft)
     stream = system.create(path, False)
     try:
         stream.write(json.dumps(content, indent=1).encode())
@@ -66,7 +67,7 @@ def create_json(spark: SparkSession, location: str, content: dict) -> None:
 
 def read_json(spark: SparkSession, location: str) -> dict:
     """The content of a small JSON file."""
-    system, path = _resolve(spark, location)
+    system, path = resolve(spark, location)
     stream = system.open(path)
     try:
         return json.loads(stream.readAllBytes())
@@ -74,6 +75,7 @@ def read_json(spark: SparkSession, location: str) -> dict:
         stream.close()
 
 
-def _resolve(spark: SparkSession, location: str):
+def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path for a location."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

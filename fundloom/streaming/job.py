@@ -6,7 +6,6 @@ resent or late row must be handled however late it is.
 """
 
 import threading
-import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fundloom.operators.columns import stack
+from fundloom.runtime import disposable_scratch, scratch_folder
 from fundloom.sources import files, raw
 from fundloom.sources.changes import ChangeTable
 from fundloom.sources.stored import StoredTable
@@ -92,9 +92,10 @@ class StreamingJob(ABC):
 
     def _handle(self, rows: DataFrame, batch: int) -> None:
         # Written out once, a batch can be read many times without running its stateful steps again.
-        journal = f"{self.output}/journal/{batch}-{uuid.uuid4().hex}"
-        rows.write.parquet(journal)
-        self._take_in(self.spark.read.schema(rows.schema).parquet(journal), batch)
+        with disposable_scratch(self.spark):
+            copy = scratch_folder(self.spark, "batch")
+            rows.write.parquet(copy)
+            self._take_in(self.spark.read.schema(rows.schema).parquet(copy), batch)
 
 
 def with_tallies(stream: DataFrame, counted: DataFrame, key: str) -> DataFrame:

@@ -299,7 +299,8 @@ def test_splits_of_any_ratio_are_adjusted_and_a_crash_is_not(spark):
     rows = tuples(adjusted, "amfi_code", "date", "event", "is_declared", "adjustment_factor")
     assert [(code, *rest[:2]) for code, when, *rest in rows if rest[0] and when == day(40)] == [
         *[(code, "face_value_change", False) for code in (1, 2, 3)],
-        *[(4, "unexplained", False), (5, "face_value_change", False), (7, "face_value_change", True), (8, "payout", True)],
+        *[(4, "unexplained", False), (5, "face_value_change", False)],
+        *[(7, "face_value_change", True), (8, "payout", True)],
     ]
     factors = [row[-1] for row in rows if row[1] == day(0)]
     assert factors == pytest.approx([1 / 3, 1 / 4, 1 / 20, 1, 1 / 3, 1, 0.8, 0.95])
@@ -319,7 +320,8 @@ def test_a_labelled_set_of_names_has_no_false_and_no_missed_merge(spark):
     ]
     labelled = [(label, name, None) for label, names in enumerate(funds) for name in names]
     labelled += [(20, "Beta Old Fund - Growth", "ZZF000000001"), (20, "Beta New Fund - Growth", "ZZF000000001")]
-    labelled += [(21, "Delta Heir Fund - Growth", "ZZF000000001"), (22, "Beta One Fund", "-"), (23, "Beta Two Fund", "-")]
+    labelled += [(21, "Delta Heir Fund - Growth", "ZZF000000001")]
+    labelled += [(22, "Beta One Fund", "-"), (23, "Beta Two Fund", "-")]
     rows = [(code, name, isin, "Gamma Union Mutual Fund") for code, (_, name, isin) in enumerate(labelled)]
     master = small_table(spark, rows, "scheme_code bigint, scheme_name string, isin_growth string, fund_house string")
     labels = [label for label, *_ in labelled]

@@ -34,7 +34,7 @@ COMMANDS = [
 @pytest.mark.parametrize("command", COMMANDS)
 def test_arguments_fit_the_job(command):
     options = vars(cli.parser().parse_args(command.split()))
-    arguments = {name: value for name, value in options.items() if name not in ("job", "show", "save", "single_line_csv")}
+    arguments = {name: options[name] for name in options.keys() - {"job", "show", "save", "single_line_csv"}}
     assert inspect.signature(options["job"]).bind("session", **arguments).arguments["source"] == "in"
 
 

@@ -126,8 +126,8 @@ def test_months_of_long_ago_reach_the_fits(spark):
     old = [order(f"o{month}", f"2019-0{month}-05", 10 * 20**month, "SIP", f"old {month}", 2) for month in (1, 2)]
     recent = [order(f"r{month}", f"2024-0{month}-05", 100, "SIP") for month in range(1, 9)]
     with_old, without = orders_frame(spark, old + recent), orders_frame(spark, recent)
-    forecasts = [forecast.forecast_inflows(rows, half_life_months=60).answers.first()[-1] for rows in (with_old, without)]
-    assert forecasts == [0, 100]
+    outcomes = [forecast.forecast_inflows(rows, half_life_months=60) for rows in (with_old, without)]
+    assert [outcome.answers.first().forecast_amount for outcome in outcomes] == [0, 100]
     assert lapses.predict_lapses(with_old).answers.first()[-1] != lapses.predict_lapses(without).answers.first()[-1]
 
 

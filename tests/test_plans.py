@@ -13,7 +13,7 @@ from fundloom.operators.dedup import keep_first
 from fundloom.operators.joins import lookup
 from fundloom.quality import profiles
 from fundloom.quality.prices import reconcile_sources
-from fundloom.sources import documents, raw
+from fundloom.sources import documents, files, raw
 
 
 @pytest.fixture
@@ -109,6 +109,14 @@ def test_scratch_space_lies_in_the_checkpoint_folder(spark):
     assert runtime.scratch_folder(spark, "x") != runtime.scratch_folder(spark, "x")
 
 
+def test_disposable_scratch_removes_only_what_was_made_inside_it(spark):
+    outside = runtime.scratch_folder(spark, "result")
+    with runtime.disposable_scratch(spark):
+        inside = runtime.scratch_folder(spark, "step")
+        result = runtime.write_and_read(runtime.write_and_read(spark.range(3), inside), outside)
+    assert not files.exists(spark, inside) and result.count() == 3
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -11,6 +11,7 @@ from tests.building import day, document, fund, land, order, price, response, tu
 
 JAN, FEB, MAR = (date(2024, month, 1) for month in (1, 2, 3))
 HIGH, LOW = "Very High", "Low to Moderate"
+STOCKS = ["Elm", "Oak", "Tin"]
 
 
 def rows_of(columns, *rows):
@@ -45,7 +46,9 @@ MARKET = {
         ("Debt", "2024-01", "0.2", "0.9", "0"),
         ("Debt", "2024-03", "1", "2", None),
     ),
-    "scheme_performance": rows_of("scheme_code one_year_return_percent expense_ratio", (1, "0.3", "1.46"), (2, "5", "9")),
+    "scheme_performance": rows_of(
+        "scheme_code one_year_return_percent expense_ratio", (1, "0.3", "1.46"), (2, "5", "9")
+    ),
     "fund_benchmarks": rows_of(
         "scheme_code benchmark benchmark_return_1y_percent", (1, "Wide", "0.1"), (1, "Big", "0.3"), (3, "Big", "1")
     ),
@@ -80,7 +83,11 @@ ANSWERS = {
         (2, 1, None, None, "Open", "Debt", day(32), None, True),
     ],
     "investor_positions": [("ann", 1, 200, 50, 13, day(61), 325), ("bob", 2, 40, 0, 8, day(40), 32)],
-    "investor_sector_exposure": [("ann", "Ore", 81.25, 25, 1), ("ann", "Wood", 243.75, 75, 1), ("bob", None, 32, 100, 1)],
+    "investor_sector_exposure": [
+        ("ann", "Ore", 81.25, 25, 1),
+        ("ann", "Wood", 243.75, 75, 1),
+        ("bob", None, 32, 100, 1),
+    ],
     "fund_asset_bridge": [
         (1, JAN, 0, 100, 0, 0, 100, 10),
         (1, FEB, 100, 100, 0, 100, 300, 15),
@@ -88,7 +95,10 @@ ANSWERS = {
         (2, FEB, 0, 40, 0, -8, 32, 8),
     ],
     "capital_gains_statement": [("ann", 2023, "short", 50, 20, 30)],
-    "investor_fee_statement": [("ann", 1, 2024, 61, 12_125 / 61, 1.46, 0.485), ("bob", 2, 2024, 9, 352 / 9, None, None)],
+    "investor_fee_statement": [
+        ("ann", 1, 2024, 61, 12_125 / 61, 1.46, 0.485),
+        ("bob", 2, 2024, 9, 352 / 9, None, None),
+    ],
     "house_switch_flows": [(MAR, "Alder", "Birch", 50, 1)],
     "sip_streaks": [("ann", 1, JAN, FEB, 2, 2, 200, False), ("ann", 3, MAR, MAR, 1, 1, 80, True)],
     "investor_cohort_retention": [(JAN, 0, 2, 2, 100, 140), (JAN, 1, 2, 1, 50, 100), (JAN, 2, 2, 1, 50, 80)],
@@ -115,7 +125,7 @@ ANSWERS = {
     "latest_nav_snapshot": [(1, 2, "label 1", None, None, None, None, day(33), 21)],
     "ingest_watchlist": [(1, None, "ingested", 1, 3, day(33), 21), (3, None, "not_fetched", 0, 0, None, None)],
     "publish_fund_factsheets": [
-        (1, "Fund 1", "Alder", "Equity", HIGH, day(61), 25, 150, 150, 1.46, 100, ["Elm", "Oak", "Tin"], ["Big", "Wide"]),
+        (1, "Fund 1", "Alder", "Equity", HIGH, day(61), 25, 150, 150, 1.46, 100, STOCKS, ["Big", "Wide"]),
         (2, "Fund 2", "Alder", "Debt", LOW, day(40), 4, None, None, None, None, [], []),
         (3, "Fund 3", "Birch", "Equity", HIGH, None, None, None, None, None, None, [], ["Big"]),
     ],
