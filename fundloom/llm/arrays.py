@@ -8,7 +8,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-_BASE = 0x9E3779B97F4A7C15
+_BASE = 0x9E3779B5
+_POWERS_PER_ROW = 1024
 
 
 class Words(NamedTuple):
@@ -110,15 +111,15 @@ def hash_strings(strings: pa.Array, seed: int = 0) -> np.ndarray:
 
 
 def hash_spans(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit polynomial hash of each span of `values`, which does not depend on where the span lies."""
-    running = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(_powers(_BASE, len(values)) * values, out=running[1:])
-    return (running[ends] - running[starts]) * _powers(pow(_BASE, -1, 1 << 64), len(values) + 1)[starts]
+    """A 32-bit polynomial hash of each span of unsigned `values`, which does not depend on where the span lies."""
+    running = np.zeros(len(values) + 1, np.uint32)
+    np.cumsum(_powers(_BASE, len(values)) * values, dtype=np.uint32, out=running[1:])
+    return scramble_short((running[ends] - running[starts]) * _powers(pow(_BASE, -1, 1 << 32), len(values))[starts])
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one mix of unsigned 64-bit values, with the constants of SplitMix64."""
-    values = values + np.uint64(_BASE)
+    values = values + np.uint64(0x9E3779B97F4A7C15)
     values ^= values >> 30
     values *= np.uint64(0xBF58476D1CE4E5B9)
     values ^= values >> 27
@@ -126,5 +127,17 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def scramble_short(values: np.ndarray, seed: int = 0) -> np.ndarray:
+    """A one-to-one mix of unsigned 32-bit values, with the constants of MurmurHash3."""
+    values = values + np.uint32(_BASE * (seed + 1) % (1 << 32))
+    values ^= values >> 16
+    values *= np.uint32(0x85EBCA6B)
+    values ^= values >> 13
+    values *= np.uint32(0xC2B2AE35)
+    return values ^ (values >> 16)
+
+
 def _powers(base: int, count: int) -> np.ndarray:
-    return np.cumprod(np.full(count, base, np.uint64))
+    """Successive powers modulo 2^32. An outer product is several times faster than one long running product."""
+    row = np.cumprod(np.full(_POWERS_PER_ROW, base), dtype=np.uint32)
+    return np.outer(np.cumprod(np.full(count // len(row) + 1, row[-1]), dtype=np.uint32), row).ravel()[:count]

@@ -18,17 +18,19 @@ from pyspark.sql import functions as F
 
 from fundloom.llm import arrays
 from fundloom.llm.edit_distance import within_edits
-from fundloom.llm.frames import Columns, attach, distilled, explode_texts, stored, whole_text
+from fundloom.llm.frames import Columns, attach, distilled, explode_texts, stored
 from fundloom.llm.linking import first_alike, sharing
+from fundloom.operators.columns import evaluate_once
 from fundloom.operators.joins import lookup
 
 _SPACE, _NEWLINE, _ZERO = map(ord, " \n0")
 # Scripts from here on are mostly written without spaces, so each character counts as a word.
 _FIRST_IDEOGRAPH = 0x2E80
 _FOLDED_CHARACTERS = 0x20000
-# A block takes the smallest of these shares of a line's words that has enough characters, or else all words.
-_VOTING_SHARES = (0.7, 0.5, 0.3)
+# A block takes the smallest of these shares of a line's words that has enough characters, or else the last.
+_VOTING_SHARES = (0.3, 0.5, 0.7, 1)
 _LEAST_VOTING_CHARACTERS = 16
+_LOT_FACTOR = 0x9E3779B1
 
 
 def _folding_table() -> np.ndarray:
@@ -64,13 +66,13 @@ class LineLikeness:
         if self.blocks < 2 or self.blocks % 2:
             raise ValueError("blocks must be a positive even number")
 
-    def normal_form(self, line: str) -> str:
-        """The form in which a line is compared."""
-        return self._normalised(np.frombuffer(line.encode("utf-32-le"), np.uint32)).tobytes().decode("utf-32-le")
+    def normal_forms(self, lines: pa.Array) -> list[str]:
+        """The forms in which lines are compared."""
+        return self._normalised(lines).tobytes().decode("utf-32-le").split("\n")[:-1]
 
     def fingerprints(self, texts: pa.Array) -> Columns:
         """Per line with a non-empty normal form: its text's `row`, its `line` number, `size`, `digest` and `sketch`."""
-        points = self._normalised(arrays.code_points(pc.binary_join_element_wise(texts, "", "\n"))[0])
+        points = self._normalised(texts)
         ends = np.flatnonzero(points == _NEWLINE)
         starts = np.r_[0, ends[:-1] + 1]
         counts, filled = pc.count_substring(texts, "\n").to_numpy() + 1, ends > starts
@@ -92,31 +94,36 @@ class LineLikeness:
         even = 100 * sizes.min(axis=0) >= self.percent * sizes.max(axis=0)
         return np.where(close & even & ~agreeing_before.any(axis=1), distances, -1)
 
-    def confirm(self, text: str, other: str) -> bool:
-        """Test the edit similarity of two whole lines."""
-        text, other = self.normal_form(text), self.normal_form(other)
-        return within_edits(text, other, max(len(text), len(other)) * (100 - self.percent) // 100)
-
-    def _normalised(self, points: np.ndarray) -> np.ndarray:
-        points = np.where(points < _FOLDED_CHARACTERS, self._folded.take(points, mode="clip"), points)
+    def confirm(self, texts: pa.Array, others: pa.Array) -> list[bool]:
+        """Test the edit similarity of pairs of whole lines."""
+        return [
+            within_edits(one, other, max(len(one), len(other)) * (100 - self.percent) // 100)
+            for one, other in zip(self.normal_forms(texts), self.normal_forms(others))
+        ]
+
+    def _normalised(self, texts: pa.Array) -> np.ndarray:
+        """The characters of the normal forms of all lines, each followed by a line feed."""
+        written, _ = arrays.code_points(pc.binary_join_element_wise(texts, "", "\n"))
+        points = self._folded.take(written, mode="clip")
+        np.copyto(points, written, where=written >= _FOLDED_CHARACTERS)
         points = points[points > 0]
-        before = np.r_[np.uint32(_SPACE), points][:-1]
-        points = points[~(((points == _SPACE) & (before <= _SPACE)) | ((points == _ZERO) & (before == _ZERO)))]
-        return points[(points != _SPACE) | (np.r_[points, np.uint32(_NEWLINE)][1:] != _NEWLINE)]
-
-    def _simhashes(self, words: np.ndarray, lengths: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        # Drop a space before white space and a digit before a digit, and then a space that opens a line.
+        here, following, staying = points[:-1], points[1:], np.ones(len(points), bool)
+        staying[:-1] = ~((here == _SPACE) & (following <= _SPACE) | (here == _ZERO) & (following == _ZERO))
+        points = points[staying]
+        staying = points != _SPACE
+        staying[1:] |= points[:-1] != _NEWLINE
+        return points[staying]
+
+    def _simhashes(self, words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """One row of 32-bit blocks per line. Each bit is the majority of that bit in the voting words' hashes."""
-        owner = arrays.owners(offsets)
+        lengths = (words & 15).astype(np.uint8)
         fingerprints = np.zeros((len(offsets) - 1, self.blocks), np.uint32)
         for number, block in enumerate(fingerprints.T):
-            hashes = arrays.scramble(words | np.uint64(number << 32))
-            lots, shares = (hashes >> 56).astype(np.uint8), np.full(len(block), 255, np.uint8)
-            for share in _VOTING_SHARES:
-                characters = arrays.reduce_rows(np.add, lengths * (lots <= int(255 * share)), offsets)
-                shares[characters >= _LEAST_VOTING_CHARACTERS] = int(255 * share)
-            voters = np.flatnonzero(lots <= shares[owner])
+            hashes = arrays.scramble_short(words, number)
+            voters = _voters((hashes * np.uint32(_LOT_FACTOR) >> 24).astype(np.uint8), lengths, offsets)
             bounds = np.searchsorted(voters, offsets)
-            bits = np.unpackbits(hashes[voters].astype(np.uint32).view(np.uint8)).reshape(-1, 32)
+            bits = np.unpackbits(hashes[voters].view(np.uint8)).reshape(-1, 32)
             # The first voter breaks ties, which keeps the bits unbiased.
             margins = 2 * _column_sums(bits, bounds) - np.diff(bounds)[:, None].astype(np.int32)
             block[:] = np.packbits(2 * margins + bits[bounds[:-1]] > 0).view(np.uint32)
@@ -134,7 +141,7 @@ def repeated_lines(documents: DataFrame, likeness: LineLikeness | None = None) -
     columns = "line int, size bigint, digest binary, sketch array<bigint>"
     lines = explode_texts(documents, list(_keys()), likeness.fingerprints, columns)
     lines = stored(lines.select(place, "size", "digest", "sketch"), "lines")
-    texts = documents.select(*_keys(), F.posexplode(F.split(whole_text(), "\n")).alias("line", "text"))
+    texts = documents.select(*_keys(), F.posexplode(F.split("text", "\n")).alias("line", "text"))
     firsts = first_alike(lines, texts.select(place, "text"), partial(_shared_blocks, blocks=likeness.blocks), likeness)
     return lookup(lines, firsts, ["digest"]).select("place", "first").where("place != first")
 
@@ -158,7 +165,8 @@ def remove_repeated_lines(documents: DataFrame, likeness: LineLikeness | None =
     staying = "transform(array_except(sequence(0, size(n_lines) - 1), n_removed), line -> n_lines[line])"
     text = F.expr(f"if(n_removed IS NULL, text, array_join({staying}, chr(10)))")
     counts = {name: F.zeroifnull(F.array_size(name)).cast("bigint") for name in ("n_lines", "n_removed")}
-    return rows.withColumns({"text": text, **counts})
+    # Without the fence, a caller's filter on the text would split it again for every line.
+    return evaluate_once(rows.withColumns({"text": text, **counts}), ["text"])
 
 
 def _keys() -> dict[str, Column]:
@@ -172,22 +180,34 @@ def _shared_blocks(items: DataFrame, blocks: int) -> DataFrame:
     return sharing(numbered.selectExpr(f"shiftleft(bigint(number), 32) | ({block}) AS bucket", "node"), "bucket")
 
 
-def _distinct_words(points: np.ndarray, line_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The 32-bit hashes of each line's distinct words, their lengths up to 15, and the lines' offsets among them."""
+def _distinct_words(points: np.ndarray, line_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each line's distinct words, as 28 bits of hash and 4 of length, and the lines' offsets among them."""
     ink, alone = np.r_[False, points > _SPACE, False], np.r_[False, points >= _FIRST_IDEOGRAPH, False]
     breaks = ~ink[1:] | ~ink[:-1] | alone[1:] | alone[:-1]
     starts, ends = np.flatnonzero(breaks & ink[1:]), np.flatnonzero(breaks & ink[:-1])
-    hashes = arrays.scramble(arrays.hash_spans(points, starts, ends))
-    # The lowest four bits of a word's hash are its length, which so survives the sort.
-    words = hashes >> 36 << 4 | np.minimum(ends - starts, 15).astype(np.uint64)
+    words = arrays.hash_spans(points, starts, ends) << 4 | np.minimum(ends - starts, 15).astype(np.uint32)
     offsets = np.r_[np.searchsorted(starts, line_starts), len(starts)]
-    words = np.sort(arrays.owners(offsets).astype(np.uint64) << 32 | words) & 0xFFFFFFFF
+    words = np.sort(arrays.owners(offsets) << 32 | words).astype(np.uint32)
     distinct = arrays.run_starts(words, offsets)
-    return words[distinct], (words[distinct] & 15).astype(np.int32), np.searchsorted(distinct, offsets)
+    return words[distinct], np.searchsorted(distinct, offsets)
+
+
+def _voters(lots: np.ndarray, lengths: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The words with the lowest lots in each line. Too few characters would make unrelated lines agree."""
+    voting = lots <= int(255 * _VOTING_SHARES[0])
+    lines = np.flatnonzero(arrays.reduce_rows(np.add, lengths * voting, offsets, np.int32) < _LEAST_VOTING_CHARACTERS)
+    for share in _VOTING_SHARES[1:]:
+        counts = offsets[lines + 1] - offsets[lines]
+        words = arrays.ranges(offsets[lines], counts)
+        voting[words] = lots[words] <= int(255 * share)
+        characters = arrays.reduce_rows(np.add, lengths[words] * voting[words], arrays.offsets_of(counts), np.int32)
+        lines = lines[characters < _LEAST_VOTING_CHARACTERS]
+    return np.flatnonzero(voting)
 
 
 def _column_sums(bits: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Sum the rows of bytes that are 0 or 1: eight columns per addition, in stretches too short to overflow."""
-    stretches = np.sort(np.r_[offsets, 0 : len(bits) : 255])
-    subtotals = arrays.reduce_rows(np.add, bits.view(np.uint64), stretches).view(np.uint8)
-    return arrays.reduce_rows(np.add, subtotals, np.searchsorted(stretches, offsets), np.int32)
+    """Sum each line's rows of bytes that are 0 or 1: eight columns per addition, unless that could overflow."""
+    sums = arrays.reduce_rows(np.add, bits.view(np.uint64), offsets).view(np.uint8).astype(np.int32)
+    for line in np.flatnonzero(np.diff(offsets) > 255):
+        sums[line] = bits[offsets[line] : offsets[line + 1]].sum(axis=0)
+    return sums

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundloom.llm import arrays
-from fundloom.llm.frames import bound_arrow_batches, stored
+from fundloom.llm.frames import bound_arrow_batches, stored, whole_text
 from fundloom.operators.components import connected_components
 from fundloom.operators.dedup import keep_first, top_per_key
 from fundloom.operators.joins import having_key, lookup, maybe_having_key
@@ -39,8 +39,8 @@ class Likeness(Protocol):
         It is -1 if the pair cannot be alike, or if it also shares a lower bucket and is compared there.
         """
 
-    def confirm(self, text: str, other: str) -> bool:
-        """Whether two whole texts are alike."""
+    def confirm(self, texts: pa.Array, others: pa.Array) -> list[bool]:
+        """Whether each pair of whole texts is alike."""
 
 
 def first_alike(
@@ -61,7 +61,7 @@ def first_alike(
     chosen = having_key(maybe_having_key(items, members, ["node"]), members.select("node").distinct(), ["node"])
     candidates = stored(chosen.select("node", "digest", "place", "size", "sketch"), "candidates")
     wanted = maybe_having_key(texts, candidates, ["place"]).dropDuplicates(["place"])
-    texts = stored(wanted.join(candidates, "place").select("node", "text"), "candidate-texts")
+    texts = stored(wanted.join(candidates, "place").select("node", whole_text().alias("text")), "candidate-texts")
 
     grouped = _labelled(candidates.select("node", "digest", "place"), _connect(members, candidates, texts, likeness))
     firsts = lookup(grouped, grouped.groupBy("component").agg(F.min("place").alias("first")), ["component"])
@@ -195,7 +195,7 @@ def _proposals(*columns: np.ndarray | pa.Array) -> pa.RecordBatch:
 def _verified(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            alike = list(map(likeness.confirm, batch["text"].to_pylist(), batch["other"].to_pylist()))
+            alike = likeness.confirm(batch["text"], batch["other"])
             yield batch.select(["node", "partner"]).filter(pa.array(alike, pa.bool_()))
 
     texts = maybe_having_key(texts, pairs.select(F.explode(F.array("node", "partner")).alias("node")), ["node"])

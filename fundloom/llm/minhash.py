@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundloom.llm import arrays
-from fundloom.llm.frames import Columns, distilled, stored, whole_text, with_text_columns
+from fundloom.llm.frames import Columns, distilled, stored, with_text_columns
 from fundloom.llm.linking import first_alike, sharing
 from fundloom.operators.joins import lookup
 
@@ -89,11 +89,11 @@ class ShingleLikeness:
         close &= np.bitwise_count(bins).sum(axis=1) <= expected + 8 * expected**0.5
         return np.where(close & (agreeing_before.sum(axis=1) < 2), least, -1)
 
-    def confirm(self, text: str, other: str) -> bool:
-        """Compare the full sets, in whole numbers."""
-        one, two = self.shingles(text), self.shingles(other)
-        common = len(one & two)
-        return 100 * common >= self.percent * (len(one) + len(two) - common)
+    def confirm(self, texts: pa.Array, others: pa.Array) -> list[bool]:
+        """Compare the full sets of each pair, in whole numbers."""
+        pairs = zip(map(self.shingles, texts.to_pylist()), map(self.shingles, others.to_pylist()))
+        sizes = ((len(one & other), len(one) + len(other)) for one, other in pairs)
+        return [100 * common >= self.percent * (both - common) for common, both in sizes]
 
     def _hashed_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's distinct 64-bit shingle hashes in rising order, and their offsets."""
@@ -126,7 +126,7 @@ def near_duplicates(documents: DataFrame, likeness: ShingleLikeness = ShingleLik
 
 def _verdicts(documents: DataFrame, likeness: ShingleLikeness) -> DataFrame:
     place = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("version"))
-    texts = documents.select(place.alias("place"), whole_text().alias("text"))
+    texts = documents.select(place.alias("place"), "text")
     signed = with_text_columns(texts, likeness.signatures, _SIGNATURE).drop("text")
     signed = stored(signed.withColumn("digest", F.expr("if(place.doc_id IS NULL, NULL, digest)")), "signatures")
     firsts = first_alike(signed.dropna(subset=["digest"]), texts, _table_keys, likeness)

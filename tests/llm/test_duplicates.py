@@ -63,10 +63,11 @@ def test_the_index_keeps_the_largest_id_of_the_first_delivery(spark, tmp_path, m
     assert second.where("doc_id = 9").first().digest == hashlib.sha256(b"a").digest()
 
 
-def test_the_index_is_merged_without_being_shuffled(spark, tmp_path):
+def test_the_index_is_merged_without_being_shuffled(spark, tmp_path, capsys):
     index, delivery = DigestIndex(spark, str(tmp_path), buckets=4), digests(spark, [(1, "a"), (2, "b")])
     index.append("first", delivery)
-    plan = index.unseen(delivery)._jdf.queryExecution().executedPlan().toString()
+    index.unseen(delivery).explain()
+    plan = capsys.readouterr().out
     assert re.search(r"SortMergeJoin .*LeftAnti", plan)
     assert re.search(r"\+- Sort \[digest.*\n(.*(Project|Filter).*\n)*.*FileScan.*Bucketed: true", plan)
 
@@ -170,7 +171,7 @@ def test_repeated_lines_equal_brute_force(spark, small_tiles):
     assert tuples(cleaned, "doc_id", "text", "n_removed") == expected
 
 
-def test_repeated_lines_in_odd_rows(spark):
+def test_repeated_lines_in_odd_rows(spark, capsys):
     long = prose(60_000, "long")
     cases = [
         ((1, "Posted 12 May, 2020!\n\n---\nown\nOWN\r"), ("Posted 12 May, 2020!\n\n---\nown", 5, 1)),
@@ -190,6 +191,9 @@ def test_repeated_lines_in_odd_rows(spark):
     found = tuples(cleaned, "doc_id", "text", "n_lines", "n_removed", "version")
     assert Counter(found) == Counter((key, *result, "extra") for (key, _), result in cases)
     assert remove_repeated_lines(documents(spark, [])).isEmpty()
+    for narrowed in (cleaned.where("text != ''"), cleaned.select("text")):
+        narrowed.explain()
+        assert capsys.readouterr().out.count("split(") <= 1
 
 
 def test_vector_duplicates_equal_brute_force_when_groups_exceed_the_window(spark, small_tiles):
