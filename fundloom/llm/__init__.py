@@ -1,8 +1,9 @@
 """Preparing text corpora for language-model training: count, label, filter, de-duplicate, mix and pack.
 
 The operators expect documents with an integer `doc_id` and a string `text`, and `source` or `lang`
-where they say so. A null text counts as an empty one. Other columns are ignored or carried along
-whatever their names, and a result column replaces an input column of the same name.
+where they say so. Unless an operator says otherwise, a null text counts as an empty one, a text of
+any length is read whole, and an empty table gives an empty result. Other columns are ignored or
+carried along whatever their names, and a result column replaces an input column of the same name.
 """
 
 from fundloom.runtime import ship_with_tasks

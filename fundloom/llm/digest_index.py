@@ -28,6 +28,7 @@ class DigestIndex:
 
     The earliest delivery with a text wins, and within a delivery the largest `doc_id`. A null id
     loses to any other. Rows that repeat both id and text each count, and share their verdict.
+    Null and empty texts are one text, other columns are ignored, and an empty delivery adds nothing.
     """
 
     def __init__(self, spark: SparkSession, location: str, buckets: int = 32):

@@ -54,7 +54,7 @@ class LineLikeness:
     is lower case, with single spaces, each run of digits as 0, and no punctuation or symbols.
 
     The projection is sparse: a word votes in only some of the blocks, so an edit leaves the others
-    untouched. With the defaults, some 19 in 20 pairs that differ in one word of ten or more meet.
+    untouched. With the defaults, over 19 in 20 pairs that differ in one word of a dozen meet.
     """
 
     percent: int = 85
@@ -153,6 +153,8 @@ def remove_repeated_lines(documents: DataFrame, likeness: LineLikeness | None =
     the smallest id stays, unchanged. Lines without a letter or digit always stay. A null text stays
     null and has no lines. A row with a null id is left alone. Rows that share an id but not their
     text are separate documents, and identical rows are one document and get the same result.
+    An empty text is one blank line, and lines of any length are compared whole. Other columns are
+    carried along, but for those named like the counts. An empty table gives no rows.
     """
 
     def cuts() -> DataFrame:

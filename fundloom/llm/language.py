@@ -51,6 +51,7 @@ class LanguageModel:
         `score` is the expected share of the words that are in `lang_pred`, the language for which
         that is highest; a tie goes to the first in sort order. `n_switches` counts the changes of
         language from word to word. A text that is null or has no letter is `und`, with a score of 0.
+        Every row is labelled, however long and also if repeated. Input columns with these names are replaced.
         """
         columns = "lang_pred string, score double, n_switches bigint"
         return with_text_columns(documents, self._summaries, columns, _CELLS_PER_SLAB // max(len(self.languages), 4))

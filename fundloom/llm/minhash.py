@@ -120,6 +120,8 @@ def near_duplicates(documents: DataFrame, likeness: ShingleLikeness = ShingleLik
     `component_id` is the smallest id that chains of alike texts reach, and that document is kept.
     A row whose text is null or has no words, or whose id is null, links with nothing and is kept.
     Rows that share an id are each judged by their own text, and identical rows share their verdict.
+    Texts of any length are compared whole, and an overlap right at the threshold links. Other
+    columns are ignored, and an empty table gives no rows.
     """
     return distilled(documents.sparkSession, partial(_verdicts, documents, likeness), "near-duplicates")
 

@@ -81,6 +81,8 @@ def draw_mixture(counts: DataFrame, target: MixTarget, block_documents: int = 64
 
     `counts` has `doc_id`, `source` and `n_tokens`. Rows without tokens are never drawn. Rows that
     share an id and a source, null or not, are drawn together as one document with all their tokens.
+    A null source is a source of its own, and sources of equal size get equal weights. A document of
+    any size is drawn whole or not at all. Other columns are ignored, and no rows give no draws.
     """
     documents = counts.where("n_tokens > 0").groupBy("doc_id", "source").agg(F.sum("n_tokens").alias("n_tokens"))
     documents = stored(documents, "token-counts")

@@ -24,6 +24,7 @@ def cut_pieces(documents: DataFrame, vocabulary: Vocabulary, window: int, end_id
     Gives `doc_id`, `start` (the document's ids before the piece), `length`, `doc_tokens` and `ids`,
     as little-endian unsigned 32-bit integers. A null or empty text is one piece holding `end_id`.
     Every row is packed, also if its id is null or repeated, since a mixture repeats rows on purpose.
+    Other columns are ignored, and an empty table gives no pieces.
     """
     encode = Encoder(vocabulary)
 

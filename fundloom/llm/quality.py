@@ -50,7 +50,8 @@ class QualityModel:
     def score(self, documents: DataFrame) -> DataFrame:
         """Add `score`: the probability, from 0 to 1, that the row's whole text is good. Only the text is used.
 
-        A null text scores like an empty one, and equal texts score alike.
+        A null text scores like an empty one, and equal texts score alike. Every row is scored, however
+        long and also if repeated. Other columns are carried along, but an earlier `score` is replaced.
         """
         return with_text_columns(documents, self._scores, "score double")
 

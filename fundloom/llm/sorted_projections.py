@@ -63,7 +63,8 @@ def near_duplicate_vectors(embeddings: DataFrame, search: CosineSearch = CosineS
     long, by cosine in double precision. `n_links` counts the other rows linked directly.
     `component_id` is the smallest id that links reach, and that row is kept. A row with a null id,
     or a vector that is null, empty, zero or has a null or non-finite part, links with nothing and
-    is kept. Repeated rows link with each other like any copies.
+    is kept. Repeated rows link with each other like any copies, and a cosine right at the threshold
+    links. Other columns are ignored, and an empty table gives no rows.
     """
     spark = embeddings.sparkSession
     bound_arrow_batches(spark)

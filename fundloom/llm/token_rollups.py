@@ -22,7 +22,8 @@ _COLUMNS = "source string, lang string, tokenizer_version string, n_documents bi
 def count_tokens(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """One row per input row: `doc_id`, `source`, `lang`, `tokenizer_version`, `n_tokens` and `n_bytes`.
 
-    A null or empty text has 0 of both, and a repeated row is counted each time.
+    A null or empty text has 0 of both, a long one is counted whole, and a repeated row is counted each
+    time. Null ids, sources and languages are kept, other columns are ignored, and no rows give no rows.
     """
     return with_token_counts(documents.select("doc_id", "source", "lang", "text"), vocabulary).select(
         "doc_id",
@@ -53,7 +54,8 @@ class TokenRollup:
     """The stored totals at a location. One job at a time may write to it.
 
     A null source or language is a group of its own, and a null count is 0. A group whose totals
-    are all 0 is left out. Totals are negative while a delete is ahead of its insert.
+    are all 0 is left out. Totals are negative while a delete is ahead of its insert. An empty batch
+    is committed like any other.
     """
 
     def __init__(self, spark: SparkSession, location: str, fold_after: int = 32):

@@ -2,7 +2,7 @@
 
 A pattern is a host, optionally with a path. It covers that host's subdomains, and whatever lies
 under the path, by whole labels and segments. Scheme, user, port, query and fragment play no part;
-hosts are compared in lower case, and paths after percent-decoding.
+hosts are compared in lower case, and paths after percent-decoding and resolving dot segments.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -48,7 +48,9 @@ def judge_captures(captures: DataFrame, intervals: DataFrame) -> DataFrame:
 
     A capture has a `url` and a `fetched_at` time. Of the `validity_intervals` that cover both, the one
     with the longest host decides, then the longest path, then block before allow, then the list's
-    name. A row is kept unless that one blocks, so it is kept if it lacks a host or a time.
+    name. A row is kept unless that one blocks, so it is kept if it lacks a host or a time, or if
+    there are no intervals. Repeated rows are each judged, and addresses may be of any length. Other
+    columns are carried along, but for those named like the results.
 
     A capture is joined only to the intervals that touch its own day, so neither a host with very
     many captures nor a pattern with a long history makes the join grow or lands in one task.
@@ -90,7 +92,14 @@ def _labels(address: str) -> Column:
 def _segments(address: str) -> Column:
     path = F.regexp_extract(address, _ADDRESS, 2)
     decoded = F.coalesce(F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), path)
-    return F.array_remove(F.array_remove(F.split(decoded, "/"), ""), ".")
+    segments = F.array_remove(F.array_remove(F.split(decoded, "/"), ""), ".")
+
+    def descend(above: Column, segment: Column) -> Column:
+        parent = F.slice(above, 1, F.greatest(F.size(above) - 1, F.lit(0)))
+        return F.when(segment == "..", parent).otherwise(F.array_append(above, segment))
+
+    resolved = F.aggregate(segments, F.array().cast("array<string>"), descend)
+    return F.when(decoded.contains("/.."), resolved).otherwise(segments)
 
 
 def _pattern(labels: Column, segments: Column) -> Column:

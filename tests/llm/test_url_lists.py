@@ -48,6 +48,8 @@ def test_captures_are_judged_by_the_entries_active_when_fetched(spark):
         ("http://bad.example/docs/a", 15, False, "spam"),
         ("http://bad.example/docsy", 50, False, "spam"),
         ("http://www.bad.example//%64ocs/a", 50, True, "appeals"),
+        ("http://bad.example/docs/%2e%2e/a", 50, False, "spam"),
+        ("http://bad.example/../a/../docs/./b", 50, True, "appeals"),
         ("http://bad.example/%zz", 50, False, "spam"),
         ("http://both.example", 50, False, None),
         *[(url, 50, True, None) for url in ("http://notbad.example", "http://bad.example@ok.example", "tie.example")],
