@@ -9,7 +9,7 @@ from fundloom.functions import names
 from fundloom.operators.columns import stack
 from fundloom.operators.joins import having_key, lookup
 from fundloom.operators.timeseries import before, join_next, timeline
-from fundloom.runtime import materialize, measured
+from fundloom.runtime import measured
 
 _FUND = ["amfi_code"]
 _INTERVAL = ["previous_date", "date"]
@@ -53,8 +53,8 @@ def adjusted_prices(prices: DataFrame, funds: DataFrame, actions: DataFrame | No
     steps = prices.withColumns(
         {"previous_date": F.lag("date").over(days), "step": F.log("nav") - F.log(F.lag("nav").over(days))}
     )
-    steps = materialize(lookup(steps, plans, _FUND))
-    steps = materialize(_with_rescalings(_with_sister_steps(_with_notices(steps, actions))))
+    steps = measured(lookup(steps, plans, _FUND))
+    steps = measured(_with_rescalings(_with_sister_steps(_with_notices(steps, actions))))
     steps = _with_payouts(_with_excess(steps))
     later_breaks = F.sum(F.col("rescaling") + F.col("payout")).over(before(_FUND, F.desc("date")))
     factor = F.exp(F.zeroifnull(later_breaks) - F.col("slip"))

@@ -34,9 +34,11 @@ def match_variants(sources: Mapping[str, DataFrame]) -> DataFrame:
     )
     grouped = lookup(schemes, lowest_connected(_links(spellings), "scheme_code", "link", "fund_code"), ["scheme_code"])
     grouped = grouped.withColumn("fund_code", F.coalesce("fund_code", "scheme_code"))
-    named_code = F.when(F.isnotnull("scheme_name"), F.col("scheme_code"))
-    funds = grouped.groupBy("fund_code").agg(
-        names.base_name(F.min_by("scheme_name", named_code)).alias("fund_name"), F.count("*").alias("variant_count")
+    # A fund goes by its shortest name, which is the least likely to carry a stray remark.
+    choice = F.when(F.isnotnull("name"), F.struct(F.length("name"), "scheme_code"))
+    named = grouped.withColumn("name", names.base_name("scheme_name"))
+    funds = named.groupBy("fund_code").agg(
+        F.min_by("name", choice).alias("fund_name"), F.count("*").alias("variant_count")
     )
     return lookup(grouped, funds, ["fund_code"]).select(
         "scheme_code",

@@ -15,24 +15,25 @@ _FUND_WORDS = "fund|portfolio|scheme"
 _PLAN_WORDS = "plan|option|units"
 _FILLERS = f"{_FUND_WORDS}|{_PLAN_WORDS}|mutual|the|and"
 
-# Words that open a bracketed remark on a name's history.
-_REMARKS = "revised|renamed|formerly|erstwhile|earlier|previously|once"
+# Words that open a bracketed remark on a scheme's history or status.
+_REMARKS = "revised|renamed|formerly|erstwhile|earlier|previously|once|closed to|suspended|discontinued"
 
 _ACCENTED, _PLAIN = "àáâãäåçèéêëìíîïñòóôõöùúûüý", "aaaaaaceeeeiiiinooooouuuuy"
 
-_REMARK = rf"(?iU)\(\s*+(?:{_REMARKS})\b[^()]*+\)?"
+_REMARK = rf"(?iU)\(\W{{0,3}}(?:{_REMARKS})\b[^()]*+\)?"
 _WORD = rf"(?:{_PLANS}|growth|{_PAYOUTS}|{_RHYTHMS}|{_PLAN_WORDS})\b"
 # A variant follows a separator, a word such as "fund" or a number, or else opens with a plan. It runs
 # up to a separator or the end, and no "fund" comes later. So "Growth Fund" and "Dividend Yield" stay whole.
-_OPENING = rf"(?<=[-–(),/\n\d]|\b(?:{_FUND_WORDS}))\s*+\b|\b(?=direct\b|(?:{_PLANS})\s++plan\b)"
-_CLOSING = r"(?=\h*+(?:[-–(),/\r\n]|$))(?!.*\b(?:fund|portfolio)\b)"
+_SEPARATOR = r'[-–(),;:"/\\\r\n]'
+_OPENING = rf"(?<={_SEPARATOR}|\d|\b(?:{_FUND_WORDS}))\s*+\b|\b(?=direct\b|(?:{_PLANS})\s++plan\b)"
+_CLOSING = rf"(?=\h*+(?:{_SEPARATOR}|$))(?!.*\b(?:fund|portfolio)\b)"
 _VARIANT = rf"(?isU)(?:{_OPENING}){_WORD}(?:\W++{_WORD}){{0,15}}{_CLOSING}"
 
 
 def base_name(name: Column | str) -> Column:
     """A tidied name without its plan, option and remarks, spaced regularly."""
     bare = F.regexp_replace(_without_remarks(name), _VARIANT, " ")
-    return F.btrim(F.regexp_replace(bare, r"(?U)(?:[\s()]|(?<!\w)[-–/]|[-–/](?!\w))++", " "), F.lit(" ,"))
+    return F.btrim(F.regexp_replace(bare, r"(?U)(?:[\s()]|(?<!\w)[-–/]|[-–/](?!\w))++", " "), F.lit(' ,"'))
 
 
 def fund_key(name: Column | str) -> Column:

@@ -67,6 +67,7 @@ READINGS = {
         "Alder Large Cap Direct Growth": "alderlargecap",
         "Alder Term Fund - Direct Plan - Series 2 - Half-Yearly IDCW": "aldertermseries2",
         "Alder - Growth": None,
+        '"Alder Gilt Fund - Direct Plan - Payout" ("closed to new money", see notice)': "aldergilt",
         "Direct Plan": None,
     },
 }
