@@ -31,14 +31,23 @@ def maybe_having_key(rows: DataFrame, table: DataFrame, keys: Sequence[str], wor
     Bloom filter of at most `words` 64-bit words, which bounds the broadcast. It never loses a row;
     as it fills, it lets more of the others through. The keys must have the same types on both sides.
     """
-    digest = f"xxhash64({', '.join(keys)})"
-    word = F.expr(f"pmod({digest} >> 12, {words})")
-    bits = F.expr(f"(1L << int({digest} & 63)) | (1L << int(({digest} >> 6) & 63))")
-    bloom = table.groupBy(word.alias("_bloom_word")).agg(F.bit_or(bits).alias("_bloom_bits"))
-    present = (word == F.col("_bloom_word")) & (F.col("_bloom_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(bloom), present, "left_semi")
+    return _bloom_join(rows, table, keys, words, "left_semi")
+
+
+def surely_lacking_key(rows: DataFrame, table: DataFrame, keys: Sequence[str], words: int = 1 << 20) -> DataFrame:
+    """The rows that `maybe_having_key` leaves out."""
+    return _bloom_join(rows, table, keys, words, "left_anti")
 
 
 def lacking_key(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in `table`."""
     return lookup(rows, table.select(*keys), keys, "left_anti")
+
+
+def _bloom_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], words: int, how: str) -> DataFrame:
+    digest = f"xxhash64({', '.join(keys)})"
+    word = F.expr(f"pmod({digest} >> 12, {words})")
+    bits = F.expr(f"(1L << int({digest} & 63)) | (1L << int(({digest} >> 6) & 63))")
+    bloom = table.groupBy(word.alias("_bloom_word")).agg(F.bit_or(bits).alias("_bloom_bits"))
+    present = (word == F.col("_bloom_word")) & (F.col("_bloom_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(bloom), present, how)

@@ -46,6 +46,8 @@ def test_a_bloom_prefilter_loses_no_row_however_full_it_is(spark):
     rows, keys = spark.range(20_000), spark.range(0, 20_000, 40)
     assert 500 <= joins.maybe_having_key(rows, keys, ["id"]).count() < 510
     assert joins.maybe_having_key(rows, keys, ["id"], words=3).where("id % 40 = 0").count() == 500
+    halves = (split(rows, keys, ["id"], words=30) for split in (joins.maybe_having_key, joins.surely_lacking_key))
+    assert sorted(row for half in halves for row in tuples(half)) == tuples(rows)
 
 
 def test_components_of_more_edges_than_a_task_holds(spark):
