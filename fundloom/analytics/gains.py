@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fundloom.analytics.positions import UNIT_DECIMALS
 from fundloom.functions import exact
 from fundloom.functions.funds import if_purchase, if_redemption, is_redemption
-from fundloom.operators.joins import lookup
+from fundloom.operators.joins import lookup, maybe_having_key
 from fundloom.operators.ranks import total_before
 from fundloom.operators.timeseries import so_far, timeline, whole_series
 from fundloom.runtime import measured
@@ -68,12 +68,16 @@ def gains_by_term(priced_orders: DataFrame, long_term_months: int = 12, first_mo
 
 
 def _in_ticks(priced_orders: DataFrame) -> DataFrame:
-    """The priced orders with their `ticks`, and `nav` per `scale` units; that is 1 but for absurdly large accounts."""
+    """The priced orders of accounts that may have sold, with their `ticks` and their `nav` per `scale` units.
+
+    The scale is 1 for all but absurdly large accounts.
+    """
     priced = priced_orders.where(F.isnotnull("nav"))
     priced = measured(priced.select("transaction_id", "transaction_type", *_ACCOUNT_DAY, "nav", "units"))
     outsized = priced.where(~is_redemption() & (F.col("units") > _MOST_UNITS)).groupBy(*_ACCOUNT)
     scales = measured(outsized.agg(F.pow(10.0, F.rint(F.log10(F.max("units") / _MOST_UNITS))).alias("scale")))
-    scaled = lookup(priced, scales, _ACCOUNT).fillna(1.0, ["scale"])
+    selling = maybe_having_key(priced, priced.where(is_redemption()), _ACCOUNT)
+    scaled = lookup(selling, scales, _ACCOUNT).fillna(1.0, ["scale"])
     units = F.least(F.col("units") / F.col("scale"), F.lit(_ENDLESS_UNITS)).cast(f"decimal(30, {UNIT_DECIMALS})")
     return scaled.withColumns({"ticks": (units * _TICKS_PER_UNIT).cast(_TICKS), "nav": F.col("nav") * F.col("scale")})
 

@@ -23,33 +23,25 @@ def table_size(rows: DataFrame) -> DataFrame:
 def table_profile(rows: DataFrame) -> DataFrame:
     """One row with the table's size, its `duplicate_rows` beyond first copies, and a list of `columns`.
 
-    Each column has its `name`, `inferred_type` and `null_count`. No cell is shuffled: rows are
-    compared by a 128-bit digest, and each cell is reduced to its kind, which is null, number or text.
+    Each column has its `name`, `inferred_type` and `null_count`. The table is scanned twice, but no
+    cell is shuffled: rows are compared by a 128-bit digest.
     """
     names = [cells.quoted(name) for name in rows.columns]
-    digest = [F.xxhash64(F.lit(half), *names).alias(half) for half in ("high", "low")]
-    kinds = {
-        f"is_number_{index}": F.when(F.isnotnull(cells.quoted(name)), cells.number(name).isNotNull())
-        for index, name in enumerate(rows.columns)
-    }
+    # A hash skips nulls, so their places are hashed as well.
+    digests = rows.select(*(F.xxhash64(F.lit(half), *names, *map(F.isnull, names)) for half in range(2)))
+    distinct_rows = digests.toDF("high", "low").distinct().agg(F.count("*")).scalar()
+
+    def described(name: str) -> Column:
+        cell = F.col(cells.quoted(name))
+        kind = _inferred_type(F.count(cell), F.count(cells.number(name)))
+        return F.struct(F.lit(name).alias("name"), kind, F.count_if(cell.isNull()).alias("null_count"))
 
-    def rows_where(condition: Column) -> Column:
-        return F.zeroifnull(F.sum(F.when(condition, F.col("count"))))
-
-    def described(name: str, kind: str) -> Column:
-        inferred = _inferred_type(rows_where(F.isnotnull(kind)), rows_where(F.col(kind)))
-        return F.struct(F.lit(name).alias("name"), inferred, rows_where(F.isnull(kind)).alias("null_count"))
-
-    return (
-        rows.groupBy(*digest, *(kind.alias(name) for name, kind in kinds.items()))
-        .count()
-        .agg(
-            F.zeroifnull(F.sum("count")).alias("row_count"),
-            F.lit(len(names)).alias("column_count"),
-            F.zeroifnull(F.sum(F.col("count") - 1)).alias("duplicate_rows"),
-            sum((rows_where(F.isnull(kind)) for kind in kinds), F.lit(0).cast("bigint")).alias("null_cells"),
-            F.array(*map(described, rows.columns, kinds)).alias("columns"),
-        )
+    return rows.agg(
+        F.count("*").alias("row_count"),
+        F.lit(len(names)).alias("column_count"),
+        (F.count("*") - distinct_rows).alias("duplicate_rows"),
+        F.zeroifnull(F.sum(_nulls_in_row(rows))).alias("null_cells"),
+        F.array(*map(described, rows.columns)).alias("columns"),
     )
 
 
