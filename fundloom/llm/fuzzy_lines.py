@@ -161,8 +161,9 @@ def remove_repeated_lines(documents: DataFrame, likeness: LineLikeness | None =
         places = repeated_lines(documents, likeness).select("place.*")
         return places.groupBy(*_keys()).agg(F.collect_set("line").alias("n_removed"))
 
+    # Hashing each partition's few line numbers spares sorting its texts, and gives one plan at every size.
+    rows = attach(documents, _keys(), distilled(documents.sparkSession, cuts, "cuts").hint("shuffle_hash"))
     # The two result columns hold the lines and the numbers to cut until they are counted.
-    rows = attach(documents, _keys(), distilled(documents.sparkSession, cuts, "cuts"))
     rows = rows.withColumn("n_lines", F.split("text", "\n"))
     staying = "transform(array_except(sequence(0, size(n_lines) - 1), n_removed), line -> n_lines[line])"
     text = F.expr(f"if(n_removed IS NULL, text, array_join({staying}, chr(10)))")

@@ -111,8 +111,9 @@ def draw_mixture(counts: DataFrame, target: MixTarget, block_documents: int = 64
 
 
 def apply_mixture(documents: DataFrame, draws: DataFrame) -> DataFrame:
-    """The drawn documents, once per draw, with the other columns of `draws` added. Each text is shuffled once."""
-    return attach(documents, {name: F.col(name) for name in ("doc_id", "source")}, draws, "inner")
+    """The drawn documents, once per draw, with the other columns of `draws` added. Texts are never sorted."""
+    keys = {name: F.col(name) for name in ("doc_id", "source")}
+    return attach(documents, keys, draws.hint("shuffle_hash"), "inner")
 
 
 def _lowest_where(holds: Callable[[float], bool]) -> float:
