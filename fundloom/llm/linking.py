@@ -10,6 +10,8 @@ until nothing is.
 
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import accumulate
+from operator import mul
 from typing import Protocol
 
 import numpy as np
@@ -25,8 +27,7 @@ from fundloom.operators.joins import having_key, lookup, maybe_having_key
 
 _PROBES_PER_TILE = 256
 _MEMBERS_PER_TILE = 1024
-_PAIRS_PER_STEP = 1 << 16
-_ALLOWANCE_GROWTH = 32
+_PAIRS_PER_STEP = 1 << 14
 _PROPOSALS = "node bigint, partner bigint, distance bigint, held_back boolean"
 
 
@@ -106,8 +107,8 @@ def _distinct_buckets(members: DataFrame) -> DataFrame:
 def _connect(members: DataFrame, candidates: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """The components of the links within buckets, for each node that is connected to a lower one."""
     components = members.select("node", F.col("node").alias("component")).limit(0)
-    sketches, allowance = candidates.select("node", "size", "sketch"), 1
-    while True:
+    sketches = candidates.select("node", "size", "sketch")
+    for allowance in _allowances():
         tiles = _tiles(_labelled(members, components), sketches, allowance)
         found = tiles.mapInArrow(partial(_propose, likeness=likeness, allowance=allowance), _PROPOSALS)
         found = found.groupBy("node", "partner", "distance").agg(F.bool_or("held_back").alias("held_back"))
@@ -121,7 +122,12 @@ def _connect(members: DataFrame, candidates: DataFrame, texts: DataFrame, likene
             return components
         open_buckets = having_key(members, proposals.where(unfinished), ["node"]).select("bucket").distinct()
         members = stored(having_key(members, open_buckets, ["bucket"]), "buckets")
-        allowance *= _ALLOWANCE_GROWTH
+    raise AssertionError("The last allowance exceeds the size of any bucket")
+
+
+def _allowances() -> Iterator[int]:
+    """1, 4, 32, 512 and on. A few partners join up the parts of a group; only a borderline crowd needs many."""
+    return accumulate((2**step for step in range(2, 10)), mul, initial=1)
 
 
 def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -163,6 +169,7 @@ def _propose(batches: Iterator[pa.RecordBatch], likeness: Likeness, allowance: i
         tile, all_probes, all_members = arrays.owners(offsets), np.flatnonzero(probing), np.flatnonzero(~probing)
         bounds, bucket = np.searchsorted(all_probes, offsets), batch["bucket"].to_numpy()[tile]
         starts, counts = bounds[tile[all_members]], np.diff(bounds)[tile[all_members]]
+        nearest, reduced = np.zeros((3, 0), np.int64), _PAIRS_PER_STEP
         for step in arrays.slabs(counts, _PAIRS_PER_STEP):
             member = np.repeat(all_members[step], counts[step])
             probe = all_probes[arrays.ranges(starts[step], counts[step])]
@@ -170,16 +177,21 @@ def _propose(batches: Iterator[pa.RecordBatch], likeness: Likeness, allowance: i
             member, probe = member[wanted], probe[wanted]
             ends = np.where(stray[member], [member, probe], [probe, member])
             distance = likeness.screen(sketch[member] ^ sketch[probe], size[ends], bucket[member])
-            yield _nearest(*node[ends[:, distance >= 0]], distance[distance >= 0], allowance)
+            nearest = np.hstack([nearest, np.vstack([node[ends], distance])[:, distance >= 0]])
+            if nearest.shape[1] > 2 * reduced:
+                nearest, _ = _nearest(nearest, allowance + 1)
+                reduced = max(reduced, nearest.shape[1])
+        nearest, held_back = _nearest(nearest, allowance)
+        yield _proposals(*np.ascontiguousarray(nearest), held_back)
         yield _reminders(node[offsets[:-1][batch["partial"].to_numpy(zero_copy_only=False)]])
 
 
-def _nearest(node: np.ndarray, partner: np.ndarray, distance: np.ndarray, allowance: int) -> pa.RecordBatch:
-    order = np.lexsort((partner, distance, node))
-    counts = np.unique_counts(node).counts
+def _nearest(pairs: np.ndarray, allowance: int) -> tuple[np.ndarray, np.ndarray]:
+    """Of columns of node, partner and distance, each node's nearest; and for each, whether that node had more."""
+    node, partner, distance = pairs
+    counts = np.unique(node, return_counts=True)[1]
     allowed = arrays.ranges(0, counts) < allowance
-    chosen = order[allowed]
-    return _proposals(node[chosen], partner[chosen], distance[chosen], np.repeat(counts > allowance, counts)[allowed])
+    return pairs[:, np.lexsort((partner, distance, node))[allowed]], np.repeat(counts > allowance, counts)[allowed]
 
 
 def _reminders(node: np.ndarray) -> pa.RecordBatch:
