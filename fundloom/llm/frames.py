@@ -18,8 +18,8 @@ Columns = Mapping[str, np.ndarray | pa.Array]
 TextKernel = Callable[[pa.Array], Columns]
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 8 << 20
-_SLAB_BYTES = 1 << 20
+_BATCH_BYTES = 2 << 20
+_SLAB_BYTES = 1_200_000
 
 
 def whole_text() -> Column:
@@ -55,9 +55,7 @@ def with_text_columns(
     return measured.withColumns({name: F.col(results)[name] for name in fields.names}).drop(results)
 
 
-def explode_texts(
-    documents: DataFrame, keys: list[str], kernel: TextKernel, columns: str, slab_bytes: int = _SLAB_BYTES
-) -> DataFrame:
+def explode_texts(documents: DataFrame, keys: list[str], kernel: TextKernel, columns: str) -> DataFrame:
     """Any number of rows per text: its `keys`, and the declared `columns` that `kernel` computes.
 
     The kernel also returns `row`, the position of each result's text among those it was given.
@@ -68,7 +66,7 @@ def explode_texts(
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for slab in _slabs(batch["text"], slab_bytes):
+            for slab in _slabs(batch["text"], _SLAB_BYTES):
                 results = kernel(batch["text"][slab])
                 repeated = {name: batch[name][slab].take(results["row"]) for name in keys}
                 yield _as_batch({**repeated, **results}, schema)
@@ -104,7 +102,9 @@ def _written(rows: DataFrame, location: str) -> DataFrame:
 
 
 def _slabs(texts: pa.Array, limit: int) -> Iterator[slice]:
-    return arrays.slabs(pc.binary_length(texts).to_numpy(), limit)
+    yield from arrays.slabs(pc.binary_length(texts).to_numpy(), limit)
+    # Workers outlive their tasks, and would otherwise hold on to their peak.
+    pa.default_memory_pool().release_unused()
 
 
 def _as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:

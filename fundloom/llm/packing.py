@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fundloom.llm import arrays
 from fundloom.llm.frames import Columns, explode_texts, stored
 from fundloom.llm.packing_plan import Pattern, plan_sequences
-from fundloom.llm.tokenizing import SLAB_BYTES, Encoder, Vocabulary
+from fundloom.llm.tokenizing import Encoder, Vocabulary
 from fundloom.operators.ranks import total_before
 
 _ID_BYTES = 4
@@ -38,7 +38,7 @@ def cut_pieces(documents: DataFrame, vocabulary: Vocabulary, window: int, end_id
         return {"row": row, "start": start, "length": length, "doc_tokens": sizes[row], "ids": cut}
 
     columns = "start bigint, length bigint, doc_tokens bigint, ids binary"
-    return explode_texts(documents, ["doc_id"], pieces, columns, SLAB_BYTES)
+    return explode_texts(documents, ["doc_id"], pieces, columns)
 
 
 def place_pieces(pieces: DataFrame, window: int, classes: int = 256, depth: int = 3, seed: int = 0) -> DataFrame:

@@ -15,7 +15,6 @@ from fundloom.llm import arrays
 from fundloom.llm.frames import Columns, with_text_columns
 from fundloom.llm.word_merges import WordMerges
 
-SLAB_BYTES = 4 << 20
 _ID_LISTS = pa.list_(pa.uint32())
 _REMEMBERED_BYTES = 8 << 20
 
@@ -107,7 +106,7 @@ def with_token_counts(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame
     def count(texts: pa.Array) -> Columns:
         return {"n_tokens": np.diff(encode(texts)[1])}
 
-    return with_text_columns(documents, count, "n_tokens bigint", SLAB_BYTES)
+    return with_text_columns(documents, count, "n_tokens bigint")
 
 
 def _cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
