@@ -21,6 +21,10 @@ _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 2 << 20
 _SLAB_BYTES = 1_200_000
 
+# Small row groups keep the writers' buffers small and let later scans split the files evenly. The
+# tables hold mostly hashes and texts, on which dictionaries are wasted.
+_SCRATCH_FORMAT = {"parquet.block.size": 16 << 20, "parquet.enable.dictionary": False, "compression": "snappy"}
+
 
 def whole_text() -> Column:
     """The `text` column with null as empty, and with any broken UTF-8 repaired so that Arrow accepts it."""
@@ -96,8 +100,7 @@ def distilled(spark: SparkSession, compute: Callable[[], DataFrame], purpose: st
 
 
 def _written(rows: DataFrame, location: str) -> DataFrame:
-    # Small row groups keep the writers' buffers small and let later scans split the files evenly.
-    rows.write.option("parquet.block.size", 16 << 20).parquet(location, compression="zstd")
+    rows.write.options(**_SCRATCH_FORMAT).parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 

@@ -19,9 +19,8 @@ from pyspark.sql import functions as F
 from fundloom.llm import arrays
 from fundloom.llm.edit_distance import within_edits
 from fundloom.llm.frames import Columns, attach, distilled, explode_texts, stored
-from fundloom.llm.linking import first_alike, sharing
+from fundloom.llm.linking import later_occurrences, sharing
 from fundloom.operators.columns import evaluate_once
-from fundloom.operators.joins import lookup
 
 _SPACE, _NEWLINE, _ZERO = map(ord, " \n0")
 # Scripts from here on are mostly written without spaces, so each character counts as a word.
@@ -130,22 +129,6 @@ class LineLikeness:
         return fingerprints
 
 
-def repeated_lines(documents: DataFrame, likeness: LineLikeness | None = None) -> DataFrame:
-    """The `place` of every line that goes, and the `first` place of its connected group, which stays.
-
-    A place is a `doc_id`, a `version` (a hash of the text) and a `line` number from 0, in that order.
-    """
-    likeness = likeness or LineLikeness()
-    documents = documents.dropna(subset=["doc_id"]).select(*(key.alias(name) for name, key in _keys().items()), "text")
-    place = F.struct(*_keys(), "line").alias("place")
-    columns = "line int, size bigint, digest binary, sketch array<bigint>"
-    lines = explode_texts(documents, list(_keys()), likeness.fingerprints, columns)
-    lines = stored(lines.select(place, "size", "digest", "sketch"), "lines")
-    texts = documents.select(*_keys(), F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    firsts = first_alike(lines, texts.select(place, "text"), partial(_shared_blocks, blocks=likeness.blocks), likeness)
-    return lookup(lines, firsts, ["digest"]).select("place", "first").where("place != first")
-
-
 def remove_repeated_lines(documents: DataFrame, likeness: LineLikeness | None = None) -> DataFrame:
     """Every row with its repeated lines cut out of `text`, and the counts `n_lines` and `n_removed` added.
 
@@ -158,7 +141,7 @@ def remove_repeated_lines(documents: DataFrame, likeness: LineLikeness | None =
     """
 
     def cuts() -> DataFrame:
-        places = repeated_lines(documents, likeness).select("place.*")
+        places = _repeated_lines(documents, likeness or LineLikeness()).select("place.*")
         return places.groupBy(*_keys()).agg(F.collect_set("line").alias("n_removed"))
 
     # Hashing each partition's few line numbers spares sorting its texts, and gives one plan at every size.
@@ -172,6 +155,22 @@ def remove_repeated_lines(documents: DataFrame, likeness: LineLikeness | None =
     return evaluate_once(rows.withColumns({"text": text, **counts}), ["text"])
 
 
+def _repeated_lines(documents: DataFrame, likeness: LineLikeness) -> DataFrame:
+    """The `place` of every line that goes, and the `first` place of its connected group, which stays.
+
+    A place is a `doc_id`, a `version` (a hash of the text) and a `line` number from 0, in that order.
+    """
+    documents = documents.dropna(subset=["doc_id"]).select(*(key.alias(name) for name, key in _keys().items()), "text")
+    place = F.struct(*_keys(), "line").alias("place")
+    columns = "line int, size bigint, digest binary, sketch array<bigint>"
+    lines = explode_texts(documents, list(_keys()), likeness.fingerprints, columns)
+    node = F.monotonically_increasing_id().alias("node")
+    lines = stored(lines.select(node, place, "size", "digest", "sketch"), "lines")
+    texts = documents.select(*_keys(), F.posexplode(F.split("text", "\n")).alias("line", "text"))
+    buckets = partial(_shared_blocks, blocks=likeness.blocks)
+    return later_occurrences(lines, texts.select(place, "text"), buckets, likeness)
+
+
 def _keys() -> dict[str, Column]:
     return {"doc_id": F.col("doc_id").cast("bigint"), "version": F.xxhash64("text")}
 

@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 
 from fundloom.llm import arrays
 from fundloom.llm.frames import bound_arrow_batches, stored, whole_text
+from fundloom.llm.repeats import repeated_values
 from fundloom.operators.components import connected_components
 from fundloom.operators.dedup import keep_first, top_per_key
-from fundloom.operators.joins import having_key, lookup, maybe_having_key
+from fundloom.operators.joins import having_key, lookup, maybe_having_key, surely_lacking_key
 
 _PROBES_PER_TILE = 256
 _MEMBERS_PER_TILE = 1024
@@ -44,19 +45,22 @@ class Likeness(Protocol):
         """Whether each pair of whole texts is alike."""
 
 
-def first_alike(
+def later_occurrences(
     occurrences: DataFrame, texts: DataFrame, buckets: Callable[[DataFrame], DataFrame], likeness: Likeness
 ) -> DataFrame:
-    """Per distinct `digest`, the `first`: the lowest place in its connected group of alike texts.
+    """Every `place` that is not the `first`, or lowest, in its connected group of alike texts; some more than once.
 
-    `occurrences` has a sortable `place`, the `digest` that exact copies share, a `size`, a `sketch`
-    of 64-bit words and whatever `buckets` needs. That gets one such row per digest, numbered by
-    `node`, and returns the `bucket` and `node` of each membership. `texts` has the `text` at each
-    `place`; it is scanned once, and only the texts that share a bucket are shuffled.
+    `occurrences` is a stored table with a unique `node` number, a sortable `place`, the `digest` that
+    exact copies share, a `size`, a `sketch` of 64-bit words and whatever `buckets` needs. That gets
+    one such row per digest, and returns the `bucket` and `node` of each membership. `texts` has the
+    `text` at each `place`; it is scanned once, and only the texts that share a bucket are shuffled.
     """
     bound_arrow_batches(occurrences.sparkSession)
-    distinct = keep_first(occurrences, ["digest"], ["place"])
-    items = stored(distinct.withColumn("node", F.monotonically_increasing_id()), "items")
+    keyed = occurrences.withColumn("key", F.xxhash64("digest"))
+    repeated = repeated_values(keyed, "key")
+    copies = maybe_having_key(keyed, repeated, ["key"])
+    originals = stored(keep_first(copies, ["digest"], ["place"]), "originals")
+    items = surely_lacking_key(keyed, repeated, ["key"]).union(originals)
     members = stored(_distinct_buckets(buckets(items)), "buckets")
 
     chosen = having_key(maybe_having_key(items, members, ["node"]), members.select("node").distinct(), ["node"])
@@ -66,14 +70,16 @@ def first_alike(
 
     grouped = _labelled(candidates.select("node", "digest", "place"), _connect(members, candidates, texts, likeness))
     firsts = lookup(grouped, grouped.groupBy("component").agg(F.min("place").alias("first")), ["component"])
-    moved = stored(firsts.where("place != first").select("digest", "first"), "groups")
-    # A lookup here would share its shuffle with the caller's, which then could not split a much-copied text.
-    return items.join(moved, "digest", "left").select("digest", F.coalesce("first", "place").alias("first"))
+    moved = stored(firsts.where("place != first").select("digest", "place", "first"), "groups")
+    # A lookup here would share its shuffle with the next one, which then could not split a much-copied text.
+    leaders = originals.join(moved.drop("place"), "digest", "left").withColumn("first", F.coalesce("first", "place"))
+    copied = lookup(copies, leaders.select("digest", "first"), ["digest"]).where("place != first")
+    return copied.select("place", "first").union(moved.drop("digest"))
 
 
 def sharing(rows: DataFrame, key: str) -> DataFrame:
-    """The rows whose `key` another row has too. `rows` is read twice, and few of the others are shuffled whole."""
-    repeated = stored(rows.groupBy(key).count().where("count > 1").select(key), "shared-keys")
+    """The rows whose 64-bit `key` another row has too. Few of the others are shuffled whole."""
+    repeated = repeated_values(rows, key)
     return having_key(maybe_having_key(rows, repeated, [key]), repeated, [key])
 
 

@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 
 from fundloom.llm import arrays
 from fundloom.llm.frames import Columns, distilled, stored, with_text_columns
-from fundloom.llm.linking import first_alike, sharing
-from fundloom.operators.joins import lookup
+from fundloom.llm.linking import later_occurrences, sharing
 
 _SIGNATURE = "size bigint, digest binary, halves array<bigint>, sketch array<bigint>"
 _PARITY_WORDS = 16
@@ -130,10 +129,10 @@ def _verdicts(documents: DataFrame, likeness: ShingleLikeness) -> DataFrame:
     place = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("version"))
     texts = documents.select(place.alias("place"), "text")
     signed = with_text_columns(texts, likeness.signatures, _SIGNATURE).drop("text")
-    signed = stored(signed.withColumn("digest", F.expr("if(place.doc_id IS NULL, NULL, digest)")), "signatures")
-    firsts = first_alike(signed.dropna(subset=["digest"]), texts, _table_keys, likeness)
+    signed = stored(signed.withColumn("node", F.monotonically_increasing_id()), "signatures")
+    linkable = signed.where("digest IS NOT NULL AND place.doc_id IS NOT NULL")
     return (
-        lookup(signed, firsts, ["digest"])
+        signed.join(later_occurrences(linkable, texts, _table_keys, likeness).distinct(), "place", "left")
         .selectExpr("place.doc_id", "size AS n_shingles", "coalesce(first.doc_id, place.doc_id) AS component_id")
         .withColumn("kept", F.expr("doc_id <=> component_id"))
     )

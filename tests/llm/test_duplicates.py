@@ -12,7 +12,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from fundloom.llm import arrays, linking, queries, sorted_projections
+from fundloom.llm import arrays, linking, queries, repeats, sorted_projections
 from fundloom.llm.digest_index import DigestIndex, text_digests
 from fundloom.llm.edit_distance import edit_distance, within_edits
 from fundloom.llm.fuzzy_lines import LineLikeness, remove_repeated_lines
@@ -72,6 +72,13 @@ def test_the_index_is_merged_without_being_shuffled(spark, tmp_path, capsys):
     assert re.search(r"\+- Sort \[digest.*\n(.*(Project|Filter).*\n)*.*FileScan.*Bucketed: true", plan)
 
 
+def test_repeated_values_are_found_within_and_across_tasks(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "_VALUES_PER_TASK", 5000)
+    rows = spark.range(60_000, numPartitions=3).selectExpr("xxhash64(if(id % 3 = 0, 0, id % 59900)) AS key")
+    expected = sorted(value for value, count in Counter(tuples(rows)).items() if count > 1)
+    assert len(expected) > 30 and tuples(repeats.repeated_values(rows, "key")) == expected
+
+
 def shingle_groups(rows, width):
     sets, holders = {}, defaultdict(list)
     for key, text in rows:
