@@ -53,7 +53,7 @@ class LineLikeness:
     is lower case, with single spaces, each run of digits as 0, and no punctuation or symbols.
 
     The projection is sparse: a word votes in only some of the blocks, so an edit leaves the others
-    untouched. With the defaults, over 19 in 20 pairs that differ in one word of a dozen meet.
+    untouched. With the defaults, some 19 in 20 pairs that differ in one word of a dozen meet.
     """
 
     percent: int = 85
@@ -121,11 +121,12 @@ class LineLikeness:
         for number, block in enumerate(fingerprints.T):
             hashes = arrays.scramble_short(words, number)
             voters = _voters((hashes * np.uint32(_LOT_FACTOR) >> 24).astype(np.uint8), lengths, offsets)
-            bounds = np.searchsorted(voters, offsets)
-            bits = np.unpackbits(hashes[voters].view(np.uint8)).reshape(-1, 32)
-            # The first voter breaks ties, which keeps the bits unbiased.
-            margins = 2 * _column_sums(bits, bounds) - np.diff(bounds)[:, None].astype(np.int32)
-            block[:] = np.packbits(2 * margins + bits[bounds[:-1]] > 0).view(np.uint32)
+            votes, bounds = hashes[voters], np.searchsorted(voters, offsets)
+            ayes = _column_sums(np.unpackbits(votes.view(np.uint8)).reshape(-1, 32), bounds)
+            margins = 2 * ayes - np.diff(bounds)[:, None].astype(np.int32)
+            # Ties are settled by a hash of all votes. A fixed rule would make lines with few voters agree by chance.
+            tosses = arrays.scramble_short(arrays.reduce_rows(np.add, votes, bounds))
+            block[:] = np.packbits(margins > 0).view(np.uint32) | np.packbits(margins == 0).view(np.uint32) & tosses
         return fingerprints
 
 
