@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundloom.llm import arrays, text_statistics
-from fundloom.llm.frames import Columns, with_text_columns
+from fundloom.llm.frames import Columns, stored, with_text_columns
 from fundloom.operators.joins import maybe_having_key
 
 _SIZE = len(text_statistics.NAMES)
@@ -78,7 +78,9 @@ def fit_quality(documents: DataFrame, labels: DataFrame, pooling: float = 0.5, r
     labels = labels.withColumn("doc_id", F.col("doc_id").cast("bigint"))
     texts = maybe_having_key(documents.select(F.col("doc_id").cast("bigint"), "text"), labels, ["doc_id"])
     described = with_text_columns(texts, _statistics, "statistics array<double>").drop("text")
-    partial = described.join(labels, "doc_id").mapInArrow(_moments, "quality int, cell int, total double")
+    # Two Python steps in one stage would double every executor's pool of workers for good.
+    examples = stored(described.join(labels, "doc_id"), "quality-examples")
+    partial = examples.mapInArrow(_moments, "quality int, cell int, total double")
     moments = np.zeros((2, (_SIZE + 1) ** 2))
     for quality, cell, total in partial.groupBy("quality", "cell").sum("total").collect():
         moments[quality, cell] = total
