@@ -2,7 +2,9 @@
 
 Lines are normalised and given a SimHash fingerprint (Charikar, 2002). By the pigeonhole principle,
 fingerprints that differ in fewer bits than they have blocks agree on a whole block, so lines are
-joined on blocks (Manku et al., 2007) and then verified by edit distance.
+joined on blocks (Manku et al., 2007) and then verified by edit distance. Lines near the threshold
+differ in far more bits than that, and may have hardly a word in common, so lines are also joined on
+the keys of `passages`.
 """
 
 import unicodedata
@@ -16,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundloom.llm import arrays
+from fundloom.llm import arrays, passages
 from fundloom.llm.edit_distance import within_edits
 from fundloom.llm.frames import Columns, attach, distilled, explode_texts, stored
 from fundloom.llm.linking import later_occurrences, sharing
@@ -46,14 +48,17 @@ def _folding_table() -> np.ndarray:
 
 @dataclass(frozen=True)
 class LineLikeness:
-    """Two lines are alike if their normal forms are equal, or if they pass three tests.
+    """Two lines are alike if at least `percent` of the longer normal form is left unedited.
 
-    Their fingerprints agree on one of `blocks` blocks of 32 bits, and differ in at most `max_differing`
-    of all bits; and at least `percent` of the longer normal form is left unedited. The normal form
-    is lower case, with single spaces, each run of digits as 0, and no punctuation or symbols.
+    The normal form is lower case, with single spaces, each run of digits as 0, and no punctuation or
+    symbols. Lines meet if they share one of `blocks` fingerprint blocks of 32 bits, or a passage key.
+    They are then verified if their fingerprints differ in at most `max_differing` of all bits, or if
+    their outlines are as close as the allowed edits would leave them.
 
     The projection is sparse: a word votes in only some of the blocks, so an edit leaves the others
-    untouched. With the defaults, some 19 in 20 pairs that differ in one word of a dozen meet.
+    untouched. The keys are sized for a `percent` of 85 or more. Equal normal forms always meet, and
+    over 99 in 100 pairs do if 15 percent of their words or characters are edited at random places. The
+    worst case is that many typos at exactly even steps, where half or more of the pairs meet.
     """
 
     percent: int = 85
@@ -70,7 +75,7 @@ class LineLikeness:
         return self._normalised(lines).tobytes().decode("utf-32-le").split("\n")[:-1]
 
     def fingerprints(self, texts: pa.Array) -> Columns:
-        """Per line with a non-empty normal form: its text's `row`, its `line` number, `size`, `digest` and `sketch`."""
+        """Per line with a non-empty normal form: its text's `row`, its `line` number, its `size` and its hashes."""
         points = self._normalised(texts)
         ends = np.flatnonzero(points == _NEWLINE)
         starts = np.r_[0, ends[:-1] + 1]
@@ -83,14 +88,17 @@ class LineLikeness:
             "size": ends - starts,
             "digest": pa.array(digests, pa.binary()),
             "sketch": arrays.lists(self._simhashes(*_distinct_words(points, starts)).view(np.int64)),
+            **passages.signatures(points, starts, ends - starts, self.percent),
         }
 
     def screen(self, differences: np.ndarray, sizes: np.ndarray, buckets: np.ndarray) -> np.ndarray:
-        """The fingerprints' distance, if it is small enough and the lengths allow the similarity."""
-        agreeing_before = (differences.view(np.uint32) == 0) & (np.arange(self.blocks) < buckets[:, None] >> 32)
-        distances = np.bitwise_count(differences).sum(axis=1, dtype=np.int64)
-        close = distances <= self.max_differing * 32 * self.blocks
-        even = 100 * sizes.min(axis=0) >= self.percent * sizes.max(axis=0)
+        """The outlines' distance, if they or the fingerprints are close and the lengths allow the similarity."""
+        bits, marks = np.hsplit(differences, [self.blocks // 2])
+        agreeing_before = (bits.view(np.uint32) == 0) & (np.arange(self.blocks) < buckets[:, None] >> 32)
+        distances, longer = passages.differing_marks(marks), sizes.max(axis=0)
+        close = np.bitwise_count(bits).sum(axis=1) <= self.max_differing * 32 * self.blocks
+        close |= distances <= passages.most_differing_marks(longer, longer * (100 - self.percent) // 100)
+        even = 100 * sizes.min(axis=0) >= self.percent * longer
         return np.where(close & even & ~agreeing_before.any(axis=1), distances, -1)
 
     def confirm(self, texts: pa.Array, others: pa.Array) -> list[bool]:
@@ -163,12 +171,13 @@ def _repeated_lines(documents: DataFrame, likeness: LineLikeness) -> DataFrame:
     """
     documents = documents.dropna(subset=["doc_id"]).select(*(key.alias(name) for name, key in _keys().items()), "text")
     place = F.struct(*_keys(), "line").alias("place")
-    columns = "line int, size bigint, digest binary, sketch array<bigint>"
+    hashes = "digest binary, sketch array<bigint>, outline array<bigint>, passages array<bigint>"
+    columns = f"line int, size bigint, {hashes}"
     lines = explode_texts(documents, list(_keys()), likeness.fingerprints, columns)
-    node = F.monotonically_increasing_id().alias("node")
-    lines = stored(lines.select(node, place, "size", "digest", "sketch"), "lines")
+    node, sketch = F.monotonically_increasing_id().alias("node"), F.concat("sketch", "outline").alias("sketch")
+    lines = stored(lines.select(node, place, "size", "digest", sketch, "passages"), "lines")
     texts = documents.select(*_keys(), F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    buckets = partial(_shared_blocks, blocks=likeness.blocks)
+    buckets = partial(_shared_keys, blocks=likeness.blocks)
     return later_occurrences(lines, texts.select(place, "text"), buckets, likeness)
 
 
@@ -176,11 +185,11 @@ def _keys() -> dict[str, Column]:
     return {"doc_id": F.col("doc_id").cast("bigint"), "version": F.xxhash64("text")}
 
 
-def _shared_blocks(items: DataFrame, blocks: int) -> DataFrame:
-    """The blocks that more than one distinct line has, each tagged with its number."""
+def _shared_keys(items: DataFrame, blocks: int) -> DataFrame:
+    """The keys that more than one distinct line has: blocks, tagged with their number, and passages, below 0."""
     block = "shiftright(sketch[number div 2], number % 2 * 32) & 4294967295"
-    numbered = items.withColumn("number", F.explode(F.lit(list(range(blocks)))))
-    return sharing(numbered.selectExpr(f"shiftleft(bigint(number), 32) | ({block}) AS bucket", "node"), "bucket")
+    tagged = f"transform(sequence(0, {blocks - 1}), number -> shiftleft(bigint(number), 32) | ({block}))"
+    return sharing(items.selectExpr(f"explode(concat({tagged}, passages)) AS bucket", "node"), "bucket")
 
 
 def _distinct_words(points: np.ndarray, line_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

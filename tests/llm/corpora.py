@@ -38,6 +38,15 @@ def edited(text, edits, seed):
     return " ".join(changed)
 
 
+def mistyped(text, edits, seed):
+    """The text with made-up typos: single characters replaced, dropped or added at random places."""
+    draw, changed = random.Random(seed), list(text)
+    for place in draw.sample(range(len(text)), edits):
+        letter = draw.choice("bcdefglo")
+        changed[place] = draw.choice([letter, "", changed[place] + letter])
+    return "".join(changed)
+
+
 def documents(spark, rows):
     """Documents from (id, text), (id, text, lang) or (id, text, lang, source) rows."""
     return small_table(spark, [(*row, None, None)[:4] for row in rows], COLUMNS).repartition(3)

@@ -3,7 +3,7 @@
 import hashlib
 import re
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, product
 
 import duckdb
 import numpy as np
@@ -22,7 +22,7 @@ from fundloom.operators.columns import small_table
 from fundloom.sources import files
 from tests.building import tuples
 from tests.comparing import assert_same_rows
-from tests.llm.corpora import ODD_TEXTS, documents, edited, lowest_reachable, prose, with_clashing_columns
+from tests.llm.corpora import ODD_TEXTS, documents, edited, lowest_reachable, mistyped, prose, with_clashing_columns
 
 VECTORS = "vec_id bigint, embedding array<float>, label int"
 
@@ -160,13 +160,10 @@ def test_repeated_lines_equal_brute_force(spark, small_tiles):
     likeness = LineLikeness()
     lines = [edited(prose(16 + number % 5, number % 5), number % 4, number) for number in range(240)]
     lines += [prose(10, f"own {number}") for number in range(60)]
-    blocks = fingerprint_blocks(likeness, lines)
     links = [
         (a, b)
         for a, b in combinations(range(len(lines)), 2)
-        if (blocks[a] == blocks[b]).any()
-        and np.bitwise_count(blocks[a] ^ blocks[b]).sum() <= 0.3 * 256
-        and 100 * edit_distance(lines[a], lines[b]) <= 15 * max(len(lines[a]), len(lines[b]))
+        if 100 * edit_distance(lines[a], lines[b]) <= 15 * max(len(lines[a]), len(lines[b]))
     ]
     lowest = lowest_reachable(range(len(lines)), links)
     assert 65 <= len(set(lowest.values())) < len(set(lines)) - 80
@@ -178,6 +175,41 @@ def test_repeated_lines_equal_brute_force(spark, small_tiles):
     assert tuples(cleaned, "doc_id", "text", "n_removed") == expected
 
 
+def test_lines_with_up_to_15_percent_edited_are_found(spark):
+    # Made-up lines, each with a deliberately corrupted twin.
+    corruptions = {
+        "words": lambda line, edits, seed: edited(line, max(edits // 7, 1), seed),
+        "typos": mistyped,
+        "shift": lambda line, edits, seed: line[edits // 2 :] + prose(edits, seed, "cc")[: edits // 2],
+        "steps": lambda line, edits, _: re.sub(f"(.{{{len(line) // edits - 1}}}).", r"\1x", line),
+    }
+    lengths, lines = (7, 14, 45, 150), []
+    cases = [*product(["words", "typos", "shift"], lengths, (5, 10, 15), range(40))]
+    # At 15 percent, typos at even steps are the documented worst case, in which some pairs do not meet.
+    cases += product(["steps"], lengths, (5, 10), range(40))
+    for seed, (kind, length, percent, _) in enumerate(cases):
+        line = prose(length, f"line {seed}", "bb")
+        lines += [line, corruptions[kind](line, len(line) * percent // 100, seed)]
+    removed = dict(tuples(remove_repeated_lines(documents(spark, enumerate(lines))), "doc_id", "n_removed"))
+
+    forms, found = LineLikeness().normal_forms(pa.array(lines)), defaultdict(list)
+    for number, (case, one, other) in enumerate(zip(cases, forms[::2], forms[1::2])):
+        alike = 100 * edit_distance(one, other) <= 15 * max(len(one), len(other))
+        assert removed[2 * number] == 0 and removed[2 * number + 1] <= alike
+        if alike:
+            found[case[:3]].append(removed[2 * number + 1])
+    assert len(found) == 44
+    assert {case: hits.count(0) for case, hits in found.items() if not all(hits)} == {}
+
+
+def test_monotonous_and_very_short_lines_with_typos_are_found(spark):
+    # Made-up lines, each with a deliberately corrupted twin.
+    lines = ["ka " * 300 + "ku", "strolz", "mihanaku", "eau gne ier", "olz ewck strng org pf"]
+    twins = [mistyped(lines[0], 110, 0), "strxolz", "mihxnaku", "eau ge ier", "olz ewxk strg org xf"]
+    cleaned = remove_repeated_lines(documents(spark, [(1, "\n".join(lines)), (2, "\n".join(twins))]))
+    assert tuples(cleaned, "doc_id", "text") == [(1, "\n".join(lines)), (2, "")]
+
+
 def test_repeated_lines_in_odd_rows(spark, capsys):
     long = prose(60_000, "long")
     cases = [
