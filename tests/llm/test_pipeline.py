@@ -2,13 +2,15 @@
 
 import subprocess
 import sys
+import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import cloudpickle
 
 import corpus_pipeline
-from fundloom.llm import crf, queries
+from fundloom.llm import crf, packing, queries
 from fundloom.llm.fuzzy_lines import LineLikeness
 from fundloom.llm.language import LanguageModel
 from fundloom.llm.minhash import ShingleLikeness
@@ -57,6 +59,20 @@ def test_every_stage_takes_effect(spark, folder, monkeypatch):
     assert tuples(packed, "doc_id") == sorted(zip(mixed))
 
 
+def test_the_last_stage_returns_the_packed_tokens(spark):
+    texts = [prose(length, length) for length in (0, 30, 900, 6000)]
+    ids, offsets = Encoder(Vocabulary.load(queries.TOKENIZER))(pa.array(texts))
+    packed = corpus_pipeline.pack_sequences(spark, documents(spark, enumerate(texts)), "")
+    sequences = dict(tuples(packing.assemble_sequences(packed, queries.WINDOW, 0), "sequence_id", "ids"))
+
+    restored = [[] for _ in texts]
+    for piece in packed.orderBy("start").collect():
+        own = np.frombuffer(sequences[piece.sequence_id], "<u4")[piece.offset :][: piece.length]
+        assert (piece.ids, piece.ids_crc32) == (own.tobytes(), zlib.crc32(own))
+        restored[piece.doc_id] += own.tolist()
+    assert restored == [[*own, queries.END_ID] for own in np.split(ids, offsets[1:-1])]
+
+
 @pytest.mark.parametrize(
     ("stage", "staying"),
     [
