@@ -12,7 +12,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from fundloom.llm import arrays, linking, queries, repeats, sorted_projections
+from fundloom.llm import arrays, linking, meetings, queries, repeats, sorted_projections
 from fundloom.llm.digest_index import DigestIndex, text_digests
 from fundloom.llm.edit_distance import edit_distance, within_edits
 from fundloom.llm.fuzzy_lines import LineLikeness, remove_repeated_lines
@@ -202,6 +202,35 @@ def test_lines_with_up_to_15_percent_edited_are_found(spark):
     assert {case: hits.count(0) for case, hits in found.items() if not all(hits)} == {}
 
 
+def test_passage_keys_become_rows_only_for_screened_pairs_and_crowds(spark, monkeypatch):
+    monkeypatch.setattr(meetings, "_NODE_BITS", 7)
+    monkeypatch.setattr(meetings, "_NODES_PER_BLOCK", 200)
+    # Made-up lines: a crowd, families of four, and unlike lines that open with the same words.
+    lines = [edited(prose(30, "crowd"), 1, number) for number in range(300)]
+    lines += [mistyped(prose(5 + number % 40, number % 40), number % 9, number) for number in range(160)]
+    lines += [f"{prose(6, f'opening {number % 9}')} {prose(30, f'own {number}', 'bb')}" for number in range(90)]
+    likeness, holders = LineLikeness(), defaultdict(set)
+    prints = likeness.fingerprints(pa.array(lines))
+    sketches = np.hstack([arrays.matrix_of(prints[name]) for name in ("sketch", "outline")])
+    offsets, keys = likeness.passage_keys(prints["form"])
+    for node, key in zip(arrays.owners(offsets).tolist(), keys.tolist()):
+        holders[key].add(node)
+    rosters = {tuple(sorted(nodes)) for nodes in holders.values()}
+    crowds = {nodes for nodes in rosters if len(nodes) > meetings._CROWD}
+    pairs = np.array(sorted({pair for nodes in rosters - crowds for pair in combinations(nodes, 2)}))
+    differences = np.bitwise_xor(*sketches[pairs.T]).view(np.uint64)
+    passed = likeness.screen(differences, prints["size"][pairs.T], np.full(len(pairs), -1)) >= 0
+    assert crowds and 100 < passed.sum() < len(pairs) - 100
+
+    rows = list(zip(range(len(lines)), prints["size"].tolist(), sketches.tolist(), prints["form"].to_pylist()))
+    items = small_table(spark, rows, "node bigint, size bigint, sketch array<bigint>, form string")
+    buckets = defaultdict(tuple)
+    for bucket, node in tuples(meetings.screened_buckets(items, likeness.passage_keys, likeness, likeness.percent)):
+        buckets[bucket] += (node,)
+    assert sorted(list(nodes) for nodes in buckets.values() if len(nodes) == 2) == pairs[passed].tolist()
+    assert {nodes for nodes in buckets.values() if len(nodes) != 2} == crowds
+
+
 def test_monotonous_and_very_short_lines_with_typos_are_found(spark):
     # Made-up lines, each with a deliberately corrupted twin.
     lines = ["ka " * 300 + "ku", "strolz", "mihanaku", "eau gne ier", "olz ewck strng org pf"]
