@@ -8,6 +8,7 @@ from fundloom.models.outcome import Outcome
 from fundloom.operators.columns import stack
 from fundloom.operators.dedup import top_per_key
 from fundloom.operators.joins import having_key, lookup
+from fundloom.operators.partitions import tasks_for
 from fundloom.operators.ranks import total_before
 from fundloom.operators.timeseries import timeline
 from fundloom.runtime import materialize, measured
@@ -42,12 +43,13 @@ def recommend_funds(orders: DataFrame, count: int = 5, test_days: int = 90) -> O
     popular = measured(total_before(buyers, [], [F.desc("count"), "amfi_code"], F.lit(1), "place").drop("count"))
     model = measured(_ranked_steps(known, popular))
     related = _likeliest_steps(lookup(known, baskets, ["investor_id"]), model, count)
-    answers = materialize(_best_unheld([related, _most_bought(baskets, popular, count)], known, count))
+    tasks = tasks_for(orders)
+    answers = materialize(_best_unheld([related, _most_bought(baskets, popular, count)], known, count, tasks))
 
     tested = having_key(having_key(later, popular, ["amfi_code"]), baskets, ["investor_id"])
     testers = tested.select("investor_id").distinct()
     their_baskets, their_funds = (having_key(rows, testers, ["investor_id"]) for rows in (baskets, known))
-    baseline = _best_unheld([_most_bought(their_baskets, popular, count)], their_funds, count)
+    baseline = _best_unheld([_most_bought(their_baskets, popular, count)], their_funds, count, tasks)
     return Outcome(answers, _hits(tested, {"hits": answers, "baseline_hits": baseline}))
 
 
@@ -87,9 +89,11 @@ def _most_bought(baskets: DataFrame, popular: DataFrame, count: int) -> DataFram
     )
 
 
-def _best_unheld(proposals: list[DataFrame], held: DataFrame, count: int) -> DataFrame:
+def _best_unheld(proposals: list[DataFrame], held: DataFrame, count: int, tasks: int) -> DataFrame:
+    # Few proposals repeat, so combining them before the shuffle would keep nearly all of a task's in memory.
     scored = (
         stack([*proposals, held.select(*_HOLDING, F.lit(True).alias("held"))])
+        .repartition(tasks, *_HOLDING)
         .groupBy(*_HOLDING)
         .agg(F.max("score").alias("score"), F.count("held").alias("held"))
         .where(F.col("held") == 0)
