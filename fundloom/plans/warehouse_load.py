@@ -24,8 +24,9 @@ def staging_name(table: raw.RawTable) -> str:
 
 
 def write_cleaned(cleaned: DataFrame, table: raw.RawTable, output: str) -> None:
-    """Publish a cleaned table as CSV in the folder `output`, replacing its earlier version."""
-    write_csv(cleaning.without_landing_columns(cleaned), f"{output}/{table.file_stem}_clean.csv")
+    """Publish a cleaned table as CSV in the folder `output`, replacing its earlier version. Bulky ones are gzipped."""
+    location = f"{output}/{table.file_stem}_clean.csv"
+    write_csv(cleaning.without_landing_columns(cleaned), location, compressed=table in raw.BULKY_TABLES)
 
 
 def clean_tables(

@@ -85,7 +85,7 @@ class Build:
         if partition_key:
             dated = rows.withColumn(_YEAR, key_year(partition_key))
             writer = dated.sortWithinPartitions(_YEAR, "amfi_code", partition_key).write.partitionBy(_YEAR)
-        writer.parquet(f"{self._warehouse.location}/{folder}")
+        writer.parquet(f"{self._warehouse.location}/{folder}", compression="zstd")
         self._written[name] = {"folder": folder, "columns": rows.schema.toDDL()}
         return self._warehouse.read_folder(**self._written[name])
 

@@ -2,12 +2,18 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from fundloom.dataset import FundData
 from fundloom.models import recommendations
 from fundloom.operators import partitions
-from tests.building import land, order, price
+from fundloom.operators.columns import in_shape
+from fundloom.plans.warehouse_load import write_cleaned
+from fundloom.sources import raw
+from fundloom.sources.csv import read_csv
+from fundloom.warehouse.store import Build, Warehouse
+from tests.building import land, order, price, tuples
 
 
 @pytest.fixture
@@ -39,3 +45,13 @@ def test_proposed_funds_are_combined_in_tasks_that_grow_in_number(data, plan_of,
     monkeypatch.setattr(recommendations, "materialize", lambda rows: rows)
     plan = plan_of(recommendations.recommend_funds(data.orders).answers)
     assert re.search(rf"investor_id#\d+, amfi_code#\d+L, {partitions.tasks_for(data.orders)}\), REPARTITION", plan)
+
+
+def test_cleaned_prices_and_warehouse_tables_are_stored_compactly(spark, data, tmp_path):
+    cleaned = Build(Warehouse(spark, str(tmp_path / "out"))).write("prices", data.clean(raw.NAV_HISTORY))
+    write_cleaned(cleaned, raw.NAV_HISTORY, str(tmp_path / "out"))
+    export = tmp_path / "out" / "02_nav_history_clean.csv"
+    assert tuples(in_shape(read_csv(spark, str(export)), cleaned.schema.toDDL())) == tuples(cleaned)
+    assert sum(part.stat().st_size for part in export.glob("part-*")) < 8 * cleaned.count()
+    stored = max((tmp_path / "out").glob("build-*/prices/part-*"), key=lambda part: part.stat().st_size)
+    assert pq.read_metadata(stored).row_group(0).column(0).compression == "ZSTD"
