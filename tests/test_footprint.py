@@ -5,6 +5,7 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
+from fundloom.analytics import returns
 from fundloom.dataset import FundData
 from fundloom.models import recommendations
 from fundloom.operators import partitions
@@ -55,3 +56,8 @@ def test_cleaned_prices_and_warehouse_tables_are_stored_compactly(spark, data, t
     assert sum(part.stat().st_size for part in export.glob("part-*")) < 8 * cleaned.count()
     stored = max((tmp_path / "out").glob("build-*/prices/part-*"), key=lambda part: part.stat().st_size)
     assert pq.read_metadata(stored).row_group(0).column(0).compression == "ZSTD"
+
+
+def test_rolling_years_are_sorted_in_tasks_that_grow_in_number(data, plan_of):
+    last_shuffle = re.search("Exchange.*", plan_of(returns.rolling_year(data.prices)))[0]
+    assert f", {partitions.tasks_for(data.prices)}), REPARTITION_BY_NUM" in last_shuffle
