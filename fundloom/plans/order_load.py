@@ -20,7 +20,10 @@ _ORDER_COLUMNS = """transaction_id string, investor_id string, amfi_code bigint,
 _LOG_COLUMNS = """batch int, rows_read bigint, rejected_rows bigint, duplicate_rows bigint, inserted_rows bigint,
     inserted_amount double, table_rows bigint"""
 
-# The Bloom filter of a batch's ids has a word per row, up to this many: 134 MB of keys and bits.
+# The Bloom filter of a batch's ids passes through the driver. A byte per row keeps out some 19 in 20 other ids.
+_ROWS_PER_FILTER_WORD = 8
+_FEWEST_FILTER_WORDS = 1 << 10
+# That is 134 MB of keys and bits.
 _MOST_FILTER_WORDS = 1 << 23
 
 
@@ -53,7 +56,8 @@ class OrderLedger:
         invalid = judged.where(F.isnotnull("reasons")).select("row_no", *_ID, "reasons", "raw_cells")
 
         stored = self.orders.read(set(self.orders.parts) - {batch})
-        resent = maybe_having_key(stored.select(*_ID), valid, _ID, min(rows_read + 1, _MOST_FILTER_WORDS))
+        words = min(_FEWEST_FILTER_WORDS + rows_read // _ROWS_PER_FILTER_WORD, _MOST_FILTER_WORDS)
+        resent = maybe_having_key(stored.select(*_ID), valid, _ID, words)
         new = keep_first(valid, _ID, ["row_no"]).join(resent.hint("merge"), _ID, "left_anti")
         steps = [partial(self._insert, new, batch), stored.count, partial(self.quarantine.append, invalid, batch)]
         (inserted, amount), rows_before, _ = concurrently(self._spark, steps)

@@ -10,11 +10,12 @@ from fundloom.dataset import FundData
 from fundloom.models import recommendations
 from fundloom.operators import partitions
 from fundloom.operators.columns import in_shape
+from fundloom.plans import order_load
 from fundloom.plans.warehouse_load import write_cleaned
 from fundloom.sources import raw
 from fundloom.sources.csv import read_csv
 from fundloom.warehouse.store import Build, Warehouse
-from tests.building import land, order, price, tuples
+from tests.building import land, order, price, raw_frame, tuples
 
 
 @pytest.fixture
@@ -61,3 +62,13 @@ def test_cleaned_prices_and_warehouse_tables_are_stored_compactly(spark, data, t
 def test_rolling_years_are_sorted_in_tasks_that_grow_in_number(data, plan_of):
     last_shuffle = re.search("Exchange.*", plan_of(returns.rolling_year(data.prices)))[0]
     assert f", {partitions.tasks_for(data.prices)}), REPARTITION_BY_NUM" in last_shuffle
+
+
+def test_the_ledger_filters_resent_orders_with_few_bytes_per_row(spark, tmp_path, monkeypatch):
+    sizes, prefilter = [], order_load.maybe_having_key
+    monkeypatch.setattr(order_load, "maybe_having_key", lambda *given: sizes.append(given[-1]) or prefilter(*given))
+    ledger = order_load.OrderLedger(spark, str(tmp_path))
+    for batch, numbers in enumerate([range(10_000), range(9_000, 19_000)]):
+        ledger.load(raw_frame(spark, raw.FUND_TRANSACTIONS, [order(f"T{number}") for number in numbers]), batch)
+    assert tuples(ledger.log.read(), "duplicate_rows", "table_rows") == [(0, 10_000), (1_000, 19_000)]
+    assert 8 * max(sizes) <= 2 * 10_000
