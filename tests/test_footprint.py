@@ -5,7 +5,8 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
-from fundloom.analytics import returns
+from fundloom import cleaning
+from fundloom.analytics import fees, positions, returns
 from fundloom.dataset import FundData
 from fundloom.models import recommendations
 from fundloom.operators import partitions
@@ -15,7 +16,7 @@ from fundloom.plans.warehouse_load import write_cleaned
 from fundloom.sources import raw
 from fundloom.sources.csv import read_csv
 from fundloom.warehouse.store import Build, Warehouse
-from tests.building import land, order, price, raw_frame, tuples
+from tests.building import day, land, order, orders_frame, price, prices_frame, raw_frame, tuples
 
 
 @pytest.fixture
@@ -72,3 +73,12 @@ def test_the_ledger_filters_resent_orders_with_few_bytes_per_row(spark, tmp_path
         ledger.load(raw_frame(spark, raw.FUND_TRANSACTIONS, [order(f"T{number}") for number in numbers]), batch)
     assert tuples(ledger.log.read(), "duplicate_rows", "table_rows") == [(0, 10_000), (1_000, 19_000)]
     assert 8 * max(sizes) <= 2 * 10_000
+
+
+def test_fees_look_up_the_price_totals_once_by_year_and_never_by_day(spark, data, plan_of):
+    prices = prices_frame(spark, [(1, day(365), 10.0), (1, day(368), 20.0)])
+    priced = positions.price_orders(orders_frame(spark, [order("T1", 365), order("T2", 368)]), prices)
+    statement = fees.fee_statement(priced, cleaning.daily_prices(prices), data.clean(raw.SCHEME_PERFORMANCE))
+    assert not re.search("Exchange.*(first_day|last_day)", plan_of(statement))
+    assert len(re.findall("Join.*_lookup_year", plan_of(statement))) == 1
+    assert tuples(statement, "year", "days_held", "average_value") == [(2024, 2, 100.0), (2025, 2, 200.0)]
