@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fundloom.functions import cells
 from fundloom.operators.columns import evaluate_once, null_missing_markers, stack
+from fundloom.operators.dedup import maybe_repeated
 from fundloom.sources import raw
 
 # The columns that should identify a row, each with the reader that gives the key's part.
@@ -46,7 +47,8 @@ def _codes(rows: DataFrame, in_master: bool) -> DataFrame:
 def _duplicates(table: raw.RawTable, rows: DataFrame) -> DataFrame:
     parts = {f"_key_{name}": read(name) for name, read in INTENDED_KEYS[table].items()}
     keyed = evaluate_once(null_missing_markers(rows).withColumns(parts), list(parts)).dropna(subset=list(parts))
-    versions = keyed.groupBy(*parts, *table.columns).agg(
+    suspects = maybe_repeated(keyed, list(parts))
+    versions = suspects.groupBy(*parts, *table.columns).agg(
         F.count("*").alias("copies"), F.min("row_no").alias("first"), F.max("row_no").alias("last")
     )
     keys = versions.groupBy(*parts).agg(

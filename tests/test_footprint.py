@@ -13,6 +13,7 @@ from fundloom.operators import partitions
 from fundloom.operators.columns import in_shape
 from fundloom.plans import order_load
 from fundloom.plans.warehouse_load import write_cleaned
+from fundloom.quality import keys
 from fundloom.sources import raw
 from fundloom.sources.csv import read_csv
 from fundloom.warehouse.store import Build, Warehouse
@@ -82,3 +83,10 @@ def test_fees_look_up_the_price_totals_once_by_year_and_never_by_day(spark, data
     assert not re.search("Exchange.*(first_day|last_day)", plan_of(statement))
     assert len(re.findall("Join.*_lookup_year", plan_of(statement))) == 1
     assert tuples(statement, "year", "days_held", "average_value") == [(2024, 2, 100.0), (2025, 2, 200.0)]
+
+
+def test_only_rows_with_a_repeated_key_are_shuffled_whole(spark, plan_of):
+    rows = raw_frame(spark, raw.FUND_TRANSACTIONS, [order("A"), order("B"), order("A"), order(" A", amount=5)])
+    repeated = keys.duplicate_keys({raw.FUND_TRANSACTIONS: rows})
+    assert re.search(r"(?s)Exchange hashpartitioning\(_key_transaction_id#\d+, .*LeftSemi", plan_of(repeated))
+    assert tuples(repeated) == [("fund_transactions", "A", 3, 2, 1, 4)]
