@@ -28,7 +28,7 @@ def standardise_dates(
     `date_formats` has an ordered list per table name; a table without one keeps its usual forms. The
     first format that reads a cell decides, and the cell is ambiguous if a later one reads another
     day. Rows without a readable date are quarantined as they came. Earlier outputs are replaced.
-    Returns each row's reading.
+    The rewritten prices and orders are gzipped. Returns each row's reading.
     """
     formats = {table: (date_formats or {}).get(table.name, usual) for table, usual in _USUAL_FORMATS.items()}
     tables = {table: raw.read_raw(spark, source, table) for table in formats}
@@ -61,6 +61,7 @@ def _standardise(rows: DataFrame, table: raw.RawTable, formats: Sequence[str], o
         )
     )
     rewritten = F.col("row").withField(column, F.concat(prefix, F.col("date").cast("string"))).alias("row")
-    write_csv(readings.dropna(subset=["date"]).select(rewritten).select("row.*"), raw.csv_location(output, table))
+    readable = readings.dropna(subset=["date"]).select(rewritten).select("row.*")
+    write_csv(readable, raw.csv_location(output, table), compressed=table in raw.BULKY_TABLES)
     write_csv(readings.where(F.isnull("date")).select("row.*"), f"{output}/quarantine_{table.name}.csv")
     return readings.select(F.lit(table.name).alias("table_name"), "row.row_no", "date", "date_format", "is_ambiguous")

@@ -12,6 +12,7 @@ from fundloom.models import recommendations
 from fundloom.operators import partitions
 from fundloom.operators.columns import in_shape
 from fundloom.plans import order_load
+from fundloom.plans.standard_dates import standardise_dates
 from fundloom.plans.warehouse_load import write_cleaned
 from fundloom.quality import keys
 from fundloom.sources import raw
@@ -90,3 +91,9 @@ def test_only_rows_with_a_repeated_key_are_shuffled_whole(spark, plan_of):
     repeated = keys.duplicate_keys({raw.FUND_TRANSACTIONS: rows})
     assert re.search(r"(?s)Exchange hashpartitioning\(_key_transaction_id#\d+, .*LeftSemi", plan_of(repeated))
     assert tuples(repeated) == [("fund_transactions", "A", 3, 2, 1, 4)]
+
+
+def test_prices_and_orders_with_standard_dates_are_gzipped_and_read_back_alike(spark, data, tmp_path):
+    standardise_dates(spark, data.folder, str(tmp_path / "out"))
+    assert {part.parent.stem for part in tmp_path.glob("out/*/part-*.csv.gz")} == {"02_nav_history", "08_transactions"}
+    assert tuples(FundData(spark, str(tmp_path / "out")).prices) == tuples(data.prices)
