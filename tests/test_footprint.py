@@ -11,6 +11,7 @@ from fundloom.dataset import FundData
 from fundloom.models import recommendations
 from fundloom.operators import partitions
 from fundloom.operators.columns import in_shape
+from fundloom.operators.ranks import number_rows
 from fundloom.plans import order_load
 from fundloom.plans.standard_dates import standardise_dates
 from fundloom.plans.warehouse_load import write_cleaned
@@ -97,3 +98,11 @@ def test_prices_and_orders_with_standard_dates_are_gzipped_and_read_back_alike(s
     standardise_dates(spark, data.folder, str(tmp_path / "out"))
     assert {part.parent.stem for part in tmp_path.glob("out/*/part-*.csv.gz")} == {"02_nav_history", "08_transactions"}
     assert tuples(FundData(spark, str(tmp_path / "out")).prices) == tuples(data.prices)
+
+
+def test_rows_are_numbered_in_tasks_that_grow_in_number(spark, plan_of, monkeypatch):
+    monkeypatch.setattr(partitions, "_ROWS_PER_TASK", 10)
+    tasks = spark.sparkContext.defaultParallelism + 9
+    numbered = number_rows(spark.range(10 * tasks - 1).selectExpr("id div 3 AS fund", "id"), ["fund", "id"], "number")
+    assert f", {tasks}), REPARTITION_BY_NUM" in plan_of(numbered)
+    assert tuples(numbered) == [(row // 3, row, row + 1) for row in range(10 * tasks - 1)]
