@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fundloom.functions import names
 from fundloom.operators.columns import stack
 from fundloom.operators.joins import having_key, lookup
+from fundloom.operators.partitions import tasks_for
 from fundloom.operators.timeseries import before, join_next, timeline
 from fundloom.runtime import measured
 
@@ -54,8 +55,9 @@ def adjusted_prices(prices: DataFrame, funds: DataFrame, actions: DataFrame | No
         {"previous_date": F.lag("date").over(days), "step": F.log("nav") - F.log(F.lag("nav").over(days))}
     )
     steps = measured(lookup(steps, plans, _FUND))
-    steps = measured(_with_rescalings(_with_sister_steps(_with_notices(steps, actions))))
-    steps = _with_payouts(_with_excess(steps))
+    tasks = tasks_for(steps)
+    steps = measured(_with_rescalings(_with_sister_steps(_with_notices(steps, actions)).repartition(tasks, *_FUND)))
+    steps = _with_payouts(_with_excess(steps).repartition(tasks, *_FUND))
     later_breaks = F.sum(F.col("rescaling") + F.col("payout")).over(before(_FUND, F.desc("date")))
     factor = F.exp(F.zeroifnull(later_breaks) - F.col("slip"))
     event = (
@@ -185,4 +187,4 @@ def _with_payouts(steps: DataFrame) -> DataFrame:
         .when(stands_out(excess, deviation), excess)
         .otherwise(0.0)
     )
-    return steps.repartition(*_FUND).withColumn("payout", payout)
+    return steps.withColumn("payout", payout)

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from fundloom import cleaning
-from fundloom.analytics import fees, positions, returns
+from fundloom.analytics import adjustments, fees, positions, returns
 from fundloom.dataset import FundData
 from fundloom.models import recommendations
 from fundloom.operators import partitions
@@ -106,3 +106,8 @@ def test_rows_are_numbered_in_tasks_that_grow_in_number(spark, plan_of, monkeypa
     numbered = number_rows(spark.range(10 * tasks - 1).selectExpr("id div 3 AS fund", "id"), ["fund", "id"], "number")
     assert f", {tasks}), REPARTITION_BY_NUM" in plan_of(numbered)
     assert tuples(numbered) == [(row // 3, row, row + 1) for row in range(10 * tasks - 1)]
+
+
+def test_prices_are_adjusted_in_tasks_that_are_not_merged(data, plan_of):
+    last_shuffle = re.search("Exchange.*", plan_of(adjustments.adjusted_prices(data.prices, data.funds)))[0]
+    assert re.search(r"\(amfi_code#\d+L, \d+\), REPARTITION_BY_NUM", last_shuffle)
