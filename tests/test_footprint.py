@@ -10,7 +10,7 @@ from fundloom.analytics import adjustments, fees, positions, returns
 from fundloom.dataset import FundData
 from fundloom.models import recommendations
 from fundloom.operators import partitions
-from fundloom.operators.columns import in_shape
+from fundloom.operators.columns import in_shape, small_table
 from fundloom.operators.ranks import number_rows
 from fundloom.plans import order_load
 from fundloom.plans.standard_dates import standardise_dates
@@ -111,3 +111,12 @@ def test_rows_are_numbered_in_tasks_that_grow_in_number(spark, plan_of, monkeypa
 def test_prices_are_adjusted_in_tasks_that_are_not_merged(data, plan_of):
     last_shuffle = re.search("Exchange.*", plan_of(adjustments.adjusted_prices(data.prices, data.funds)))[0]
     assert re.search(r"\(amfi_code#\d+L, \d+\), REPARTITION_BY_NUM", last_shuffle)
+
+
+def test_sector_exposures_are_shuffled_by_investor_once(spark, plan_of):
+    columns = "investor_id string, amfi_code int, market_value double"
+    held = small_table(spark, [("a", 1, 30.0), ("a", 2, 10.0)], columns)
+    shares = small_table(spark, [(1, "Energy", 100.0)], "amfi_code int, sector string, share_percent double")
+    exposures = positions.look_through(held, shares)
+    assert plan_of(exposures).count("Exchange hashpartitioning(investor_id") == 1
+    assert tuples(exposures) == [("a", None, 10.0, 25.0, 1), ("a", "Energy", 30.0, 75.0, 1)]
