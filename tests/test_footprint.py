@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from fundloom import cleaning
-from fundloom.analytics import adjustments, fees, positions, returns
+from fundloom.analytics import adjustments, fees, flows, positions, returns
 from fundloom.dataset import FundData
 from fundloom.models import recommendations
 from fundloom.operators import partitions
@@ -120,3 +120,8 @@ def test_sector_exposures_are_shuffled_by_investor_once(spark, plan_of):
     exposures = positions.look_through(held, shares)
     assert plan_of(exposures).count("Exchange hashpartitioning(investor_id") == 1
     assert tuples(exposures) == [("a", None, 10.0, 25.0, 1), ("a", "Energy", 30.0, 75.0, 1)]
+
+
+def test_switches_are_netted_in_tasks_that_grow_in_number(data, plan_of):
+    shuffles = re.findall(r"hashpartitioning\(investor_id.*", plan_of(flows.house_switches(data.orders, data.funds)))
+    assert shuffles and all(f", {partitions.tasks_for(data.orders)}), REPARTITION" in line for line in shuffles)
