@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundloom.functions import cells
-from fundloom.operators.columns import null_missing_markers
+from fundloom.operators.columns import evaluate_once, null_missing_markers
 from fundloom.operators.dedup import keep_first
-from fundloom.operators.joins import lookup
+from fundloom.operators.joins import lookup, maybe_having_key
+from fundloom.runtime import measured
 
 
 def readable_history(history: DataFrame) -> DataFrame:
@@ -89,7 +90,10 @@ def watch_list(responses: DataFrame) -> DataFrame:
 
 def watched_latest(history: DataFrame, watched: DataFrame) -> DataFrame:
     """The newest raw price row of each fund on a watch list, under its watch-list label."""
-    return lookup(newest_rows(history, "row_no"), watched, ["scheme_code"], "inner").select(
+    # Finding the last days first spares sorting the whole history with its text.
+    last_days = measured(history.groupBy("scheme_code").agg(F.max("date").alias("date")))
+    recent = maybe_having_key(evaluate_once(history, ["date"]), last_days, last_days.columns)
+    return lookup(newest_rows(recent, "row_no"), watched, ["scheme_code"], "inner").select(
         "scheme_code", "scheme_key", "date", "nav", "scheme_name", "fund_house", "scheme_type", "scheme_category"
     )
 

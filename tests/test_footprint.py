@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from fundloom import cleaning
-from fundloom.analytics import adjustments, fees, flows, positions, returns
+from fundloom.analytics import adjustments, fees, flows, positions, returns, summaries
 from fundloom.dataset import FundData
 from fundloom.models import recommendations
 from fundloom.operators import partitions
@@ -125,3 +125,12 @@ def test_sector_exposures_are_shuffled_by_investor_once(spark, plan_of):
 def test_switches_are_netted_in_tasks_that_grow_in_number(data, plan_of):
     shuffles = re.findall(r"hashpartitioning\(investor_id.*", plan_of(flows.house_switches(data.orders, data.funds)))
     assert shuffles and all(f", {partitions.tasks_for(data.orders)}), REPARTITION" in line for line in shuffles)
+
+
+def test_only_the_last_days_of_watched_funds_are_sorted(spark, plan_of):
+    rows = [price(1, 1, 10), price(1, 2, 11), price(1, 2, 12), price(1, "soon", 13), price(2, "soon", 14)]
+    history = summaries.readable_history(raw_frame(spark, raw.NAV_HISTORY, [*rows, price(3, 1, 15)]))
+    watched = small_table(spark, [(1, "one"), (2, "two"), (4, "four")], "scheme_code int, scheme_key string")
+    latest = summaries.watched_latest(history, watched)
+    assert "LeftSemi" in plan_of(latest).split("WindowGroupLimit")[-1]
+    assert tuples(latest, "scheme_key", "date", "nav") == [("one", day(2), 11.0), ("two", None, 14.0)]
