@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundloom import cleaning
+from fundloom.operators.columns import stack
+from fundloom.operators.dedup import maybe_repeated
 from fundloom.operators.joins import lookup
 from fundloom.runtime import measured
 from fundloom.sources import raw
@@ -28,21 +30,10 @@ def judged_orders(transactions: DataFrame) -> DataFrame:
 
 def rejected_orders(transactions: DataFrame) -> DataFrame:
     """Every row that cleaning drops: invalid ones, and duplicates with the `kept_row_no` they lose to."""
-    winners = measured(
-        cleaning.ORDERS.valid(transactions)
-        .groupBy("transaction_id")
-        .agg(F.min("row_no").alias("winner"), F.count("*").alias("copies"))
-        .where(F.col("copies") > 1)
-    )
-    valid = cleaning.ORDERS.is_valid()
-    return (
-        lookup(judged_orders(transactions), winners, ["transaction_id"])
-        .where(~valid | (F.col("row_no") != F.col("winner")))
-        .select(
-            "row_no",
-            "transaction_id",
-            F.coalesce("reasons", F.lit("duplicate")).alias("reasons"),
-            F.when(valid, F.col("winner")).alias("kept_row_no"),
-            "raw_cells",
-        )
-    )
+    judged, valid = judged_orders(transactions), cleaning.ORDERS.is_valid()
+    columns, key = ["row_no", "transaction_id", "reasons"], ["transaction_id"]
+    suspects = measured(maybe_repeated(judged.where(valid), key).select(*columns, "raw_cells"))
+    winners = suspects.groupBy(*key).agg(F.min("row_no").alias("kept_row_no"))
+    losers = lookup(suspects, winners, key).where("row_no != kept_row_no").withColumn("reasons", F.lit("duplicate"))
+    invalid = judged.where(~valid).select(*columns, "raw_cells")
+    return stack([losers, invalid]).select(*columns, "kept_row_no", "raw_cells")

@@ -15,7 +15,7 @@ from fundloom.operators.ranks import number_rows
 from fundloom.plans import order_load
 from fundloom.plans.standard_dates import standardise_dates
 from fundloom.plans.warehouse_load import write_cleaned
-from fundloom.quality import keys
+from fundloom.quality import keys, rejects
 from fundloom.sources import raw
 from fundloom.sources.csv import read_csv
 from fundloom.warehouse.store import Build, Warehouse
@@ -134,3 +134,13 @@ def test_only_the_last_days_of_watched_funds_are_sorted(spark, plan_of):
     latest = summaries.watched_latest(history, watched)
     assert "LeftSemi" in plan_of(latest).split("WindowGroupLimit")[-1]
     assert tuples(latest, "scheme_key", "date", "nav") == [("one", day(2), 11.0), ("two", None, 14.0)]
+
+
+def test_rejects_are_listed_without_joining_every_raw_order(spark, tmp_path, plan_of):
+    rows = [order("A", amount=0), order("A"), order("B"), order("A"), order("A", kind="?")]
+    folder = land(tmp_path, fund_transactions=rows)
+    rejected = rejects.rejected_orders(raw.read_raw(spark, folder, raw.FUND_TRANSACTIONS))
+    plan = plan_of(rejected)
+    assert 0 <= plan.find("Union") < plan.find("Join")
+    expected = [(1, "bad_amount", None), (4, "duplicate", 2), (5, "bad_type", None)]
+    assert tuples(rejected, "row_no", "reasons", "kept_row_no") == expected
