@@ -70,7 +70,9 @@ def build_warehouse(
     flows = {table: Observation() for table in tables}
 
     def stage(table: raw.RawTable) -> DataFrame:
-        return build.write(staging_name(table), _counted(data.clean(table), flows[table]))
+        is_orders = table is raw.FUND_TRANSACTIONS
+        cleaned = cleaning.ORDERS.clean_in_bulk(data.read(table)) if is_orders else data.clean(table)
+        return build.write(staging_name(table), _counted(cleaned, flows[table]))
 
     staged = dict(zip(tables, concurrently(spark, [partial(stage, table) for table in tables])))
     candidates = _candidates(staged)

@@ -144,3 +144,13 @@ def test_rejects_are_listed_without_joining_every_raw_order(spark, tmp_path, pla
     assert 0 <= plan.find("Union") < plan.find("Join")
     expected = [(1, "bad_amount", None), (4, "duplicate", 2), (5, "bad_type", None)]
     assert tuples(rejected, "row_no", "reasons", "kept_row_no") == expected
+
+
+def test_orders_with_an_id_of_their_own_are_cleaned_without_a_shuffle(spark, tmp_path, plan_of):
+    rows = [order("A", amount=0), order(" A", amount=5), order("B"), order("A"), order("C", kind="?"), order(None)]
+    landed = FundData(spark, land(tmp_path, fund_transactions=rows))
+    cleaned = cleaning.ORDERS.clean_in_bulk(landed.read(raw.FUND_TRANSACTIONS))
+    singles = plan_of(cleaned).split("FileScan")[0]
+    assert "LeftAnti" in singles and "Exchange" not in singles and "Sort" not in singles
+    assert cleaned.dtypes == landed.orders.dtypes and tuples(cleaned) == tuples(landed.orders)
+    assert tuples(cleaned, "transaction_id", "amount") == [("A", 5.0), ("B", 100.0)]
