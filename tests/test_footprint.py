@@ -1,6 +1,7 @@
 """What jobs hold in one task, shuffle and write as their input grows."""
 
 import re
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,7 +10,7 @@ from fundloom import cleaning
 from fundloom.analytics import adjustments, fees, flows, positions, returns, summaries
 from fundloom.dataset import FundData
 from fundloom.models import recommendations
-from fundloom.operators import partitions
+from fundloom.operators import partitions, timeseries
 from fundloom.operators.columns import in_shape, small_table
 from fundloom.operators.ranks import number_rows
 from fundloom.plans import order_load
@@ -17,6 +18,7 @@ from fundloom.plans.standard_dates import standardise_dates
 from fundloom.plans.warehouse_load import write_cleaned
 from fundloom.quality import keys, rejects
 from fundloom.sources import raw
+from fundloom.sources.changes import ChangeTable, newest_versions
 from fundloom.sources.csv import read_csv
 from fundloom.warehouse.store import Build, Warehouse
 from tests.building import day, land, order, orders_frame, price, prices_frame, raw_frame, tuples
@@ -154,3 +156,30 @@ def test_orders_with_an_id_of_their_own_are_cleaned_without_a_shuffle(spark, tmp
     assert "LeftAnti" in singles and "Exchange" not in singles and "Sort" not in singles
     assert cleaned.dtypes == landed.orders.dtypes and tuples(cleaned) == tuples(landed.orders)
     assert tuples(cleaned, "transaction_id", "amount") == [("A", 5.0), ("B", 100.0)]
+
+
+@pytest.mark.parametrize("within", [0, 7, 70])
+def test_rows_meet_the_next_price_within_a_wait_in_one_shuffle(spark, plan_of, monkeypatch, within):
+    monkeypatch.setattr(timeseries, "_ROWS_PER_LANE", 10)
+    asked = [(code, day(when)) for code in (1, 2, 3) for when in range(-40, 130, code**2)]
+    known = [(code, day(when + code), float(when)) for code in (1, 2) for when in (0, 30, 31, 37, 120)]
+    rows = small_table(spark, asked, "code int, asked date")
+    series = small_table(spark, known, "code int, priced date, nav double")
+    joined = timeseries.join_next(rows, series, ["code"], "asked", "priced", within)
+    assert plan_of(joined).count("Exchange rangepartitioning") == 1 and "SortMergeJoin" not in plan_of(joined)
+
+    def answer(code, when):
+        return next((row[1:] for row in known if row[0] == code and 0 <= (row[1] - when).days <= within), (None, None))
+
+    assert tuples(joined) == [(*row, *answer(*row)) for row in asked]
+
+
+def test_only_revised_keys_are_shuffled_when_a_table_is_read(spark, tmp_path, plan_of):
+    settle = partial(newest_versions, keys=["k"])
+    table = ChangeTable(spark, str(tmp_path), "k int, v int, is_revision boolean", ["k"], settle=settle)
+    columns = "k int, v int, is_revision boolean, removed boolean"
+    table.append(small_table(spark, [(key, 0, False, False) for key in range(4)], columns))
+    later = [(1, 1, True, False), (2, 1, True, True), (3, 1, None, False), (4, 1, False, False)]
+    table.append(small_table(spark, later, columns), gathered=True)
+    assert "Exchange" not in plan_of(table.read()).split("FileScan")[0]
+    assert tuples(table.read(), "k", "v") == [(0, 0), (1, 1), (3, 1), (4, 1)]
