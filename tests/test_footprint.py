@@ -20,6 +20,9 @@ from fundloom.quality import keys, rejects
 from fundloom.sources import raw
 from fundloom.sources.changes import ChangeTable, newest_versions
 from fundloom.sources.csv import read_csv
+from fundloom.streaming import replay
+from fundloom.streaming.job import first_arrivals, with_tallies
+from fundloom.streaming.orders import DailyFlows
 from fundloom.warehouse.store import Build, Warehouse
 from tests.building import day, land, order, orders_frame, price, prices_frame, raw_frame, tuples
 
@@ -183,3 +186,22 @@ def test_only_revised_keys_are_shuffled_when_a_table_is_read(spark, tmp_path, pl
     table.append(small_table(spark, later, columns), gathered=True)
     assert "Exchange" not in plan_of(table.read()).split("FileScan")[0]
     assert tuples(table.read(), "k", "v") == [(0, 0), (1, 1), (3, 1), (4, 1)]
+
+
+def test_only_repeated_ids_of_a_batch_are_tallied_and_sorted(spark, tmp_path, plan_of):
+    arrived = [("resent", 1), ("once", 2), ("twice", 4), ("twice", 3), ("resent", 5)]
+    rows = small_table(spark, arrived, "id string, row_no bigint")
+    with_tallies(rows.where("row_no > 1"), rows, "id").write.parquet(str(tmp_path / "batch"))
+    batch = spark.read.parquet(str(tmp_path / "batch"))
+    assert tuples(batch.where("row_no IS NULL"), "id", "times_seen") == [("resent", 2), ("twice", 2)]
+    new = first_arrivals(batch, "id", "row_no", ["row_no"])
+    assert "Sort" not in plan_of(new).split("FileScan")[0]
+    assert tuples(new) == [("once", 2), ("twice", 3)]
+
+
+def test_the_state_of_a_replay_has_partitions_that_grow_in_number(spark, data, tmp_path, configure, monkeypatch):
+    configure({"spark.sql.shuffle.partitions": "2"})
+    job = DailyFlows(spark, str(tmp_path / "out"))
+    assert replay.state_partitions_for(job, data.folder) == 2
+    monkeypatch.setattr(replay, "_ROWS_PER_STATE_PARTITION", 1)
+    assert replay.state_partitions_for(job, data.folder) >= 9
