@@ -205,3 +205,16 @@ def test_the_state_of_a_replay_has_partitions_that_grow_in_number(spark, data, t
     assert replay.state_partitions_for(job, data.folder) == 2
     monkeypatch.setattr(replay, "_ROWS_PER_STATE_PARTITION", 1)
     assert replay.state_partitions_for(job, data.folder) >= 9
+
+
+def test_prices_are_shuffled_without_their_descriptions(spark, tmp_path, plan_of):
+    names = [(" a ", None), (None, " a "), ("b", " "), (None, None)]
+    rows = [price(1, when, 10, scheme_name=name, fund_house=house) for when, (name, house) in enumerate(names)]
+    rows += [price(1, 1, 11, scheme_name="resent"), price(1, 4, 0, scheme_name="invalid"), price(2, 0, 10)]
+    cleaned = FundData(spark, land(tmp_path, nav_history=rows)).clean(raw.NAV_HISTORY)
+    sorted_columns = re.search(r"(?s)WindowGroupLimit[^\n]*Partial.*?(Project [^\n]*)", plan_of(cleaned))[1]
+    assert "scheme_name" not in sorted_columns
+    assert tuples(cleaned, "amfi_code", "date", "scheme_name", "fund_house") == [
+        *[(1, day(0), "a", "a"), (1, day(1), "a", "a"), (1, day(2), "b", ""), (1, day(3), "b", "")],
+        (2, day(0), None, None),
+    ]
