@@ -186,3 +186,14 @@ def test_order_state_is_one_count_per_id_in_the_chosen_partitions(spark, tmp_pat
     state = spark.read.format("statestore").load(f"{tmp_path}/out/checkpoint")
     assert state.schema["value"].dataType.simpleString() == "struct<count:bigint>"
     assert len(list(tmp_path.glob("out/checkpoint/state/0/[0-9]*"))) == 3
+
+
+def test_sessions_that_no_later_order_touched_are_read_without_a_shuffle(deliver, capsys):
+    first = [order("a", 1), order("b", 3), order("c", 9), order("d", 20), order("e", 30)]
+    deliver(orders.InvestorSessions, first)
+    later = [order("f", 2), order("g", 3), order("h", 6), order("i", 20), order("j", 40)]
+    job = deliver(orders.InvestorSessions, later)
+    job.read().explain()
+    assert "Exchange" not in capsys.readouterr().out.split("FileScan")[0]
+    spans = [(1, 9, 6), (20, 20, 2), (30, 30, 1), (40, 40, 1)]
+    assert tuples(job.read()) == [("ann", day(start), day(end), size, 100.0 * size, 0.0) for start, end, size in spans]
