@@ -19,7 +19,7 @@ from fundloom.plans.warehouse_load import write_cleaned
 from fundloom.quality import keys, rejects
 from fundloom.sources import raw
 from fundloom.sources.changes import ChangeTable, newest_versions
-from fundloom.sources.csv import read_csv
+from fundloom.sources.csv import read_csv, write_csv
 from fundloom.streaming import replay
 from fundloom.streaming.job import first_arrivals, with_tallies
 from fundloom.streaming.orders import DailyFlows
@@ -218,3 +218,10 @@ def test_prices_are_shuffled_without_their_descriptions(spark, tmp_path, plan_of
         *[(1, day(0), "a", "a"), (1, day(1), "a", "a"), (1, day(2), "b", ""), (1, day(3), "b", "")],
         (2, day(0), None, None),
     ]
+
+
+def test_a_folder_per_fund_holds_a_single_file(spark, tmp_path):
+    for funds in (5, 3):
+        write_csv(spark.range(funds).selectExpr("id AS fund", "id AS nav"), str(tmp_path / "out"), folder_per="fund")
+    assert [len(list(folder.iterdir())) for folder in tmp_path.glob("out/fund=*")] == [1, 1, 1]
+    assert tuples(read_csv(spark, str(tmp_path / "out" / "fund=2"))) == [("2",)]
