@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from fundloom import cleaning
-from fundloom.analytics import adjustments, fees, flows, positions, returns, summaries
+from fundloom.analytics import adjustments, fees, flows, identity, positions, returns, summaries
 from fundloom.dataset import FundData
 from fundloom.models import recommendations
 from fundloom.operators import partitions, timeseries
@@ -225,3 +225,9 @@ def test_a_folder_per_fund_holds_a_single_file(spark, tmp_path):
         write_csv(spark.range(funds).selectExpr("id AS fund", "id AS nav"), str(tmp_path / "out"), folder_per="fund")
     assert [len(list(folder.iterdir())) for folder in tmp_path.glob("out/fund=*")] == [1, 1, 1]
     assert tuples(read_csv(spark, str(tmp_path / "out" / "fund=2"))) == [("2",)]
+
+
+def test_fund_versions_are_sorted_in_tasks_that_grow_in_number(data, plan_of):
+    history = data.read(raw.NAV_HISTORY)
+    last_shuffle = re.search("Exchange.*", plan_of(identity.attribute_history(cleaning.described_prices(history))))[0]
+    assert f", {partitions.tasks_for(history)}), REPARTITION_BY_NUM" in last_shuffle
