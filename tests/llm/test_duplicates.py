@@ -12,7 +12,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from fundloom.llm import arrays, linking, meetings, queries, repeats, sorted_projections
+from fundloom.llm import arrays, linking, meetings, minhash, queries, repeats, sorted_projections
 from fundloom.llm.digest_index import DigestIndex, text_digests
 from fundloom.llm.edit_distance import edit_distance, within_edits
 from fundloom.llm.fuzzy_lines import LineLikeness, remove_repeated_lines
@@ -117,6 +117,16 @@ def test_near_duplicates_with_null_and_repeated_ids(spark):
     assert near_duplicates(documents(spark, [])).isEmpty()
 
 
+def test_near_copies_meet_once_per_half_key_and_chance_crowds_stay_apart(spark):
+    copies = [(node, [number << 56 | 1 for number in range(18)]) for node in range(100)]
+    strangers = [(node, [node // 2, 1 << 56 | 2]) for node in range(100, 200)]
+    buckets = defaultdict(list)
+    items = small_table(spark, copies + strangers, "node bigint, halves array<bigint>")
+    for bucket, node in tuples(minhash._table_keys(items)):
+        buckets[bucket].append(node)
+    assert sorted(buckets.values()) == [list(range(100))] * 17 + [[node, node + 1] for node in range(100, 200, 2)]
+
+
 def test_half_keys_agree_as_often_as_theory_says():
     likeness = ShingleLikeness(width=1)
     sides = [[" ".join(f"{n}.{word}" for word in range(start, start + 90)) for n in range(300)] for start in (0, 10)]
