@@ -2,8 +2,10 @@
 
 import hashlib
 import re
+import time
 from collections import Counter, defaultdict
 from itertools import combinations, product
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -12,7 +14,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from fundloom.llm import arrays, linking, meetings, minhash, queries, repeats, sorted_projections
+from fundloom.llm import arrays, fuzzy_lines, linking, meetings, minhash, passages, queries, repeats, sorted_projections
 from fundloom.llm.digest_index import DigestIndex, text_digests
 from fundloom.llm.edit_distance import edit_distance, within_edits
 from fundloom.llm.fuzzy_lines import LineLikeness, remove_repeated_lines
@@ -241,6 +243,93 @@ def test_passage_keys_become_rows_only_for_screened_pairs_and_crowds(spark, monk
     assert {nodes for nodes in buckets.values() if len(nodes) != 2} == crowds
 
 
+def test_waves_hold_every_key_once_and_never_part_equal_keys():
+    likeness, forms = LineLikeness(), pa.array([prose(1 + number % 170, number % 7) for number in range(600)])
+
+    def held(wave):
+        offsets, keys = likeness.passage_keys(forms, wave)
+        return list(zip(keys.tolist(), arrays.owners(offsets).tolist()))
+
+    whole, waves = held(None), [held(wave) for wave in passages.waves(10**9)]
+    assert sorted(pair for wave in waves for pair in wave) == sorted(whole)
+    assert sum(len(dict(wave)) for wave in waves) == len(dict(whole))
+    assert max(map(len, waves)) < len(whole) / 7
+
+
+def test_lines_are_found_with_one_wave_of_keys_on_disk_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(passages, "_LINES_PER_WAVE", 150)
+    monkeypatch.setattr(meetings, "_NODE_BITS", 5)
+    monkeypatch.setattr(meetings, "_NODES_PER_BLOCK", 150)
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+    left, store = [], meetings.stored
+
+    def shuffle_files():
+        return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+    def store_and_look(rows, purpose, **options):
+        before, table = shuffle_files(), store(rows, purpose, **options)
+        if purpose == "meetings":
+            deadline = time.monotonic() + 5
+            while shuffle_files() - before and time.monotonic() < deadline:
+                time.sleep(0.05)
+            left.append(shuffle_files() - before)
+        return table
+
+    monkeypatch.setattr(meetings, "stored", store_and_look)
+    # Made-up lines of many lengths, each with a deliberately corrupted and shorter twin.
+    lines = [prose(12 + number // 2, f"line {number}", "bb") for number in range(200)]
+    twins = [mistyped(line[: len(line) * 93 // 100], len(line) // 20, seed) for seed, line in enumerate(lines)]
+    setting = spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled")
+    cleaned = remove_repeated_lines(documents(spark, enumerate(lines + twins)))
+    assert tuples(cleaned, "doc_id", "text") == list(enumerate(lines + [""] * len(twins)))
+    assert left == [set()] * 4
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == setting
+
+
+def test_a_chance_crowd_is_thinned_to_its_screened_pairs_and_other_crowds_stay_whole(spark, monkeypatch):
+    monkeypatch.setattr(meetings, "_NODES_PER_BLOCK", 200)
+    monkeypatch.setattr(meetings, "_LARGEST_THINNED", 150)
+    # Made-up lines: strangers, deliberately corrupted twins of five of them, and near copies of one line.
+    lines = [prose(30, f"own {number}", "bb") for number in range(95)]
+    lines += [mistyped(line, 9, 0) for line in lines[:5]]
+    lines += [edited(prose(30, "crowd"), 1, number) for number in range(100)]
+    likeness = LineLikeness()
+    prints = likeness.fingerprints(pa.array(lines))
+    sketches = np.hstack([arrays.matrix_of(prints[name]) for name in ("sketch", "outline")])
+    pairs = np.array(list(combinations(range(100), 2)))
+    differences = np.bitwise_xor(*sketches[pairs.T]).view(np.uint64)
+    passed = pairs[likeness.screen(differences, prints["size"][pairs.T], np.full(len(pairs), -1)) >= 0].tolist()
+    assert all([number, 95 + number] in passed for number in range(5)) and len(passed) < 50
+
+    thinned = {3: (0, 1, 95), -1: range(100), -2: range(96), -3: range(100, 200)}
+    staying = {-4: range(100, 200), -5: range(200), -6: (7, 150)}
+    rows = [(bucket, node) for bucket, nodes in (thinned | staying).items() for node in nodes]
+    members = small_table(spark, rows, "bucket bigint, node bigint")
+    rows = list(zip(range(len(lines)), prints["size"].tolist(), sketches.tolist()))
+    items = small_table(spark, rows, "node bigint, size bigint, sketch array<bigint>")
+    buckets = defaultdict(list)
+    for bucket, node in tuples(meetings.thinned_crowds(members, items, likeness, likeness.percent)):
+        buckets[bucket].append(node)
+    assert sorted(buckets.values()) == sorted([*passed, *map(list, staying.values())]) and max(buckets) < 0
+
+
+@given(st.lists(st.tuples(*[st.text("ab é漢", max_size=size) for size in (60, 9, 9)]), min_size=1, max_size=5))
+def test_tallies_and_gram_counts_never_overstate_the_edit_distance(parts):
+    one, other = ("x" + "".join(part[0] + part[side] for part in parts) for side in (1, 2))
+    distance, (points, offsets) = edit_distance(one, other), arrays.code_points(pa.array([one, other]))
+    sizes = np.diff(offsets)
+    differences = np.bitwise_xor(*passages.tallies(points, offsets[:-1], sizes)).view(np.uint64)
+    assert passages.fewest_edits(differences[:, None], *np.sort(sizes)[:, None]) <= distance
+    assert passages.enough_grams(pa.array([one, other]), pa.array([other, one]), np.full(2, distance)).all()
+
+
+def test_unlike_lines_are_refused_without_their_whole_edit_distance(monkeypatch):
+    lines, aligned = [prose(200, number, "bb")[:1000] for number in range(41)], []
+    assert 150 < edit_distance(lines[0], lines[1], 150) < edit_distance(lines[0], lines[1]) / 2
+    monkeypatch.setattr(fuzzy_lines, "within_edits", lambda *pair: aligned.append(pair) or within_edits(*pair))
+    assert LineLikeness().confirm(pa.array(lines[:-1]), pa.array(lines[1:])) == [False] * 40 and len(aligned) < 5
+
+
 def test_monotonous_and_very_short_lines_with_typos_are_found(spark):
     # Made-up lines, each with a deliberately corrupted twin.
     lines = ["ka " * 300 + "ku", "strolz", "mihanaku", "eau gne ier", "olz ewck strng org pf"]
