@@ -286,6 +286,31 @@ def test_lines_are_found_with_one_wave_of_keys_on_disk_at_a_time(spark, monkeypa
     assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == setting
 
 
+def test_trigrams_are_hashed_once_for_all_waves(spark, monkeypatch):
+    monkeypatch.setattr(passages, "_LINES_PER_WAVE", 30)
+    hashed, runs = spark.sparkContext.accumulator(0), passages._runs
+
+    def counted(points, starts, sizes, width, zones):
+        hashed.add(int(sizes.sum()) if width == 3 else 0)
+        return runs(points, starts, sizes, width, zones)
+
+    # Made-up lines of many lengths, each with a deliberately corrupted twin.
+    lines = [prose(9 + 5 * number, f"line {number}", "bb") for number in range(40)]
+    lines += [mistyped(line, len(line) // 10, seed) for seed, line in enumerate(lines)]
+    likeness = LineLikeness()
+    prints = likeness.fingerprints(pa.array(lines))
+    sketches = np.hstack([arrays.matrix_of(prints[name]) for name in ("sketch", "outline")])
+    rows = list(zip(range(len(lines)), prints["size"].tolist(), sketches.tolist(), prints["form"].to_pylist()))
+    items = small_table(spark, rows, "node bigint, size bigint, sketch array<bigint>, form string")
+    monkeypatch.setattr(passages, "_runs", counted)
+    buckets = defaultdict(list)
+    for bucket, node in tuples(meetings.screened_buckets(items, likeness.passage_keys, likeness, likeness.percent)):
+        buckets[bucket].append(node)
+    assert all([number, 40 + number] in buckets.values() for number in range(40))
+    # A line is in one or two length classes.
+    assert prints["size"].sum() <= hashed.value <= 2 * prints["size"].sum()
+
+
 def test_a_chance_crowd_is_thinned_to_its_screened_pairs_and_other_crowds_stay_whole(spark, monkeypatch):
     monkeypatch.setattr(meetings, "_NODES_PER_BLOCK", 200)
     monkeypatch.setattr(meetings, "_LARGEST_THINNED", 150)
@@ -330,6 +355,20 @@ def test_unlike_lines_are_refused_without_their_whole_edit_distance(monkeypatch)
     assert LineLikeness().confirm(pa.array(lines[:-1]), pa.array(lines[1:])) == [False] * 40 and len(aligned) < 5
 
 
+@pytest.mark.parametrize("size", [20, 300, 1200])
+def test_many_borderline_pairs_are_aligned_together_and_exactly(monkeypatch, size):
+    # Made-up lines, each with a deliberately corrupted and shifted twin close to the threshold.
+    lines, aligned = [prose(400, number, "bb").replace(" ", "漢")[:size] for number in range(300)], []
+    twins = [mistyped(line, size * (13 + seed % 12) // 100, seed)[seed % 3 :] for seed, line in enumerate(lines)]
+    forms = zip(*(LineLikeness().normal_forms(pa.array(side)) for side in (lines, twins)))
+    expected = [100 * edit_distance(one, other) <= 15 * max(len(one), len(other)) for one, other in forms]
+    assert len(set(expected)) == 2
+    monkeypatch.setattr(
+        "fundloom.llm.edit_distance.edit_distance", lambda *pair: aligned.append(pair) or edit_distance(*pair)
+    )
+    assert LineLikeness().confirm(pa.array(lines), pa.array(twins)) == expected and not aligned
+
+
 def test_monotonous_and_very_short_lines_with_typos_are_found(spark):
     # Made-up lines, each with a deliberately corrupted twin.
     lines = ["ka " * 300 + "ku", "strolz", "mihanaku", "eau gne ier", "olz ewck strng org pf"]
