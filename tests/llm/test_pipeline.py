@@ -2,6 +2,7 @@
 
 import subprocess
 import sys
+import time
 import zlib
 
 import numpy as np
@@ -10,7 +11,9 @@ import pytest
 from pyspark import cloudpickle
 
 import corpus_pipeline
+from fundloom import runtime
 from fundloom.llm import crf, packing, queries
+from fundloom.llm.frames import stored
 from fundloom.llm.fuzzy_lines import LineLikeness
 from fundloom.llm.language import LanguageModel
 from fundloom.llm.minhash import ShingleLikeness
@@ -18,6 +21,7 @@ from fundloom.llm.quality import from_moments
 from fundloom.llm.sorted_projections import CosineSearch
 from fundloom.llm.tokenizing import Encoder, Vocabulary
 from fundloom.operators.columns import small_table
+from fundloom.operators.joins import maybe_having_key
 from tests.building import tuples
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, with_clashing_columns
 
@@ -42,6 +46,19 @@ def folder(spark, tmp_path_factory):
     return str(location)
 
 
+def test_a_swollen_heap_does_not_keep_the_broadcasts_of_finished_steps(spark, monkeypatch):
+    monkeypatch.setattr(runtime, "_SWOLLEN_HEAP", 0, raising=False)
+    held = spark.sparkContext._jsc.sc().env().memoryManager().storageMemoryUsed
+    allowed = held() + (1 << 20)
+    for step in range(3):
+        kept = stored(maybe_having_key(spark.range(10), spark.range(100_000 + step), ["id"]), "kept")
+    assert stored(kept, "last").count() == 10
+    deadline = time.monotonic() + 20
+    while held() > allowed and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert held() <= allowed
+
+
 def test_every_stage_takes_effect(spark, folder, monkeypatch):
     results, store = [], corpus_pipeline.distilled
     monkeypatch.setattr(corpus_pipeline, "distilled", lambda *stage: results.append(store(*stage)) or results[-1])
